@@ -13,6 +13,11 @@ _FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)(?::([^}]*))?\}")
 
 
+def is_stated(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _FILES
+
+
 def statement(name: str, relations: Mapping[str, str] | None = None) -> str:
     """The self-contained statement called ``name``, reading ``relations`` where they are given."""
     relations = relations or {}
