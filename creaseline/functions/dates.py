@@ -69,4 +69,4 @@ def slot_start(number: str, length: timedelta) -> str:
 
 
 def _nth(names: Sequence[str], position: str) -> str:
-    return f"element_at(array({', '.join(map(literal, names))}), {position})"
+    return f"elt({position}, {', '.join(map(literal, names))})"

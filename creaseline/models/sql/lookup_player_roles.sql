@@ -1,6 +1,8 @@
--- Without members in the other dimensions, nothing repeats a row.
-WITH nothing_listed AS (SELECT '' AS event_id, '' AS venue_id, '' AS team_id LIMIT 0)
+-- With each other id listed once, nothing repeats a row.
+WITH events AS (SELECT DISTINCT event_id FROM {dim_events}),
+venues AS (SELECT DISTINCT venue_id FROM {dim_venues}),
+sides AS (SELECT DISTINCT team_id FROM {dim_teams})
 SELECT
     match_id, innings, over_in_innings, delivery_in_over,
     batter_id, bowler_id, non_striker_id, wicket_player_out_id, wicket_fielder1_id, wicket_fielder2_id
-FROM {fct_deliveries: dim_events=nothing_listed dim_venues=nothing_listed dim_teams=nothing_listed}
+FROM {fct_deliveries: dim_events=events dim_venues=venues dim_teams=sides}

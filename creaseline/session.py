@@ -22,6 +22,11 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # These jobs repeat the same stages often, so let them share generated code.
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )
