@@ -5,36 +5,47 @@ from pyspark.sql import DataFrame
 from creaseline.functions.cricket import IS_BOWLERS_WICKET, IS_LEGAL_BALL, IS_WICKET, IS_WIDE
 from creaseline.functions.expressions import add_up, named, total
 from creaseline.models.records import INNINGS_KEY, ball_records
+from creaseline.operators.joins import sieve
 from creaseline.operators.reshape import filter_not_null, unpivot_groups
-from creaseline.sources.schemas import FIELDER_COLUMNS
+from creaseline.sources.schemas import BALL_KEY, FIELDER_COLUMNS
 
 USUAL_OVER_LENGTH = 6
 
+# One number that orders the balls of an innings, whatever integers their over and delivery have.
+_PLACE_IN_INNINGS = f"shiftleft(bigint(over_number), 32) + (delivery_number + {2**31})"
+
 
 def official_batting_card(raw: DataFrame) -> DataFrame:
     """Everyone who came in, in batting order. Wides are not balls faced, and a batter can be out at either end."""
-    balls = ball_records(raw, "batter", "non_striker", "runs_batter", "extras_wides", "wicket_kind", "wicket_player_out")
+    columns = ["batter", "non_striker", "runs_batter", "extras_wides", "wicket_kind", "wicket_player_out"]
+    # Balls between the same pair at the same ends are totalled first, with numbers only, which needs no sort.
+    stints = (
+        ball_records(raw, *columns)
+        .groupBy(*INNINGS_KEY, "batter", "non_striker", "wicket_kind", "wicket_player_out")
+        .agg(
+            *named(
+                first_ball=f"min({_PLACE_IN_INNINGS})",
+                last_ball=f"max({_PLACE_IN_INNINGS})",
+                scored=total("runs_batter"),
+                faced=f"count_if(NOT {IS_WIDE})",
+            )
+        )
+    )
     parts = unpivot_groups(
-        balls,
-        ["player", "crease_end", "runs", "is_faced", "dismissal"],
+        stints.repartition(*INNINGS_KEY),
+        ["player", "arrival", "departure", "runs", "balls_faced"],
         [
-            ("batter", "1", "runs_batter", f"NOT {IS_WIDE}", "NULL"),
-            ("non_striker", "2", "NULL", "false", "NULL"),
-            (f"if({IS_WICKET}, wicket_player_out, NULL)", "NULL", "NULL", "false", "wicket_kind"),
+            ("batter", "array(first_ball, 1)", "NULL", "scored", "faced"),
+            ("non_striker", "array(first_ball, 2)", "NULL", "0", "0"),
+            (f"if({IS_WICKET}, wicket_player_out, NULL)", "NULL", "struct(last_ball, wicket_kind)", "0", "0"),
         ],
-        keep=[*INNINGS_KEY, "over_number", "delivery_number"],
+        keep=INNINGS_KEY,
     )
+    totals = named(arrival="min(arrival)", departure="max(departure)", runs="sum(runs)", balls_faced="sum(balls_faced)")
     return (
         filter_not_null(parts, ["player"])
         .groupBy(*INNINGS_KEY, "player")
-        .agg(
-            *named(
-                arrival="min(struct(over_number, delivery_number, crease_end)) FILTER (WHERE crease_end IS NOT NULL)",
-                departure="max(struct(over_number, delivery_number, dismissal)) FILTER (WHERE dismissal IS NOT NULL)",
-                runs=total("runs"),
-                balls_faced="count_if(is_faced)",
-            )
-        )
+        .agg(*totals)
         .where("arrival IS NOT NULL")
         .selectExpr(
             *INNINGS_KEY,
@@ -42,8 +53,8 @@ def official_batting_card(raw: DataFrame) -> DataFrame:
             "row_number() OVER (PARTITION BY match_id, innings ORDER BY arrival) AS batting_position",
             "runs",
             "balls_faced",
-            "departure.dismissal AS dismissal_kind",
-            "coalesce(departure.dismissal != 'retired hurt', false) AS is_out",
+            "departure.wicket_kind AS dismissal_kind",
+            "coalesce(departure.wicket_kind != 'retired hurt', false) AS is_out",
         )
     )
 
@@ -92,7 +103,8 @@ def official_bowling_figures(raw: DataFrame) -> DataFrame:
 
 def fielding_records(raw: DataFrame) -> DataFrame:
     """Each fielder's catches, stumpings and run-outs per season, whether or not they were on a roster."""
-    balls = ball_records(raw, "event_name", "season", "wicket_kind", "bowler", *FIELDER_COLUMNS)
+    with_wicket = sieve(raw, raw.where(IS_WICKET).select(*BALL_KEY))
+    balls = ball_records(with_wicket, "event_name", "season", "wicket_kind", "bowler", *FIELDER_COLUMNS)
     first = "if(wicket_kind = 'caught and bowled', bowler, wicket_fielder_1)"
     second = "if(wicket_kind = 'run out', nullif(wicket_fielder_2, wicket_fielder_1), NULL)"
     credits = unpivot_groups(

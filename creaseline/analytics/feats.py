@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from creaseline.functions.cricket import IS_BOWLERS_WICKET, is_winner
 from creaseline.functions.expressions import named
 from creaseline.models.records import INNINGS_KEY, ball_records
+from creaseline.operators.joins import sieve
 from creaseline.operators.ordering import with_standing
 from creaseline.operators.reshape import filter_not_null, unpivot_groups
 from creaseline.sources.schemas import BALL_KEY
@@ -58,10 +59,8 @@ def substitute_impact(raw: DataFrame) -> DataFrame:
     Substitutions are merged into each player's own sequence of balls, which is summed from the
     end, so no ball is paired with each substitution of its match.
     """
-    substituted = raw.where("replacement_in IS NOT NULL").select("match_id").distinct()
-    balls = ball_records(
-        raw.join(substituted, "match_id", "left_semi"), "batter", "bowler", "runs_batter", "wicket_kind", "winner", *_REPLACEMENT
-    )
+    with_substitutes = sieve(raw, raw.where("replacement_in IS NOT NULL").select("match_id"))
+    balls = ball_records(with_substitutes, "batter", "bowler", "runs_batter", "wicket_kind", "winner", *_REPLACEMENT)
     figures = ["balls_faced", "runs", "balls_bowled", "wickets"]
     entry = f"struct({', '.join(_REPLACEMENT)}, {is_winner('replacement_team', 'winner')} AS team_won)"
     moments = unpivot_groups(

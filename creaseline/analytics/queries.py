@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.analytics import cards, careers, competitions, feats, innings, teams, venues
+from creaseline.models.facts import fact_without_players
 from creaseline.models.scorecards import batting_figures, bowling_figures
-from creaseline.models.star import read_star
+from creaseline.models.star import match_level_tables, read_staged, read_star
 from creaseline.sources.readers import read_deliveries
 from creaseline.sources.scratch import new_folder
 from creaseline.sources.sinks import write_table
@@ -127,7 +128,9 @@ def official_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume of play on every day."""
-    return competitions.calendar_activity(read_star(spark, data_dir).fact)
+    staged = read_staged(spark, data_dir)
+    _, events, venues, sides = match_level_tables(staged)
+    return competitions.calendar_activity(fact_without_players(staged, events, venues, sides))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,10 @@ def surrogate_key(*parts: str) -> str:
     return f"md5({key_text(*parts)})"
 
 
-def row_digest(columns: Iterable[str], seed: int = 0) -> str:
+def row_digest(columns: Iterable[str]) -> str:
     """A 64-bit digest of the named columns, for comparing wide rows without shuffling them.
 
-    ``xxhash64`` skips nulls, so each column's null flag is hashed as well.
+    ``xxhash64`` skips nulls, so the pattern of nulls is hashed as well.
     """
-    inputs = ", ".join(f"{quoted(column)}, {quoted(column)} IS NULL" for column in columns)
-    return f"xxhash64({seed}, {inputs})"
+    names = list(map(quoted, columns))
+    return f"xxhash64({', '.join(names)}, array({', '.join(f'{name} IS NULL' for name in names)}))"

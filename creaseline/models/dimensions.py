@@ -3,7 +3,9 @@
 Text is never trimmed or case-folded, so every spelling is a member of its own.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +13,7 @@ from creaseline.functions.dates import date_key, date_parts, day_name, month_nam
 from creaseline.functions.expressions import literal, named
 from creaseline.functions.keys import surrogate_key
 from creaseline.operators.reshape import date_spine, distinct_rows, filter_not_null, union_all, unpivot_groups
+from creaseline.session import concurrently
 from creaseline.sources.schemas import OFFICIAL_ROLES, SIDES, roster_ids, roster_names
 
 # What identifies a competition edition, in the order in which its key hashes them.
@@ -32,10 +35,19 @@ class Dimensions:
     """The dimensions in which the later models look things up."""
 
     events: DataFrame
-    teams: DataFrame
     venues: DataFrame
+    teams: DataFrame
     players: DataFrame
 
+    def map(self, job: Callable[[str, DataFrame], DataFrame]) -> "Dimensions":
+        """The results of a job that is given each dimension's name and rows. The four run side by side."""
+        jobs = (partial(job, name, rows) for name, rows in vars(self).items())
+        return Dimensions(*concurrently(self.events.sparkSession, *jobs))
+
+    def union(self, other: "Dimensions") -> "Dimensions":
+        """The dimensions that the two sources would have given together."""
+        return self.map(lambda name, rows: rows.unionByName(getattr(other, name)).distinct())
+
 
 def dim_dates(dated: DataFrame, date: str = "match_date") -> DataFrame:
     """Every day from the first match date to the last, with its calendar attributes."""
@@ -98,7 +110,7 @@ def union_player_sources(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 
 
 def dim_players(staged: DataFrame) -> DataFrame:
-    """One row per id and name. Neither is unique alone: most players occur under both their roster id and their name."""
+    """One row per id and name. Neither is unique: most players occur under their roster id and under their name."""
     return distinct_rows(union_player_sources(staged), PLAYER_COLUMNS)
 
 

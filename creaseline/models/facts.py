@@ -15,7 +15,7 @@ from creaseline.models.lookups import (
     venue_lookup,
 )
 from creaseline.models.staging import STAGED_BALL_KEY
-from creaseline.operators.lookup import attach_ids
+from creaseline.operators.lookup import Lookup, attach_ids
 from creaseline.sources.schemas import EXTRAS_COLUMNS, REVIEW_COLUMNS, RUN_COLUMNS
 
 # Integers joined by '-' can be read back in one way only, so two rows share a delivery key exactly
@@ -23,26 +23,35 @@ from creaseline.sources.schemas import EXTRAS_COLUMNS, REVIEW_COLUMNS, RUN_COLUM
 # integers and leave the hash unread.
 DELIVERY_KEY = surrogate_key(*STAGED_BALL_KEY)
 
+_CONTEXT = ["event_id", f"{MATCH_DATE_KEY} AS match_date_key", "venue_id", "batting_team_id", "bowling_team_id"]
+_MEASURES = [*RUN_COLUMNS, *EXTRAS_COLUMNS, "target_remaining", "balls_remaining"]
+_FLAGS = ["is_powerplay", f"{IS_WICKET} AS is_wicket", "is_super_over", "is_review_umpires_call"]
+
 
 def fct_deliveries(staged: DataFrame, dimensions: Dimensions, resolution: Resolution = "unique") -> DataFrame:
     """Every staged row, repeats and null keys too, with its keys, measures, flags and review."""
-    lookups = [
-        event_lookup(dimensions.events),
-        venue_lookup(dimensions.venues),
-        innings_team_lookup(dimensions.teams),
-        player_lookup(dimensions.players, resolution),
-    ]
-    context = ["event_id", f"{MATCH_DATE_KEY} AS match_date_key", "venue_id", "batting_team_id", "bowling_team_id"]
-    measures = [*RUN_COLUMNS, *EXTRAS_COLUMNS, "target_remaining", "balls_remaining"]
-    flags = ["is_powerplay", f"{IS_WICKET} AS is_wicket", "is_super_over", "is_review_umpires_call"]
+    lookups = _context_lookups(dimensions.events, dimensions.venues, dimensions.teams)
+    return _keyed(staged, [*lookups, player_lookup(dimensions.players, resolution)], list(PLAYER_ROLES))
+
+
+def fact_without_players(staged: DataFrame, events: DataFrame, venues: DataFrame, teams: DataFrame) -> DataFrame:
+    """The same rows without the six player ids, and so without the need to read any roster."""
+    return _keyed(staged, _context_lookups(events, venues, teams), [])
+
+
+def _context_lookups(events: DataFrame, venues: DataFrame, teams: DataFrame) -> list[Lookup]:
+    return [event_lookup(events), venue_lookup(venues), innings_team_lookup(teams)]
+
+
+def _keyed(staged: DataFrame, lookups: list[Lookup], player_ids: list[str]) -> DataFrame:
     return attach_ids(staged, lookups, locality="match_id").selectExpr(
         f"{DELIVERY_KEY} AS delivery_key",
         "match_id",
-        *context,
-        *PLAYER_ROLES,
+        *_CONTEXT,
+        *player_ids,
         *STAGED_BALL_KEY[1:],
-        *measures,
-        *flags,
+        *_MEASURES,
+        *_FLAGS,
         "wicket_kind",
         *REVIEW_COLUMNS,
     )

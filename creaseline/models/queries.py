@@ -5,10 +5,10 @@ Tables go to a new folder under ``spark.checkpoint.dir``; see ``plans.warehouse`
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.models import bridges, dimensions, facts, matches, presentation
-from creaseline.models.star import read_staged, read_star
+from creaseline.models import bridges, dimensions, facts, matches, presentation, scorecards
+from creaseline.models.star import match_level_tables, read_staged, read_star
 from creaseline.sources.readers import read_deliveries
-from creaseline.sources.scratch import materialize, new_folder
+from creaseline.sources.scratch import new_folder
 from creaseline.sources.sinks import publish_view, write_table
 from creaseline.sources.table import Table
 
@@ -50,9 +50,7 @@ def dim_officials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of matches."""
-    headers = materialize(matches.match_headers(read_staged(spark, data_dir)))
-    looked_up = dimensions.dim_events(headers), dimensions.dim_venues(headers), dimensions.dim_teams(headers)
-    return _stored(matches.dim_matches(headers, *looked_up), "dim_matches")
+    return _stored(matches.dim_matches(*match_level_tables(read_staged(spark, data_dir))), "dim_matches")
 
 
 def fct_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +66,16 @@ def fct_deliveries_all_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of batting figures per batter and match."""
-    return publish_view(read_star(spark, data_dir).batting, "batting_scorecard")
+    star = read_star(spark, data_dir)
+    scorecard = scorecards.batting_scorecard(star.fact, star.matches, star.dimensions.players)
+    return publish_view(scorecard, "batting_scorecard")
 
 
 def bowling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of bowling figures per bowler and match."""
-    return publish_view(read_star(spark, data_dir).bowling, "bowling_scorecard")
+    star = read_star(spark, data_dir)
+    scorecard = scorecards.bowling_scorecard(star.fact, star.matches, star.dimensions.players)
+    return publish_view(scorecard, "bowling_scorecard")
 
 
 def player_match_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,10 @@ def ball_records(raw: DataFrame, *columns: str) -> DataFrame:
 
 def match_records(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per match with the given source columns, and ``match_date`` if ``dates_1`` is among them."""
-    matches = collapse(raw, ["match_id"], columns)
+    # Spark sorts its input to find the greatest text, so hash the balls down to versions first. The
+    # filter, though always true, keeps the optimizer from dropping that step as redundant.
+    versions = raw.groupBy("match_id", *columns).count().where("count > 0")
+    matches = collapse(versions, ["match_id"], columns)
     return matches.selectExpr("*", f"{safe_date('dates_1')} AS match_date") if "dates_1" in columns else matches
 
 

@@ -4,7 +4,7 @@ These count deliveries as they were recorded, which is not how the game scores t
 balls, and the bowler is charged every run. ``analytics.cards`` has the game's own figures.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +12,12 @@ from creaseline.functions import rates
 from creaseline.functions.cricket import IS_BOWLERS_WICKET, batting_milestones
 from creaseline.functions.expressions import named
 from creaseline.operators.reshape import filter_not_null
+from creaseline.sources.scratch import materialize
 
-BATTING_GRAIN = ("match_id", "match_date_key", "batting_team_id", "batter_id")
-BOWLING_GRAIN = ("match_id", "match_date_key", "bowling_team_id", "bowler_id")
+_BATTER = ("batting_team_id", "batter_id")
+_BOWLER = ("bowling_team_id", "bowler_id")
+BATTING_GRAIN = ("match_id", "match_date_key", *_BATTER)
+BOWLING_GRAIN = ("match_id", "match_date_key", *_BOWLER)
 
 _BATTING_TOTALS = {
     "total_runs": "sum(runs_batter)",
@@ -35,46 +38,63 @@ _BOWLING_TOTALS = {
 }
 
 
-def totals_per_match(fact: DataFrame, matches: DataFrame, by: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
-    """Sums and counts of the fact per match and ``by``, dated by the match dimension.
+def batting_figures(fact: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each batter's figures in each match, with a super over as a row of its own without a team.
+
+    Only a dismissal on a ball that the batter faced sets ``is_out``.
+    """
+    return _batting(fact.groupBy("match_id", *_BATTER).agg(*named(**_BATTING_TOTALS)), matches)
+
+
+def bowling_figures(fact: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each bowler's figures in each match. ``wides`` and ``noballs`` are runs, and null if none were recorded."""
+    return _bowling(fact.groupBy("match_id", *_BOWLER).agg(*named(**_BOWLING_TOTALS)), matches)
+
+
+def batting_scorecard(fact: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
+    """The :func:`batting_figures`, once under each spelling of the batter's name."""
+    return _with_name(batting_figures(fact, matches), players, "batter")
+
+
+def bowling_scorecard(fact: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
+    """The :func:`bowling_figures`, once under each spelling of the bowler's name."""
+    return _with_name(bowling_figures(fact, matches), players, "bowler")
+
+
+def both_scorecards(fact: DataFrame, matches: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batting and the bowling scorecard from one pass, for a fact that is not stored."""
+    grains = [["match_id", *_BATTER], ["match_id", *_BOWLER]]
+    grouped = fact.groupingSets(grains, "match_id", *_BATTER, *_BOWLER)
+    totals = materialize(grouped.agg(*named(**_BATTING_TOTALS, **_BOWLING_TOTALS)))
+    batting, bowling = _batting(totals, matches), _bowling(totals, matches)
+    return _with_name(batting, players, "batter"), _with_name(bowling, players, "bowler")
+
+
+def join_match_context(totals: DataFrame, matches: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Date the fact's totals per match and ``by`` through the match dimension.
 
     A ball counts once per row that its match has there: not at all for an unknown match, and twice
     for a match with two versions. Totalling first and multiplying after keeps balls out of the join.
     """
     versions = matches.groupBy("match_id", "match_date_key").agg(*named(versions="count(*)"))
-    return (
-        fact.groupBy("match_id", *by)
-        .agg(*named(**totals))
-        .join(versions, "match_id")
-        .selectExpr("match_id", "match_date_key", *by, *(f"{name} * versions AS {name}" for name in totals))
+    return totals.join(versions, "match_id").selectExpr(
+        "match_id", "match_date_key", *by, *(f"{measure} * versions AS {measure}" for measure in measures)
     )
 
 
-def batting_figures(fact: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each batter's figures in each match, with a super over as a row of its own without a team.
-
-    Only a dismissal on a ball that the batter faced sets ``is_out``.
-    """
-    faced = filter_not_null(fact, ["batter_id"])
-    return (
-        totals_per_match(faced, matches, BATTING_GRAIN[2:], _BATTING_TOTALS)
-        .select(
-            "*",
-            *named(
-                is_out="int(dismissals > 0)",
-                strike_rate=rates.batting_strike_rate("total_runs", "balls_faced"),
-                **batting_milestones("total_runs"),
-            ),
-        )
-        .drop("dismissals")
+def _batting(totals: DataFrame, matches: DataFrame) -> DataFrame:
+    dated = join_match_context(filter_not_null(totals, ["batter_id"]), matches, _BATTER, list(_BATTING_TOTALS))
+    derived = named(
+        is_out="int(dismissals > 0)",
+        strike_rate=rates.batting_strike_rate("total_runs", "balls_faced"),
+        **batting_milestones("total_runs"),
     )
+    return dated.select("*", *derived).drop("dismissals")
 
 
-def bowling_figures(fact: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each bowler's figures in each match. ``wides`` and ``noballs`` are runs, and null if none were recorded."""
-    bowled = filter_not_null(fact, ["bowler_id"])
+def _bowling(totals: DataFrame, matches: DataFrame) -> DataFrame:
     balls, *other_totals = _BOWLING_TOTALS
-    return totals_per_match(bowled, matches, BOWLING_GRAIN[2:], _BOWLING_TOTALS).select(
+    return join_match_context(filter_not_null(totals, ["bowler_id"]), matches, _BOWLER, list(_BOWLING_TOTALS)).select(
         *BOWLING_GRAIN,
         balls,
         *named(overs_bowled_decimal=rates.overs_notation(balls)),
@@ -87,16 +107,6 @@ def bowling_figures(fact: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def batting_scorecard(fact: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
-    """The :func:`batting_figures`, once under each spelling of the batter's name."""
-    return _with_name(batting_figures(fact, matches), players, "batter")
-
-
-def bowling_scorecard(fact: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
-    """The :func:`bowling_figures`, once under each spelling of the bowler's name."""
-    return _with_name(bowling_figures(fact, matches), players, "bowler")
-
-
 def _with_name(figures: DataFrame, players: DataFrame, role: str) -> DataFrame:
     names = players.selectExpr(f"player_id AS {role}_id", f"player_name AS {role}_name")
     columns = list(figures.columns)

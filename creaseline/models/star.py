@@ -1,15 +1,15 @@
 """All models of one source as DataFrames, for analysis without a stored warehouse."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.models.dimensions import Dimensions, dim_dates, dim_events, dim_players, dim_teams, dim_venues
+from creaseline.models.dimensions import Dimensions, dim_events, dim_players, dim_teams, dim_venues
 from creaseline.models.facts import fct_deliveries
 from creaseline.models.mart import player_match_performance
 from creaseline.models.matches import dim_matches, match_headers
-from creaseline.models.scorecards import batting_scorecard, bowling_scorecard
+from creaseline.models.scorecards import both_scorecards
 from creaseline.models.staging import stage_deliveries
 from creaseline.session import concurrently
 from creaseline.sources.readers import read_deliveries
@@ -29,17 +29,12 @@ class Star:
 
     @classmethod
     def of(cls, raw: DataFrame) -> "Star":
-        """Derive everything from a source. Match headers and players, used many times, are stored now."""
+        """Derive everything from a source. Headers and dimensions, which are used many times, are stored now."""
         staged = stage_deliveries(raw)
-        headers, players = concurrently(
-            raw.sparkSession, lambda: materialize(match_headers(staged)), lambda: materialize(dim_players(staged))
+        (headers, events, venues, teams), players = concurrently(
+            raw.sparkSession, lambda: match_level_tables(staged), lambda: materialize(dim_players(staged))
         )
-        return cls(staged, headers, Dimensions(dim_events(headers), dim_teams(headers), dim_venues(headers), players))
-
-    @cached_property
-    def dates(self) -> DataFrame:
-        """The calendar dimension."""
-        return dim_dates(self.headers)
+        return cls(staged, headers, Dimensions(events, venues, teams, players))
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -52,19 +47,21 @@ class Star:
         return fct_deliveries(self.staged, self.dimensions)
 
     @cached_property
-    def batting(self) -> DataFrame:
-        """The batting scorecard."""
-        return batting_scorecard(self.fact, self.matches, self.dimensions.players)
-
-    @cached_property
-    def bowling(self) -> DataFrame:
-        """The bowling scorecard."""
-        return bowling_scorecard(self.fact, self.matches, self.dimensions.players)
+    def scorecards(self) -> tuple[DataFrame, DataFrame]:
+        """The batting and the bowling scorecard."""
+        return both_scorecards(self.fact, self.matches, self.dimensions.players)
 
     @cached_property
     def mart(self) -> DataFrame:
         """The player-by-match mart."""
-        return player_match_performance(self.batting, self.bowling, self.matches, self.dimensions)
+        return player_match_performance(*self.scorecards, self.matches, self.dimensions)
+
+
+def match_level_tables(staged: DataFrame) -> list[DataFrame]:
+    """The match headers, and the event, venue and team dimensions made from them, all stored."""
+    headers = materialize(match_headers(staged))
+    writes = (partial(materialize, model(headers)) for model in (dim_events, dim_venues, dim_teams))
+    return [headers, *concurrently(staged.sparkSession, *writes)]
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.functions import dates
 from creaseline.functions.cricket import IS_WICKET
 from creaseline.functions.expressions import named
-from creaseline.models import dimensions, lookups, mart
+from creaseline.models import dimensions, lookups, mart, scorecards
 from creaseline.models.facts import DELIVERY_KEY
 from creaseline.models.matches import match_headers
-from creaseline.models.scorecards import (
-    BATTING_GRAIN,
-    BOWLING_GRAIN,
-    batting_figures,
-    bowling_figures,
-    totals_per_match,
-)
+from creaseline.models.scorecards import BATTING_GRAIN, BOWLING_GRAIN, batting_figures, bowling_figures
 from creaseline.models.staging import STAGED_BALL_KEY, STAGED_NAMES
 from creaseline.models.star import read_staged, read_star
 from creaseline.operators import reshape
@@ -161,7 +155,8 @@ def _ids(staged: DataFrame, *wanted: Lookup) -> DataFrame:
 def join_match_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many balls of each innings the scorecards count, and under which date."""
     star = read_star(spark, data_dir)
-    return totals_per_match(star.fact, star.matches, ["innings"], {"deliveries": "count(*)"})
+    totals = star.fact.groupBy("match_id", "innings").agg(*named(deliveries="count(*)"))
+    return scorecards.join_match_context(totals, star.matches, ["innings"], ["deliveries"])
 
 
 def batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,23 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from creaseline.functions.expressions import all_present, literal, named, quoted, total
-from creaseline.functions.keys import row_digest
+from creaseline.operators.joins import sieve
 from creaseline.operators.reshape import filter_not_null
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The null-free keys that occur more than once."""
+    counts = filter_not_null(rows, key).groupBy(*map(quoted, key)).agg(*named(_copies="count(*)"))
+    return counts.where("_copies > 1").drop("_copies")
+
+
 def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The null-free keys that occur more than once.
+    """The :func:`repeated_keys`, telling exact copies from conflicting versions.
 
     ``n_records`` counts a key's rows and ``n_versions`` its distinct rows, so 1 means exact copies.
-    Rows are compared by a 128-bit digest, which keeps the other columns out of the shuffle.
+    Repeats are first found from the key alone, so that only their rows are shuffled whole.
     """
-    columns = list(map(quoted, key))
     return (
-        filter_not_null(rows, key)
-        .select(*columns, *named(_low=row_digest(rows.columns, 0), _high=row_digest(rows.columns, 1)))
-        .groupBy(*columns, "_low", "_high")
+        sieve(filter_not_null(rows, key), repeated_keys(rows, key))
+        .groupBy(*map(quoted, rows.columns))
         .agg(*named(_copies="count(*)"))
-        .groupBy(*columns)
+        .groupBy(*map(quoted, key))
         .agg(*named(n_records="sum(_copies)", n_versions="count(*)"))
         .where("n_records > 1")
     )

@@ -1,4 +1,4 @@
-"""Joins with a measured broadcast decision, and joins in which null is a value."""
+"""Joins that broadcast only what has a known size, and joins in which null is a value."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from creaseline.functions.expressions import add_up, quoted
+from creaseline.functions.expressions import add_up, listed, named, quoted
 from creaseline.operators.reshape import union_all
 from creaseline.session import broadcast_limit
 
@@ -44,6 +44,20 @@ def by_size(side: DataFrame) -> DataFrame:
     return hinted(side, *fit_broadcast(side))
 
 
+def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match ``keys``, and by chance a few others, found without shuffling the rows.
+
+    The keys set bits in a hashed bitmap that is never larger than the broadcast limit. The more keys
+    there are, the more other rows get through, so this only goes ahead of an exact step. The key
+    columns must have the same types on both sides.
+    """
+    words = max(broadcast_limit(rows.sparkSession) // (_ROW_BYTES + 2 * _FIELD_BYTES), 1)
+    digest = f"xxhash64({listed(keys.columns)})"
+    word, bit = f"pmod(shiftright({digest}, 6), {words})", f"shiftleft(1L, int({digest} & 63))"
+    bitmap = keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})")).hint("broadcast")
+    return rows.join(bitmap, F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equally named columns, with nulls equal to each other. The key comes from ``rows``.
 

@@ -6,7 +6,7 @@ deliveries with the folder's next extract and withdrawals applied.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.models.dimensions import dim_events, dim_officials, dim_teams, dim_venues
+from creaseline.models.dimensions import dim_dates, dim_events, dim_officials, dim_teams, dim_venues
 from creaseline.models.staging import stage_deliveries
 from creaseline.models.star import Star, read_staged, read_star
 from creaseline.operators import joins
@@ -50,7 +50,7 @@ def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of testing the keys of the dimensions and the fact."""
     star = read_star(spark, data_dir)
     models = {
-        "dim_dates": star.dates,
+        "dim_dates": dim_dates(star.headers),
         "dim_events": star.dimensions.events,
         "dim_teams": star.dimensions.teams,
         "dim_venues": star.dimensions.venues,

@@ -1,85 +1,122 @@
 """A mart that follows corrections and withdrawals by recomputing only the matches they affect."""
 
-from dataclasses import fields
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.models.dimensions import Dimensions, player_name_resolution
+from creaseline.models.dimensions import (
+    PLAYER_COLUMNS,
+    Dimensions,
+    dim_events,
+    dim_teams,
+    dim_venues,
+    player_name_resolution,
+    union_player_sources,
+)
 from creaseline.models.lookups import event_lookup, team_role_lookup, venue_lookup
+from creaseline.models.matches import match_headers
+from creaseline.models.staging import stage_deliveries
 from creaseline.models.star import Star
-from creaseline.operators.joins import by_size
+from creaseline.operators.joins import by_size, join_null_safe
 from creaseline.operators.lookup import Lookup
-from creaseline.operators.reshape import changed_rows, filter_not_null, union_all
+from creaseline.operators.reshape import changed_rows, distinct_rows, filter_not_null, union_all
 from creaseline.session import concurrently
-from creaseline.sources.layouts import by_match_block
+from creaseline.sources.layouts import MATCH_BLOCKS
 from creaseline.sources.scratch import temporary_tables
-from creaseline.sources.sinks import replace_keys
+from creaseline.sources.sinks import replace_keys, write_table
 from creaseline.sources.table import Layout, Table
 
+_DIMENSIONS = ("events", "venues", "teams", "players")
+
+
+def _match_players(staged: DataFrame) -> DataFrame:
+    return union_player_sources(staged, keep=("match_id",)).distinct()
+
+
+# What each match contributes to the dimensions. With these stored, unchanged matches are never read again.
+_SUMMARIES = {"headers": match_headers, "match_players": _match_players}
+
 
 class RefreshedMart:
-    """The mart under ``target``, stored with the dimensions that it was computed from.
+    """The mart under ``target``, stored with the dimensions and per-match summaries that it rests on.
 
-    The dimensions are stored after the mart. A refresh that fails midway therefore still sees the
-    same differences when it is repeated.
+    The dimensions are stored last. A refresh that fails midway therefore finds the same differences
+    when it is repeated.
     """
 
-    def __init__(self, spark: SparkSession, target: str, layout: Layout = by_match_block()):
+    def __init__(self, spark: SparkSession, target: str, layout: Layout = MATCH_BLOCKS):
         self.spark = spark
         self.mart = Table(spark, f"{target}/player_match_performance", layout)
-        self._basis = {field.name: Table(spark, f"{target}/basis/{field.name}") for field in fields(Dimensions)}
+        self._summaries = {name: Table(spark, f"{target}/{name}", layout) for name in _SUMMARIES}
+        self._dimensions = {name: Table(spark, f"{target}/{name}") for name in _DIMENSIONS}
 
     def build(self, source: DataFrame) -> DataFrame:
         """Compute and store the whole mart."""
-        star = Star.of(source)
-        self.mart.replace(star.mart)
-        self._store_basis(star.dimensions)
-        return self.mart.read()
+        staged = stage_deliveries(source)
+        headers, match_players = self._summarise(staged, write_table)
+        dimensions = self._store(_dimensions_of(headers, match_players))
+        return write_table(Star(staged, headers, dimensions).mart, self.mart)
 
     def refresh(self, source: DataFrame, changed_matches: DataFrame) -> DataFrame:
         """Make the mart equal to a full build from ``source``.
 
-        ``changed_matches`` holds the ``match_id`` of every source row that was added, corrected or
-        removed since the last build or refresh.
+        ``changed_matches`` holds the ``match_id``, null included, of every source row that was
+        added, corrected or removed since the last finished build or refresh.
         """
-        star = Star.of(source)
-        before = Dimensions(**{name: table.read() for name, table in self._basis.items()})
+        staged = stage_deliveries(source)
+        before = Dimensions(**{name: table.read() for name, table in self._dimensions.items()})
         with temporary_tables(self.spark) as keep:
-            affected = keep(affected_matches(star, before, changed_matches))
-            only_those = by_size(affected)
-            staged, headers = (rows.join(only_those, "match_id", "left_semi") for rows in (star.staged, star.headers))
-            replace_keys(keep(Star(staged, headers, star.dimensions).mart), self.mart, affected)
-        self._store_basis(star.dimensions)
+            changed = keep(distinct_rows(changed_matches, ["match_id"]))
+            headers, match_players = self._summarise(
+                _only(staged, by_size(changed)), lambda rows, table: replace_keys(keep(rows), table, changed)
+            )
+            after = _dimensions_of(headers, match_players).map(lambda _, rows: keep(rows))
+            affected = keep(affected_matches(changed, headers, match_players, before, after))
+            those = by_size(affected)
+            replace_keys(keep(Star(_only(staged, those), _only(headers, those), after).mart), self.mart, affected)
+            self._store(after)
         return self.mart.read()
 
-    def _store_basis(self, dimensions: Dimensions) -> None:
-        writes = (partial(table.replace, getattr(dimensions, name)) for name, table in self._basis.items())
-        concurrently(self.spark, *writes)
+    def _summarise(self, staged: DataFrame, store: Callable[[DataFrame, Table], DataFrame]) -> list[DataFrame]:
+        writes = (partial(store, summary(staged), self._summaries[name]) for name, summary in _SUMMARIES.items())
+        return concurrently(self.spark, *writes)
+
+    def _store(self, dimensions: Dimensions) -> Dimensions:
+        return dimensions.map(lambda name, rows: write_table(rows, self._dimensions[name]))
+
+
+def _only(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    return join_null_safe(rows, matches, ["match_id"], "left_semi")
+
+
+def _dimensions_of(headers: DataFrame, match_players: DataFrame) -> Dimensions:
+    players = distinct_rows(match_players, PLAYER_COLUMNS)
+    return Dimensions(dim_events(headers), dim_venues(headers), dim_teams(headers), players)
 
 
-def affected_matches(star: Star, before: Dimensions, changed_matches: DataFrame) -> DataFrame:
+def affected_matches(
+    changed: DataFrame, headers: DataFrame, match_players: DataFrame, before: Dimensions, after: Dimensions
+) -> DataFrame:
     """The changed matches, and those that use a dimension member which is no longer as it was."""
-    after = star.dimensions
     reasons = [
-        changed_matches.select("match_id"),
-        _using_changed_member(star.headers, event_lookup(before.events), event_lookup(after.events)),
-        _using_changed_member(star.headers, venue_lookup(before.venues), venue_lookup(after.venues)),
-        _using_changed_member(star.headers, team_role_lookup(before.teams), team_role_lookup(after.teams)),
-        _naming_changed_player(star.staged, before.players, after.players),
+        changed,
+        _using_changed_member(headers, event_lookup(before.events), event_lookup(after.events)),
+        _using_changed_member(headers, venue_lookup(before.venues), venue_lookup(after.venues)),
+        _using_changed_member(headers, team_role_lookup(before.teams), team_role_lookup(after.teams)),
+        _naming_changed_player(match_players, before.players, after.players),
     ]
     return filter_not_null(union_all(reasons), ["match_id"]).distinct()
 
 
 def _using_changed_member(headers: DataFrame, before: Lookup, after: Lookup) -> DataFrame:
     asked = headers.selectExpr("match_id", f"explode(array({', '.join(after.roles.values())})) AS key")
-    return asked.join(changed_rows(before.members, after.members), "key", "left_semi").select("match_id")
+    return join_null_safe(asked, changed_rows(before.members, after.members), ["key"], "left_semi").select("match_id")
 
 
-def _naming_changed_player(staged: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Matches with a name that now resolves to another id, or whose id gained or lost a spelling."""
+def _naming_changed_player(match_players: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Matches with a name on the field that now resolves to another id, or whose id gained or lost a spelling."""
     old_ids, new_ids = (player_name_resolution(rows).select("player_name", "player_id") for rows in (before, after))
     respelt = new_ids.join(changed_rows(before, after), "player_id", "left_semi")
-    names = changed_rows(old_ids, new_ids).unionByName(respelt)
-    mentions = staged.selectExpr("match_id", "explode(array(batter, bowler, wicket_player_out)) AS player_name")
-    return mentions.distinct().join(names, "player_name", "left_semi").select("match_id")
+    names = changed_rows(old_ids, new_ids).unionByName(respelt).select("player_name")
+    return match_players.where("source = 'field'").join(names, "player_name", "left_semi").select("match_id")

@@ -110,7 +110,7 @@ class Warehouse:
 
     def dimensions(self) -> Dimensions:
         """The stored dimensions that the fact and the mart look things up in."""
-        return Dimensions(*map(self.read, ["dim_events", "dim_teams", "dim_venues", "dim_players"]))
+        return Dimensions(*map(self.read, ["dim_events", "dim_venues", "dim_teams", "dim_players"]))
 
     def read(self, model: str) -> DataFrame:
         """A stored model's rows."""

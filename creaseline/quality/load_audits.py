@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from creaseline.functions.expressions import literal, named, total
 from creaseline.functions.keys import row_digest
 from creaseline.models.records import ball_records
-from creaseline.operators.joins import by_size
+from creaseline.operators.joins import sieve
 from creaseline.operators.reshape import distinct_rows, union_all
 from creaseline.sources.extracts import Extract
 from creaseline.sources.schemas import BALL_KEY
@@ -14,7 +14,7 @@ from creaseline.sources.schemas import BALL_KEY
 def extract_change_log(source: DataFrame, extract: DataFrame) -> DataFrame:
     """Whether each ball of an extract is in a new match, late, corrected (and in which columns) or unchanged."""
     columns = sorted(set(source.columns) - set(BALL_KEY))
-    resent = source.join(by_size(distinct_rows(extract, BALL_KEY)), list(BALL_KEY), "left_semi")
+    resent = sieve(source, extract.select(*BALL_KEY))
     old, new = (
         ball_records(rows, *columns).selectExpr(*BALL_KEY, f"struct({', '.join(columns)}) AS {name}")
         for name, rows in {"old": resent, "new": extract}.items()

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.models.dimensions import dim_players
-from creaseline.models.mart import player_match_performance
 from creaseline.models.staging import STAGED_BALL_KEY, stage_deliveries
 from creaseline.models.star import read_staged, read_star
 from creaseline.operators import checks
 from creaseline.operators.joins import exclude_existing_keys
 from creaseline.plans.queries import both_facts
 from creaseline.quality import identities, load_audits, source_audits, validation
-from creaseline.session import concurrently
 from creaseline.sources.extracts import read_extract
 from creaseline.sources.readers import read_deliveries, read_input
 from creaseline.sources.schemas import BALL_KEY
@@ -80,10 +78,7 @@ def fact_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's rows and runs from the source through to the mart."""
     star = read_star(spark, data_dir)
-    cards = star.batting, star.bowling
-    batting, bowling = concurrently(spark, lambda: materialize(cards[0]), lambda: materialize(cards[1]))
-    mart = player_match_performance(batting, bowling, star.matches, star.dimensions)
-    return load_audits.scorecard_reconciliation(star.staged, star.fact, batting, bowling, mart)
+    return load_audits.scorecard_reconciliation(star.staged, star.fact, *star.scorecards, star.mart)
 
 
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from creaseline.functions.dates import safe_date
-from creaseline.functions.expressions import add_up, all_present, literal, named
+from creaseline.functions.expressions import add_up, all_present, literal
+from creaseline.operators.checks import repeated_keys
 from creaseline.operators.joins import by_size, join_null_safe
-from creaseline.operators.reshape import filter_not_null
 from creaseline.session import concurrently
 from creaseline.sources.schemas import BALL_KEY, EXTRAS_COLUMNS, RUN_COLUMNS
 from creaseline.sources.scratch import materialize
@@ -17,7 +17,7 @@ from creaseline.sources.table import Table
 # What makes a row fail, by the reason that is then given, in the order in which reasons are listed.
 RULES = {
     "missing_key": f"NOT {all_present(BALL_KEY)}",
-    "repeated_key": "_key_rows IS NOT NULL",
+    "repeated_key": "_is_repeated",
     "missing_player": f"NOT {all_present(['batter', 'bowler', 'non_striker'])}",
     "bad_date": f"{safe_date('dates_1')} IS NULL",
     "bad_runs": (
@@ -38,10 +38,9 @@ class Validated(NamedTuple):
 
 def with_reasons(raw: DataFrame) -> DataFrame:
     """Add ``reasons``: the rules that a row fails, separated by commas, and empty if it is sound."""
-    key_counts = filter_not_null(raw, BALL_KEY).groupBy(*BALL_KEY).agg(*named(_key_rows="count(*)"))
-    repeated = by_size(materialize(key_counts.where("_key_rows > 1")))
+    repeated = by_size(materialize(repeated_keys(raw, BALL_KEY)).selectExpr("*", "true AS _is_repeated"))
     failed = ", ".join(f"if({condition}, {literal(reason)}, NULL)" for reason, condition in RULES.items())
-    return join_null_safe(raw, repeated, BALL_KEY).selectExpr("*", f"concat_ws(',', {failed}) AS reasons").drop("_key_rows")
+    return join_null_safe(raw, repeated, BALL_KEY).selectExpr(*raw.columns, f"concat_ws(',', {failed}) AS reasons")
 
 
 def validate_deliveries(raw: DataFrame, target: str) -> Validated:

@@ -27,6 +27,9 @@ def by_match_block(matches: int = 1024, partitions: int = 4096) -> Layout:
     return Layout(f"pmod(match_id div {matches}, {partitions})")
 
 
+MATCH_BLOCKS = by_match_block()
+
+
 def by_hash(column: str, partitions: int) -> Layout:
     """Rows spread evenly by one column."""
     return Layout(f"pmod(xxhash64({column}), {partitions})")

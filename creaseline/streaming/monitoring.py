@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.functions.dates import micros, slot_number, slot_start
 from creaseline.functions.expressions import named
 from creaseline.session import concurrently
-from creaseline.sources.layouts import by_match_block, by_time
+from creaseline.sources.layouts import MATCH_BLOCKS, by_time
 from creaseline.sources.sinks import fold_into
 from creaseline.sources.table import Layout
 from creaseline.streaming.job import StreamJob
@@ -62,7 +62,7 @@ class PlaySessions(StreamJob):
     Messages without a match or a time, or over an hour late, go to the ``set_aside`` table instead.
     """
 
-    def __init__(self, spark: SparkSession, target: str, layout: Layout = by_match_block()):
+    def __init__(self, spark: SparkSession, target: str, layout: Layout = MATCH_BLOCKS):
         super().__init__(spark, target)
         self.messages = self._table("messages", layout)
         self.set_aside = self._table("set_aside", layout)

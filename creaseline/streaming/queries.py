@@ -22,12 +22,15 @@ _REPLAY_SPAN = timedelta(days=30)
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, stream the next extract into it, and return the rows that were appended."""
     source, extract = read_deliveries(spark, data_dir), read_input(spark, data_dir, "raw_deliveries_next")
+    loaded, expected = concurrently(spark, lambda: Star.of(source), lambda: Star.of(extract))
     target = new_folder(spark, "fact-stream")
     fact = Table(spark, f"{target}/fct_deliveries")
-    _, both = concurrently(
-        spark, lambda: fact.replace(Star.of(source).fact), lambda: Star.of(source.unionByName(extract))
+    dimensions, _ = concurrently(
+        spark,
+        lambda: loaded.dimensions.union(expected.dimensions).map(lambda _, rows: materialize(rows)),
+        lambda: fact.replace(loaded.fact),
     )
-    job = FactAppender(spark, target, fact, both.dimensions)
+    job = FactAppender(spark, target, fact, dimensions)
     return job.catch_up(stream_input(spark, data_dir, "raw_deliveries_next"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.functions.dates import micros, slot_number
 from creaseline.operators.reshape import filter_not_null, union_all
 from creaseline.session import concurrently
-from creaseline.sources.layouts import by_match_block
+from creaseline.sources.layouts import MATCH_BLOCKS
 from creaseline.sources.schemas import BALL_KEY
 from creaseline.sources.sinks import fold_into
 from creaseline.sources.table import Layout
@@ -30,7 +30,7 @@ class ReviewMatcher(StreamJob):
     Either may come first. A review is listed as unmatched until its ball turns up, however late.
     """
 
-    def __init__(self, spark: SparkSession, target: str, layout: Layout = by_match_block()):
+    def __init__(self, spark: SparkSession, target: str, layout: Layout = MATCH_BLOCKS):
         super().__init__(spark, target)
         self.messages = self._table("messages", layout)
         self.reviews = self._table("reviews", layout)

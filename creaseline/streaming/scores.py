@@ -11,7 +11,7 @@ from creaseline.functions.expressions import named, total
 from creaseline.functions.rates import batting_strike_rate
 from creaseline.models.records import INNINGS_KEY
 from creaseline.operators.reshape import filter_not_null
-from creaseline.sources.layouts import by_match_block, by_time
+from creaseline.sources.layouts import MATCH_BLOCKS, by_time
 from creaseline.sources.schemas import BALL_KEY
 from creaseline.sources.scratch import temporary_tables
 from creaseline.sources.sinks import fold_into
@@ -39,7 +39,7 @@ class _MatchSummary(StreamJob):
 
     content: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, target: str, layout: Layout = by_match_block()):
+    def __init__(self, spark: SparkSession, target: str, layout: Layout = MATCH_BLOCKS):
         super().__init__(spark, target)
         self.balls = self._table("balls", layout)
         self.output = self._table("summary", layout)
@@ -111,7 +111,7 @@ class VenueScoring(StreamJob):
         spark: SparkSession,
         target: str,
         venues: DataFrame,
-        layout: Layout = by_match_block(),
+        layout: Layout = MATCH_BLOCKS,
         partition_span: timedelta = timedelta(days=1),
     ):
         super().__init__(spark, target)
