@@ -3,16 +3,16 @@
 Text is never trimmed or case-folded, so every spelling is a member of its own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from creaseline.functions.dates import date_key, date_parts, day_name, month_name
-from creaseline.functions.expressions import literal, named
+from creaseline.functions.expressions import listed, literal, named
 from creaseline.functions.keys import surrogate_key
-from creaseline.operators.reshape import date_spine, distinct_rows, filter_not_null, union_all, unpivot_groups
+from creaseline.operators.reshape import date_spine, distinct_rows, filter_not_null, unpivot_groups
 from creaseline.session import concurrently
 from creaseline.sources.schemas import OFFICIAL_ROLES, SIDES, roster_ids, roster_names
 
@@ -82,31 +82,27 @@ def dim_venues(staged: DataFrame) -> DataFrame:
     return grounds.selectExpr(f"{surrogate_key(*parts)} AS venue_id", "venue AS venue_name", "city")
 
 
-def player_sources() -> dict[str, list[tuple[str, str]]]:
-    """The pairs of id and name columns that mention a player, by where they come from.
+def union_player_sources(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The players that each ``source`` mentions, with the ``keep`` columns and with some repeats.
 
-    On the field a player has only a name, which then serves as the id too. Fielders are left out.
+    The sources are the two rosters, the award and the field. The first three are the same on every
+    ball of a match, so each is made distinct as a whole list before it is unpivoted. On the field
+    a player has only a name, which then serves as the id too. Fielders are left out.
     """
-    return {
-        **{f"team_{side}": list(zip(roster_ids(side), roster_names(side))) for side in SIDES},
-        "award": [("player_of_match_id", "player_of_match")],
-        "field": [(role, role) for role in ON_FIELD_ROLES],
-    }
-
-
-def union_player_sources(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The players mentioned in each ``source``, with the ``keep`` columns and with repeats.
-
-    Rosters and the award are the same on every ball of a match, so they are made distinct before
-    they are unpivoted. Each column is still read only once.
-    """
-    mentions = []
-    for source, pairs in player_sources().items():
-        columns = [*keep, *dict.fromkeys(column for pair in pairs for column in pair)]
-        rows = staged if source == "field" else distinct_rows(staged, columns)
-        groups = [(literal(source), *pair) for pair in pairs]
-        mentions.append(unpivot_groups(rows, ["source", *PLAYER_COLUMNS], groups, keep))
-    return filter_not_null(union_all(mentions), ["player_id"])
+    lists = {f"team_{side}": (roster_ids(side), roster_names(side)) for side in SIDES}
+    lists["award"] = (["player_of_match_id"], ["player_of_match"])
+    groups = [(literal(source), *(f"array({listed(part)})" for part in parts)) for source, parts in lists.items()]
+    registered = (
+        unpivot_groups(staged, ["source", *PLAYER_COLUMNS], groups, keep)
+        .distinct()
+        .selectExpr(*keep, "source", f"inline(arrays_zip({listed(PLAYER_COLUMNS)}))")
+    )
+    on_field = (
+        staged.selectExpr(*keep, f"explode(array({listed(ON_FIELD_ROLES)})) AS name")
+        .distinct()
+        .selectExpr(*keep, "'field' AS source", *(f"name AS {column}" for column in PLAYER_COLUMNS))
+    )
+    return filter_not_null(registered.unionByName(on_field), ["player_id"])
 
 
 def dim_players(staged: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from creaseline.models.matches import dim_matches, match_headers
 from creaseline.models.scorecards import both_scorecards
 from creaseline.models.staging import stage_deliveries
 from creaseline.session import concurrently
+from creaseline.sources.extracts import read_later_source
 from creaseline.sources.readers import read_deliveries
 from creaseline.sources.scratch import materialize
 
@@ -72,3 +73,10 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The models of a data folder's deliveries."""
     return Star.of(read_deliveries(spark, data_dir))
+
+
+def read_both_facts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The fact of a data folder's deliveries before and after its next extract, each with its own dimensions."""
+    return concurrently(
+        spark, lambda: read_star(spark, data_dir).fact, lambda: Star.of(read_later_source(spark, data_dir)).fact
+    )

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.models.dimensions import dim_dates, dim_events, dim_officials, dim_teams, dim_venues
 from creaseline.models.staging import stage_deliveries
-from creaseline.models.star import Star, read_staged, read_star
+from creaseline.models.star import read_both_facts, read_staged, read_star
 from creaseline.operators import joins
 from creaseline.plans.data_tests import run_data_tests
 from creaseline.plans.dated_fact import daily_account, load_by_date
 from creaseline.plans.recovery import rehearse_restart
 from creaseline.plans.refresh import RefreshedMart
 from creaseline.plans.warehouse import Warehouse, describe_models
-from creaseline.session import concurrently
 from creaseline.sources import sinks
 from creaseline.sources.extracts import read_extract, read_later_source
 from creaseline.sources.layouts import by_match_date
@@ -72,7 +71,7 @@ def dim_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_deliveries_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after two loads by key: late balls are added, corrections and withdrawals are not."""
     warehouse = _new_warehouse(spark)
-    first, later = both_facts(spark, data_dir)
+    first, later = read_both_facts(spark, data_dir)
     warehouse.publish("fct_deliveries", first)
     return warehouse.publish("fct_deliveries", later)
 
@@ -80,7 +79,7 @@ def fct_deliveries_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_date_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after two loads by date."""
     table = Table(spark, new_folder(spark, "fct_deliveries"), by_match_date("year", clustered=False))
-    first, later = both_facts(spark, data_dir)
+    first, later = read_both_facts(spark, data_dir)
     load_by_date(first, table)
     return load_by_date(later, table)
 
@@ -127,13 +126,6 @@ def exclude_existing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.exclude_existing_keys(extract, read_deliveries(spark, data_dir), BALL_KEY)
 
 
-def both_facts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The fact of the folder's deliveries and that of the later source, each with its own dimensions."""
-    return concurrently(
-        spark, lambda: read_star(spark, data_dir).fact, lambda: Star.of(read_later_source(spark, data_dir)).fact
-    )
-
-
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from creaseline.functions.expressions import literal, named, total
 from creaseline.functions.keys import row_digest
+from creaseline.models.facts import DELIVERY_KEY
 from creaseline.models.records import ball_records
+from creaseline.models.staging import STAGED_BALL_KEY
 from creaseline.operators.joins import sieve
 from creaseline.operators.reshape import distinct_rows, union_all
 from creaseline.sources.extracts import Extract
@@ -52,29 +54,31 @@ def withdrawal_impact(source: DataFrame, extract: Extract) -> DataFrame:
 
 
 def fact_drift_report(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The delivery keys whose stored rows are not those that a full rebuild gives.
+    """The stored delivery keys whose rows are not those that a full rebuild gives.
+
+    Keys that only the rebuild has are no drift, as a load by key adds just those rows. So the
+    report is the same before and after that load.
 
     A key's row digests are added for one side and subtracted for the other. They cancel when both
-    hold the same rows equally often, so one narrow aggregation compares all 36 columns.
+    hold the same rows equally often, so one narrow aggregation compares all the columns.
     """
+    digest = row_digest(column for column in stored.columns if column not in ("delivery_key", *STAGED_BALL_KEY))
     signed = union_all(
-        rows.select("delivery_key", "match_id", "runs_total", *named(sign=sign, digest=row_digest(stored.columns)))
+        rows.select(*STAGED_BALL_KEY, "runs_total", *named(sign=sign, digest=digest))
         for sign, rows in {"-1L": stored, "1L": rebuilt}.items()
     )
+    figures = {
+        "stored_rows": "count_if(sign < 0)",
+        "rebuilt_rows": "count_if(sign > 0)",
+        "runs_difference": total("sign * runs_total"),
+    }
     return (
-        signed.groupBy("delivery_key", "match_id")
-        .agg(
-            *named(
-                drift="if(count_if(sign > 0) = 0, 'orphaned', 'stale')",
-                stored_rows="count_if(sign < 0)",
-                rebuilt_rows="count_if(sign > 0)",
-                runs_difference=total("sign * runs_total"),
-                high_balance="sum(sign * shiftright(digest, 32))",
-                low_balance="sum(sign * shiftright(shiftleft(digest, 32), 32))",
-            )
+        signed.groupBy(*STAGED_BALL_KEY)
+        .agg(*named(**figures, balance="sum(sign * CAST(digest AS DECIMAL(19, 0)))"))
+        .where("stored_rows > 0 AND (stored_rows != rebuilt_rows OR balance != 0)")
+        .selectExpr(
+            f"{DELIVERY_KEY} AS delivery_key", "match_id", "if(rebuilt_rows = 0, 'orphaned', 'stale') AS drift", *figures
         )
-        .where("stored_rows != rebuilt_rows OR high_balance != 0 OR low_balance != 0")
-        .drop("high_balance", "low_balance")
     )
 
 

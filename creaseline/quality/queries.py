@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.models.dimensions import dim_players
-from creaseline.models.staging import STAGED_BALL_KEY, stage_deliveries
-from creaseline.models.star import read_staged, read_star
+from creaseline.models.staging import stage_deliveries
+from creaseline.models.star import read_both_facts, read_staged, read_star
 from creaseline.operators import checks
-from creaseline.operators.joins import exclude_existing_keys
-from creaseline.plans.queries import both_facts
 from creaseline.quality import identities, load_audits, source_audits, validation
 from creaseline.sources.extracts import read_extract
 from creaseline.sources.readers import read_deliveries, read_input
@@ -69,10 +67,8 @@ def withdrawal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the fact after two loads by key differs from one built afresh from the later source."""
-    first, rebuilt = both_facts(spark, data_dir)
-    accumulated = first.unionByName(exclude_existing_keys(rebuilt, read_staged(spark, data_dir), STAGED_BALL_KEY))
-    return load_audits.fact_drift_report(accumulated, rebuilt)
+    """Where a fact loaded by key differs from one built afresh from the later source."""
+    return load_audits.fact_drift_report(*read_both_facts(spark, data_dir))
 
 
 def scorecard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

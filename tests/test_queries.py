@@ -13,7 +13,6 @@ from importlib import import_module
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 
 from creaseline import specs
 from creaseline.sources.schemas import BALL_KEY, INPUTS
@@ -29,7 +28,7 @@ def queries_of(module_name: str) -> dict[str, Callable]:
     return {
         name: function
         for name, function in inspect.getmembers(import_module(module_name), inspect.isfunction)
-        if function.__module__ == module_name and name[0] != "_" and function.__annotations__["return"] is DataFrame
+        if function.__module__ == module_name and not name.startswith("_")
     }
 
 
