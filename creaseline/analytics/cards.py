@@ -64,7 +64,8 @@ def official_bowling_figures(raw: DataFrame) -> DataFrame:
 
     Bowlers take turns from the two ends, so a spell goes on as long as they bowl every other over.
     """
-    balls = ball_records(raw, "bowler", "runs_batter", "extras_wides", "extras_noballs", "wicket_kind", "balls_per_over")
+    charges = ["runs_batter", "extras_wides", "extras_noballs"]
+    balls = ball_records(raw, "bowler", "wicket_kind", "balls_per_over", *charges)
     overs = (
         filter_not_null(balls, ["bowler"])
         .repartition(*INNINGS_KEY, "bowler")
@@ -72,7 +73,7 @@ def official_bowling_figures(raw: DataFrame) -> DataFrame:
         .agg(
             *named(
                 legal=f"count_if({IS_LEGAL_BALL})",
-                charged=f"sum({add_up('runs_batter', 'extras_wides', 'extras_noballs')})",
+                charged=f"sum({add_up(*charges)})",
                 taken=f"count_if({IS_BOWLERS_WICKET})",
                 stated_length="max(balls_per_over) FILTER (WHERE balls_per_over > 0)",
             )

@@ -74,7 +74,7 @@ def career_bowling(figures: DataFrame, players: DataFrame) -> DataFrame:
 def _with_first_name(careers: DataFrame, players: DataFrame, role: str) -> DataFrame:
     """Put the first of the player's spellings, in text order, after the id."""
     player_id, name = f"{role}_id", f"{role}_name"
-    names = players.groupBy("player_id").agg(*named(**{name: "min(player_name)"})).withColumnRenamed("player_id", player_id)
+    names = players.groupBy("player_id").agg({"player_name": "min"}).toDF(player_id, name)
     return careers.join(names, player_id, "left").selectExpr(player_id, name, *careers.columns[1:])
 
 
@@ -195,4 +195,4 @@ def season_leaders(fact: DataFrame, events: DataFrame, places: int = 10) -> Data
         .where(f"position <= {places}")
     )
     titles = events.groupBy("event_id").agg(*named(event_name="max(event_name)", season="max(season)"))
-    return leaders.join(titles, "event_id", "left").select(*titles.columns, "category", "player_id", "total", "position")
+    return leaders.join(titles, "event_id", "left").select(*titles.columns, *leaders.columns[1:])

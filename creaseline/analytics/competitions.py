@@ -1,23 +1,20 @@
-"""Summaries across competitions, formats, officials and the calendar."""
+"""Summaries across competitions, formats and officials."""
 
 from pyspark.sql import DataFrame
 
 from creaseline.analytics.venues import individual_scores
 from creaseline.functions.cricket import IS_BOUNDARY, IS_REGULAR_INNINGS
-from creaseline.functions.dates import date_key, date_of_key
 from creaseline.functions.expressions import named, total
 from creaseline.models.dimensions import unpivot_officials
 from creaseline.models.records import ball_records
 from creaseline.operators.profile import distinct_sketch
 from creaseline.operators.reshape import filter_not_null, union_all, unpivot_groups
 from creaseline.sources.schemas import BALL_KEY
-from creaseline.sources.scratch import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 # The rank of an approximate percentile is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 2000
-_WEEK = 7
 
 
 def _rollup_level(*columns: str) -> str:
@@ -27,9 +24,8 @@ def _rollup_level(*columns: str) -> str:
 
 def phase_scoring_rollup(raw: DataFrame) -> DataFrame:
     """Scoring in the powerplay, the middle and the last fifth of the overs, per season, competition and overall."""
-    balls = ball_records(
-        raw.where(IS_REGULAR_INNINGS), "event_name", "season", "powerplay", "overs", "runs_total", "runs_batter", "wicket_kind"
-    )
+    columns = ["event_name", "season", "powerplay", "overs", "runs_total", "runs_batter", "wicket_kind"]
+    balls = ball_records(raw.where(IS_REGULAR_INNINGS), *columns)
     phase = "CASE WHEN powerplay THEN 'powerplay' WHEN 5L * over_number >= 4L * overs THEN 'death' ELSE 'middle' END"
     levels = ["event_name", "season", "phase"]
     figures = {
@@ -125,41 +121,3 @@ def official_records(raw: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "try_divide(overturned, reviews) AS overturn_rate")
     )
-
-
-def calendar_activity(fact: DataFrame) -> DataFrame:
-    """Matches, balls and runs on every day of the calendar, with a weekly count and the days since play.
-
-    There is no window over the whole calendar. A day's matches are sent forward to the six days
-    after it, and each year's last day of play to the first day of every later year.
-    """
-    played = materialize(
-        filter_not_null(fact, ["match_date_key"])
-        .groupBy("match_date_key")
-        .agg(*named(matches="count(DISTINCT match_id)", deliveries="count(*)", runs=total("runs_total")))
-        .selectExpr(f"{date_of_key('match_date_key')} AS day", "matches", "deliveries", "runs")
-    )
-    years = played.groupBy(*named(year="year(day)")).agg(*named(opening="min(day)", closing="max(day)"))
-    calendar = years.agg(*named(days="sequence(min(opening), max(closing))", closings="collect_list(closing)")).selectExpr(
-        "explode(days) AS full_date", "closings"
-    )
-    entries = [
-        calendar.selectExpr("full_date", "true AS is_listed", "array_max(filter(closings, day -> day < full_date)) AS day"),
-        played.selectExpr("day AS full_date", "*"),
-        played.selectExpr(f"explode(sequence(day, date_add(day, {_WEEK - 1}))) AS full_date", "matches AS recent"),
-    ]
-    figures = {name: total(name) for name in ("matches", "deliveries", "runs")}
-    last_play = "max(day) OVER (PARTITION BY year(full_date) ORDER BY full_date)"
-    return (
-        union_all(entries)
-        .groupBy("full_date")
-        .agg(*named(**figures, matches_last_7_days=total("recent"), day="max(day)", is_listed="max(is_listed)"))
-        .where("is_listed")
-        .selectExpr(
-            f"{date_key('full_date')} AS date_key",
-            "full_date",
-            *figures,
-            "matches_last_7_days",
-            f"datediff(full_date, {last_play}) AS idle_days",
-        )
-    )

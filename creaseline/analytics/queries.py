@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.analytics import cards, careers, competitions, feats, innings, teams, venues
+from creaseline.analytics import calendar, cards, careers, competitions, feats, innings, teams, venues
 from creaseline.models.facts import fact_without_players
 from creaseline.models.scorecards import batting_figures, bowling_figures
 from creaseline.models.star import match_level_tables, read_staged, read_star
@@ -130,7 +130,7 @@ def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume of play on every day."""
     staged = read_staged(spark, data_dir)
     _, events, venues, sides = match_level_tables(staged)
-    return competitions.calendar_activity(fact_without_players(staged, events, venues, sides))
+    return calendar.calendar_activity(fact_without_players(staged, events, venues, sides))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,4 +18,6 @@ SELECT
     round(100 * runs / balls * (1 + 1e-14), 2) AS strike_rate,
     round(100 * sum(runs) OVER elsewhere / sum(balls) OVER elsewhere * (1 + 1e-14), 2) AS strike_rate_elsewhere
 FROM duels
-WINDOW elsewhere AS (PARTITION BY batter_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+WINDOW elsewhere AS (
+    PARTITION BY batter_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+)

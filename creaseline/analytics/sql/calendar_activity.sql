@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT
         date_key, full_date,
-        count(DISTINCT match_id) AS matches, count(delivery_key) AS deliveries, sum(ifnull(runs_total, 0))::BIGINT AS runs
+        count(DISTINCT match_id) AS matches, count(delivery_key) AS deliveries,
+        sum(ifnull(runs_total, 0))::BIGINT AS runs
     FROM {dim_dates} LEFT JOIN {fct_deliveries} ON match_date_key = date_key
     GROUP BY ALL
 )

@@ -1,7 +1,8 @@
 WITH appearances AS (
     SELECT
         player_id, opponent_team_id, match_id,
-        ifnull(max(total_runs), 0) AS scored, ifnull(max(wickets_taken), 0) AS taken, bool_or(is_winning_team_player) AS won
+        ifnull(max(total_runs), 0) AS scored, ifnull(max(wickets_taken), 0) AS taken,
+        bool_or(is_winning_team_player) AS won
     FROM {player_match_performance}
     WHERE opponent_team_id IS NOT NULL
     GROUP BY ALL

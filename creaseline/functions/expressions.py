@@ -26,6 +26,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def double(number: float) -> str:
+    """A floating-point constant with all its digits."""
+    return f"{number:.17e}D"
+
+
 def all_present(names: Iterable[str]) -> str:
     """Whether none of the columns is null."""
     return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) + ")"

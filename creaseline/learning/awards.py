@@ -28,10 +28,10 @@ _FEATURES = {
 
 def player_of_match_model(raw: DataFrame, model_path: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """The batters and bowlers of each later match, ranked by learned merit, beside who got the award."""
-    matches = dated_matches(raw, ["player_of_match", "winner", "team_1", "team_2"], scored_from, "player_of_match IS NOT NULL")
+    matches = dated_matches(raw, ["player_of_match", "winner", "team_1", "team_2"], scored_from)
     candidates = materialize(
         _performances(raw)
-        .join(matches, "match_id")
+        .join(filter_not_null(matches, ["player_of_match"]), "match_id")
         .select(
             "match_id",
             "player",
@@ -53,10 +53,11 @@ def player_of_match_model(raw: DataFrame, model_path: str, scored_from: date = S
     )
     model = Classifier(model_path, _FEATURES)
     model.train(candidates.where("is_training"), "won_award")
+    by_merit = "PARTITION BY match_id ORDER BY award_score DESC, player"
     return (
         model.score(candidates.where("NOT is_training"))
         .selectExpr("match_id", "player", "won_award", "margins[1] AS award_score")
-        .selectExpr("*", "row_number() OVER (PARTITION BY match_id ORDER BY award_score DESC, player) AS predicted_rank")
+        .selectExpr("*", f"row_number() OVER ({by_merit}) AS predicted_rank")
     )
 
 

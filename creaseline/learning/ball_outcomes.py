@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from creaseline.analytics.innings import WICKETS_BEFORE_BALL
 from creaseline.functions.cricket import IS_WICKET
-from creaseline.functions.expressions import named, total
-from creaseline.learning.training import FORMATS, SCORED_FROM, WICKETS_IN_HAND, Classifier, dated_balls, dated_matches
-from creaseline.operators.joins import by_size
+from creaseline.functions.expressions import double, literal, named, total
+from creaseline.learning.features import FORMATS, PROGRESS, WICKETS_IN_HAND
+from creaseline.learning.training import SCORED_FROM, Classifier, dated_balls, dated_matches
 from creaseline.operators.reshape import filter_not_null, unpivot_groups
 from creaseline.sources.schemas import BALL_KEY
 from creaseline.sources.scratch import materialize
@@ -21,12 +21,12 @@ OUTCOMES = ("wicket", "boundary", "run", "dot")
 _PRIOR_BALLS = 150
 
 _ROLES = ("batter", "bowler")
+_NUMBERS = range(len(OUTCOMES))
 _OUTCOME_NUMBER = f"CASE WHEN {IS_WICKET} THEN 0 WHEN runs_batter >= 4 THEN 1 WHEN runs_batter >= 1 THEN 2 ELSE 3 END"
-_PROGRESS = "least(greatest(try_divide(over_number, overs), 0), 1)"
 _SITUATION = {
     "powerplay": "int(powerplay)",
-    "progress": _PROGRESS,
-    "closing_overs": f"int({_PROGRESS} >= 0.8)",
+    "progress": PROGRESS,
+    "closing_overs": f"int({PROGRESS} >= 0.8)",
     "wickets_in_hand": f"sqrt({WICKETS_IN_HAND})",
     "chasing": "int(innings = 2)",
     **FORMATS,
@@ -45,25 +45,28 @@ def ball_outcome_model(raw: DataFrame, model_path: str, scored_from: date = SCOR
         .where("runs_batter >= 0")
         .drop("runs_batter", "wicket_kind")
     )
-    training = balls.where("is_training")
-    records = write_table(_player_records(training), Table(raw.sparkSession, f"{model_path}/players"))
-    model = Classifier(f"{model_path}/regression", _SITUATION | _tendencies(records))
-    records = by_size(records)
+    records = write_table(_player_records(balls.where("is_training")), Table(raw.sparkSession, f"{model_path}/players"))
     for role in _ROLES:
-        record = records.where(f"role = '{role}'").selectExpr(f"player AS {role}", f"outcomes AS {role}_outcomes", f"balls AS {role}_balls")
-        balls = balls.join(record, role, "left")
+        own = records.where(f"role = {literal(role)}").selectExpr("player", "struct(balls, outcomes)")
+        balls = balls.join(own.toDF(role, f"{role}_record"), role, "left")
+
+    model = Classifier(f"{model_path}/regression", _SITUATION | _tendencies(records))
     model.train(balls.where("is_training"), "outcome", classes=len(OUTCOMES))
     return model.score(balls.where("NOT is_training")).selectExpr(
         *BALL_KEY,
-        f"array{OUTCOMES}[outcome] AS outcome",
+        f"elt(outcome + 1, {', '.join(map(literal, OUTCOMES))}) AS outcome",
         *(f"chances[{number}] AS p_{outcome}" for number, outcome in enumerate(OUTCOMES)),
     )
 
 
 def _player_records(training: DataFrame) -> DataFrame:
-    appearances = unpivot_groups(training, ["role", "player"], [(f"'{role}'", role) for role in _ROLES], keep=["outcome"])
-    counts = ", ".join(f"count_if(outcome = {number})" for number in range(len(OUTCOMES)))
-    return filter_not_null(appearances, ["player"]).groupBy("role", "player").agg(*named(balls="count(*)", outcomes=f"array({counts})"))
+    roles = [(literal(role), role) for role in _ROLES]
+    counts = ", ".join(f"count_if(outcome = {number})" for number in _NUMBERS)
+    return (
+        filter_not_null(unpivot_groups(training, ["role", "player"], roles, keep=["outcome"]), ["player"])
+        .groupBy("role", "player")
+        .agg(*named(balls="count(*)", outcomes=f"array({counts})"))
+    )
 
 
 def _tendencies(records: DataFrame) -> dict[str, str]:
@@ -71,13 +74,12 @@ def _tendencies(records: DataFrame) -> dict[str, str]:
 
     A training ball is left out of its own players' records, as a later ball naturally is.
     """
-    smoothed = (f"({total(f'outcomes[{number}]')} + 1) / ({total('balls')} + {len(OUTCOMES)})" for number in range(len(OUTCOMES)))
-    shares = records.selectExpr(*smoothed).first()
+    counts = [count + 1 for count in records.selectExpr(*(total(f"outcomes[{number}]") for number in _NUMBERS)).first()]
     features = {}
     for role in _ROLES:
-        for number, (outcome, share) in enumerate(zip(OUTCOMES, shares)):
-            seen = f"{role}_outcomes[{number}] - int(is_training AND outcome = {number})"
-            features[f"{role}_{outcome}"] = (
-                f"ln((({seen}) / {share:.17e}D + {_PRIOR_BALLS}) / ({role}_balls - int(is_training) + {_PRIOR_BALLS}))"
-            )
+        balls = f"{role}_record.balls - int(is_training)"
+        for number, outcome in enumerate(OUTCOMES):
+            seen = f"{role}_record.outcomes[{number}] - int(is_training AND outcome = {number})"
+            as_average_balls = f"({seen}) / {double(counts[number] / sum(counts))}"
+            features[f"{role}_{outcome}"] = f"ln(({as_average_balls} + {_PRIOR_BALLS}) / ({balls} + {_PRIOR_BALLS}))"
     return features

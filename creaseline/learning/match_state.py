@@ -5,15 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from creaseline.analytics.innings import THROUGH_THIS_BALL, over_totals
-from creaseline.learning.training import (
-    FORMATS,
-    SCORED_FROM,
-    WICKETS_IN_HAND,
-    Classifier,
-    Regressor,
-    dated_balls,
-    dated_matches,
-)
+from creaseline.learning.features import FORMATS, WICKETS_IN_HAND
+from creaseline.learning.training import SCORED_FROM, Classifier, Regressor, dated_balls, dated_matches
 from creaseline.operators.reshape import filter_not_null
 from creaseline.sources.schemas import BALL_KEY
 from creaseline.sources.scratch import materialize
@@ -47,8 +40,9 @@ _TOTAL_FEATURES = {
 
 def chase_win_probability(raw: DataFrame, model_path: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """The chasing side's chance of winning after each ball of later matches, beside what happened."""
-    matches = dated_matches(raw, ["winner", "team_1", "team_2", "overs", "gender"], scored_from, "winner IN (team_1, team_2)")
-    balls = dated_balls(raw.where("innings = 2"), ["target_remaining", "balls_remaining", "wicket_kind"], matches)
+    matches = dated_matches(raw, ["winner", "team_1", "team_2", "overs", "gender"], scored_from)
+    decided = matches.where("winner IN (team_1, team_2)")
+    balls = dated_balls(raw.where("innings = 2"), ["target_remaining", "balls_remaining", "wicket_kind"], decided)
     states = balls.selectExpr(
         *BALL_KEY,
         "is_training",
@@ -62,7 +56,8 @@ def chase_win_probability(raw: DataFrame, model_path: str, scored_from: date = S
     states = materialize(filter_not_null(states, ["target_remaining", "balls_remaining"]))
     model = Classifier(model_path, _CHASE_FEATURES)
     model.train(states.where("is_training"), "chase_won")
-    return model.score(states.where("NOT is_training")).selectExpr(*BALL_KEY, "chase_won", "chances[1] AS win_probability")
+    scored = model.score(states.where("NOT is_training"))
+    return scored.selectExpr(*BALL_KEY, "chase_won", "chances[1] AS win_probability")
 
 
 def innings_score_forecast(raw: DataFrame, model_path: str, scored_from: date = SCORED_FROM) -> DataFrame:

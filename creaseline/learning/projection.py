@@ -2,22 +2,17 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creaseline.analytics.innings import WICKETS_BEFORE_BALL
-from creaseline.functions.expressions import named
-from creaseline.learning.training import FORMATS, SCORED_FROM, WICKETS_IN_HAND, dated_balls, dated_matches
+from creaseline.functions.expressions import double, named
+from creaseline.learning.features import FORMATS, PROGRESS, WICKETS_IN_HAND
+from creaseline.learning.training import SCORED_FROM, dated_balls, dated_matches, with_features
 from creaseline.sources.scratch import materialize
 
 # What a batter's balls say about their role and their kind of cricket, apart from the runs.
-_CIRCUMSTANCES = {
-    "wickets_in_hand": WICKETS_IN_HAND,
-    "progress": "least(greatest(try_divide(over_number, overs), 0), 1)",
-    **FORMATS,
-}
+_CIRCUMSTANCES = {"wickets_in_hand": WICKETS_IN_HAND, "progress": PROGRESS, **FORMATS}
 
 
 def strike_rate_projection(raw: DataFrame, scored_from: date = SCORED_FROM) -> DataFrame:
@@ -26,9 +21,9 @@ def strike_rate_projection(raw: DataFrame, scored_from: date = SCORED_FROM) -> D
     The projection moves a batter's own rate towards that of batters in similar circumstances: nearly
     all the way for a short record, and little for a long one.
     """
-    balls = dated_balls(raw, ["batter", "runs_batter", "wicket_kind"], dated_matches(raw, ["overs", "gender"], scored_from))
+    matches = dated_matches(raw, ["overs", "gender"], scored_from)
+    balls = dated_balls(raw, ["batter", "runs_batter", "wicket_kind"], matches)
     past, later = "FILTER (WHERE is_training)", "FILTER (WHERE NOT is_training)"
-    circumstances = ", ".join(f"avg(coalesce({value}, 0)) {past}" for value in _CIRCUMSTANCES.values())
     batters = materialize(
         balls.select("*", *named(wickets_down=WICKETS_BEFORE_BALL, rate="100D * runs_batter"))
         .where("batter IS NOT NULL AND runs_batter >= 0")
@@ -40,13 +35,13 @@ def strike_rate_projection(raw: DataFrame, scored_from: date = SCORED_FROM) -> D
                 past_strike_rate=f"avg(rate) {past}",
                 later_strike_rate=f"avg(rate) {later}",
                 ball_variance=f"var_pop(rate) {past}",
-                circumstances=f"array({circumstances})",
+                **{name: f"avg(coalesce({value}, 0)) {past}" for name, value in _CIRCUMSTANCES.items()},
             )
         )
         .where("past_balls > 0")
     )
     compared = _with_peer_rate(batters)
-    trust = f"past_balls / (past_balls + {_prior_balls(compared):.17e}D)"
+    trust = f"past_balls / (past_balls + {double(_prior_balls(compared))})"
     return compared.where("later_balls > 0").selectExpr(
         "batter",
         "past_balls",
@@ -59,9 +54,9 @@ def strike_rate_projection(raw: DataFrame, scored_from: date = SCORED_FROM) -> D
 
 def _with_peer_rate(batters: DataFrame) -> DataFrame:
     """Add ``peer_rate``, the strike rate to expect from a batter's circumstances alone."""
-    if batters.where("past_strike_rate > 0").isEmpty():
+    if batters.isEmpty():
         return batters.selectExpr("*", "0D AS peer_rate")
-    described = batters.withColumn("features", array_to_vector(F.col("circumstances")))
+    described = with_features(batters, _CIRCUMSTANCES)
     estimator = LinearRegression(
         labelCol="past_strike_rate", weightCol="past_balls", predictionCol="peer_rate", regParam=1.0, solver="normal"
     )

@@ -1,11 +1,10 @@
 """Batters' scoring styles: who resembles whom, and what kinds there are."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import named
+from creaseline.learning.training import with_features
 from creaseline.models.records import ball_records
 from creaseline.operators.neighbours import nearest_neighbours
 from creaseline.operators.reshape import filter_not_null
@@ -26,10 +25,11 @@ STYLE = {
 def batter_styles(raw: DataFrame) -> DataFrame:
     """The balls and style of each batter who has faced enough of them."""
     columns = ["batter", "runs_batter"]
+    shares = {share: f"count_if({condition}) / count(*)" for share, condition in STYLE.items()}
     return materialize(
         filter_not_null(ball_records(raw, *columns), columns)
         .groupBy("batter")
-        .agg(*named(balls="count(*)", **{share: f"count_if({condition}) / count(*)" for share, condition in STYLE.items()}))
+        .agg(*named(balls="count(*)", **shares))
         .where(f"balls >= {MIN_BALLS}")
     )
 
@@ -44,8 +44,9 @@ def batter_style_clusters(styles: DataFrame, centres: Table, clusters: int = 5,
     if styles.isEmpty():
         assigned = styles.selectExpr("*", "0 AS cluster")
     else:
-        points = styles.withColumn("features", array_to_vector(F.array(*STYLE)))
+        points = with_features(styles, STYLE)
         model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster").fit(points)
         assigned = model.transform(points).drop("features")
-    centres.replace(assigned.groupBy("cluster").agg(*named(batters="count(*)", **{share: f"avg({share})" for share in STYLE})))
+    means = {share: f"avg({share})" for share in STYLE}
+    centres.replace(assigned.groupBy("cluster").agg(*named(batters="count(*)", **means)))
     return assigned

@@ -1,6 +1,6 @@
 """Splitting matches by date, and fitting, storing and applying linear models."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,22 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.models.records import ball_records, match_records
-from creaseline.operators.joins import by_size
+from creaseline.operators.joins import fit_broadcast, never_broadcast
 from creaseline.sources.scratch import materialize
 
 # Matches before this day train the models; those from it on are scored.
 SCORED_FROM = date(2022, 1, 1)
 
-# The kinds of match whose scoring differs from that of a men's twenty-over game.
-FORMATS = {"long": "int(overs > 20)", "short": "int(overs < 20)", "women": "int(gender = 'female')"}
-WICKETS_IN_HAND = "greatest(10 - wickets_down, 0)"
 
-
-def dated_matches(raw: DataFrame, columns: Sequence[str], scored_from: date, condition: str = "true") -> DataFrame:
-    """The matches with a readable date that meet a condition, with ``is_training``, ready to be joined."""
-    matches = match_records(raw, "dates_1", *columns).where(f"match_date IS NOT NULL AND ({condition})")
-    split = matches.selectExpr("match_id", *columns, f"match_date < DATE '{scored_from}' AS is_training")
-    return by_size(materialize(split))
+def dated_matches(raw: DataFrame, columns: Sequence[str], scored_from: date) -> DataFrame:
+    """The matches with a readable date, with ``is_training``, marked for broadcast if they are few."""
+    matches = match_records(raw, "dates_1", *columns).where("match_date IS NOT NULL")
+    split = materialize(matches.selectExpr("match_id", *columns, f"match_date < DATE '{scored_from}' AS is_training"))
+    return F.broadcast(split) if all(fit_broadcast(split)) else never_broadcast(split)
 
 
 def dated_balls(raw: DataFrame, columns: Sequence[str], matches: DataFrame) -> DataFrame:
@@ -34,22 +30,29 @@ def dated_balls(raw: DataFrame, columns: Sequence[str], matches: DataFrame) -> D
     return ball_records(raw, *columns).join(matches, "match_id")
 
 
+def with_features(rows: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Add the vector ``features``, in which null counts as 0."""
+    values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in features)
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+
+
 @dataclass(frozen=True)
 class _Model:
-    """A model stored at ``path``, over named feature expressions in which null counts as 0."""
+    """A model stored at ``path``, over named feature expressions."""
 
     path: str
     features: Mapping[str, str]
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in self.features.values())
-        return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    def _described(self, rows: DataFrame) -> DataFrame:
+        return with_features(rows, self.features.values())
 
-    def _examples(self, rows: DataFrame, label: str, prior_labels: Sequence[int]) -> DataFrame:
-        """The rows as examples, plus a featureless one per prior label so that a fit always exists."""
-        prior = rows.sparkSession.sql(f"SELECT explode(array({', '.join(f'{label}D' for label in prior_labels)})) AS label")
-        featureless = prior.withColumn("features", array_to_vector(F.expr(f"array_repeat(0D, {len(self.features)})")))
-        return self._with_features(rows).selectExpr(f"double({label}) AS label", "features").unionByName(featureless)
+    def _examples(self, rows: DataFrame, label: str, prior_labels: int) -> DataFrame:
+        """The rows as examples, plus a featureless one for each of the first labels so that a fit always exists."""
+        labels = rows.sparkSession.range(prior_labels, numPartitions=1).toDF("label")
+        prior = with_features(labels, ["0"] * len(self.features))
+        examples = self._described(rows).selectExpr(f"double({label}) AS label", "features")
+        # Fitting reads its input many times; this computes the features once and evens out the tasks.
+        return examples.unionByName(prior).hint("rebalance")
 
 
 class Classifier(_Model):
@@ -57,13 +60,14 @@ class Classifier(_Model):
 
     def train(self, rows: DataFrame, label: str, classes: int = 2) -> None:
         """Fit to a label that is a flag or a number below ``classes``, and store the model."""
-        estimator = LogisticRegression(regParam=1e-3, maxIter=100, tol=1e-5)
-        estimator.fit(self._examples(rows, label, range(classes))).save(self.path)
+        estimator = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-5)
+        estimator.fit(self._examples(rows, label, classes)).save(self.path)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``chances``, the stored model's probability of each class, and their ``margins``."""
-        scored = LogisticRegressionModel.load(self.path).transform(self._with_features(rows))
-        return scored.withColumns({"chances": vector_to_array(F.col("probability")), "margins": vector_to_array(F.col("rawPrediction"))})
+        scored = LogisticRegressionModel.load(self.path).transform(self._described(rows))
+        outputs = {"chances": scored["probability"], "margins": scored["rawPrediction"]}
+        return scored.withColumns({name: vector_to_array(vector) for name, vector in outputs.items()})
 
 
 class Regressor(_Model):
@@ -71,8 +75,9 @@ class Regressor(_Model):
 
     def train(self, rows: DataFrame, label: str) -> None:
         """Fit to a numeric label and store the model."""
-        LinearRegression(regParam=1e-2, solver="normal").fit(self._examples(rows, label, [0, 1])).save(self.path)
+        estimator = LinearRegression(regParam=1e-2, solver="normal")
+        estimator.fit(self._examples(rows, label, prior_labels=1)).save(self.path)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the stored model's ``prediction``."""
-        return LinearRegressionModel.load(self.path).transform(self._with_features(rows))
+        return LinearRegressionModel.load(self.path).transform(self._described(rows))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from creaseline.functions.dates import date_key, safe_date
 from creaseline.functions.expressions import named
 from creaseline.models.records import match_records
+from creaseline.operators.joins import never_broadcast
 from creaseline.operators.ordering import scan_in_order
 from creaseline.operators.reshape import distinct_rows, filter_not_null, union_all, unpivot_groups
 from creaseline.sources.schemas import DATE_COLUMNS, SIDES, SLOTS, roster_ids, roster_names
@@ -19,8 +20,9 @@ def unpivot_rosters(raw: DataFrame) -> DataFrame:
     """
     rows = filter_not_null(raw, ["match_id"])
     entries = filter_not_null(union_all(_roster_entries(rows, side) for side in SIDES), ["player_id"]).distinct()
-    took_part = rows.selectExpr("match_id", "explode(array(batter, non_striker, bowler)) AS player_name").distinct()
-    return entries.join(took_part.selectExpr("*", "true AS seen"), ["match_id", "player_name"], "left").selectExpr(
+    on_field = rows.selectExpr("match_id", "explode(array(batter, non_striker, bowler)) AS player_name")
+    took_part = never_broadcast(on_field.distinct().selectExpr("*", "true AS seen"))
+    return entries.join(took_part, ["match_id", "player_name"], "left").selectExpr(
         *entries.columns, "seen IS NOT NULL AS batted_or_bowled"
     )
 

@@ -14,7 +14,7 @@ from creaseline.functions.expressions import listed, literal, named
 from creaseline.functions.keys import surrogate_key
 from creaseline.operators.reshape import date_spine, distinct_rows, filter_not_null, unpivot_groups
 from creaseline.session import concurrently
-from creaseline.sources.schemas import OFFICIAL_ROLES, SIDES, roster_ids, roster_names
+from creaseline.sources.schemas import OFFICIAL_ROLES, ROSTER_COLUMNS, SIDES, roster_ids, roster_names
 
 # What identifies a competition edition, in the order in which its key hashes them.
 EVENT_PARTS = ("event_name", "season", "match_type", "gender", "overs_limit", "team_type", "balls_per_over")
@@ -27,6 +27,7 @@ TEAM_ROLES = {
     "winner_team_id": "match_winner",
 }
 ON_FIELD_ROLES = ("batter", "bowler", "non_striker", "wicket_player_out")
+PLAYER_SOURCE_COLUMNS = (*ROSTER_COLUMNS, "player_of_match_id", "player_of_match", *ON_FIELD_ROLES)
 PLAYER_COLUMNS = ("player_id", "player_name")
 
 

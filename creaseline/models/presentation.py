@@ -40,7 +40,8 @@ def sort_dimension(dimension: DataFrame, name: str) -> DataFrame:
         "*",
     )
     order = [*leading, "is_nameless", "member_name", "member_id"]
-    return scan_in_order(members, ["dimension"], order, totals={"position": "1"}).drop("is_nameless").orderBy("position")
+    numbered = scan_in_order(members, ["dimension"], order, totals={"position": "1"})
+    return numbered.drop("is_nameless").orderBy("position")
 
 
 def publish_sorted(spark: SparkSession, dimensions: Mapping[str, DataFrame], target: str) -> DataFrame:

@@ -75,8 +75,6 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star.of(read_deliveries(spark, data_dir))
 
 
-def read_both_facts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The fact of a data folder's deliveries before and after its next extract, each with its own dimensions."""
-    return concurrently(
-        spark, lambda: read_star(spark, data_dir).fact, lambda: Star.of(read_later_source(spark, data_dir)).fact
-    )
+def read_both_stars(spark: SparkSession, data_dir: str) -> list[Star]:
+    """The models of a data folder's deliveries before and after its next extract."""
+    return concurrently(spark, lambda: read_star(spark, data_dir), lambda: Star.of(read_later_source(spark, data_dir)))

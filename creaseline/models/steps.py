@@ -239,13 +239,13 @@ def _bowling(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
 
 def combine_performances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's batting and bowling in a match, side by side."""
-    star = read_star(spark, data_dir)
-    return mart.combine_performances(star.batting, star.bowling)
+    return mart.combine_performances(*read_star(spark, data_dir).scorecards)
 
 
 def enrich_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names behind each performance's keys."""
-    return _mart(spark, data_dir, "player_name", "team_name", "match_date", "venue_name", "event_name", "winner_team_name")
+    names = ["player_name", "team_name", "match_date", "venue_name", "event_name", "winner_team_name"]
+    return _mart(spark, data_dir, *names)
 
 
 def opponent_team(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from creaseline.functions.expressions import named
 from creaseline.models.records import both_sides, match_records
-from creaseline.operators.components import connected_components
+from creaseline.operators.components import connected_components, with_component
 from creaseline.operators.joins import join_null_safe
 from creaseline.operators.reshape import union_all
 from creaseline.session import group_limit
@@ -34,8 +34,8 @@ def team_elo_ratings(raw: DataFrame) -> DataFrame:
     its mean surprise in them. Matches without a winner count only if they were tied.
     """
     results = materialize(_monthly_results(raw))
-    leagues = connected_components(results.selectExpr("team AS a", "opponent AS b")).withColumnRenamed("node", "team")
-    placed = results.join(leagues, "team", "left").selectExpr(*results.columns, "coalesce(component, team) AS league")
+    leagues = connected_components(results.selectExpr("team AS a", "opponent AS b"))
+    placed = with_component(results, "team", leagues, name="league")
     large = placed.groupBy("league").count().where(f"count > {group_limit(raw.sparkSession)}")
     in_large = materialize(join_null_safe(placed, large, ["league"], "left_semi"))
     months = sorted(row.month_start for row in in_large.select("month_start").distinct().collect())
@@ -78,7 +78,8 @@ def _league_rater() -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 def _rate_by_joins(results: DataFrame, months: list[date]) -> DataFrame:
     with temporary_tables(results.sparkSession) as keep:
-        by_month = keep(results.repartitionByRange("month_start", "team", "opponent").sortWithinPartitions("month_start"))
+        # Stored in this order, a month's rows are found without reading those of other months.
+        by_month = keep(results.orderBy("month_start", "team", "opponent"))
         ratings = results.selectExpr("team", f"{START_RATING}D AS rating").distinct()
         history = []
         for month in months:

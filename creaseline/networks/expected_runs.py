@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from creaseline.analytics.innings import over_totals
 from creaseline.functions.expressions import named
 from creaseline.models.records import match_records
+from creaseline.operators.joins import never_broadcast
 
 _TABLE = "overs_limit int, over_number int, wickets_down int, visits bigint, expected_runs double"
 
@@ -44,7 +45,7 @@ def _moves(raw: DataFrame) -> DataFrame:
                 next_over="lead(over_number) OVER (PARTITION BY match_id, innings ORDER BY over_number)",
             ),
         )
-        .join(formats.hint("merge"), "match_id")
+        .join(never_broadcast(formats), "match_id")
         .groupBy("overs", "over_number", "wickets_before", "next_over", "wickets_down")
         .agg(*named(visits="count(*)", runs="sum(runs)"))
     )

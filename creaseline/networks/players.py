@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from creaseline.functions.cricket import IS_BOUNDARY, IS_BOWLERS_WICKET
-from creaseline.functions.expressions import named, total
+from creaseline.functions.expressions import double, named, total
 from creaseline.models.records import ball_records
 from creaseline.operators.joins import join_null_safe
 from creaseline.operators.linear import pagerank, ridge_effects
@@ -24,9 +24,10 @@ def opposition_adjusted_rates(raw: DataFrame, prior_balls: float = 100) -> DataF
         .groupBy("batter", "bowler")
         .agg(*named(balls="count(*)", runs="sum(runs_batter)"))
     )
-    mean = f"{duels.selectExpr('coalesce(sum(runs) / sum(balls), 0D)').first()[0]:.17e}D"
+    mean = double(duels.selectExpr("sum(runs) / sum(balls)").first()[0] or 0)
     pairs = duels.select(
-        *named(a="'batter:' || batter", b="'bowler:' || bowler", observations="balls", observed=f"runs - balls * {mean}")
+        *named(a="'batter:' || batter", b="'bowler:' || bowler"),
+        *named(observations="balls", observed=f"runs - balls * {mean}"),
     )
     return ridge_effects(pairs, prior_balls).select(
         *named(

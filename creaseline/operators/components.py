@@ -5,6 +5,7 @@ a number of steps logarithmic in the length of the longest chain, and never adds
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import named
 from creaseline.operators.joins import join_null_safe
@@ -24,6 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(edges.selectExpr("high AS node", "low AS component"))
 
 
+def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
+    """Set the column ``name`` to the component of each row's ``node`` column."""
+    joined = join_null_safe(rows, components.withColumnRenamed("node", node), [node])
+    return joined.withColumn(name, F.coalesce("component", node)).drop("component")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return unpivot_groups(edges, ["node", "neighbour"], [("high", "low"), ("low", "high")])
 

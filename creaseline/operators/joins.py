@@ -1,6 +1,7 @@
 """Joins that broadcast only what has a known size, and joins in which null is a value."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 from creaseline.functions.expressions import add_up, listed, named, quoted
 from creaseline.operators.reshape import union_all
 from creaseline.session import broadcast_limit
+from creaseline.sources.scratch import materialize
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _ROW_BYTES, _FIELD_BYTES = 16, 8
@@ -34,43 +36,62 @@ def _row_bytes(rows: DataFrame) -> str:
     return add_up(str(fixed), *(f"octet_length(CAST({quoted(name)} AS STRING))" for name in variable))
 
 
-def hinted(side: DataFrame, is_small: bool) -> DataFrame:
-    """Mark a measured side for broadcast if it is small, and otherwise for a sort-merge join."""
-    return side.hint("broadcast" if is_small else "merge")
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark a side that grows with the deliveries, however small Spark's estimate makes it look."""
+    return side.hint("merge")
 
 
-def by_size(side: DataFrame) -> DataFrame:
-    """Measure one join side and mark it accordingly."""
-    return hinted(side, *fit_broadcast(side))
+def join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on equally named columns, with nulls equal to each other. The key comes from ``rows``.
+
+    Use it too for joining rows to their own group totals. Such a join always shuffles ``other``
+    afresh, and only then can adaptive execution split a hot key of ``rows`` between tasks.
+    """
+    theirs = {column: f"_other_{number}" for number, column in enumerate(key)}
+    condition = " AND ".join(f"{quoted(column)} <=> {alias}" for column, alias in theirs.items())
+    return rows.join(other.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
-def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match ``keys``, and by chance a few others, found without shuffling the rows.
+def sieve(rows: DataFrame, keys: DataFrame, invert: bool = False) -> DataFrame:
+    """The rows that match ``keys`` and by chance a few others, or with ``invert`` all the rest.
 
-    The keys set bits in a hashed bitmap that is never larger than the broadcast limit. The more keys
-    there are, the more other rows get through, so this only goes ahead of an exact step. The key
-    columns must have the same types on both sides.
+    The rows are not shuffled: the keys set bits in a hashed bitmap that is never larger than the
+    broadcast limit. The more keys there are, the more other rows get through, so this only goes
+    ahead of an exact step.
     """
     words = max(broadcast_limit(rows.sparkSession) // (_ROW_BYTES + 2 * _FIELD_BYTES), 1)
     digest = f"xxhash64({listed(keys.columns)})"
     word, bit = f"pmod(shiftright({digest}, 6), {words})", f"shiftleft(1L, int({digest} & 63))"
-    bitmap = keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})")).hint("broadcast")
-    return rows.join(bitmap, F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
+    types = dict(rows.dtypes)
+    typed = keys.selectExpr(*(f"try_cast({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in keys.columns))
+    bitmap = typed.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    is_marked = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+    return rows.join(F.broadcast(bitmap), is_marked, "left_anti" if invert else "left_semi")
 
 
-def join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on equally named columns, with nulls equal to each other. The key comes from ``rows``.
+def join_few(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: Literal["left", "left_semi", "left_anti"]
+) -> DataFrame:
+    """A null-safe join in which few of many rows find a partner, so that the rest need no shuffle.
 
-    Use it too for joining rows to their own group totals. Such a join always shuffles ``other``
-    afresh, and only then can adaptive execution split a hot key of ``rows`` between tasks.
+    ``other`` is broadcast if it measures small. Otherwise only the rows that pass its :func:`sieve`
+    are shuffled. It is read several times and should be stored.
     """
-    theirs = {column: f"_other_{number}" for number, column in enumerate(key)}
-    condition = " AND ".join(f"{quoted(column)} <=> {alias}" for column, alias in theirs.items())
-    return rows.join(other.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
+    if all(fit_broadcast(other)):
+        return join_null_safe(rows, F.broadcast(other), key, how)
+    keys = other.selectExpr(*map(quoted, key))
+    joined = join_null_safe(sieve(rows, keys), never_broadcast(other if how == "left" else keys.distinct()), key, how)
+    return joined if how == "left_semi" else union_all([joined, sieve(rows, keys, invert=True)])
 
 
 def exclude_existing_keys(rows: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``existing``."""
-    keys = existing.selectExpr(*map(quoted, key))
-    (small,) = fit_broadcast(keys)
-    return join_null_safe(rows, hinted(keys if small else keys.distinct(), small), key, "left_anti")
+    """The rows whose key does not occur in ``existing``, with nulls equal to each other.
+
+    Against a large table, the new keys are first found from the key columns alone.
+    """
+    offered, known = (side.selectExpr(*map(quoted, key)) for side in (rows, existing))
+    if all(fit_broadcast(known)):
+        return join_null_safe(rows, F.broadcast(known), key, "left_anti")
+    both = union_all([offered, known.selectExpr("*", "true AS _is_known")])
+    counts = both.groupBy(*map(quoted, key)).agg(*named(_known="count(_is_known)"))
+    return join_few(rows, materialize(counts.where("_known = 0").drop("_known")), key, "left_semi")

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from creaseline.functions.expressions import named, total
+from creaseline.functions.expressions import double, named, total
 from creaseline.operators.joins import join_null_safe
 from creaseline.operators.reshape import union_all, unpivot_groups
 from creaseline.sources.scratch import materialize, temporary_tables
@@ -29,44 +30,65 @@ def solve_fixed_point(matrix: DataFrame, constants: DataFrame, tolerance: float)
     those products that leaves the least residual: about half the joins of plain iteration.
     """
     with temporary_tables(matrix.sparkSession) as keep:
-        # A weightless edge from each node to itself carries the node's other columns through a product.
-        edges = keep(union_all([matrix, constants.selectExpr("node AS source", "node AS target")]))
-        state = constants.select("node", *named(solution="0D", correction="0D", effect="0D", power_0="value"))
+        edges = keep(_with_loops(matrix, constants))
+        state = constants.select("node", *named(residual="value", solution="0D", correction="0D", effect="0D"))
         steps = _STEPS_PER_CYCLE
         for _ in range(_MAX_CYCLES):
-            for step in range(steps):
-                state = _with_next_power(state, edges, step)
-            state, before, after = _corrected(keep(state), steps)
+            state, before, after = _corrected(keep(_with_powers(state, edges, steps)), steps)
             if after <= tolerance:
                 return materialize(state.selectExpr("node", "solution AS value"))
             steps = _steps_still_needed(steps, before, after, tolerance)
     raise ArithmeticError(f"The residual is still {after:g} after {_MAX_CYCLES} cycles")
 
 
-def _with_next_power(state: DataFrame, edges: DataFrame, step: int) -> DataFrame:
-    carried = {column: f"max(if(weight IS NULL, {column}, NULL))" for column in state.columns[1:]}
-    return (
-        join_null_safe(edges, state.withColumnRenamed("node", "source"), ["source"], "inner")
-        .groupBy(*named(node="target"))
-        .agg(*named(**carried, **{f"power_{step + 1}": total(f"weight * power_{step}")}))
+def _with_loops(matrix: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges that a node's newest value follows, and weightless loops that preserve all its values."""
+    loops = nodes.selectExpr("node AS source", "node AS target", "explode(array(true, false)) AS for_newest")
+    return union_all([matrix.selectExpr("*", "true AS for_newest"), loops])
+
+
+def _with_powers(state: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
+    """The state with ``power_0`` to ``power_<steps>``: its residual multiplied by M that many times.
+
+    Meanwhile each value is a row with an ``age``. A step makes a new value of age 0 and ages the
+    rest, so all steps are the same narrow join and sum.
+    """
+    carried = ["solution", "correction", "effect"]
+    aged = state.selectExpr("node", f"posexplode(array(residual, {', '.join(carried)})) AS (age, value)")
+    along_edges = F.expr("node = source AND (age = 0) = for_newest")
+    destination = named(node="target", age="if(weight IS NULL, age + 1, 0)")
+    for _ in range(steps):
+        aged = aged.join(edges, along_edges).groupBy(destination).agg(*named(value="sum(value * nvl(weight, 1))"))
+    oldest_last = [*(f"power_{step}" for step in range(steps, -1, -1)), *carried]
+    return aged.groupBy("node").agg(
+        *named(**{column: f"sum(if(age = {age}, value, 0))" for age, column in enumerate(oldest_last)})
     )
 
 
-def _corrected(state: DataFrame, steps: int) -> tuple[DataFrame, float, float]:
+def _corrected(powers: DataFrame, steps: int) -> tuple[DataFrame, float, float]:
     """Apply the best correction. Returns the new state and the residual's norm before and after."""
     directions = [*(f"power_{step}" for step in range(steps)), "correction"]
     effects = [*(f"(power_{step} - power_{step + 1})" for step in range(steps)), "effect"]
-    products = _inner_products(state, [*effects, "power_0"])
-    scale = np.sqrt(np.diag(products)[:-1])
-    scale[scale == 0] = 1
-    shares = np.linalg.lstsq(products[:-1, :-1] / np.outer(scale, scale), products[:-1, -1] / scale, rcond=1e-12)[0] / scale
-    before = math.sqrt(products[-1, -1])
+    products = _inner_products(powers, [*effects, "power_0"])
+    shares, before = _least_squares(products), math.sqrt(products[-1, -1])
     if _norm_left(products, shares) > 0.999 * before:
         # A restart can stall on a lopsided matrix; plain iteration always moves on.
         shares = np.append(np.ones(steps), 0)
     correction, effect = _combination(shares, directions), _combination(shares, effects)
-    updated = named(solution=f"solution + {correction}", correction=correction, effect=effect, power_0=f"power_0 - {effect}")
-    return state.select("node", *updated), before, _norm_left(products, shares)
+    state = powers.select(
+        "node",
+        *named(residual=f"power_0 - {effect}", solution=f"solution + {correction}"),
+        *named(correction=correction, effect=effect),
+    )
+    return state, before, _norm_left(products, shares)
+
+
+def _least_squares(products: np.ndarray) -> np.ndarray:
+    """From some vectors' inner products, the mix of all but the last that comes closest to the last."""
+    lengths = np.sqrt(np.diag(products)[:-1])
+    lengths[lengths == 0] = 1
+    cosines = products[:-1, :-1] / np.outer(lengths, lengths)
+    return np.linalg.lstsq(cosines, products[:-1, -1] / lengths, rcond=1e-12)[0] / lengths
 
 
 def _inner_products(rows: DataFrame, vectors: Sequence[str]) -> np.ndarray:
@@ -83,7 +105,7 @@ def _norm_left(products: np.ndarray, shares: np.ndarray) -> float:
 
 
 def _combination(shares: np.ndarray, vectors: Sequence[str]) -> str:
-    return "(" + " + ".join(f"{share:.17e}D * {vector}" for share, vector in zip(shares, vectors)) + ")"
+    return "(" + " + ".join(f"{double(share)} * {vector}" for share, vector in zip(shares, vectors)) + ")"
 
 
 def _steps_still_needed(steps: int, before: float, after: float, tolerance: float) -> int:
@@ -101,11 +123,11 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     """
     outgoing = links.groupBy("source").agg(*named(outgoing="sum(weight)"))
     shares = join_null_safe(links, outgoing, ["source"]).select(
-        "source", "target", *named(weight=f"{damping}D * weight / outgoing")
+        "source", "target", *named(weight=f"{double(damping)} * weight / outgoing")
     )
-    unscaled = solve_fixed_point(shares, nodes.select("node", *named(value=f"{1 - damping}D")), tolerance)
+    unscaled = solve_fixed_point(shares, nodes.select("node", *named(value=double(1 - damping))), tolerance)
     mean = unscaled.selectExpr("coalesce(avg(value), 1D)").first()[0]
-    return unscaled.selectExpr("node", f"value / {mean:.17e}D AS score")
+    return unscaled.selectExpr("node", f"value / {double(mean)} AS score")
 
 
 def ridge_effects(pairs: DataFrame, penalty: float, tolerance: float = 1e-6) -> DataFrame:
@@ -116,11 +138,9 @@ def ridge_effects(pairs: DataFrame, penalty: float, tolerance: float = 1e-6) ->
     all together lie within ``tolerance`` of that minimum. Each node's two totals are returned too.
     """
     links = unpivot_groups(pairs, ["source", "target"], [("a", "b"), ("b", "a")], keep=["observations", "observed"])
-    nodes = materialize(
-        links.groupBy(*named(node="source")).agg(
-            *named(observations="sum(observations)", observed="sum(observed)", scale=f"sqrt(sum(observations) + {penalty})")
-        )
-    )
+    totals = named(observations="sum(observations)", observed="sum(observed)")
+    scale = named(scale=f"sqrt(observations + {penalty})")
+    nodes = materialize(links.groupBy(*named(node="source")).agg(*totals).select("*", *scale))
     # Scaling both ends by the root of the diagonal keeps the normal equations symmetric.
     for end in ("source", "target"):
         links = links.join(nodes.selectExpr(f"node AS {end}", f"scale AS {end}_scale"), end, "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import named, quoted
-from creaseline.operators.joins import by_size, fit_broadcast, hinted, join_null_safe
+from creaseline.operators.joins import fit_broadcast, join_few, join_null_safe, never_broadcast
 from creaseline.operators.reshape import union_all
 from creaseline.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def attach_ids(rows: DataFrame, lookups: Sequence[Lookup], locality: str) -> Dat
     is fastest if rows with the same ``locality`` value ask for the same few keys.
     """
     fits = fit_broadcast(*(lookup.members for lookup in lookups))
-    small = [replace(lookup, members=hinted(lookup.members, True)) for lookup, fit in zip(lookups, fits) if fit]
+    small = [replace(lookup, members=F.broadcast(lookup.members)) for lookup, fit in zip(lookups, fits) if fit]
     large = [lookup for lookup, fit in zip(lookups, fits) if not fit]
     return join_roles(_join_by_page(rows, large, locality) if large else rows, *small)
 
@@ -68,7 +68,7 @@ def _join_by_page(rows: DataFrame, lookups: Sequence[Lookup], locality: str) ->
         .groupBy("_page")
         .agg(*named(_ids="map_from_entries(collect_list(struct(key, ids)))"))
     )
-    found = join_null_safe(paged, hinted(directory, False), ["_page"]).selectExpr(
+    found = join_null_safe(paged, never_broadcast(directory), ["_page"]).selectExpr(
         *map(quoted, rows.columns), *(f"try_element_at(_ids, {key}) AS {role}" for role, key in keys.items())
     )
     for role in keys:
@@ -79,6 +79,6 @@ def _join_by_page(rows: DataFrame, lookups: Sequence[Lookup], locality: str) ->
 def _with_page(rows: DataFrame, locality: str, spread: str) -> DataFrame:
     """Add ``_page``: one per locality value, or several for a value with over ``PAGE_ROWS`` rows."""
     sizes = rows.groupBy(locality).agg(*named(_pages=f"ceil(count(*) / {PAGE_ROWS})"))
-    crowded = by_size(materialize(sizes.where("_pages > 1")))
+    crowded = materialize(sizes.where("_pages > 1"))
     page = f"xxhash64({quoted(locality)}, if(_pages IS NULL, 0, pmod({spread}, _pages)))"
-    return join_null_safe(rows, crowded, [locality]).selectExpr("*", f"{page} AS _page").drop("_pages")
+    return join_few(rows, crowded, [locality], "left").selectExpr("*", f"{page} AS _page").drop("_pages")

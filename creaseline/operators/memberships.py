@@ -1,13 +1,14 @@
 """Graphs in which two ``member`` values are linked when they share a ``grouping``.
 
-Everything passes from members to their groupings and back, so the pairs within a grouping are never formed.
+Everything passes from members to their groupings and back, so the pairs within a grouping are never
+formed. The ``memberships`` are read at every step and should be stored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import named
-from creaseline.operators.components import connected_components
+from creaseline.operators.components import connected_components, with_component
 from creaseline.operators.joins import join_null_safe
 from creaseline.operators.reshape import unpivot_groups
 from creaseline.sources.scratch import materialize, temporary_tables
@@ -18,6 +19,7 @@ _HOPS_PER_QUERY = 4
 def distances_from(memberships: DataFrame, origin: str | None) -> DataFrame:
     """The fewest links from ``origin`` to each ``member`` that it can reach, as ``distance``."""
     is_origin = F.col("member") == F.lit(origin)
+    one_further = F.when(is_origin, 0).otherwise(F.col("distance") + 1)
     with temporary_tables(memberships.sparkSession) as keep:
         reached = memberships.where(is_origin).selectExpr("member", "0 AS distance").distinct()
         hops = farthest = 0
@@ -25,7 +27,7 @@ def distances_from(memberships: DataFrame, origin: str | None) -> DataFrame:
             for _ in range(_HOPS_PER_QUERY):
                 groupings = _least_distance(memberships, reached, "member", "grouping")
                 nearest = _least_distance(memberships, groupings, "grouping", "member")
-                reached = nearest.withColumn("distance", F.when(is_origin, 0).otherwise(F.expr("distance + 1")))
+                reached = nearest.withColumn("distance", one_further)
             reached = keep(reached)
             hops += _HOPS_PER_QUERY
             farthest = reached.selectExpr("max(distance)").first()[0]
@@ -33,7 +35,8 @@ def distances_from(memberships: DataFrame, origin: str | None) -> DataFrame:
 
 
 def _least_distance(memberships: DataFrame, distances: DataFrame, source: str, target: str) -> DataFrame:
-    return join_null_safe(memberships, distances, [source], "inner").groupBy(target).agg(*named(distance="min(distance)"))
+    offers = join_null_safe(memberships, distances, [source], "inner")
+    return offers.groupBy(target).agg(*named(distance="min(distance)"))
 
 
 def communities(memberships: DataFrame, merge_share: float = 0.1, settled_share: float = 0.01) -> DataFrame:
@@ -44,32 +47,37 @@ def communities(memberships: DataFrame, merge_share: float = 0.1, settled_share:
     to the label of the most active member. Then each community joins the one that it has most
     memberships in common with, if these make up ``merge_share`` of its own.
 
-    The result does not depend on row order or partitioning. ``memberships`` should be stored.
+    The result does not depend on row order or partitioning.
     """
     with temporary_tables(memberships.sparkSession) as keep:
         labels = keep(memberships.groupBy("member").agg(*named(label="struct(-count(*) AS idleness, member)")))
-        may_move = settled_share * labels.count()
-        while True:
-            before, labels = labels, keep(_vote(memberships, _vote(memberships, labels, "member", "grouping"), "grouping", "member"))
-            if labels.join(before, ["member", "label"], "left_anti").count() <= may_move:
-                break
+        moved = members = labels.count()
+        while moved > settled_share * members:
+            groupings = _vote(memberships, labels, "member", "grouping")
+            before, labels = labels, keep(_vote(memberships, groupings, "grouping", "member"))
+            moved = labels.join(before, ["member", "label"], "left_anti").count()
         labelled = keep(_labelled(memberships, labels))
         merged = connected_components(_close_communities(labelled, merge_share))
         for column in ("community", "grouping_community"):
-            labelled = labelled.join(merged.withColumnRenamed("node", column), column, "left")
-            labelled = labelled.withColumn(column, F.coalesce("component", column)).drop("component")
+            labelled = with_component(labelled, column, merged, name=column)
         return materialize(labelled)
 
 
 def _vote(memberships: DataFrame, labels: DataFrame, source: str, target: str) -> DataFrame:
-    votes = join_null_safe(memberships, labels, [source], "inner").groupBy(target, "label").agg(*named(votes="count(*)"))
-    return votes.groupBy(target).agg(*named(label="min(struct(-votes, label)).label"))
+    return (
+        join_null_safe(memberships, labels, [source], "inner")
+        .groupBy(target, "label")
+        .agg(*named(votes="count(*)"))
+        .groupBy(target)
+        .agg(*named(label="min(struct(-votes, label)).label"))
+    )
 
 
 def _labelled(memberships: DataFrame, labels: DataFrame) -> DataFrame:
-    groupings = _vote(memberships, labels, "member", "grouping").selectExpr("grouping", "label.member AS grouping_community")
-    members = labels.selectExpr("member", "label.member AS community")
-    return join_null_safe(memberships.join(members, "member"), groupings, ["grouping"])
+    groupings = _vote(memberships, labels, "member", "grouping")
+    of_members = labels.selectExpr("member", "label.member AS community")
+    of_groupings = groupings.selectExpr("grouping", "label.member AS grouping_community")
+    return join_null_safe(memberships.join(of_members, "member"), of_groupings, ["grouping"])
 
 
 def _close_communities(labelled: DataFrame, merge_share: float) -> DataFrame:

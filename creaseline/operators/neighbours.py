@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from creaseline.functions.expressions import listed, named, quoted
+from creaseline.operators.joins import join_null_safe
 from creaseline.sources.scratch import materialize
 
 # How many spots on either side along the curve are looked at to bound a spot's search radius.
@@ -26,15 +27,11 @@ def nearest_neighbours(points: DataFrame, name: str, coordinates: Sequence[str],
     placed = points.selectExpr(f"{quoted(name)} AS name", f"array({listed(coordinates)}) AS place")
     spots = materialize(_with_radius(_spots(placed, count + 1), dimensions, count + 1))
     nearest = _first(_within_radius(spots, dimensions), count + 1, "place", "distance, neighbour").drop("position")
-    others = placed.join(nearest.selectExpr("place AS near", "neighbour", "distance"), _same_place(dimensions))
+    others = join_null_safe(placed, nearest, ["place"], "inner")
     ranked = _first(others.where("neighbour != name"), count, "name", "distance, neighbour")
     return ranked.selectExpr(f"name AS {quoted(name)}", "position", "neighbour", "distance")
 
 
-def _same_place(dimensions: range):
-    return named(same=" AND ".join(f"place[{axis}] = near[{axis}]" for axis in dimensions))[0]
-
-
 def _first(rows: DataFrame, count: int, group: str, order: str) -> DataFrame:
     numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS position")
     return numbered.where(f"position <= {count}")

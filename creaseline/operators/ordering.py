@@ -34,8 +34,8 @@ def scan_in_order(
     by_range = rows.repartitionByRange(*map(quoted, [*group, *order]))
     sliced = materialize(by_range.selectExpr("*", "spark_partition_id() AS _slice"))
     piece = [*group, "_slice"]
-    local = _running({**totals, "_nth": "1"}, previous, piece, order)
-    joined = join_null_safe(sliced.select("*", *named(**local)), _carried(sliced, group, order, totals, previous), piece)
+    local = sliced.select("*", *named(**_running({**totals, "_nth": "1"}, previous, piece, order)))
+    joined = join_null_safe(local, _carried(sliced, group, order, totals, previous), piece)
     return joined.select(
         *map(quoted, rows.columns),
         *named(**{name: f"{name} + coalesce(_carried.{name}, 0)" for name in totals}),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, StringType
 
 from creaseline.functions.expressions import literal, named, quoted
+from creaseline.operators.checks import repeated_keys
 from creaseline.operators.joins import join_null_safe
 from creaseline.operators.reshape import filter_not_null, union_all, unpivot_groups
 from creaseline.sources.scratch import materialize
@@ -29,7 +30,7 @@ def profile_columns(rows: DataFrame, bundles: Sequence[Sequence[str]]) -> DataFr
     its distinct combinations before it is unpivoted, which saves most of the work.
     """
     values = union_all(_weighted_values(rows, bundle) for bundle in bundles)
-    measured = values.groupBy("column_name").agg(
+    return values.groupBy("column_name").agg(
         *named(
             row_count="sum(_rows)",
             null_count="sum(if(text IS NULL, _rows, 0))",
@@ -39,7 +40,6 @@ def profile_columns(rows: DataFrame, bundles: Sequence[Sequence[str]]) -> DataFr
             approx_distinct=f"hll_sketch_estimate({distinct_sketch('text')} FILTER (WHERE text IS NOT NULL))",
         )
     )
-    return measured
 
 
 def _weighted_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,12 +65,13 @@ def conflicting_values(rows: DataFrame, key: Sequence[str], columns: Sequence[st
     Null counts as a value. A tie goes to the smallest text, with null last.
     """
     keys = list(map(quoted, key))
-    versions = materialize(filter_not_null(rows, key).groupBy(*keys, *map(quoted, columns)).agg(*named(_rows="count(*)")))
-    disputed = versions.groupBy(*keys).agg(*named(_versions="count(*)")).where("_versions > 1")
+    by_version = filter_not_null(rows, key).groupBy(*keys, *map(quoted, columns))
+    versions = materialize(by_version.agg(*named(_rows="count(*)")))
+    disputed = join_null_safe(versions, repeated_keys(versions, key), key, "left_semi")
     cells = [(literal(column), f"string({quoted(column)})") for column in columns]
     favourite = "min(struct(-_rows, value IS NULL, value))"
     return (
-        unpivot_groups(join_null_safe(versions, disputed, key, "left_semi"), ["column_name", "value"], cells, [*key, "_rows"])
+        unpivot_groups(disputed, ["column_name", "value"], cells, keep=[*key, "_rows"])
         .groupBy(*keys, "column_name", "value")
         .agg(*named(_rows="sum(_rows)"))
         .groupBy(*keys, "column_name")

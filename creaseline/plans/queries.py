@@ -6,9 +6,9 @@ deliveries with the folder's next extract and withdrawals applied.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.models.dimensions import dim_dates, dim_events, dim_officials, dim_teams, dim_venues
+from creaseline.models.dimensions import dim_dates, dim_officials, dim_teams, dim_venues
 from creaseline.models.staging import stage_deliveries
-from creaseline.models.star import read_both_facts, read_staged, read_star
+from creaseline.models.star import read_both_stars, read_staged, read_star
 from creaseline.operators import joins
 from creaseline.plans.data_tests import run_data_tests
 from creaseline.plans.dated_fact import daily_account, load_by_date
@@ -64,24 +64,24 @@ def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event dimension after two loads, which keeps editions that have left the source."""
     warehouse = _new_warehouse(spark)
-    warehouse.publish("dim_events", dim_events(read_staged(spark, data_dir)))
-    return warehouse.publish("dim_events", dim_events(_later_staged(spark, data_dir)))
+    warehouse.load_events(read_staged(spark, data_dir))
+    return warehouse.load_events(_later_staged(spark, data_dir))
 
 
 def fct_deliveries_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after two loads by key: late balls are added, corrections and withdrawals are not."""
     warehouse = _new_warehouse(spark)
-    first, later = read_both_facts(spark, data_dir)
-    warehouse.publish("fct_deliveries", first)
-    return warehouse.publish("fct_deliveries", later)
+    for star in read_both_stars(spark, data_dir):
+        warehouse.load_fact(star.staged, star.dimensions)
+    return warehouse.read("fct_deliveries")
 
 
 def fct_date_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after two loads by date."""
     table = Table(spark, new_folder(spark, "fct_deliveries"), by_match_date("year", clustered=False))
-    first, later = read_both_facts(spark, data_dir)
-    load_by_date(first, table)
-    return load_by_date(later, table)
+    for star in read_both_stars(spark, data_dir):
+        load_by_date(star.fact, table)
+    return table.read()
 
 
 def fct_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from creaseline.models.lookups import event_lookup, team_role_lookup, venue_look
 from creaseline.models.matches import match_headers
 from creaseline.models.staging import stage_deliveries
 from creaseline.models.star import Star
-from creaseline.operators.joins import by_size, join_null_safe
+from creaseline.operators.joins import join_few, join_null_safe
 from creaseline.operators.lookup import Lookup
 from creaseline.operators.reshape import changed_rows, distinct_rows, filter_not_null, union_all
 from creaseline.session import concurrently
@@ -69,12 +69,12 @@ class RefreshedMart:
         with temporary_tables(self.spark) as keep:
             changed = keep(distinct_rows(changed_matches, ["match_id"]))
             headers, match_players = self._summarise(
-                _only(staged, by_size(changed)), lambda rows, table: replace_keys(keep(rows), table, changed)
+                _only(staged, changed), lambda rows, table: replace_keys(keep(rows), table, changed)
             )
             after = _dimensions_of(headers, match_players).map(lambda _, rows: keep(rows))
             affected = keep(affected_matches(changed, headers, match_players, before, after))
-            those = by_size(affected)
-            replace_keys(keep(Star(_only(staged, those), _only(headers, those), after).mart), self.mart, affected)
+            recomputed = Star(_only(staged, affected), _only(headers, affected), after).mart
+            replace_keys(keep(recomputed), self.mart, affected)
             self._store(after)
         return self.mart.read()
 
@@ -87,7 +87,7 @@ class RefreshedMart:
 
 
 def _only(rows: DataFrame, matches: DataFrame) -> DataFrame:
-    return join_null_safe(rows, matches, ["match_id"], "left_semi")
+    return join_few(rows, matches, ["match_id"], "left_semi")
 
 
 def _dimensions_of(headers: DataFrame, match_players: DataFrame) -> Dimensions:

@@ -1,7 +1,6 @@
 """Building the twelve models into a target folder, for the first time or again."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +24,7 @@ from creaseline.operators.reshape import union_all
 from creaseline.session import concurrently
 from creaseline.sources.readers import read_source
 from creaseline.sources.scratch import temporary_tables
-from creaseline.sources.sinks import append_new_keys, publish_view, write_table
+from creaseline.sources.sinks import append_new_keys, publish_view, unstored, write_table
 from creaseline.sources.table import Table
 
 VIEW, TABLE, INCREMENTAL = "view", "table", "incremental"
@@ -45,7 +44,6 @@ MATERIALIZATIONS = {
     "bowling_scorecard": VIEW,
     "player_match_performance": TABLE,
 }
-_INCREMENTAL_KEYS = {"dim_events": ("event_id",), "fct_deliveries": STAGED_BALL_KEY}
 
 
 class Warehouse:
@@ -65,52 +63,37 @@ class Warehouse:
         Events and deliveries gain the keys that they lack and never lose or change a row. All other
         tables are replaced, so a match that has left the source drops out of scorecards and mart.
         """
-        staged = self.publish("stage_deliveries", stage_deliveries(read_source(self.spark, source)))
-        concurrently(
+        staged = publish_view(stage_deliveries(read_source(self.spark, source)), "stage_deliveries")
+        matches, *_ = concurrently(
             self.spark,
             lambda: self._build_match_dimensions(staged),
-            lambda: self.publish("dim_players", dim_players(staged)),
-            lambda: self.publish("dim_officials", dim_officials(staged)),
+            lambda: self._replace("dim_players", dim_players(staged)),
+            lambda: self._replace("dim_officials", dim_officials(staged)),
         )
-        dimensions = self.dimensions()
-        self.publish("fct_deliveries", fct_deliveries(staged, dimensions))
-        views = {"stage_deliveries": staged, **self.publish_views()}
-        mart = player_match_performance(
-            views["batting_scorecard"], views["bowling_scorecard"], self.read("dim_matches"), dimensions
-        )
-        self.publish("player_match_performance", mart)
+        dimensions = Dimensions(*map(self.read, ["dim_events", "dim_venues", "dim_teams", "dim_players"]))
+        self.load_fact(staged, dimensions)
+        views = {"stage_deliveries": staged, **self._publish_views()}
+        mart = player_match_performance(views["batting_scorecard"], views["bowling_scorecard"], matches, dimensions)
+        self._replace("player_match_performance", mart)
         return {model: views[model] if model in views else self.read(model) for model in MATERIALIZATIONS}
 
-    def open(self) -> dict[str, DataFrame]:
-        """Every model but staging, which needs the source, by name and as a view of that name."""
-        stored = [model for model, materialization in MATERIALIZATIONS.items() if materialization != VIEW]
-        return {model: publish_view(self.read(model), model) for model in stored} | self.publish_views()
+    def load_events(self, staged: DataFrame) -> DataFrame:
+        """Add the competition editions that are not stored yet, and return the dimension."""
+        return append_new_keys(dim_events(staged), self.table("dim_events"), ["event_id"])
 
-    def publish_views(self) -> dict[str, DataFrame]:
-        """Define the calendar and the scorecards over the stored tables as they are now."""
-        fact, matches, players = map(self.read, ["fct_deliveries", "dim_matches", "dim_players"])
-        views = {
-            "dim_dates": dim_dates(matches, date_of_key("match_date_key")),
-            "batting_scorecard": batting_scorecard(fact, matches, players),
-            "bowling_scorecard": bowling_scorecard(fact, matches, players),
-        }
-        return {model: self.publish(model, rows) for model, rows in views.items()}
-
-    def publish(self, model: str, rows: DataFrame) -> DataFrame:
-        """Publish one model according to its materialization, and return it as published."""
-        if MATERIALIZATIONS[model] == VIEW:
-            return publish_view(rows, model)
-        if MATERIALIZATIONS[model] == INCREMENTAL:
-            return append_new_keys(rows, self.table(model), _INCREMENTAL_KEYS[model])
-        return write_table(rows, self.table(model))
+    def load_fact(self, staged: DataFrame, dimensions: Dimensions) -> DataFrame:
+        """Add the deliveries that are not stored yet, however old, and return the fact.
 
-    def publish_all(self, models: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """Publish models that do not read each other, side by side."""
-        return concurrently(self.spark, *(partial(self.publish, model, rows) for model, rows in models.items()))
+        Known deliveries are dropped first, so that keys are looked up for the new ones alone.
+        """
+        fact = self.table("fct_deliveries")
+        fact.append(fct_deliveries(unstored(staged, fact, STAGED_BALL_KEY), dimensions))
+        return fact.read()
 
-    def dimensions(self) -> Dimensions:
-        """The stored dimensions that the fact and the mart look things up in."""
-        return Dimensions(*map(self.read, ["dim_events", "dim_venues", "dim_teams", "dim_players"]))
+    def open(self) -> dict[str, DataFrame]:
+        """Every model but staging, which needs the source, by name and as a view of that name."""
+        stored = [model for model, materialization in MATERIALIZATIONS.items() if materialization != VIEW]
+        return {model: publish_view(self.read(model), model) for model in stored} | self._publish_views()
 
     def read(self, model: str) -> DataFrame:
         """A stored model's rows."""
@@ -120,13 +103,30 @@ class Warehouse:
         """A stored model's table."""
         return Table(self.spark, f"{self.target}/{model}")
 
-    def _build_match_dimensions(self, staged: DataFrame) -> None:
+    def _replace(self, model: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows, self.table(model))
+
+    def _build_match_dimensions(self, staged: DataFrame) -> DataFrame:
+        """Store events, venues, teams and matches from one pass over staging, and return the matches."""
         with temporary_tables(self.spark) as keep:
             headers = keep(match_headers(staged))
-            events, venues, teams = self.publish_all(
-                {"dim_events": dim_events(headers), "dim_venues": dim_venues(headers), "dim_teams": dim_teams(headers)}
+            events, venues, teams = concurrently(
+                self.spark,
+                lambda: self.load_events(headers),
+                lambda: self._replace("dim_venues", dim_venues(headers)),
+                lambda: self._replace("dim_teams", dim_teams(headers)),
             )
-            self.publish("dim_matches", dim_matches(headers, events, venues, teams))
+            return self._replace("dim_matches", dim_matches(headers, events, venues, teams))
+
+    def _publish_views(self) -> dict[str, DataFrame]:
+        """Define the calendar and the scorecards over the stored tables as they are now."""
+        fact, matches, players = map(self.read, ["fct_deliveries", "dim_matches", "dim_players"])
+        views = {
+            "dim_dates": dim_dates(matches, date_of_key("match_date_key")),
+            "batting_scorecard": batting_scorecard(fact, matches, players),
+            "bowling_scorecard": bowling_scorecard(fact, matches, players),
+        }
+        return {model: publish_view(rows, model) for model, rows in views.items()}
 
 
 def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:

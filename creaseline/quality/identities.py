@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from creaseline.functions.expressions import named
 from creaseline.functions.text import plain_form
-from creaseline.operators.components import connected_components
+from creaseline.operators.components import connected_components, with_component
 from creaseline.operators.joins import join_null_safe
 from creaseline.operators.reshape import filter_not_null
 from creaseline.operators.spelling import within_one_edit
@@ -43,10 +43,7 @@ def player_identity_clusters(players: DataFrame) -> DataFrame:
     # Linking each id to its name's smallest id connects the same ids as linking every two of them.
     anchors = named_ids.groupBy("player_name").agg(*named(anchor="min(player_id)"))
     links = join_null_safe(named_ids, anchors, ["player_name"]).selectExpr("player_id AS a", "anchor AS b")
-    roots = connected_components(links).withColumnRenamed("node", "player_id")
-    members = players.join(roots, "player_id", "left").selectExpr(
-        "player_id", "player_name", "coalesce(component, player_id) AS cluster_id"
-    )
+    members = with_component(players, "player_id", connected_components(links), name="cluster_id")
     sizes = members.groupBy("cluster_id").agg(
         *named(cluster_ids="count(DISTINCT player_id)", cluster_names="count(DISTINCT player_name)")
     )

@@ -7,7 +7,7 @@ from creaseline.functions.keys import row_digest
 from creaseline.models.facts import DELIVERY_KEY
 from creaseline.models.records import ball_records
 from creaseline.models.staging import STAGED_BALL_KEY
-from creaseline.operators.joins import sieve
+from creaseline.operators.joins import never_broadcast, sieve
 from creaseline.operators.reshape import distinct_rows, union_all
 from creaseline.sources.extracts import Extract
 from creaseline.sources.schemas import BALL_KEY
@@ -22,7 +22,7 @@ def extract_change_log(source: DataFrame, extract: DataFrame) -> DataFrame:
         for name, rows in {"old": resent, "new": extract}.items()
     )
     differing = ", ".join(f"if(old.{column} <=> new.{column}, NULL, {literal(column)})" for column in columns)
-    compared = new.join(old.hint("merge"), list(BALL_KEY), "left").selectExpr(
+    compared = new.join(never_broadcast(old), list(BALL_KEY), "left").selectExpr(
         *BALL_KEY, f"if(old IS NULL, NULL, concat_ws(',', {differing})) AS differences"
     )
     known_matches = distinct_rows(source, ["match_id"]).selectExpr("match_id", "true AS is_known")
@@ -77,7 +77,10 @@ def fact_drift_report(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .agg(*named(**figures, balance="sum(sign * CAST(digest AS DECIMAL(19, 0)))"))
         .where("stored_rows > 0 AND (stored_rows != rebuilt_rows OR balance != 0)")
         .selectExpr(
-            f"{DELIVERY_KEY} AS delivery_key", "match_id", "if(rebuilt_rows = 0, 'orphaned', 'stale') AS drift", *figures
+            f"{DELIVERY_KEY} AS delivery_key",
+            "match_id",
+            "if(rebuilt_rows = 0, 'orphaned', 'stale') AS drift",
+            *figures,
         )
     )
 
@@ -86,8 +89,9 @@ def scorecard_reconciliation(
     source: DataFrame, fact: DataFrame, batting: DataFrame, bowling: DataFrame, mart: DataFrame
 ) -> DataFrame:
     """Each match's rows and runs at every level from the source to the mart, and whether they agree."""
+    recorded = named(source_rows="1", source_batter_runs="runs_batter", source_total_runs="runs_total")
     levels = [
-        source.select("match_id", *named(source_rows="1", source_batter_runs="runs_batter", source_total_runs="runs_total")),
+        source.select("match_id", *recorded),
         fact.select("match_id", *named(fact_rows="1")),
         batting.select("match_id", *named(batting_runs="total_runs")),
         bowling.select("match_id", *named(bowling_runs="runs_conceded")),

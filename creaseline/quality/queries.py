@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.models.dimensions import dim_players
 from creaseline.models.staging import stage_deliveries
-from creaseline.models.star import read_both_facts, read_staged, read_star
+from creaseline.models.star import read_both_stars, read_staged, read_star
 from creaseline.operators import checks
 from creaseline.quality import identities, load_audits, source_audits, validation
 from creaseline.sources.extracts import read_extract
@@ -68,7 +68,8 @@ def withdrawal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a fact loaded by key differs from one built afresh from the later source."""
-    return load_audits.fact_drift_report(*read_both_facts(spark, data_dir))
+    loaded, later = read_both_stars(spark, data_dir)
+    return load_audits.fact_drift_report(loaded.fact, later.fact)
 
 
 def scorecard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

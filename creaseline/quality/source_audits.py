@@ -76,7 +76,7 @@ def batting_side_audit(raw: DataFrame) -> DataFrame:
             *INNINGS_KEY,
             *on_roster,
             *named(
-                inferred_side="CASE WHEN side1_batters > side2_batters THEN 1 WHEN side2_batters > side1_batters THEN 2 END",
+                inferred_side="CASE sign(side1_batters - side2_batters) WHEN 1 THEN 1 WHEN -1 THEN 2 END",
                 inferred_team="CASE inferred_side WHEN 1 THEN team_1 WHEN 2 THEN team_2 END",
                 agrees=f"if({IS_REGULAR_INNINGS}, inferred_side = innings, NULL)",
             ),
@@ -90,7 +90,10 @@ def unresolved_lookups(raw: DataFrame, players: DataFrame) -> DataFrame:
     unplaced = unpivot_groups(
         settings,
         ["lookup", "source_value"],
-        [("'date'", f"if({safe_date('dates_1')} IS NULL, dates_1, NULL)"), ("'venue'", "if(city IS NULL, venue, NULL)")],
+        [
+            ("'date'", f"if({safe_date('dates_1')} IS NULL, dates_1, NULL)"),
+            ("'venue'", "if(city IS NULL, venue, NULL)"),
+        ],
         keep=["match_id", "misses"],
     )
     fielders = unpivot_groups(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from creaseline.functions.dates import safe_date
 from creaseline.functions.expressions import add_up, all_present, literal
 from creaseline.operators.checks import repeated_keys
-from creaseline.operators.joins import by_size, join_null_safe
+from creaseline.operators.joins import join_few
 from creaseline.session import concurrently
 from creaseline.sources.schemas import BALL_KEY, EXTRAS_COLUMNS, RUN_COLUMNS
 from creaseline.sources.scratch import materialize
@@ -38,9 +38,9 @@ class Validated(NamedTuple):
 
 def with_reasons(raw: DataFrame) -> DataFrame:
     """Add ``reasons``: the rules that a row fails, separated by commas, and empty if it is sound."""
-    repeated = by_size(materialize(repeated_keys(raw, BALL_KEY)).selectExpr("*", "true AS _is_repeated"))
+    repeated = materialize(repeated_keys(raw, BALL_KEY)).selectExpr("*", "true AS _is_repeated")
     failed = ", ".join(f"if({condition}, {literal(reason)}, NULL)" for reason, condition in RULES.items())
-    return join_null_safe(raw, repeated, BALL_KEY).selectExpr(*raw.columns, f"concat_ws(',', {failed}) AS reasons")
+    return join_few(raw, repeated, BALL_KEY, "left").selectExpr(*raw.columns, f"concat_ws(',', {failed}) AS reasons")
 
 
 def validate_deliveries(raw: DataFrame, target: str) -> Validated:

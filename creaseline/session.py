@@ -10,7 +10,14 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.creaseline.broadcastBytes"
 GROUP_ROWS = "spark.creaseline.groupRows"
 
-_OPEN_COST = "spark.sql.files.openCostInBytes"
+# Settings that affect speed only, and that the readers apply to any session.
+RUNTIME_DEFAULTS = {
+    # Deliveries compress about a hundredfold, so a file that Spark takes for too small to split
+    # between cores can hold several hundred thousand rows of 120 columns.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Loops repeat the same stage many times. This lets all repeats share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -22,8 +29,7 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            # These jobs repeat the same stages often, so let them share generated code.
-            "spark.sql.codegen.useIdInClassName": "false",
+            # Plans over this many columns are costly to compile and to build from Python.
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -33,14 +39,11 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def allow_small_splits(spark: SparkSession) -> None:
-    """Let Spark split files below 4 MB between cores, unless the user chose a split size.
-
-    Deliveries repeat their match's facts and compress about a hundredfold, so a file that Spark
-    takes for too small to split can hold several hundred thousand rows of 120 columns.
-    """
-    if spark.conf.get(_OPEN_COST, None) is None:
-        spark.conf.set(_OPEN_COST, "128k")
+def apply_defaults(spark: SparkSession) -> None:
+    """Give the ``RUNTIME_DEFAULTS`` to a session that has no values of its own for them."""
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

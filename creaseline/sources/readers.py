@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, NullType, StructField, StructType
 
-from creaseline.session import allow_small_splits
+from creaseline.session import apply_defaults
 from creaseline.sources.schemas import DATE_COLUMNS, DELIVERIES, INPUTS
 
 _OPTIONAL_COLUMNS = DATE_COLUMNS[1:]
@@ -20,7 +20,7 @@ def read_source(spark: SparkSession, source: str | DataFrame) -> DataFrame:
 
     ``source`` is a Parquet path (anything with a slash), the name of a table or view, or a DataFrame.
     """
-    allow_small_splits(spark)
+    apply_defaults(spark)
     if isinstance(source, str):
         source = spark.read.parquet(source) if "/" in source else spark.read.table(source)
     return conform(source)
@@ -78,7 +78,7 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive in a folder, or replay a single file."""
-    allow_small_splits(spark)
+    apply_defaults(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -40,6 +40,8 @@ def roster_ids(side: int) -> list[str]:
     return [f"{name}_id" for name in roster_names(side)]
 
 
+ROSTER_COLUMNS = (*roster_names(1), *roster_names(2), *roster_ids(1), *roster_ids(2))
+
 _TEXT, _INT, _LONG, _FLAG, _INSTANT = StringType(), IntegerType(), LongType(), BooleanType(), TimestampType()
 
 # The delivery source in file order: whether columns describe the match or the ball, and their type.
@@ -65,7 +67,7 @@ _DELIVERY_COLUMNS = [
     ("ball", _FLAG, ["review_umpires_call"]),
     ("ball", _INT, ["target_remaining", "balls_remaining"]),
     ("match", _TEXT, [*OFFICIAL_ROLES, *(f"{slot}_id" for slot in OFFICIAL_ROLES), "player_of_match_id"]),
-    ("match", _TEXT, [*roster_names(1), *roster_names(2), *roster_ids(1), *roster_ids(2)]),
+    ("match", _TEXT, ROSTER_COLUMNS),
     ("ball", _TEXT, ["replacement_in", "replacement_out", "replacement_team", "replacement_reason"]),
 ]
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from creaseline.operators.joins import by_size, exclude_existing_keys, join_null_safe
+from creaseline.operators.joins import exclude_existing_keys, join_few
 from creaseline.sources.table import Table
 
 
@@ -20,12 +20,17 @@ def write_table(rows: DataFrame, table: Table) -> DataFrame:
     return table.read()
 
 
+def unstored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    """The rows whose key the table lacks; all of them if it does not exist yet."""
+    return exclude_existing_keys(rows, table.read(), key) if table.exists() else rows
+
+
 def append_new_keys(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
     """Add the rows whose key is not yet stored, repeats included, and return the table.
 
     Stored rows never change. Nulls in a key equal each other, so repeating a load adds nothing.
     """
-    table.append(exclude_existing_keys(rows, table.read(), key) if table.exists() else rows)
+    table.append(unstored(rows, table, key))
     return table.read()
 
 
@@ -35,10 +40,9 @@ def replace_keys(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
     Only partitions that lose or gain a row are rewritten. Both arguments are read more than once,
     so they should be stored rather than derived.
     """
-    outdated = by_size(keys.distinct())
-    losing = join_null_safe(table.read(), outdated, keys.columns, "left_semi")
+    losing = join_few(table.read(), keys, keys.columns, "left_semi")
     touched = table.partitions_of(losing.unionByName(rows))
-    kept = join_null_safe(table.read(touched), outdated, keys.columns, "left_anti")
+    kept = join_few(table.read(touched), keys, keys.columns, "left_anti")
     table.replace_partitions(kept.unionByName(rows), touched)
     return table.read()
 

@@ -23,20 +23,24 @@ class StreamJob(ABC):
         self.spark = spark
         self.target = target
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row steps. Only these can be pushed into the scan of the arriving files."""
+        return stream
+
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+        """Bring the stored tables up to date with one batch of prepared rows."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow the stream from where the checkpoint left off. ``trigger`` is as for ``writeStream.trigger``."""
-        writer = stream.writeStream.foreachBatch(self.absorb).option("checkpointLocation", f"{self.target}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self.prepare(stream).writeStream.foreachBatch(self.absorb)
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.target}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived so far, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         if not self.output.exists():
-            self.absorb(self.spark.createDataFrame([], stream.schema), batch_id=-1)
+            self.absorb(self.prepare(self.spark.createDataFrame([], stream.schema)), batch_id=-1)
         return self.result()
 
     def result(self) -> DataFrame:

@@ -29,14 +29,16 @@ class FeedFreshness(StreamJob):
         self.messages = self._table("messages", layout)
         self.output = self._table("hours", layout)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         hour = slot_start(slot_number("received_at", _HOUR), _HOUR)
-        arrived = batch.select("message_id", *named(hour_start=hour, delay=_DELAY, copies="1L"))
+        return stream.select("message_id", *named(hour_start=hour, delay=_DELAY, copies="1L"))
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # A replayed batch must not pass for redeliveries.
         if self.messages.includes_batch(batch_id):
-            touched = self.messages.partitions_of(arrived)
+            touched = self.messages.partitions_of(batch)
         else:
-            touched = fold_into(arrived, self.messages, _count_copies, batch_id)
+            touched = fold_into(batch, self.messages, _count_copies, batch_id)
         self.output.replace_partitions(_hourly_figures(self.messages.read(touched)), touched)
 
 

@@ -54,7 +54,7 @@ def match_reviews(reviews: DataFrame, messages: DataFrame) -> DataFrame:
     The join key includes a time slot, so that a review meets only messages from around its own time.
     """
     decided = slot_number("decided_at", DECISION_WINDOW)
-    probes = reviews.selectExpr("review_id", *BALL_KEY, "decided_at", f"explode(array({decided} - 1, {decided})) AS slot")
+    probes = reviews.selectExpr("*", f"explode(array({decided} - 1, {decided})) AS slot")
     fits = (
         messages.selectExpr("*", f"{slot_number('bowled_at', DECISION_WINDOW)} AS slot")
         .join(probes, [*BALL_KEY, "slot"])

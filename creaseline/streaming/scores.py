@@ -30,8 +30,8 @@ def latest_per_ball(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*BALL_KEY).agg(*named(message=latest)).select(*BALL_KEY, "message.*")
 
 
-def _keyed_messages(batch: DataFrame, *content: str) -> DataFrame:
-    return filter_not_null(batch, BALL_KEY).selectExpr(*BALL_KEY, *_PRECEDENCE, *content)
+def _keyed_messages(feed: DataFrame, *content: str) -> DataFrame:
+    return filter_not_null(feed, BALL_KEY).selectExpr(*BALL_KEY, *_PRECEDENCE, *content)
 
 
 class _MatchSummary(StreamJob):
@@ -48,8 +48,11 @@ class _MatchSummary(StreamJob):
     def summarise(self, balls: DataFrame) -> DataFrame:
         """The output rows for all the balls of some matches."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _keyed_messages(stream, *self.content)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched = fold_into(_keyed_messages(batch, *self.content), self.balls, latest_per_ball)
+        touched = fold_into(batch, self.balls, latest_per_ball)
         self.output.replace_partitions(self.summarise(self.balls.read(touched)), touched)
 
 
@@ -119,10 +122,12 @@ class VenueScoring(StreamJob):
         self.output = self._table("periods", by_time("period_start", partition_span))
         self._venues = venues
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _keyed_messages(stream, "bowled_at", "runs_total", "wicket_kind")
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(self.spark) as keep:
-            messages = _keyed_messages(batch, "bowled_at", "runs_total", "wicket_kind")
-            arrived = keep(latest_per_ball(messages).join(self._venues, "match_id", "left"))
+            arrived = keep(latest_per_ball(batch).join(self._venues, "match_id", "left"))
             # Adjusting twice would be wrong, and needs the old balls: so do it first, and note the batch.
             if not self.output.includes_batch(batch_id):
                 with cached(self._adjustments(arrived)) as adjustments:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.functions.expressions import named
-from creaseline.models.dimensions import PLAYER_COLUMNS, Dimensions, union_player_sources
+from creaseline.models.dimensions import PLAYER_COLUMNS, PLAYER_SOURCE_COLUMNS, Dimensions, union_player_sources
 from creaseline.models.facts import fct_deliveries
 from creaseline.models.staging import STAGED_BALL_KEY, stage_deliveries
-from creaseline.operators.joins import by_size, exclude_existing_keys, join_null_safe
+from creaseline.operators.joins import exclude_existing_keys, sieve
 from creaseline.operators.reshape import distinct_rows
 from creaseline.sources.layouts import by_hash
+from creaseline.sources.schemas import ROSTER_COLUMNS
 from creaseline.sources.scratch import temporary_tables
 from creaseline.sources.sinks import fold_into
 from creaseline.sources.table import BATCH, STREAM, Table
@@ -27,15 +28,16 @@ class FactAppender(StreamJob):
         self.output = fact
         self._dimensions = dimensions
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stage_deliveries(stream).drop(*ROSTER_COLUMNS)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(self.spark) as keep:
-            arrived = keep(fct_deliveries(stage_deliveries(batch), self._dimensions))
-            nearby, matches = self.output.partitions_of(arrived), by_size(distinct_rows(arrived, ["match_id"]))
-            loaded, appended = (
-                join_null_safe(self.output.read(nearby, origin), matches, ["match_id"], "left_semi")
-                for origin in (BATCH, STREAM)
-            )
-            self.output.append(exclude_existing_keys(arrived, loaded, STAGED_BALL_KEY).subtract(appended), STREAM)
+            arrived = keep(fct_deliveries(batch, self._dimensions))
+            nearby, matches = self.output.partitions_of(arrived), arrived.select("match_id")
+            loaded, appended = (sieve(self.output.read(nearby, origin), matches) for origin in (BATCH, STREAM))
+            loaded_keys = keep(distinct_rows(loaded, STAGED_BALL_KEY))
+            self.output.append(exclude_existing_keys(arrived, loaded_keys, STAGED_BALL_KEY).subtract(appended), STREAM)
 
     def result(self) -> DataFrame:
         """The rows that the stream has appended."""
@@ -49,8 +51,11 @@ class PlayerRegister(StreamJob):
         super().__init__(spark, target)
         self.output = self._table("dim_players", by_hash("player_id", partitions))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stage_deliveries(stream).selectExpr("match_date", *PLAYER_SOURCE_COLUMNS)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        mentions = union_player_sources(stage_deliveries(batch), keep=("match_date",))
+        mentions = union_player_sources(batch, keep=["match_date"])
         sightings = mentions.select(*PLAYER_COLUMNS, *named(first_seen="match_date", last_seen="match_date"))
         with cached(_widest_span(sightings)) as arrived:
             fold_into(arrived, self.output, _widest_span)

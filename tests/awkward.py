@@ -17,8 +17,8 @@ LARGEST_INT = 2**31 - 1
 
 # Names that differ in case, accents or one letter; that sort differently as UTF-16; or have no letters.
 NAMES = [
-    *["A Bell", "a bell", "A. Bell", "A Ball", "A Bel", "AB Bell", "Rémy", "Rémy", "Remy", "O'Dea"],
-    *["Ａ Wide", "\U0001d400 Bold", "", "42", "C Dunn", "D Eyre", "E Ford", "F Gale", "G Holt", "H Ives"],
+    *["A Bell", "a bell", "A. Bell", "A Ball", "A Bel", "AB Bell", "R\u00e9my", "Re\u0301my", "Remy", "O'Dea"],
+    *["\uff21 Wide", "\U0001d400 Bold", "", "42", "C Dunn", "D Eyre", "E Ford", "F Gale", "G Holt", "H Ives"],
     *["J King", "K Lowe", "L Moss", "M Nash"],
 ]
 # Each pair of neighbours reads alike when joined by '-', so shares a hashed key.
@@ -149,9 +149,11 @@ def _ball_feed(balls: list[dict], chance: random.Random) -> list[dict]:
         clock += timedelta(seconds=chance.choice([0, 20, 20, 40, 40, 600, 600.000001, 3000]))
         delay = timedelta(seconds=chance.choice([-2, 1.5, 60, 60.000001, 3600, 3600.000001, 200000]))
         message = ball | {"match_id": ball["match_id"] * 1000 % 4995, "bowled_at": clock, "received_at": clock + delay}
-        messages.append(message | {column: None for column in ["bowled_at", "batter", *BALL_KEY] if chance.random() < 0.02})
+        holes = {column: None for column in ["bowled_at", "batter", *BALL_KEY] if chance.random() < 0.02}
+        messages.append(message | holes)
         if chance.random() < 0.25:
-            correction = chance.choice([{"batter": "Zed"}, {"runs_total": None}, {"bowled_at": clock - timedelta(hours=1)}])
+            earlier = clock - timedelta(hours=1)
+            correction = chance.choice([{"batter": "Zed"}, {"runs_total": None}, {"bowled_at": earlier}])
             later = message["received_at"] + timedelta(seconds=chance.choice([0, 30]))
             messages.append(message | correction | {"received_at": later})
     numbered = [message | {"message_id": number} for number, message in enumerate(messages)]
@@ -174,7 +176,8 @@ def _file_lines(rows: list[dict]) -> list[dict]:
         return text.getvalue()
 
     sound = [line(row) for row in [*rows, rows[0] | {"event_stage": 'a "quoted", long\\ note ', "city": " x"}]]
-    broken = ["", sound[0][:50], sound[0] + ",", line(rows[0] | {"innings": "first", "over_number": "3.5", "powerplay": "yes"})]
+    mistyped = rows[0] | {"innings": "first", "over_number": "3.5", "powerplay": "yes"}
+    broken = ["", sound[0][:50], sound[0] + ",", line(mistyped)]
     return [
         {"line_id": number, "file_name": "export.csv", "line_number": number, "line_text": text}
         for number, text in enumerate([",".join(DELIVERIES.names), *sound, *broken], 1)

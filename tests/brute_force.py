@@ -14,6 +14,7 @@ from creaseline.specs import statement
 from tests.compare import run_sql
 
 STYLE = ["dot_share", "run_share", "four_share", "six_share"]
+OUTCOME = "if(wicket_kind IS NOT NULL, 'wicket', if(runs_batter >= 4, 'boundary', if(runs_batter > 0, 'run', 'dot')))"
 
 _RELATIONS = {
     "balls": "ball_records",
@@ -44,7 +45,8 @@ def team_elo_ratings(data_dir: str) -> pa.Table:
     for month, played in games.groupby("month"):
         surprises = defaultdict(list)
         for game in played.itertuples():
-            for team, other, score in [(game.team_1, game.team_2, game.score), (game.team_2, game.team_1, 1 - game.score)]:
+            sides = [(game.team_1, game.team_2, game.score), (game.team_2, game.team_1, 1 - game.score)]
+            for team, other, score in sides:
                 surprises[team].append(score - 1 / (1 + 10 ** ((ratings[other] - ratings[team]) / 400)))
         for team, own in surprises.items():
             ratings[team] += 32 * np.mean(own)
@@ -69,8 +71,8 @@ def expected_runs_table(data_dir: str) -> pa.Table:
     for state in sorted(visits, reverse=True):
         expected[state] = np.mean([runs + expected[successor] for runs, successor in visits[state]])
     rows = [(*state, len(seen), expected[state]) for state, seen in visits.items()]
-    whole = pa.int32()
-    return table(rows, overs_limit=whole, over_number=whole, wickets_down=whole, visits=pa.int64(), expected_runs=pa.float64())
+    state_columns = dict.fromkeys(["overs_limit", "over_number", "wickets_down"], pa.int32())
+    return table(rows, **state_columns, visits=pa.int64(), expected_runs=pa.float64())
 
 
 def opposition_adjusted_rates(data_dir: str) -> pa.Table:
@@ -96,7 +98,8 @@ def pagerank(weights: np.ndarray) -> np.ndarray:
 def player_duel_rank(data_dir: str) -> pa.Table:
     balls = ask(
         data_dir,
-        "SELECT batter_id, bowler_id, (runs_batter IN (4, 6)) IS TRUE AS hit, is_strike FROM fact WHERE batter_id <> bowler_id",
+        """SELECT batter_id, bowler_id, (runs_batter IN (4, 6)) IS TRUE AS hit, is_strike
+           FROM fact WHERE batter_id <> bowler_id""",
     )
     players = pd.Index(sorted({*balls.batter_id, *balls.bowler_id}))
     batters, bowlers = players.get_indexer(balls.batter_id), players.get_indexer(balls.bowler_id)
@@ -108,7 +111,7 @@ def player_duel_rank(data_dir: str) -> pa.Table:
 
 
 def team_sheets(data_dir: str) -> pd.DataFrame:
-    return ask(data_dir, "SELECT DISTINCT match_id, side, player_id FROM slots WHERE match_id IS NOT NULL AND player_id IS NOT NULL")
+    return ask(data_dir, "SELECT DISTINCT match_id, side, player_id FROM slots").dropna()
 
 
 def teammate_distance(data_dir: str) -> pa.Table:
@@ -171,7 +174,8 @@ def _parsed_lines(data_dir: str) -> list[tuple[dict, str | None, dict]]:
     parsed = []
     for line in run_sql(data_dir, "FROM delivery_file_lines WHERE line_number > 1").to_pylist():
         texts = next(csv.reader([line["line_text"]]))
-        row = {field.name: readers[field.dataType.simpleString()](text) for field, text in zip(DELIVERIES, texts) if text}
+        fields = zip(DELIVERIES, texts)
+        row = {field.name: readers[field.dataType.simpleString()](text) for field, text in fields if text}
         unreadable = ",".join(name for name, value in row.items() if value is None)
         if len(texts) != len(DELIVERIES):
             problem = "wrong_field_count" if texts else "empty_line"
@@ -182,7 +186,8 @@ def _parsed_lines(data_dir: str) -> list[tuple[dict, str | None, dict]]:
 
 
 def parse_delivery_files(data_dir: str) -> pa.Table:
-    return pa.Table.from_pylist([row for _, problem, row in _parsed_lines(data_dir) if not problem], to_arrow_schema(DELIVERIES))
+    rows = [row for _, problem, row in _parsed_lines(data_dir) if not problem]
+    return pa.Table.from_pylist(rows, to_arrow_schema(DELIVERIES))
 
 
 def rejected_file_lines(data_dir: str) -> pa.Table:
@@ -212,9 +217,7 @@ def forecast_error_ratio(data_dir: str, scored: pd.DataFrame) -> float:
 def _training_balls(data_dir: str) -> pd.DataFrame:
     return ask(
         data_dir,
-        """SELECT batter, runs_batter,
-               if(wicket_kind IS NOT NULL, 'wicket', if(runs_batter >= 4, 'boundary', if(runs_batter > 0, 'run', 'dot')))
-                   AS outcome
+        f"""SELECT batter, runs_batter, {OUTCOME} AS outcome
            FROM balls SEMI JOIN (FROM matches WHERE year(match_date) < 2022) USING (match_id) WHERE runs_batter >= 0""",
     )
 

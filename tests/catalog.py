@@ -1,0 +1,19 @@
+"""Every query over a data folder, by name."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+PACKAGES = ["plans", "models", "sources", "quality", "analytics", "streaming", "networks", "learning"]
+
+
+def _queries_of(module_name: str) -> dict[str, Callable]:
+    return {
+        name: function
+        for name, function in inspect.getmembers(import_module(module_name), inspect.isfunction)
+        if function.__module__ == module_name and not name.startswith("_")
+    }
+
+
+STEPS = _queries_of("creaseline.models.steps")
+JOBS = {name: query for package in PACKAGES for name, query in _queries_of(f"creaseline.{package}.queries").items()}

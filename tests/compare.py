@@ -41,10 +41,12 @@ def rows_of(result: Result, *columns: str) -> list[tuple]:
 def assert_same(actual: Result, expected: Result, tolerance: float = 1e-9) -> None:
     """The two have the same columns, types and rows, repeats included, in any row order."""
     actual, expected = _as_table(actual), _as_table(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     floats_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (table.sort_by([(field.name, "ascending") for field in floats_last]) for table in (actual, expected))
+    order = [(field.name, "ascending") for field in floats_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         wrong = np.flatnonzero(~_agree(actual[name], expected[name], tolerance))[:1]
         assert not wrong.size, f"{name} differs: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"

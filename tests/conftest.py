@@ -1,12 +1,17 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from creaseline.session import BROADCAST_BYTES, GROUP_ROWS, create_session
+from creaseline.sources.schemas import INPUTS
 from tests import awkward
+from tests.builders import write_file
+from tests.catalog import JOBS, STEPS
 
 # Settings under which tiny tables take every path meant for huge ones, in a time zone with an odd offset.
 AS_IF_HUGE = {
@@ -64,3 +69,46 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward.write_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def folders(data_root: Path, awkward_dir: str, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The data folders that a test's ``folder`` parameter can name."""
+    empty = tmp_path_factory.mktemp("empty")
+    for table, schema in INPUTS.items():
+        write_file(empty / f"{table}.parquet", [], schema)
+    supplied = {scale: str(data_root / scale) for scale in ("sf0.01", "sf0.1")}
+    return supplied | {"awkward": awkward_dir, "awkward_as_if_huge": awkward_dir, "empty": str(empty)}
+
+
+@pytest.fixture
+def data_dir(folders: dict[str, str], folder: str) -> str:
+    return folders[folder]
+
+
+@pytest.fixture
+def result(running_queries: dict[tuple[str, str], Future], name: str, folder: str) -> pa.Table:
+    """What the query ``name`` returns for ``folder``."""
+    return running_queries[name, folder].result()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request: pytest.FixtureRequest, spark: SparkSession, folders: dict[str, str]) -> Iterator[dict]:
+    """Every ``result`` that the selected tests need, computed in the background while the other tests run.
+
+    Small jobs mostly wait for their next stage, so running several at once saves much time.
+    """
+
+    def run(name: str, folder: str) -> pa.Table:
+        session = session_with(spark, AS_IF_HUGE if folder.endswith("as_if_huge") else {})
+        return (JOBS | STEPS)[name](session, folders[folder]).toArrow()
+
+    parameters = [test.callspec.params for test in request.session.items if "result" in test.fixturenames]
+    wanted = dict.fromkeys((chosen["name"], chosen["folder"]) for chosen in parameters)
+    pool = ThreadPoolExecutor(4)
+    yield {key: pool.submit(run, *key) for key in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=lambda test: "result" in test.fixturenames)

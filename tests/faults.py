@@ -12,13 +12,13 @@ class Crash(Exception):
 
 
 @contextmanager
-def crash_on_commit(table_name: str) -> Iterator[None]:
-    """Fail when the named table has its new files but has not yet published them."""
+def crash_on_commit(path: str) -> Iterator[None]:
+    """Fail when the table at ``path`` has its new files but has not yet published them."""
     publish = Table._publish
 
     def failing(table: Table, *arguments) -> None:
-        if table.path.endswith(f"/{table_name}"):
-            raise Crash(table_name)
+        if table.path == path:
+            raise Crash(path)
         publish(table, *arguments)
 
     with patch.object(Table, "_publish", failing):

@@ -21,6 +21,7 @@ OTHER_PLAY = {
 }
 OTHER_RESULT = {"winner": "CASE winner WHEN team_1 THEN team_2 WHEN team_2 THEN team_1 END", "by_runs": "1"}
 EARLIER_OVERS = pc.field("over_number") < 3
+FIRST_CHANGED_BALL = (pc.field("over_number") == 3) & (pc.field("delivery_number") == 1)
 
 
 @pytest.mark.parametrize(
@@ -28,7 +29,7 @@ EARLIER_OVERS = pc.field("over_number") < 3
     [
         (chase_win_probability, OTHER_PLAY | OTHER_RESULT, EARLIER_OVERS, ["chase_won"]),
         (innings_score_forecast, OTHER_PLAY | OTHER_RESULT, EARLIER_OVERS, ["final_total"]),
-        (ball_outcome_model, OTHER_PLAY, (pc.field("over_number") == 3) & (pc.field("delivery_number") == 1), ["outcome"]),
+        (ball_outcome_model, OTHER_PLAY, FIRST_CHANGED_BALL, ["outcome"]),
         (player_of_match_model, {"player_of_match": "'Nobody'"}, pc.scalar(True), ["won_award"]),
         (lambda raw, _: strike_rate_projection(raw), OTHER_PLAY, pc.scalar(True), ["later_strike_rate"]),
     ],
@@ -38,7 +39,9 @@ def test_changing_what_comes_later_leaves_the_forecast_alone(spark, awkward_dir,
     raw = read_deliveries(spark, awkward_dir).where("runs_batter >= 0 AND team_1 != team_2")
     scored = [row.match_id for row in match_records(raw, "dates_1").where("year(match_date) >= 2022").collect()]
     is_scored = F.col("match_id").isin(scored)
-    altered = raw.withColumns({name: F.when(is_scored, F.expr(value)).otherwise(raw[name]) for name, value in changes.items()})
+    altered = raw.withColumns(
+        {name: F.when(is_scored, F.expr(value)).otherwise(raw[name]) for name, value in changes.items()}
+    )
     before, after = concurrently(
         spark,
         lambda: job(raw, new_folder(spark, "model")).toArrow().filter(unaffected),

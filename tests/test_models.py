@@ -42,8 +42,8 @@ def test_scorecards_are_the_same_alone_as_from_one_pass(star):
 
 
 def test_mart_lists_those_who_faced_or_bowled_with_team_1_batting_first(star):
-    columns = ["player_name", "team_name", "opponent_team_name", "total_runs", "runs_conceded", "is_winning_team_player"]
-    assert rows_of(star.mart, *columns) == [
+    names = ["player_name", "team_name", "opponent_team_name"]
+    assert rows_of(star.mart, *names, "total_runs", "runs_conceded", "is_winning_team_player") == [
         ("A1", "Alpha", "Beta", 14, None, True),
         ("A3", "Alpha", "Beta", None, 2, True),
         ("B1", "Beta", "Alpha", 1, 20, False),
@@ -70,8 +70,9 @@ def test_unknown_resolution_is_refused(star):
         fct_deliveries(star.staged, star.dimensions, resolution="first")
 
 
-def test_calendar_uses_iso_weeks_and_starts_them_on_sunday(star):
-    assert rows_of(dim_dates(star.staged)) == [(20210103, date(2021, 1, 3), 2021, 1, 3, 0, 3, 53, 1, "Sunday", "January")]
+def test_calendar_uses_iso_weeks_and_numbers_sunday_0(star):
+    (day,) = rows_of(dim_dates(star.staged))
+    assert day == (20210103, date(2021, 1, 3), 2021, 1, 3, 0, 3, 53, 1, "Sunday", "January")
 
 
 def test_an_official_has_a_row_per_role(spark):
@@ -83,7 +84,8 @@ def test_an_official_has_a_row_per_role(spark):
 def test_super_overs_have_no_team_and_pair_up_in_the_mart(spark):
     match = short_match()
     tied = [*match, match[0] | ball(3, 1, "B1 B2 A3", 2), match[0] | ball(4, 1, "A1 A2 B1", 3)]
-    assert rows_of(Star.of(frame(spark, tied)).mart.where("player_id = 'iB1'"), "total_runs", "runs_conceded", "team_name") == [
+    all_rounder = Star.of(frame(spark, tied)).mart.where("player_id = 'iB1'")
+    assert rows_of(all_rounder, "total_runs", "runs_conceded", "team_name") == [
         (1, 3, "Beta"),
         (1, 20, "Beta"),
         (2, 3, None),

@@ -9,7 +9,7 @@ import pytest
 from creaseline.operators import lookup
 from creaseline.operators.checks import check_not_null, check_unique
 from creaseline.operators.components import connected_components
-from creaseline.operators.joins import fit_broadcast, sieve
+from creaseline.operators.joins import fit_broadcast, join_few, join_null_safe, sieve
 from creaseline.operators.linear import pagerank, ridge_effects
 from creaseline.operators.memberships import communities, distances_from
 from creaseline.operators.neighbours import nearest_neighbours
@@ -18,14 +18,15 @@ from creaseline.operators.spelling import within_one_edit
 from creaseline.session import BROADCAST_BYTES
 from tests import brute_force
 from tests.builders import values
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of
 from tests.conftest import session_with
 
 MEMBERSHIPS = "member string, grouping int"
 
 
 def test_checks_work_on_any_columns(spark):
-    rows = values(spark, "`the key` string, `a.b` int", [("x", 1), ("x", 1), ("x", None), ("y", 1), (None, 1), (None, 1)])
+    content = [("x", 1), ("x", 1), ("x", None), ("y", 1), (None, 1), (None, 1)]
+    rows = values(spark, "`the key` string, `a.b` int", content)
     assert rows_of(check_unique(rows, ["the key"])) == [("x", 3, 2)]
     assert rows_of(check_not_null(rows, ["a.b"], identify_by=["the key"])) == [("a.b", "x")]
 
@@ -39,14 +40,22 @@ def test_size_is_measured_in_bytes_not_rows(spark):
 @pytest.mark.parametrize(("limit", "most_rows"), [("0", 10000), ("1000000", 110)])
 def test_sieve_never_loses_a_matching_row(spark, limit, most_rows):
     limited = session_with(spark, {BROADCAST_BYTES: limit})
-    passed = set(rows_of(sieve(limited.range(10000), limited.range(0, 10000, 100))))
+    passed = set(rows_of(sieve(limited.range(10000), limited.range(0, 10000, 100).selectExpr("int(id) AS id"))))
     assert passed >= set(zip(range(0, 10000, 100))) and len(passed) <= most_rows
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_joining_few_rows_equals_a_plain_join(either_spark, how):
+    rows = either_spark.range(300).selectExpr("nullif(id % 150, 0) AS key", "id")
+    other = values(either_spark, "key bigint, note string", [(None, "none"), (7, "one"), (7, "two"), (999, "unused")])
+    assert_same(join_few(rows, other, ["key"], how), join_null_safe(rows, other, ["key"], how))
+
+
 def test_lookups_act_as_left_joins_even_when_one_locality_is_crowded(either_spark):
     members = [("a", "1"), ("a", "2"), ("b", "3"), ("b", "3"), (None, "4"), *((f"k{n}", f"{n}") for n in range(5, 500))]
     chance, asked = random.Random(1), [None, "unlisted", *(key for key, _ in members)]
-    rows = [(chance.choice([None, None, 1]), *chance.choices(asked[:7] * 50 + asked, k=2)) for _ in range(3 * lookup.PAGE_ROWS)]
+    asked += asked[:7] * 50
+    rows = [(chance.choice([None, None, 1]), *chance.choices(asked, k=2)) for _ in range(3 * lookup.PAGE_ROWS)]
     wanted = lookup.Lookup(values(either_spark, "key string, id string", members), {"x_id": "x", "y_id": "y"})
     found = lookup.attach_ids(values(either_spark, "place int, x string, y string", rows), [wanted], "place")
 
@@ -59,7 +68,7 @@ def test_lookups_act_as_left_joins_even_when_one_locality_is_crowded(either_spar
 
 def test_scanning_carries_totals_and_previous_values_across_slices(either_spark):
     chance = random.Random(2)
-    groups = {group: [chance.choice([None, 1, 2, 5]) for _ in range(size)] for group, size in [("a", 2), ("b", 300), (None, 90)]}
+    groups = {group: chance.choices([None, 1, 2, 5], k=size) for group, size in [("a", 2), ("b", 300), (None, 90)]}
     rows = [(group, place, value) for group, own in groups.items() for place, value in enumerate(own)]
     expected = [
         (group, place, *figures)
@@ -100,29 +109,34 @@ def test_communities_are_not_merged_by_one_traveller(spark):
     chance = random.Random(5)
     sheets = [[f"{club}{player}" for player in chance.sample(range(8), 5)] for club in "abc" for _ in range(12)]
     rows = [(member, number) for number, sheet in enumerate(sheets) for member in sheet] + [("a0", 12), ("a0", 24)]
-    found = {(member[0], community) for member, community in rows_of(communities(values(spark, MEMBERSHIPS, rows)), "member", "community")}
+    placed = rows_of(communities(values(spark, MEMBERSHIPS, rows)), "member", "community")
+    found = {(member[0], community) for member, community in placed}
     assert len(found) == len({community for _, community in found}) == 3
 
 
 def test_pagerank_with_a_hub_a_long_cycle_and_dead_ends(spark):
-    links = [*((leaf, 0, 1) for leaf in range(1, 400)), (0, 400, 3), (0, 440, 1), *((n, 400 + (n + 1) % 40, 1) for n in range(400, 440))]
+    cycle = [(*step, 1) for step in pairwise([*range(400, 440), 400])]
+    links = [*((leaf, 0, 1) for leaf in range(1, 400)), (0, 400, 3), (0, 440, 1), *cycle]
     weights = np.zeros((442, 442))
     for source, target, weight in links:
         weights[source, target] = weight
-    scores = pagerank(values(spark, "node int", zip(range(442))), values(spark, "source int, target int, weight int", links))
+    nodes = values(spark, "node int", zip(range(442)))
+    scores = pagerank(nodes, values(spark, "source int, target int, weight int", links))
     assert [score for _, score in rows_of(scores)] == pytest.approx(brute_force.pagerank(weights), rel=1e-6)
 
 
 def test_ridge_effects_when_one_pair_has_nearly_all_observations(spark):
     chance = random.Random(6)
-    pairs = [(a, b, chance.randrange(1, 300), chance.uniform(-90, 90)) for a in range(8) for b in range(8, 16) if (a + b) % 3]
+    meetings = [(a, b) for a, b in product(range(8), range(8, 16)) if (a + b) % 3]
+    pairs = [(a, b, chance.randrange(1, 300), chance.uniform(-90, 90)) for a, b in meetings]
     pairs[0] = (0, 8, 10**8, 3e7)
     equations, observed = 100 * np.eye(16), np.zeros(16)
     for a, b, count, outcome in pairs:
         equations[np.ix_([a, b], [a, b])] += count
         observed[[a, b]] += outcome
     effects = ridge_effects(values(spark, "a int, b int, observations bigint, observed double", pairs), penalty=100)
-    assert [effect for _, effect in rows_of(effects, "node", "effect")] == pytest.approx(np.linalg.solve(equations, observed), abs=1e-6)
+    found = [effect for _, effect in rows_of(effects, "node", "effect")]
+    assert found == pytest.approx(np.linalg.solve(equations, observed), abs=1e-6)
 
 
 @pytest.mark.parametrize("size", [1, 4, 600])
@@ -131,6 +145,7 @@ def test_neighbours_are_exact_among_clumps_outliers_and_twins(spark, size):
     spreads = [0, 0.001, 0.05, 0.5]
     places = {f"p{n}": tuple(0.5 + spreads[n % 4] * chance.uniform(-1, 1) for _ in range(3)) for n in range(size)}
     places |= {"corner": (0.0, 0.0, 0.0), "far corner": (1.0, 1.0, 1.0)} if size > 1 else {}
-    points = values(spark, "id string, x double, y double, z double", [(name, *place) for name, place in places.items()])
+    rows = [(name, *place) for name, place in places.items()]
+    points = values(spark, "id string, x double, y double, z double", rows)
     found = rows_of(nearest_neighbours(points, "id", ["x", "y", "z"], 5))
     assert found == sorted(brute_force.nearest_neighbours(places, 5))

@@ -20,7 +20,8 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def columns_read(rows: DataFrame) -> list[str]:
-    return [name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows)) for name in re.findall(r"(\w+):", schema)]
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows))
+    return [name for schema in schemas for name in re.findall(r"(\w+):", schema)]
 
 
 @pytest.mark.parametrize(("model", "count"), [(dim_players, 54), (dim_teams, 5), (dim_officials, 11)])

@@ -1,42 +1,29 @@
 """Every query over a data folder, against its SQL statement or its brute-force version.
 
 Each runs on a supplied folder with the usual settings, and on the awkward folder with settings that
-make it take the paths meant for huge tables. Queries mostly wait on tiny stages, so those that a
-test run has selected are started together in the background.
+make it take the paths meant for huge tables.
 """
 
-import inspect
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from creaseline import specs
-from creaseline.sources.schemas import BALL_KEY, INPUTS
+from creaseline.sources.schemas import BALL_KEY
 from tests import brute_force
-from tests.builders import write_file
+from tests.catalog import JOBS, STEPS
 from tests.compare import assert_same, rows_of, run_sql
-from tests.conftest import AS_IF_HUGE, session_with
-
-PACKAGES = ["plans", "models", "sources", "quality", "analytics", "streaming", "networks", "learning"]
-
-
-def queries_of(module_name: str) -> dict[str, Callable]:
-    return {
-        name: function
-        for name, function in inspect.getmembers(import_module(module_name), inspect.isfunction)
-        if function.__module__ == module_name and not name.startswith("_")
-    }
 
-
-STEPS = queries_of("creaseline.models.steps")
-JOBS = {name: query for package in PACKAGES for name, query in queries_of(f"creaseline.{package}.queries").items()}
 STATED = [name for name in JOBS if specs.is_stated(name)]
 BRUTE_FORCED = [name for name in JOBS if hasattr(brute_force, name)]
 
+# The jobs that loop, fit, stream or decide something from their data, and so could trip over having none.
+WITH_CONTROL_FLOW = [
+    *(name for name, job in JOBS.items() if job.__module__.split(".")[1] in ("streaming", "networks", "learning")),
+    *["warehouse_full_build", "warehouse_data_tests", "fct_date_incremental", "mart_partial_refresh"],
+    *["source_column_profile", "calendar_activity", "phase_scoring_rollup", "approx_distinct_players"],
+]
+
 on_both_folders = pytest.mark.parametrize("folder", ["sf0.01", "awkward_as_if_huge"])
 
 
@@ -44,38 +31,6 @@ def of_query(name: str) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("name", [name])
 
 
-@pytest.fixture(scope="module")
-def folders(data_root, awkward_dir, tmp_path_factory) -> dict[str, str]:
-    empty = tmp_path_factory.mktemp("empty")
-    for table, schema in INPUTS.items():
-        write_file(empty / f"{table}.parquet", [], schema)
-    supplied = {scale: str(data_root / scale) for scale in ("sf0.01", "sf0.1")}
-    return supplied | {"awkward": awkward_dir, "awkward_as_if_huge": awkward_dir, "empty": str(empty)}
-
-
-@pytest.fixture(scope="module")
-def running(request, spark, folders) -> Iterator[dict]:
-    def run(name: str, folder: str) -> pa.Table:
-        session = session_with(spark, AS_IF_HUGE if folder.endswith("as_if_huge") else {})
-        return (JOBS | STEPS)[name](session, folders[folder]).toArrow()
-
-    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
-    wanted = dict.fromkeys((test.callspec.params["name"], test.callspec.params["folder"]) for test in tests)
-    pool = ThreadPoolExecutor(6)
-    yield {key: pool.submit(run, *key) for key in wanted}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.fixture
-def result(running, name, folder) -> pa.Table:
-    return running[name, folder].result()
-
-
-@pytest.fixture
-def data_dir(folders, folder) -> str:
-    return folders[folder]
-
-
 @on_both_folders
 @pytest.mark.parametrize("name", STATED)
 def test_job_equals_its_statement(result, name, data_dir):
@@ -98,7 +53,7 @@ def test_job_equals_brute_force(result, name, data_dir):
 
 
 @pytest.mark.parametrize("folder", ["empty"])
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", WITH_CONTROL_FLOW)
 def test_job_copes_with_empty_tables(result, name, data_dir):
     if specs.is_stated(name):
         assert_same(result, run_sql(data_dir, specs.statement(name)))
@@ -185,9 +140,7 @@ SCORED_ROWS = {
         FROM balls AS b JOIN matches AS m USING (match_id)
         WHERE year(match_date) >= 2022 AND b.innings = 1 QUALIFY b.over_number BETWEEN 0 AND m.overs - 2""",
     "ball_outcome_model": f"""
-        SELECT {", ".join(BALL_KEY)},
-            if(wicket_kind IS NOT NULL, 'wicket', if(runs_batter >= 4, 'boundary', if(runs_batter > 0, 'run', 'dot')))
-                AS outcome
+        SELECT {", ".join(BALL_KEY)}, {brute_force.OUTCOME} AS outcome
         FROM balls SEMI JOIN (FROM matches WHERE year(match_date) >= 2022) USING (match_id) WHERE runs_batter >= 0""",
     "player_of_match_model": """
         SELECT DISTINCT match_id, player, player = player_of_match AS won_award

@@ -51,7 +51,7 @@ def test_the_mart_ignores_corrections_and_drops_withdrawn_matches(after_two_runs
 def test_a_run_that_keeps_failing_ends_like_one_that_never_did(spark, tmp_path, after_two_runs):
     Warehouse(spark, str(tmp_path)).build(frame(spark, FIRST_SOURCE))
     for model in ["dim_events", "fct_deliveries", "player_match_performance"]:
-        with crash_on_commit(model), pytest.raises(Crash):
+        with crash_on_commit(f"{tmp_path}/{model}"), pytest.raises(Crash):
             Warehouse(spark, str(tmp_path)).build(frame(spark, LATER_SOURCE))
     for model, rows in Warehouse(spark, str(tmp_path)).build(frame(spark, LATER_SOURCE)).items():
         assert_same(rows, after_two_runs[model])
@@ -131,7 +131,7 @@ def test_refresh_recomputes_affected_matches_only_and_survives_a_failure(spark,
 
     mart().build(frame(spark, unchanged + other_match(4, "Withdrawn Gone")))
     untouched = mart().mart.read([1]).inputFiles()
-    with crash_on_commit("player_match_performance"), pytest.raises(Crash):
+    with crash_on_commit(f"{tmp_path}/player_match_performance"), pytest.raises(Crash):
         mart().refresh(later, changed)
     assert_same(mart().refresh(later, changed), Star.of(later).mart)
     assert mart().mart.read([1]).inputFiles() == untouched

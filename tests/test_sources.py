@@ -21,7 +21,8 @@ def pairs(spark):
 
 def test_source_reads_alike_from_a_path_and_a_name(spark, tmp_path):
     frame(spark, short_match()).createOrReplaceTempView("named_source")
-    assert_same(read_source(spark, write_file(tmp_path / "raw.parquet", short_match())), read_source(spark, "named_source"))
+    path = write_file(tmp_path / "raw.parquet", short_match())
+    assert_same(read_source(spark, path), read_source(spark, "named_source"))
 
 
 def test_harmless_differences_of_shape_are_evened_out(spark):
@@ -66,7 +67,8 @@ def test_replacing_a_table_leaves_earlier_reads_valid(spark, tmp_path, pairs):
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path, pairs):
-    failing = spark.range(0, 8, numPartitions=8).selectExpr("int(id) AS key", "if(id = 7, raise_error('lost'), '') AS value")
+    tasks = spark.range(0, 8, numPartitions=8)
+    failing = tasks.selectExpr("int(id) AS key", "if(id = 7, raise_error('lost'), '') AS value")
     with pytest.raises(PySparkException):
         Table(spark, str(tmp_path)).append(failing)
     assert not Table(spark, str(tmp_path)).exists()

@@ -1,7 +1,6 @@
 """Each stream in shuffled batches, with a stop after the first and a crash in the middle of the second."""
 
 import random
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -46,8 +45,9 @@ class Inbox:
         new_job().catch_up(new_stream())
         for piece in range(1, BATCHES):
             self.deliver(piece)
-        with crash_on_commit(crashing_table), pytest.raises(StreamingQueryException, match="Crash"):
-            new_job().catch_up(new_stream())
+        job = new_job()
+        with crash_on_commit(f"{job.target}/{crashing_table}"), pytest.raises(StreamingQueryException, match="Crash"):
+            job.catch_up(new_stream())
         return new_job().catch_up(new_stream())
 
 
@@ -85,7 +85,8 @@ def test_venue_scoring_does_not_adjust_twice(spark, inbox, target, stated, awkwa
 
 
 def test_sessions_and_set_aside_messages_account_for_the_whole_feed(spark, inbox, target, stated, awkward_dir):
-    assert_same(inbox.run(lambda: PlaySessions(spark, target), inbox.stream, "sessions"), stated("stream_play_sessions"))
+    sessions = inbox.run(lambda: PlaySessions(spark, target), inbox.stream, "sessions")
+    assert_same(sessions, stated("stream_play_sessions"))
     unusable = "match_id IS NULL OR bowled_at IS NULL OR received_at > bowled_at + INTERVAL 1 HOUR"
     set_aside = run_sql(awkward_dir, f"SELECT DISTINCT * FROM ball_feed WHERE {unusable}")
     assert_same(PlaySessions(spark, target).set_aside.read(), set_aside)
@@ -95,7 +96,8 @@ def test_reviews_find_balls_that_come_before_or_after_them(spark, inbox, target,
     def feeds():
         return combine_feeds(inbox.stream("ball_feed"), inbox.stream("review_feed"))
 
-    assert_same(inbox.run(lambda: ReviewMatcher(spark, target), feeds, "matched_reviews"), stated("stream_review_match"))
+    matched = inbox.run(lambda: ReviewMatcher(spark, target), feeds, "matched_reviews")
+    assert_same(matched, stated("stream_review_match"))
 
 
 def test_player_register(spark, inbox, target, stated):
@@ -112,15 +114,15 @@ def test_appending_to_the_fact_leaves_loaded_rows_alone(spark, inbox, target, st
         return FactAppender(spark, target, Table(spark, f"{target}/fact"), dimensions)
 
     inbox.run(job, lambda: inbox.stream("raw_deliveries_next"), "fact")
-    job().absorb(extract, BATCHES)
+    job().absorb(job().prepare(extract), BATCHES)
     assert_same(job().result(), stated("stream_fact_append"))
     assert_same(job().output.read(origin=BATCH), stated("fct_deliveries"))
 
 
 def test_a_batch_rewrites_only_the_partitions_of_its_matches(spark, target, awkward_dir):
     feed, job = read_input(spark, awkward_dir, "ball_feed"), LiveScores(spark, target, by_match_block(matches=1))
-    job.absorb(feed, 0)
+    job.absorb(job.prepare(feed), 0)
     before = {*job.balls.read().inputFiles(), *job.output.read().inputFiles()}
-    job.absorb(feed.where("match_id = 5"), 1)
+    job.absorb(job.prepare(feed.where("match_id = 5")), 1)
     rewritten = before - {*job.balls.read().inputFiles(), *job.output.read().inputFiles()}
     assert len(rewritten) == 2 < len(before) and all("/part=5/" in file for file in rewritten)
