@@ -16,6 +16,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     build = commands.add_parser("build", help="build the models, for the first time or again")
     build.add_argument("source", help="a Parquet path or table name with the cumulative deliveries")
     build.add_argument("target", help="the warehouse's folder")
+    build.add_argument("--database", help="an existing catalog database in which to show the stored models")
     test = commands.add_parser("test", help="check that each stored model's key is unique and present")
     test.add_argument("target", help="the warehouse's folder")
     options = parser.parse_args(arguments)
@@ -23,6 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(create_session(), options.target)
     if options.command == "build":
         describe_models(warehouse.build(options.source)).show(truncate=False)
+        if options.database:
+            warehouse.register(options.database)
         return 0
     report = run_data_tests(warehouse.open())
     report.results.orderBy("model", "test_name").show(truncate=False)

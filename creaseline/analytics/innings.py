@@ -6,7 +6,8 @@ from creaseline.functions.cricket import IS_LEGAL_BALL, IS_WICKET, by_innings
 from creaseline.functions.expressions import named, total
 from creaseline.functions.rates import rounded_ratio
 from creaseline.models.records import INNINGS_KEY, OVER_KEY, ball_records
-from creaseline.sources.schemas import EXTRAS_COLUMNS
+from creaseline.operators.reshape import collapse_repeats, filter_not_null
+from creaseline.sources.schemas import BALL_KEY, EXTRAS_COLUMNS
 
 THROUGH_THIS_BALL = "PARTITION BY match_id, innings ORDER BY over_number, delivery_number ROWS UNBOUNDED PRECEDING"
 WICKETS_BEFORE_BALL = f"count(wicket_kind) OVER ({THROUGH_THIS_BALL}) - int({IS_WICKET})"
@@ -14,28 +15,28 @@ WICKETS_BEFORE_BALL = f"count(wicket_kind) OVER ({THROUGH_THIS_BALL}) - int({IS_
 
 def innings_totals(raw: DataFrame) -> DataFrame:
     """Each innings' runs, wickets, legal balls, extras by kind and run rate, super overs included."""
-    sided = raw.selectExpr("*", f"{by_innings('team_1', 'team_2')} AS batting_team")
-    return (
-        ball_records(sided, "batting_team", "runs_total", "wicket_kind", *EXTRAS_COLUMNS)
-        .groupBy(*INNINGS_KEY)
-        .agg(
-            *named(
-                batting_team="max(batting_team)",
-                runs=total("runs_total"),
-                wickets="count(wicket_kind)",
-                legal_balls=f"count_if({IS_LEGAL_BALL})",
-                **{column.removeprefix("extras_"): total(column) for column in EXTRAS_COLUMNS},
-            )
-        )
-        .select("*", *named(run_rate=rounded_ratio("6 * runs", "legal_balls")))
+    teams = (
+        filter_not_null(raw, BALL_KEY)
+        .select(*INNINGS_KEY, *named(batting_team=by_innings("team_1", "team_2")))
+        .transform(collapse_repeats, INNINGS_KEY, ["batting_team"])
+    )
+    totals = _scored_balls(raw, *EXTRAS_COLUMNS).groupBy(*INNINGS_KEY).agg(
+        *named(runs=total("runs_total"), wickets="count_if(is_wicket)", legal_balls=f"count_if({IS_LEGAL_BALL})"),
+        *named(**{column.removeprefix("extras_"): total(column) for column in EXTRAS_COLUMNS}),
     )
+    return teams.join(totals, list(INNINGS_KEY)).select("*", *named(run_rate=rounded_ratio("6 * runs", "legal_balls")))
+
+
+def _scored_balls(raw: DataFrame, *more: str) -> DataFrame:
+    """Each ball's ``runs_total`` and ``is_wicket``. Without text among the columns, Spark needs no sort."""
+    return ball_records(raw.selectExpr("*", f"{IS_WICKET} AS is_wicket"), "runs_total", "is_wicket", *more)
 
 
 def over_totals(raw: DataFrame) -> DataFrame:
     """Each over's ``runs`` and ``wickets``, and the innings' ``score`` and ``wickets_down`` after it."""
     so_far = "PARTITION BY match_id, innings ORDER BY over_number"
     return (
-        ball_records(raw.selectExpr("*", f"{IS_WICKET} AS is_wicket"), "runs_total", "is_wicket")
+        _scored_balls(raw)
         .repartition("match_id")
         .groupBy(*OVER_KEY)
         .agg(*named(runs=total("runs_total"), wickets="count_if(is_wicket)"))

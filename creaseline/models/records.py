@@ -6,7 +6,7 @@ Where a key's rows disagree, each column takes its greatest non-null value.
 from pyspark.sql import DataFrame
 
 from creaseline.functions.dates import safe_date
-from creaseline.operators.reshape import collapse, unpivot_groups
+from creaseline.operators.reshape import collapse, collapse_repeats, unpivot_groups
 from creaseline.sources.schemas import BALL_KEY
 
 INNINGS_KEY = BALL_KEY[:2]
@@ -24,10 +24,7 @@ def ball_records(raw: DataFrame, *columns: str) -> DataFrame:
 
 def match_records(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per match with the given source columns, and ``match_date`` if ``dates_1`` is among them."""
-    # Spark sorts its input to find the greatest text, so hash the balls down to versions first. The
-    # filter, though always true, keeps the optimizer from dropping that step as redundant.
-    versions = raw.groupBy("match_id", *columns).count().where("count > 0")
-    matches = collapse(versions, ["match_id"], columns)
+    matches = collapse_repeats(raw, ["match_id"], columns)
     return matches.selectExpr("*", f"{safe_date('dates_1')} AS match_date") if "dates_1" in columns else matches
 
 

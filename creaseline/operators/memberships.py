@@ -7,11 +7,11 @@ formed. The ``memberships`` are read at every step and should be stored.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.functions.expressions import named
-from creaseline.operators.components import connected_components, with_component
+from creaseline.functions.expressions import double, named
+from creaseline.operators.components import with_component
 from creaseline.operators.joins import join_null_safe
 from creaseline.operators.reshape import unpivot_groups
-from creaseline.sources.scratch import materialize, temporary_tables
+from creaseline.sources.scratch import Keep, materialize, temporary_tables
 
 _HOPS_PER_QUERY = 4
 
@@ -39,13 +39,13 @@ def _least_distance(memberships: DataFrame, distances: DataFrame, source: str, t
     return offers.groupBy(target).agg(*named(distance="min(distance)"))
 
 
-def communities(memberships: DataFrame, merge_share: float = 0.1, settled_share: float = 0.01) -> DataFrame:
+def communities(memberships: DataFrame, settled_share: float = 0.05) -> DataFrame:
     """Each membership with the ``community`` of its member and the ``grouping_community``.
 
-    First comes label propagation: a grouping takes the commonest label of its members, and a member
-    that of its groupings, until no more than ``settled_share`` of the members still move. Ties go
-    to the label of the most active member. Then each community joins the one that it has most
-    memberships in common with, if these make up ``merge_share`` of its own.
+    Label propagation first finds tight cores: a grouping takes the commonest label of its members,
+    and a member that of its groupings. Ties go to the label of the most active member. Cores are
+    then merged for as long as that raises modularity. Each phase ends when no more than
+    ``settled_share`` of the members, or of the communities, still move.
 
     The result does not depend on row order or partitioning.
     """
@@ -57,7 +57,7 @@ def communities(memberships: DataFrame, merge_share: float = 0.1, settled_share:
             before, labels = labels, keep(_vote(memberships, groupings, "grouping", "member"))
             moved = labels.join(before, ["member", "label"], "left_anti").count()
         labelled = keep(_labelled(memberships, labels))
-        merged = connected_components(_close_communities(labelled, merge_share))
+        merged = _merge_by_modularity(labelled, settled_share, keep)
         for column in ("community", "grouping_community"):
             labelled = with_component(labelled, column, merged, name=column)
         return materialize(labelled)
@@ -80,14 +80,36 @@ def _labelled(memberships: DataFrame, labels: DataFrame) -> DataFrame:
     return join_null_safe(memberships.join(of_members, "member"), of_groupings, ["grouping"])
 
 
-def _close_communities(labelled: DataFrame, merge_share: float) -> DataFrame:
+def _merge_by_modularity(labelled: DataFrame, settled_share: float, keep: Keep) -> DataFrame:
+    """The ``component`` into which each core, as ``node``, is merged. Only ties between cores are handled."""
     ends = [("community", "grouping_community"), ("grouping_community", "community")]
-    return (
-        unpivot_groups(labelled, ["a", "b"], ends)
-        .groupBy("a", "b")
-        .agg(*named(shared="count(*)"))
-        .groupBy("a")
-        .agg(*named(closest="max(struct(shared, b)) FILTER (WHERE a != b)", volume="sum(shared)"))
-        .where(f"closest.shared >= {merge_share} * volume")
-        .select("a", "closest.b")
+    counted = unpivot_groups(labelled, ["a", "b"], ends).groupBy("a", "b").agg(*named(node="a", shared="count(*)"))
+    ties = keep(counted)
+    remaining, total_volume = ties.selectExpr("count(DISTINCT a)", "sum(shared)").first()
+    moved = remaining
+    while moved > settled_share * remaining:
+        moves = keep(_best_moves(ties, total_volume))
+        if moved := moves.count():
+            remaining -= moved
+            ties = keep(with_component(with_component(ties, "a", moves, name="a"), "b", moves, name="b"))
+    return ties.selectExpr("node", "a AS component").distinct()
+
+
+def _best_moves(ties: DataFrame, total_volume: int) -> DataFrame:
+    """Each community (``node``) that should join the neighbour (``component``) it gains most from.
+
+    It moves only to a larger neighbour that itself stays put, so moves form no cycle and no chain.
+    """
+    links = ties.groupBy("a", "b").agg(*named(shared="sum(shared)"))
+    volumes = ties.groupBy("a").agg(*named(volume="sum(shared)"))
+    for end in ("a", "b"):
+        links = join_null_safe(links, volumes.toDF(end, f"{end}_volume"), [end])
+    gain = f"shared - a_volume / {double(total_volume)} * b_volume"
+    wishes = (
+        links.where(f"a != b AND {gain} > 0")
+        .groupBy("a", "a_volume")
+        .agg(*named(best=f"max(struct({gain}, b_volume, b))"))
+        .where("best.b_volume > a_volume OR best.b_volume = a_volume AND best.b > a")
+        .selectExpr("a AS node", "best.b AS component")
     )
+    return wishes.join(wishes.selectExpr("node AS component"), "component", "left_anti")

@@ -53,6 +53,16 @@ def collapse(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> Dat
     return keyed.groupBy(*map(quoted, key)).agg(*named(**{column: f"max({quoted(column)})" for column in columns}))
 
 
+def collapse_repeats(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The same as :func:`collapse`, but faster where a key has many rows that mostly agree.
+
+    Spark sorts its input to find the greatest text, so rows are first hashed down to their versions.
+    The filter is always true; it keeps the optimizer from dropping that step as redundant.
+    """
+    versions = rows.groupBy(*map(quoted, [*key, *columns])).agg(*named(_rows="count(*)")).where("_rows > 0")
+    return collapse(versions, key, columns)
+
+
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The distinct rows that occur a different number of times on the two sides."""
     signed = before.selectExpr("*", "-1 AS _sign").unionByName(after.selectExpr("*", "1 AS _sign"))

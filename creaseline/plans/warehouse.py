@@ -44,6 +44,7 @@ MATERIALIZATIONS = {
     "bowling_scorecard": VIEW,
     "player_match_performance": TABLE,
 }
+STORED_MODELS = [model for model, materialization in MATERIALIZATIONS.items() if materialization != VIEW]
 
 
 class Warehouse:
@@ -92,8 +93,12 @@ class Warehouse:
 
     def open(self) -> dict[str, DataFrame]:
         """Every model but staging, which needs the source, by name and as a view of that name."""
-        stored = [model for model, materialization in MATERIALIZATIONS.items() if materialization != VIEW]
-        return {model: publish_view(self.read(model), model) for model in stored} | self._publish_views()
+        return {model: publish_view(self.read(model), model) for model in STORED_MODELS} | self._publish_views()
+
+    def register(self, database: str) -> None:
+        """Show the stored models, as they are now, in a database of the catalog."""
+        for model in STORED_MODELS:
+            self.table(model).register(f"{database}.{model}")
 
     def read(self, model: str) -> DataFrame:
         """A stored model's rows."""

@@ -1,6 +1,6 @@
 """Parsing CSV exports of deliveries, line by line and strictly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField
 
@@ -13,6 +13,11 @@ _UNSPLIT = "_unsplit"
 _TYPED_FIELDS = [field for field in DELIVERIES if field.dataType != StringType()]
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``line_text`` of every line of the export files under a path."""
+    return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line_text")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``delivery``, the typed row in ``line_text``, and ``problem``, null for a sound line.
 

@@ -28,7 +28,7 @@ class Extract:
         if all(fit_broadcast(resent, withdrawn)):
             return self._merged(source, F.broadcast(resent), F.broadcast(withdrawn))
         # A run scans its source several times, so shuffle only the matches concerned, and only once.
-        matches = materialize(self.match_ids().distinct())
+        matches = materialize(self.match_ids().dropna().distinct())
         resent, withdrawn = never_broadcast(resent.distinct()), never_broadcast(withdrawn.distinct())
         changed = materialize(self._merged(sieve(source, matches), resent, withdrawn))
         return sieve(source, matches, invert=True).unionByName(changed)

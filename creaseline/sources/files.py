@@ -7,9 +7,9 @@ class Files:
     """The file system that holds ``root``. Every ``name`` is relative to ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._root = root
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.root = self._system.makeQualified(self._hadoop_path(root)).toString()
 
     def names_in(self, name: str) -> list[str]:
         """A folder's entries. A missing folder has none; any other failure is raised."""
@@ -34,11 +34,11 @@ class Files:
         finally:
             stream.close()
         if self._system.exists(self._path(name)) or not self._system.rename(self._path(draft), self._path(name)):
-            raise FileExistsError(f"{self._root}/{name} was written by someone else")
+            raise FileExistsError(f"{self.root}/{name} was written by someone else")
 
     def remove(self, name: str) -> None:
         """Delete a folder with its content. Only for folders that the caller itself just made."""
         self._system.delete(self._path(name), True)
 
     def _path(self, name: str):
-        return self._hadoop_path(f"{self._root}/{name}")
+        return self._hadoop_path(f"{self.root}/{name}")

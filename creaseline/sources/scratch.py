@@ -11,6 +11,8 @@ from creaseline.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
     """Yield a form of :func:`materialize` whose files are removed when the block ends.
 
     Loops use it to cut their lineage at each step without leaving every step behind.

@@ -20,6 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creaseline.functions.expressions import quoted
 from creaseline.sources.files import Files
 
 BATCH, STREAM = "batch", "stream"
@@ -123,6 +124,23 @@ class Table:
         written = self._write(self._checked(rows), origin)
         self._publish(rows, self._commit.folders + written, self._commit.batch_id)
 
+    def compact(self) -> None:
+        """Rewrite the rows into few, well-sized files, as is worth doing after many small appends."""
+        folders = []
+        for origin in sorted({folder.origin for folder in self._commit.folders}):
+            folders += self._write(self.read(origin=origin).hint("rebalance"), origin)
+        self._publish(self.read(), folders, self._commit.batch_id)
+
+    def register(self, view: str) -> None:
+        """Point a lasting catalog view at the rows as they are now, for readers who have only SQL."""
+        if self._commit.folders:
+            pattern = self._files.root + "/{" + ",".join(folder.path for folder in self._commit.folders) + "}"
+            query = f"SELECT * FROM parquet.{quoted(pattern)}"
+        else:
+            columns = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.read().dtypes)
+            query = f"SELECT {', '.join(columns)} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
     def unused_folders(self) -> list[str]:
         """Writes that were superseded or never finished, for a retention job to expire."""
         in_use = {folder.path.split("/")[1] for folder in self._commit.folders}

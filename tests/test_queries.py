@@ -124,7 +124,7 @@ def test_communities_cover_every_player(result, data_dir):
 @pytest.mark.parametrize("folder", ["sf0.01"])
 @of_query("player_communities")
 def test_communities_are_close_knit(result, data_dir):
-    assert brute_force.modularity(data_dir, dict(rows_of(result, "player_id", "community_id"))) > 0.6
+    assert brute_force.modularity(data_dir, dict(rows_of(result, "player_id", "community_id"))) > 0.75
 
 
 SCORED_ROWS = {

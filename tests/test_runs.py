@@ -65,10 +65,12 @@ def test_an_unusable_source_fails_before_anything_is_written(spark, tmp_path):
 
 def test_command_line_builds_and_reports_failed_tests(spark, tmp_path):
     source, target = write_file(tmp_path / "raw.parquet", short_match()), str(tmp_path / "warehouse")
-    assert main(["build", source, target]) == 0
+    spark.sql("CREATE DATABASE cricket")
+    assert main(["build", source, target, "--database", "cricket"]) == 0
     assert main(["test", target]) == 0
 
     elsewhere = spark.newSession()
+    assert elsewhere.table("cricket.player_match_performance").count() == 4
     assert set(Warehouse(elsewhere, target).open()) == set(MATERIALIZATIONS) - {"stage_deliveries"}
     assert rows_of(elsewhere.sql("SELECT sum(total_runs) AS runs FROM batting_scorecard")) == [(15,)]
 

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from creaseline.sources import csv_lines
 from creaseline.sources.readers import SourceSchemaError, read_source
 from creaseline.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder, temporary_tables
 from creaseline.sources.sinks import append_new_keys, fold_into, replace_keys
-from creaseline.sources.table import Layout, Table
+from creaseline.sources.table import STREAM, Layout, Table
 from tests.builders import frame, short_match, values, write_file
 from tests.compare import assert_same, rows_of
 
@@ -39,6 +40,13 @@ def test_missing_and_mistyped_columns_are_all_reported(spark):
         read_source(spark, broken)
 
 
+def test_export_files_are_split_into_deliveries_and_rejected_lines(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("\n".join([csv_lines.HEADER, '7,1,0,1,"Port, Old"' + "," * 115, "7,1"]))
+    parsed = csv_lines.parse_lines(csv_lines.read_lines(spark, str(tmp_path)))
+    assert rows_of(read_source(spark, csv_lines.sound_deliveries(parsed)), "match_id", "city") == [(7, "Port, Old")]
+    assert rows_of(csv_lines.rejected_lines(parsed)) == [("export.csv", "7,1", "wrong_field_count")]
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in materialize(spark.range(3)).inputFiles())
 
@@ -125,3 +133,22 @@ def test_folding_combines_stored_and_new_rows(spark, tmp_path, pairs):
     reopened = Table(spark, str(tmp_path))
     assert rows_of(reopened.read()) == [(1, "a"), (2, "c"), (11, "b")]
     assert reopened.includes_batch(1) and not reopened.includes_batch(2)
+
+
+def test_compacting_keeps_rows_and_origins(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path))
+    table.append(pairs((0, "loaded")))
+    for key in (1, 2, 3):
+        table.append(pairs((key, "streamed")), STREAM)
+    table.compact()
+    assert len(table.read().inputFiles()) == 2 and table.read().count() == 4
+    assert rows_of(table.read(origin=STREAM), "key") == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "a"), (11, "b")]])
+def test_a_registered_table_shows_only_its_current_rows(spark, tmp_path, pairs, rows):
+    table = Table(spark, str(tmp_path), BY_TENS)
+    table.replace(pairs((2, "superseded")))
+    table.replace(pairs(*rows))
+    table.register("default.registered")
+    assert_same(spark.newSession().table("default.registered"), pairs(*rows))
