@@ -51,12 +51,10 @@ def participation_sketches(raw: DataFrame) -> DataFrame:
     """Per competition season: its deliveries, and mergeable sketches of its batters, bowlers and matchups."""
     return (
         filter_not_null(raw, ["batter", "bowler"])
-        .groupBy("event_name", "season", "batter", "bowler")
-        .agg(*named(deliveries="count(*)"))
         .groupBy("event_name", "season")
         .agg(
             *named(
-                deliveries="sum(deliveries)",
+                deliveries="count(*)",
                 batters=distinct_sketch("batter"),
                 bowlers=distinct_sketch("bowler"),
                 matchups=distinct_sketch("batter", "bowler"),

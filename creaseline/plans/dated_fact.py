@@ -8,7 +8,7 @@ from creaseline.functions.dates import date_key
 from creaseline.functions.expressions import named, total
 from creaseline.models.staging import STAGED_BALL_KEY
 from creaseline.sources.scratch import temporary_tables
-from creaseline.sources.sinks import replace_keys, write_table
+from creaseline.sources.sinks import merge_on_key, write_table
 from creaseline.sources.table import Table
 
 
@@ -25,7 +25,7 @@ def load_by_date(fact: DataFrame, table: Table) -> DataFrame:
         return table.read()
     with temporary_tables(table.spark) as keep:
         increment = keep(fact.where(f"match_date_key >= {mark}"))
-        return replace_keys(increment, table, increment.select(*STAGED_BALL_KEY))
+        return merge_on_key(increment, table, STAGED_BALL_KEY)
 
 
 def read_dates(table: Table, first: date, last: date) -> DataFrame:

@@ -22,11 +22,12 @@ from creaseline.operators.joins import join_few, join_null_safe
 from creaseline.operators.lookup import Lookup
 from creaseline.operators.reshape import changed_rows, distinct_rows, filter_not_null, union_all
 from creaseline.session import concurrently
-from creaseline.sources.layouts import MATCH_BLOCKS
+from creaseline.sources.layouts import by_match_block
 from creaseline.sources.scratch import temporary_tables
 from creaseline.sources.sinks import replace_keys, write_table
 from creaseline.sources.table import Layout, Table
 
+_LAYOUT = by_match_block(files=8)
 _DIMENSIONS = ("events", "venues", "teams", "players")
 
 
@@ -34,7 +35,7 @@ def _match_players(staged: DataFrame) -> DataFrame:
     return union_player_sources(staged, keep=("match_id",)).distinct()
 
 
-# What each match contributes to the dimensions. With these stored, unchanged matches are never read again.
+# What each match contributes to the dimensions. With these stored, unchanged matches need no more work.
 _SUMMARIES = {"headers": match_headers, "match_players": _match_players}
 
 
@@ -42,10 +43,10 @@ class RefreshedMart:
     """The mart under ``target``, stored with the dimensions and per-match summaries that it rests on.
 
     The dimensions are stored last. A refresh that fails midway therefore finds the same differences
-    when it is repeated.
+    when it is repeated. The ``layout`` must depend on ``match_id`` alone.
     """
 
-    def __init__(self, spark: SparkSession, target: str, layout: Layout = MATCH_BLOCKS):
+    def __init__(self, spark: SparkSession, target: str, layout: Layout = _LAYOUT):
         self.spark = spark
         self.mart = Table(spark, f"{target}/player_match_performance", layout)
         self._summaries = {name: Table(spark, f"{target}/{name}", layout) for name in _SUMMARIES}
@@ -68,13 +69,10 @@ class RefreshedMart:
         before = Dimensions(**{name: table.read() for name, table in self._dimensions.items()})
         with temporary_tables(self.spark) as keep:
             changed = keep(distinct_rows(changed_matches, ["match_id"]))
-            headers, match_players = self._summarise(
-                _only(staged, changed), lambda rows, table: replace_keys(keep(rows), table, changed)
-            )
+            headers, match_players = self._summarise(_only(staged, changed), partial(_replace_matches, changed))
             after = _dimensions_of(headers, match_players).map(lambda _, rows: keep(rows))
             affected = keep(affected_matches(changed, headers, match_players, before, after))
-            recomputed = Star(_only(staged, affected), _only(headers, affected), after).mart
-            replace_keys(keep(recomputed), self.mart, affected)
+            _replace_matches(affected, Star(_only(staged, affected), _only(headers, affected), after).mart, self.mart)
             self._store(after)
         return self.mart.read()
 
@@ -90,6 +88,10 @@ def _only(rows: DataFrame, matches: DataFrame) -> DataFrame:
     return join_few(rows, matches, ["match_id"], "left_semi")
 
 
+def _replace_matches(matches: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
+    return replace_keys(rows, table, matches, table.partitions_of(matches))
+
+
 def _dimensions_of(headers: DataFrame, match_players: DataFrame) -> Dimensions:
     players = distinct_rows(match_players, PLAYER_COLUMNS)
     return Dimensions(dim_events(headers), dim_venues(headers), dim_teams(headers), players)

@@ -40,7 +40,7 @@ def source_column_profile(raw: DataFrame) -> DataFrame:
     """Missing values, range, longest text and approximate distinct count of every source column."""
     placed = set(MATCH_LEVEL_COLUMNS).union(*_RESTLESS_BUNDLES)
     outcomes = [column for column in raw.columns if column not in placed]
-    return profile_columns(raw, [*batched(reversed(MATCH_LEVEL_COLUMNS), _BUNDLE_WIDTH), *_RESTLESS_BUNDLES, outcomes])
+    return profile_columns(raw, [*batched(MATCH_LEVEL_COLUMNS, _BUNDLE_WIDTH), *_RESTLESS_BUNDLES, outcomes])
 
 
 def match_attribute_conflicts(raw: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ RUNTIME_DEFAULTS = {
     # Deliveries compress about a hundredfold, so a file that Spark takes for too small to split
     # between cores can hold several hundred thousand rows of 120 columns.
     "spark.sql.files.openCostInBytes": "128k",
+    # Likewise for shuffles, whose rows a later join may also multiply many times over.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Split a hot join key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops repeat the same stage many times. This lets all repeats share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
 }
@@ -28,7 +32,6 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # Plans over this many columns are costly to compile and to build from Python.
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",

@@ -16,15 +16,17 @@ def by_match_date(period: str = "month", clustered: bool = True) -> Layout:
     if period not in _KEYS_PER_PERIOD:
         raise ValueError(f"period must be one of {sorted(_KEYS_PER_PERIOD)}, not {period!r}")
     order = ["match_id", "batting_team_id", "innings", "over_in_innings", "delivery_in_over"]
-    return Layout(f"match_date_key div {_KEYS_PER_PERIOD[period]}", order if clustered else ())
+    partition = f"match_date_key div {_KEYS_PER_PERIOD[period]}"
+    return Layout(partition, cluster_by=order) if clustered else Layout(partition, split_by="match_id % 4")
 
 
-def by_match_block(matches: int = 1024, partitions: int = 4096) -> Layout:
+def by_match_block(matches: int = 1024, partitions: int = 4096, files: int = 1) -> Layout:
     """Rows by blocks of consecutive match ids, dealt out over a fixed number of partitions.
 
-    Matches in play at one time have nearby ids, so an update touches few partitions.
+    Matches in play at one time have nearby ids, so an update touches few partitions. Up to
+    ``files`` tasks write one of them side by side, and more if it is large.
     """
-    return Layout(f"pmod(match_id div {matches}, {partitions})")
+    return Layout(f"pmod(match_id div {matches}, {partitions})", split_by=f"pmod(match_id, {files})")
 
 
 MATCH_BLOCKS = by_match_block()

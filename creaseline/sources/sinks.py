@@ -1,6 +1,6 @@
 """The ways a result is published: as a view, by replacing, by appending and by merging."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -34,17 +34,21 @@ def append_new_keys(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFr
     return table.read()
 
 
-def replace_keys(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
-    """Remove the stored rows that match ``keys``, add ``rows``, and return the table.
+def replace_keys(rows: DataFrame, table: Table, keys: DataFrame, partitions: Collection[int]) -> DataFrame:
+    """Within some partitions, swap the stored rows that match ``keys`` for ``rows``, and return the table."""
+    kept = join_few(table.read(partitions), keys, keys.columns, "left_anti")
+    table.replace_partitions(kept.unionByName(rows), partitions)
+    return table.read()
+
 
-    Only partitions that lose or gain a row are rewritten. Both arguments are read more than once,
-    so they should be stored rather than derived.
+def merge_on_key(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    """Let the rows replace all stored rows of their keys, wherever those lie, and return the table.
+
+    Only partitions that lose or gain a row are rewritten. ``rows`` is read several times and should be stored.
     """
-    losing = join_few(table.read(), keys, keys.columns, "left_semi")
-    touched = table.partitions_of(losing.unionByName(rows))
-    kept = join_few(table.read(touched), keys, keys.columns, "left_anti")
-    table.replace_partitions(kept.unionByName(rows), touched)
-    return table.read()
+    keys = rows.select(*key)
+    outdated = join_few(table.read(), keys, key, "left_semi")
+    return replace_keys(rows, table, keys, table.partitions_of(outdated.unionByName(rows)))
 
 
 def fold_into(

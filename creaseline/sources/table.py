@@ -33,11 +33,13 @@ DEFAULT_PARTITION = -(2**31)
 class Layout:
     """How a table's rows are divided between folders, and ordered within them.
 
-    ``partition`` is an integer expression with a modest number of values, such as a month.
+    ``partition`` is an integer expression with a modest number of values, such as a month. Its rows
+    are either sorted by the ``cluster_by`` columns, or dealt over files by the ``split_by`` expression.
     """
 
     partition: str
     cluster_by: Sequence[str] = ()
+    split_by: str = "0"
 
     @property
     def part(self) -> str:
@@ -48,7 +50,7 @@ class Layout:
         """Bring a partition's rows together. Either way, a large one is split between tasks."""
         rows = rows.selectExpr("*", self.part)
         if not self.cluster_by:
-            return rows.hint("rebalance", "part")
+            return rows.selectExpr("*", f"{self.split_by} AS _split").hint("rebalance", "part", "_split").drop("_split")
         return rows.repartitionByRange("part", *self.cluster_by).sortWithinPartitions("part", *self.cluster_by)
 
 

@@ -1,6 +1,7 @@
 """Feeding the fact and the player dimension from a stream of source rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import named
 from creaseline.models.dimensions import PLAYER_COLUMNS, PLAYER_SOURCE_COLUMNS, Dimensions, union_player_sources
@@ -34,8 +35,7 @@ class FactAppender(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(self.spark) as keep:
             arrived = keep(fct_deliveries(batch, self._dimensions))
-            nearby, matches = self.output.partitions_of(arrived), arrived.select("match_id")
-            loaded, appended = (sieve(self.output.read(nearby, origin), matches) for origin in (BATCH, STREAM))
+            loaded, appended = self._stored_around(arrived)
             loaded_keys = keep(distinct_rows(loaded, STAGED_BALL_KEY))
             self.output.append(exclude_existing_keys(arrived, loaded_keys, STAGED_BALL_KEY).subtract(appended), STREAM)
 
@@ -43,6 +43,13 @@ class FactAppender(StreamJob):
         """The rows that the stream has appended."""
         return self.output.read(origin=STREAM)
 
+    def _stored_around(self, arrived: DataFrame) -> list[DataFrame]:
+        """The loaded and the appended rows of the batch's matches, skipping other partitions and id ranges."""
+        partitions, matches = self.output.partitions_of(arrived), arrived.select("match_id")
+        lowest, highest = matches.agg(F.min("match_id"), F.max("match_id")).first()
+        in_range = F.col("match_id").between(F.lit(lowest), F.lit(highest)) | F.isnull("match_id")
+        return [sieve(self.output.read(partitions, origin).where(in_range), matches) for origin in (BATCH, STREAM)]
+
 
 class PlayerRegister(StreamJob):
     """Keeps the player dimension, with the first and last match date on which each entry was seen."""

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from creaseline.sources import csv_lines
 from creaseline.sources.readers import SourceSchemaError, read_source
 from creaseline.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder, temporary_tables
-from creaseline.sources.sinks import append_new_keys, fold_into, replace_keys
+from creaseline.sources.sinks import append_new_keys, fold_into, merge_on_key
 from creaseline.sources.table import STREAM, Layout, Table
 from tests.builders import frame, short_match, values, write_file
 from tests.compare import assert_same, rows_of
@@ -121,7 +121,7 @@ def test_merging_rewrites_only_the_partitions_concerned(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path))
     untouched = table.read([1]).inputFiles()
     moved = pairs((22, "moves"))
-    stored = replace_keys(moved, table, moved.select("value"))
+    stored = merge_on_key(moved, table, ["value"])
     assert rows_of(stored) == [(11, "stays"), (21, "stays"), (22, "moves"), (None, "stays")]
     assert table.read([1]).inputFiles() == untouched and not table.read([0]).inputFiles()
 
