@@ -15,17 +15,8 @@ from creaseline.sources.schemas import BALL_KEY
 
 def extract_change_log(source: DataFrame, extract: DataFrame) -> DataFrame:
     """Whether each ball of an extract is in a new match, late, corrected (and in which columns) or unchanged."""
-    columns = sorted(set(source.columns) - set(BALL_KEY))
-    resent = sieve(source, extract.select(*BALL_KEY))
-    old, new = (
-        ball_records(rows, *columns).selectExpr(*BALL_KEY, f"struct({', '.join(columns)}) AS {name}")
-        for name, rows in {"old": resent, "new": extract}.items()
-    )
-    differing = ", ".join(f"if(old.{column} <=> new.{column}, NULL, {literal(column)})" for column in columns)
-    compared = new.join(never_broadcast(old), list(BALL_KEY), "left").selectExpr(
-        *BALL_KEY, f"if(old IS NULL, NULL, concat_ws(',', {differing})) AS differences"
-    )
     known_matches = distinct_rows(source, ["match_id"]).selectExpr("match_id", "true AS is_known")
+    compared = ball_records(extract).join(never_broadcast(_differences(source, extract)), list(BALL_KEY), "left")
     return compared.join(known_matches, "match_id", "left").select(
         *BALL_KEY,
         *named(
@@ -39,6 +30,20 @@ def extract_change_log(source: DataFrame, extract: DataFrame) -> DataFrame:
     )
 
 
+def _differences(source: DataFrame, extract: DataFrame) -> DataFrame:
+    """The balls that both tables have, with the columns that differ. Only these are shuffled whole."""
+    columns = sorted(set(source.columns) - set(BALL_KEY))
+    held = sieve(source, extract.select(*BALL_KEY))
+    resent = sieve(extract, held.select(*BALL_KEY))
+    old, new = (
+        ball_records(rows, *columns).selectExpr(*BALL_KEY, f"struct({', '.join(columns)}) AS {name}")
+        for name, rows in {"old": held, "new": resent}.items()
+    )
+    differing = ", ".join(f"if(old.{column} <=> new.{column}, NULL, {literal(column)})" for column in columns)
+    both = new.join(never_broadcast(old), list(BALL_KEY))
+    return both.selectExpr(*BALL_KEY, f"concat_ws(',', {differing}) AS differences")
+
+
 def withdrawal_impact(source: DataFrame, extract: Extract) -> DataFrame:
     """Per withdrawn match: its notices, and how many rows it takes out of the source and the extract."""
     notices = extract.withdrawals.groupBy("match_id").agg(
