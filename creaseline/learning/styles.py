@@ -1,5 +1,7 @@
 """Batters' scoring styles: who resembles whom, and what kinds there are."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
@@ -8,6 +10,7 @@ from creaseline.learning.training import with_features
 from creaseline.models.records import ball_records
 from creaseline.operators.neighbours import nearest_neighbours
 from creaseline.operators.reshape import filter_not_null
+from creaseline.session import concurrently
 from creaseline.sources.scratch import materialize
 from creaseline.sources.table import Table
 
@@ -39,14 +42,19 @@ def similar_batters(styles: DataFrame, count: int = 5) -> DataFrame:
     return nearest_neighbours(styles, "batter", list(STYLE), count).withColumnRenamed("neighbour", "similar_batter")
 
 
-def batter_style_clusters(styles: DataFrame, centres: Table, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """Add each batter's k-means ``cluster``, and store each cluster's size and mean style in ``centres``."""
+def batter_style_clusters(styles: DataFrame, centres: Table, clusters: int = 5, attempts: int = 3) -> DataFrame:
+    """Add each batter's k-means ``cluster``, and store each cluster's size and mean style in ``centres``.
+
+    k-means can settle on a poor grouping, so the tightest of several seeded ``attempts`` is taken.
+    """
     if styles.isEmpty():
         assigned = styles.selectExpr("*", "0 AS cluster")
     else:
         points = with_features(styles, STYLE)
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster").fit(points)
-        assigned = model.transform(points).drop("features")
+        estimators = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3) for seed in range(attempts)]
+        models = concurrently(styles.sparkSession, *(partial(estimator.fit, points) for estimator in estimators))
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        assigned = best.transform(points).selectExpr(*styles.columns, "prediction AS cluster")
     means = {share: f"avg({share})" for share in STYLE}
     centres.replace(assigned.groupBy("cluster").agg(*named(batters="count(*)", **means)))
     return assigned

@@ -75,7 +75,7 @@ class Regressor(_Model):
 
     def train(self, rows: DataFrame, label: str) -> None:
         """Fit to a numeric label and store the model."""
-        estimator = LinearRegression(regParam=1e-2, solver="normal")
+        estimator = LinearRegression(regParam=0.5, solver="normal")
         estimator.fit(self._examples(rows, label, prior_labels=1)).save(self.path)
 
     def score(self, rows: DataFrame) -> DataFrame:

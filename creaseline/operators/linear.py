@@ -139,13 +139,17 @@ def ridge_effects(pairs: DataFrame, penalty: float, tolerance: float = 1e-6) ->
     """
     links = unpivot_groups(pairs, ["source", "target"], [("a", "b"), ("b", "a")], keep=["observations", "observed"])
     totals = named(observations="sum(observations)", observed="sum(observed)")
-    scale = named(scale=f"sqrt(observations + {penalty})")
-    nodes = materialize(links.groupBy(*named(node="source")).agg(*totals).select("*", *scale))
-    # Scaling both ends by the root of the diagonal keeps the normal equations symmetric.
+    # Nodes are numbered to make each step narrow. The numbers are stored before anything uses them.
+    described = named(scale=f"sqrt(observations + {penalty})", number="monotonically_increasing_id()")
+    nodes = materialize(links.groupBy(*named(node="source")).agg(*totals).select("*", *described))
     for end in ("source", "target"):
-        links = links.join(nodes.selectExpr(f"node AS {end}", f"scale AS {end}_scale"), end, "left")
-    matrix = links.selectExpr("source", "target", "-observations / (source_scale * target_scale) AS weight")
+        links = links.join(nodes.selectExpr(f"node AS {end}", f"struct(number, scale) AS {end}_node"), end, "left")
+    # Scaling both ends by the root of the diagonal keeps the normal equations symmetric.
+    matrix = links.select(
+        *named(source="source_node.number", target="target_node.number"),
+        *named(weight="-observations / (source_node.scale * target_node.scale)"),
+    )
     largest_scale = nodes.selectExpr("coalesce(max(scale), 1D)").first()[0]
-    constants = nodes.selectExpr("node", "observed / scale AS value")
-    scaled = solve_fixed_point(matrix, constants, tolerance * penalty / largest_scale)
-    return nodes.join(scaled, "node").selectExpr("node", "observations", "observed", "value / scale AS effect")
+    constants = nodes.selectExpr("number AS node", "observed / scale AS value")
+    scaled = solve_fixed_point(matrix, constants, tolerance * penalty / largest_scale).toDF("number", "value")
+    return nodes.join(scaled, "number").selectExpr("node", "observations", "observed", "value / scale AS effect")
