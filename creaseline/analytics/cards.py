@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from creaseline.functions.cricket import IS_BOWLERS_WICKET, IS_LEGAL_BALL, IS_WICKET, IS_WIDE
+from creaseline.functions.cricket import IS_BOWLERS_WICKET, IS_LEGAL_BALL, IS_WICKET, IS_WIDE, is_dismissal
 from creaseline.functions.expressions import add_up, named, total
 from creaseline.models.records import INNINGS_KEY, ball_records
 from creaseline.operators.joins import sieve
@@ -54,7 +54,7 @@ def official_batting_card(raw: DataFrame) -> DataFrame:
             "runs",
             "balls_faced",
             "departure.wicket_kind AS dismissal_kind",
-            "coalesce(departure.wicket_kind != 'retired hurt', false) AS is_out",
+            f"{is_dismissal('departure.wicket_kind')} AS is_out",
         )
     )
 

@@ -106,6 +106,11 @@ def team_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_win_streaks(read_deliveries(spark, data_dir))
 
 
+def team_review_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every team used its reviews in each season."""
+    return teams.team_review_records(read_deliveries(spark, data_dir))
+
+
 def venue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every ground plays in each format."""
     return venues.venue_profile(read_deliveries(spark, data_dir))

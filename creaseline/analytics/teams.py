@@ -1,12 +1,14 @@
-"""Teams' results: league tables, head-to-head records and winning streaks."""
+"""Teams' results: league tables, head-to-head records, winning streaks and use of reviews."""
 
 from pyspark.sql import DataFrame
 
 from creaseline.functions.cricket import IS_LEGAL_BALL, IS_REGULAR_INNINGS
 from creaseline.functions.expressions import named, total
 from creaseline.models.records import ball_records, both_sides, match_records
+from creaseline.operators.joins import sieve
 from creaseline.operators.ordering import scan_in_order, with_standing
-from creaseline.sources.schemas import SIDES
+from creaseline.operators.reshape import filter_not_null
+from creaseline.sources.schemas import BALL_KEY, SIDES
 from creaseline.sources.scratch import materialize
 
 _RESULTS = {
@@ -99,3 +101,22 @@ def team_win_streaks(raw: DataFrame) -> DataFrame:
             current_streak="max_by(wins, setbacks)",
         )
     )
+
+
+def team_review_records(raw: DataFrame) -> DataFrame:
+    """Each team's reviews per season: upheld, too close to overturn, or wasted."""
+    reviewed = sieve(raw, filter_not_null(raw, ["review_by"]).select(*BALL_KEY))
+    balls = ball_records(reviewed, "event_name", "season", "review_by", "review_decision", "review_umpires_call")
+    is_upheld = "review_decision <=> 'upheld'"
+    return (
+        filter_not_null(balls, ["review_by"])
+        .groupBy("event_name", "season", *named(team="review_by"))
+        .agg(
+            *named(
+                reviews="count(*)",
+                upheld=f"count_if({is_upheld})",
+                umpires_calls=f"count_if(review_umpires_call AND NOT {is_upheld})",
+            )
+        )
+        .select("*", *named(wasted="reviews - upheld - umpires_calls", success_rate="upheld / reviews"))
+    )

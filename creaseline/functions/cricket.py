@@ -5,6 +5,8 @@ from creaseline.functions.expressions import literal
 # Ways of getting out that are not credited to the bowler. Case matters.
 UNCREDITED_DISMISSALS = ("run out", "retired hurt", "obstructing the field", "retired out")
 
+WICKETS_PER_INNINGS = 10
+
 IS_WICKET = "(wicket_kind IS NOT NULL)"
 IS_BOWLERS_WICKET = f"({IS_WICKET} AND wicket_kind NOT IN ({', '.join(map(literal, UNCREDITED_DISMISSALS))}))"
 IS_WIDE = "(coalesce(extras_wides, 0) > 0)"
@@ -13,6 +15,11 @@ IS_BOUNDARY = "(runs_batter IN (4, 6))"
 IS_REGULAR_INNINGS = "(innings IN (1, 2))"
 
 
+def is_dismissal(wicket_kind: str) -> str:
+    """Whether, by the game's rules, the wicket cost the side a batter. One who retires hurt may return."""
+    return f"coalesce({wicket_kind} != 'retired hurt', false)"
+
+
 def by_innings(first: str, second: str) -> str:
     """One value in the first innings, another in the second, and null in a super over."""
     return f"CASE innings WHEN 1 THEN {first} WHEN 2 THEN {second} END"

@@ -1,9 +1,11 @@
 """Features that several models use."""
 
+from creaseline.functions.cricket import WICKETS_PER_INNINGS
+
 # The kinds of match whose scoring differs from that of a men's twenty-over game.
 FORMATS = {"long": "int(overs > 20)", "short": "int(overs < 20)", "women": "int(gender = 'female')"}
 
-WICKETS_IN_HAND = "greatest(10 - wickets_down, 0)"
+WICKETS_IN_HAND = f"greatest({WICKETS_PER_INNINGS} - wickets_down, 0)"
 
 # The share of the innings' overs that has gone.
 PROGRESS = "least(greatest(try_divide(over_number, overs), 0), 1)"

@@ -1,12 +1,12 @@
 """Data checks for any table. Each returns the offending rows, so no rows means a pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from creaseline.functions.expressions import all_present, literal, named, quoted, total
-from creaseline.operators.joins import sieve
-from creaseline.operators.reshape import filter_not_null
+from creaseline.functions.expressions import all_present, listed, literal, named, quoted, total
+from creaseline.operators.joins import join_null_safe, sieve
+from creaseline.operators.reshape import filter_not_null, union_all, unpivot_groups
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,6 +41,22 @@ def check_not_null(rows: DataFrame, columns: Sequence[str], identify_by: Sequenc
     )
 
 
+def check_foreign_keys(rows: DataFrame, links: Mapping[str, str], targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Each value that its ``target`` lacks, as text, with the number of rows that hold it.
+
+    ``links`` names the target of each checked column, and ``targets`` gives each one's single
+    column of keys. Nulls point nowhere and pass. All columns are checked in one pass.
+    """
+    cells = [(literal(target), literal(column), f"string({quoted(column)})") for column, target in links.items()]
+    used = filter_not_null(unpivot_groups(rows, ["target", "column_name", "missing_key"], cells), ["missing_key"])
+    known = union_all(
+        keys.select(*named(target=literal(target), missing_key=f"string({listed(keys.columns)})"))
+        for target, keys in targets.items()
+    )
+    counts = used.groupBy(*used.columns).agg(*named(n_records="count(*)"))
+    return join_null_safe(counts, known, known.columns, "left_anti")
+
+
 def count_key_failures(rows: DataFrame, column: str) -> DataFrame:
     """One row: how many values of the column repeat (``unique``) and how many rows lack one (``not_null``)."""
     values = rows.selectExpr(f"{quoted(column)} AS value").groupBy("value").agg(*named(copies="count(*)"))

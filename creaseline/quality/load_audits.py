@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 
 from creaseline.functions.expressions import literal, named, total
 from creaseline.functions.keys import row_digest
+from creaseline.models.dimensions import Dimensions
 from creaseline.models.facts import DELIVERY_KEY
+from creaseline.models.lookups import PLAYER_ROLES
 from creaseline.models.records import ball_records
 from creaseline.models.staging import STAGED_BALL_KEY
+from creaseline.operators.checks import check_foreign_keys
 from creaseline.operators.joins import never_broadcast, sieve
 from creaseline.operators.reshape import distinct_rows, union_all
 from creaseline.sources.extracts import Extract
@@ -90,6 +93,26 @@ def fact_drift_report(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def orphaned_fact_keys(fact: DataFrame, matches: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The matches, grounds, teams and players that stored deliveries point to but the dimensions lack.
+
+    Those four are rebuilt on each run while the fact keeps its keys. Events are never lost.
+    """
+    links = {
+        "match_id": "dim_matches",
+        "venue_id": "dim_venues",
+        **dict.fromkeys(["batting_team_id", "bowling_team_id"], "dim_teams"),
+        **dict.fromkeys(PLAYER_ROLES, "dim_players"),
+    }
+    targets = {
+        "dim_matches": matches.select("match_id"),
+        "dim_venues": dimensions.venues.select("venue_id"),
+        "dim_teams": dimensions.teams.select("team_id"),
+        "dim_players": dimensions.players.select("player_id"),
+    }
+    return check_foreign_keys(fact, links, targets)
+
+
 def scorecard_reconciliation(
     source: DataFrame, fact: DataFrame, batting: DataFrame, bowling: DataFrame, mart: DataFrame
 ) -> DataFrame:

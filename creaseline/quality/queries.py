@@ -6,7 +6,7 @@ from creaseline.models.dimensions import dim_players
 from creaseline.models.staging import stage_deliveries
 from creaseline.models.star import read_both_stars, read_staged, read_star
 from creaseline.operators import checks
-from creaseline.quality import identities, load_audits, source_audits, validation
+from creaseline.quality import identities, load_audits, results, source_audits, validation
 from creaseline.sources.extracts import read_extract
 from creaseline.sources.readers import read_deliveries, read_input
 from creaseline.sources.schemas import BALL_KEY
@@ -49,6 +49,11 @@ def batting_side_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_audits.batting_side_audit(read_deliveries(spark, data_dir))
 
 
+def match_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each match's recorded winner and margin follow from its balls."""
+    return results.match_result_audit(read_deliveries(spark, data_dir))
+
+
 def unresolved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source values that leave a null key in the fact."""
     raw = read_deliveries(spark, data_dir)
@@ -72,6 +77,12 @@ def fact_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audits.fact_drift_report(loaded.fact, later.fact)
 
 
+def orphaned_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys in the loaded fact that lose their dimension row once the next extract is applied."""
+    loaded, later = read_both_stars(spark, data_dir)
+    return load_audits.orphaned_fact_keys(loaded.fact, later.headers, later.dimensions)
+
+
 def scorecard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's rows and runs from the source through to the mart."""
     star = read_star(spark, data_dir)

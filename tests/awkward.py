@@ -124,6 +124,7 @@ def _innings(batting: list[str], bowling: list[str], overs: int, facts: dict, ch
                 ball |= {f"wicket_fielder_{nth}": chance.choice([*bowling[:2], "Sub", None]) for nth in (1, 2)}
             if chance.random() < 0.08:
                 ball |= {"review_umpire": facts["umpire_1"], "review_decision": chance.choice(["upheld", None])}
+                ball |= {"review_by": facts["team_2"], "review_umpires_call": [True, False, None][number % 3]}
             if chance.random() < 0.03:
                 ball |= {"replacement_in": chance.choice([batter, bowler]), "replacement_team": facts["team_1"]}
             balls.append(ball)
