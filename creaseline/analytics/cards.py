@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from creaseline.functions.cricket import IS_BOWLERS_WICKET, IS_LEGAL_BALL, IS_WICKET, IS_WIDE, is_dismissal
 from creaseline.functions.expressions import add_up, named, total
 from creaseline.models.records import INNINGS_KEY, ball_records
+from creaseline.models.windows import MatchWindows
 from creaseline.operators.joins import sieve
 from creaseline.operators.reshape import filter_not_null, unpivot_groups
 from creaseline.sources.schemas import BALL_KEY, FIELDER_COLUMNS
@@ -31,8 +32,9 @@ def official_batting_card(raw: DataFrame) -> DataFrame:
             )
         )
     )
+    windows = MatchWindows(raw)
     parts = unpivot_groups(
-        stints.repartition(*INNINGS_KEY),
+        windows.gather(stints),
         ["player", "arrival", "departure", "runs", "balls_faced"],
         [
             ("batter", "array(first_ball, 1)", "NULL", "scored", "faced"),
@@ -42,20 +44,15 @@ def official_batting_card(raw: DataFrame) -> DataFrame:
         keep=INNINGS_KEY,
     )
     totals = named(arrival="min(arrival)", departure="max(departure)", runs="sum(runs)", balls_faced="sum(balls_faced)")
-    return (
-        filter_not_null(parts, ["player"])
-        .groupBy(*INNINGS_KEY, "player")
-        .agg(*totals)
-        .where("arrival IS NOT NULL")
-        .selectExpr(
-            *INNINGS_KEY,
-            "player",
-            "row_number() OVER (PARTITION BY match_id, innings ORDER BY arrival) AS batting_position",
-            "runs",
-            "balls_faced",
-            "departure.wicket_kind AS dismissal_kind",
-            f"{is_dismissal('departure.wicket_kind')} AS is_out",
-        )
+    players = filter_not_null(parts, ["player"]).groupBy(*INNINGS_KEY, "player").agg(*totals)
+    return windows.running(filter_not_null(players, ["arrival"]), INNINGS_KEY, ["arrival"], position="1").selectExpr(
+        *INNINGS_KEY,
+        "player",
+        "int(position) AS batting_position",
+        "runs",
+        "balls_faced",
+        "departure.wicket_kind AS dismissal_kind",
+        f"{is_dismissal('departure.wicket_kind')} AS is_out",
     )
 
 
@@ -66,10 +63,10 @@ def official_bowling_figures(raw: DataFrame) -> DataFrame:
     """
     charges = ["runs_batter", "extras_wides", "extras_noballs"]
     balls = ball_records(raw, "bowler", "wicket_kind", "balls_per_over", *charges)
+    windows, outing = MatchWindows(raw), [*INNINGS_KEY, "bowler"]
     overs = (
-        filter_not_null(balls, ["bowler"])
-        .repartition(*INNINGS_KEY, "bowler")
-        .groupBy(*INNINGS_KEY, "bowler", "over_number")
+        windows.gather(filter_not_null(balls, ["bowler"]))
+        .groupBy(*outing, "over_number")
         .agg(
             *named(
                 legal=f"count_if({IS_LEGAL_BALL})",
@@ -79,24 +76,19 @@ def official_bowling_figures(raw: DataFrame) -> DataFrame:
             )
         )
     )
-    own_overs = "PARTITION BY match_id, innings, bowler"
+    overs = windows.previous(overs, outing, ["over_number"], over_before="over_number")
+    over_length = f"coalesce(greatest_length, {USUAL_OVER_LENGTH})"
     return (
-        overs.select(
-            "*",
-            *named(
-                over_length=f"coalesce(max(stated_length) OVER ({own_overs}), {USUAL_OVER_LENGTH})",
-                rest=f"bigint(over_number) - lag(over_number) OVER ({own_overs} ORDER BY over_number)",
-            ),
-        )
-        .groupBy(*INNINGS_KEY, "bowler")
+        windows.overall(overs, outing, greatest_length="max(stated_length)")
+        .groupBy(*outing)
         .agg(
             *named(
                 legal_balls="sum(legal)",
-                overs="concat(sum(legal) div max(over_length), '.', sum(legal) % max(over_length))",
-                maidens="count_if(legal >= over_length AND charged = 0)",
+                overs=f"concat(sum(legal) div max({over_length}), '.', sum(legal) % max({over_length}))",
+                maidens=f"count_if(legal >= {over_length} AND charged = 0)",
                 runs_conceded="sum(charged)",
                 wickets="sum(taken)",
-                spells="count_if(rest IS NULL OR rest > 2)",
+                spells="count_if(over_before IS NULL OR over_before < over_number - 2L)",
             )
         )
     )

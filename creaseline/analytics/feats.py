@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from creaseline.functions.cricket import IS_BOWLERS_WICKET, is_winner
-from creaseline.functions.expressions import named
+from creaseline.functions.expressions import listed, named
 from creaseline.models.records import INNINGS_KEY, ball_records
+from creaseline.models.windows import ORDER_IN_INNINGS, ORDER_IN_MATCH, MatchWindows
 from creaseline.operators.joins import sieve
 from creaseline.operators.ordering import with_standing
 from creaseline.operators.reshape import filter_not_null, unpivot_groups
@@ -13,16 +14,15 @@ from creaseline.sources.scratch import materialize
 
 MILESTONES = (50, 100)
 
-_PLAYING_ORDER = "innings, over_number, delivery_number"
 _REPLACEMENT = ("replacement_in", "replacement_out", "replacement_team")
 
 
 def fastest_milestones(raw: DataFrame) -> DataFrame:
     """The ball on which each fifty and hundred came up, ranked over all matches by the balls it took."""
-    so_far = "PARTITION BY match_id, innings, batter ORDER BY over_number, delivery_number ROWS UNBOUNDED PRECEDING"
+    balls = filter_not_null(ball_records(raw, "batter", "runs_batter"), ["batter"])
     reached = (
-        filter_not_null(ball_records(raw, "batter", "runs_batter"), ["batter"])
-        .select("*", *named(score=f"sum(runs_batter) OVER ({so_far})", balls_taken=f"count(*) OVER ({so_far})"))
+        MatchWindows(raw)
+        .running(balls, [*INNINGS_KEY, "batter"], ORDER_IN_INNINGS, score="coalesce(runs_batter, 0)", balls_taken="1")
         .where(f"score >= {min(MILESTONES)}")
         .selectExpr("*", f"explode(array{MILESTONES}) AS milestone")
         .where("score >= milestone")
@@ -42,12 +42,12 @@ def fastest_milestones(raw: DataFrame) -> DataFrame:
 def wicket_streaks(raw: DataFrame) -> DataFrame:
     """Each run of two or more wickets from a bowler's consecutive balls, across overs and innings."""
     balls = filter_not_null(ball_records(raw, "bowler", "wicket_kind"), ["bowler"])
-    own_balls = f"PARTITION BY match_id, bowler ORDER BY {_PLAYING_ORDER} ROWS UNBOUNDED PRECEDING"
     return (
-        balls.select("*", *named(wicketless_balls=f"count_if(NOT {IS_BOWLERS_WICKET}) OVER ({own_balls})"))
+        MatchWindows(raw)
+        .running(balls, ["match_id", "bowler"], ORDER_IN_MATCH, wicketless_balls=f"int(NOT {IS_BOWLERS_WICKET})")
         .where(IS_BOWLERS_WICKET)
         .groupBy("match_id", "bowler", "wicketless_balls")
-        .agg(*named(start=f"min(struct({_PLAYING_ORDER}))", wickets="count(*)"))
+        .agg(*named(start=f"min(struct({listed(ORDER_IN_MATCH)}))", wickets="count(*)"))
         .where("wickets >= 2")
         .selectExpr("match_id", "start.*", "bowler", "wickets", "wickets >= 3 AS is_hat_trick")
     )
@@ -61,11 +61,11 @@ def substitute_impact(raw: DataFrame) -> DataFrame:
     """
     with_substitutes = sieve(raw, raw.where("replacement_in IS NOT NULL").select("match_id"))
     balls = ball_records(with_substitutes, "batter", "bowler", "runs_batter", "wicket_kind", "winner", *_REPLACEMENT)
-    figures = ["balls_faced", "runs", "balls_bowled", "wickets"]
+    figures = {"balls_faced": "faced", "runs": "scored", "balls_bowled": "bowled", "wickets": "taken"}
     entry = f"struct({', '.join(_REPLACEMENT)}, {is_winner('replacement_team', 'winner')} AS team_won)"
     moments = unpivot_groups(
         balls,
-        ["player", *figures, "entry"],
+        ["player", *figures.values(), "entry"],
         [
             ("batter", "1", "coalesce(runs_batter, 0)", "0", "0", "NULL"),
             ("bowler", "0", "0", "1", f"int({IS_BOWLERS_WICKET})", "NULL"),
@@ -73,10 +73,11 @@ def substitute_impact(raw: DataFrame) -> DataFrame:
         ],
         keep=BALL_KEY,
     )
-    from_here_on = "PARTITION BY match_id, player ORDER BY innings DESC, over_number DESC, delivery_number DESC"
+    last_first = "array(~innings, ~over_number, ~delivery_number, int(entry IS NOT NULL))"
+    timeline = filter_not_null(moments, ["player"]).select("*", *named(last_first=last_first))
     return (
-        filter_not_null(moments, ["player"])
-        .select(*BALL_KEY, "entry", *named(**{figure: f"sum({figure}) OVER ({from_here_on})" for figure in figures}))
+        MatchWindows(raw)
+        .running(timeline, ["match_id", "player"], ["last_first"], **figures)
         .where("entry IS NOT NULL")
         .selectExpr(*BALL_KEY, *(f"entry.{column}" for column in _REPLACEMENT), *figures, "entry.team_won")
     )

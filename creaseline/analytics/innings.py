@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 
 from creaseline.functions.cricket import IS_LEGAL_BALL, IS_WICKET, by_innings
-from creaseline.functions.expressions import named, total
+from creaseline.functions.expressions import listed, named, total
 from creaseline.functions.rates import rounded_ratio
 from creaseline.models.records import INNINGS_KEY, OVER_KEY, ball_records
+from creaseline.models.windows import ORDER_IN_INNINGS, MatchWindows
 from creaseline.operators.reshape import collapse_repeats, filter_not_null
 from creaseline.sources.schemas import BALL_KEY, EXTRAS_COLUMNS
 
-THROUGH_THIS_BALL = "PARTITION BY match_id, innings ORDER BY over_number, delivery_number ROWS UNBOUNDED PRECEDING"
-WICKETS_BEFORE_BALL = f"count(wicket_kind) OVER ({THROUGH_THIS_BALL}) - int({IS_WICKET})"
-
 
 def innings_totals(raw: DataFrame) -> DataFrame:
     """Each innings' runs, wickets, legal balls, extras by kind and run rate, super overs included."""
@@ -20,10 +18,13 @@ def innings_totals(raw: DataFrame) -> DataFrame:
         .select(*INNINGS_KEY, *named(batting_team=by_innings("team_1", "team_2")))
         .transform(collapse_repeats, INNINGS_KEY, ["batting_team"])
     )
-    totals = _scored_balls(raw, *EXTRAS_COLUMNS).groupBy(*INNINGS_KEY).agg(
-        *named(runs=total("runs_total"), wickets="count_if(is_wicket)", legal_balls=f"count_if({IS_LEGAL_BALL})"),
-        *named(**{column.removeprefix("extras_"): total(column) for column in EXTRAS_COLUMNS}),
+    figures = named(
+        runs=total("runs_total"),
+        wickets="count_if(is_wicket)",
+        legal_balls=f"count_if({IS_LEGAL_BALL})",
+        **{column.removeprefix("extras_"): total(column) for column in EXTRAS_COLUMNS},
     )
+    totals = _scored_balls(raw, *EXTRAS_COLUMNS).groupBy(*INNINGS_KEY).agg(*figures)
     return teams.join(totals, list(INNINGS_KEY)).select("*", *named(run_rate=rounded_ratio("6 * runs", "legal_balls")))
 
 
@@ -32,40 +33,32 @@ def _scored_balls(raw: DataFrame, *more: str) -> DataFrame:
     return ball_records(raw.selectExpr("*", f"{IS_WICKET} AS is_wicket"), "runs_total", "is_wicket", *more)
 
 
-def over_totals(raw: DataFrame) -> DataFrame:
+def over_totals(raw: DataFrame, windows: MatchWindows) -> DataFrame:
     """Each over's ``runs`` and ``wickets``, and the innings' ``score`` and ``wickets_down`` after it."""
-    so_far = "PARTITION BY match_id, innings ORDER BY over_number"
-    return (
-        _scored_balls(raw)
-        .repartition("match_id")
-        .groupBy(*OVER_KEY)
-        .agg(*named(runs=total("runs_total"), wickets="count_if(is_wicket)"))
-        .select("*", *named(score=f"sum(runs) OVER ({so_far})", wickets_down=f"sum(wickets) OVER ({so_far})"))
-    )
+    figures = named(runs=total("runs_total"), wickets="count_if(is_wicket)")
+    overs = windows.gather(_scored_balls(raw)).groupBy(*OVER_KEY).agg(*figures)
+    return windows.running(overs, INNINGS_KEY, ["over_number"], score="runs", wickets_down="wickets")
 
 
 def over_progression(raw: DataFrame) -> DataFrame:
     """The :func:`over_totals`, with how far a chase is ahead of the first innings after the same over."""
-    first_innings_score = "sum(if(innings = 1, runs, 0)) OVER (PARTITION BY match_id ORDER BY over_number)"
-    has_first_innings = "max(innings = 1) OVER (PARTITION BY match_id)"
-    return over_totals(raw).select(
-        "*", *named(runs_ahead=f"if(innings = 2 AND {has_first_innings}, score - {first_innings_score}, NULL)")
+    windows = MatchWindows(raw)
+    overs = over_totals(raw, windows)
+    # Taking the innings over by over in turn puts each first-innings over just before its counterpart.
+    paced = windows.running(overs, ["match_id"], ["over_number", "innings"], first_score="if(innings = 1, runs, 0)")
+    return windows.overall(paced, ["match_id"], has_first="max(innings = 1)").select(
+        *overs.columns, *named(runs_ahead="if(innings = 2 AND has_first, score - first_score, NULL)")
     )
 
 
 def partnerships(raw: DataFrame) -> DataFrame:
     """Each stand between two wickets: who began it, what it added, and whose wicket ended it."""
     balls = ball_records(raw, "batter", "non_striker", "runs_total", "wicket_kind", "wicket_player_out")
-    playing_order = "struct(over_number, delivery_number)"
+    playing_order = f"struct({listed(ORDER_IN_INNINGS)})"
     return (
-        balls.select(
-            "*",
-            *named(
-                stand_number=f"int({WICKETS_BEFORE_BALL} + 1)",
-                score=f"sum(coalesce(runs_total, 0)) OVER ({THROUGH_THIS_BALL})",
-            ),
-        )
-        .groupBy(*INNINGS_KEY, "stand_number")
+        MatchWindows(raw)
+        .running(balls, INNINGS_KEY, ORDER_IN_INNINGS, fallen=f"int({IS_WICKET})", score="coalesce(runs_total, 0)")
+        .groupBy(*INNINGS_KEY, *named(stand_number=f"int(fallen + if({IS_WICKET}, 0, 1))"))
         .agg(
             *named(
                 batter_a=f"min_by(least(batter, non_striker), {playing_order})",

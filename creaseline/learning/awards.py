@@ -8,6 +8,7 @@ from creaseline.functions.cricket import IS_BOWLERS_WICKET, by_innings
 from creaseline.functions.expressions import named, total
 from creaseline.learning.training import SCORED_FROM, Classifier, dated_matches
 from creaseline.models.records import ball_records
+from creaseline.models.windows import MatchWindows
 from creaseline.operators.reshape import filter_not_null, unpivot_groups
 from creaseline.sources.scratch import materialize
 
@@ -29,8 +30,9 @@ _FEATURES = {
 def player_of_match_model(raw: DataFrame, model_path: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """The batters and bowlers of each later match, ranked by learned merit, beside who got the award."""
     matches = dated_matches(raw, ["player_of_match", "winner", "team_1", "team_2"], scored_from)
-    candidates = materialize(
-        _performances(raw)
+    windows = MatchWindows(raw)
+    candidates = (
+        windows.gather(_performances(raw))
         .join(filter_not_null(matches, ["player_of_match"]), "match_id")
         .select(
             "match_id",
@@ -43,22 +45,16 @@ def player_of_match_model(raw: DataFrame, model_path: str, scored_from: date = S
                 impact=f"runs + {_RUNS_PER_WICKET} * wickets",
             ),
         )
-        .select(
-            "*",
-            *named(
-                best_impact="greatest(max(impact) OVER (PARTITION BY match_id), 1)",
-                team_best_impact="greatest(max(impact) OVER (PARTITION BY match_id, has_won), 1)",
-            ),
-        )
     )
+    candidates = windows.overall(candidates, ["match_id", "has_won"], team_best_impact="max(greatest(impact, 1))")
+    candidates = materialize(windows.overall(candidates, ["match_id"], best_impact="max(team_best_impact)"))
+
     model = Classifier(model_path, _FEATURES)
     model.train(candidates.where("is_training"), "won_award")
-    by_merit = "PARTITION BY match_id ORDER BY award_score DESC, player"
-    return (
-        model.score(candidates.where("NOT is_training"))
-        .selectExpr("match_id", "player", "won_award", "margins[1] AS award_score")
-        .selectExpr("*", f"row_number() OVER ({by_merit}) AS predicted_rank")
-    )
+    columns = ["match_id", "player", "won_award"]
+    scored = model.score(candidates.where("NOT is_training")).selectExpr(*columns, "-margins[1] AS best_first")
+    ranked = windows.running(scored, ["match_id"], ["best_first", "player"], rank="1")
+    return ranked.selectExpr(*columns, "-best_first AS award_score", "int(rank) AS predicted_rank")
 
 
 def _performances(raw: DataFrame) -> DataFrame:

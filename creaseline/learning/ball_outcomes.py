@@ -4,8 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from creaseline.analytics.innings import WICKETS_BEFORE_BALL
-from creaseline.functions.cricket import IS_WICKET
 from creaseline.functions.expressions import double, literal, named, total
 from creaseline.learning.features import FORMATS, PROGRESS, WICKETS_IN_HAND
 from creaseline.learning.training import SCORED_FROM, Classifier, dated_balls, dated_matches
@@ -22,7 +20,7 @@ _PRIOR_BALLS = 150
 
 _ROLES = ("batter", "bowler")
 _NUMBERS = range(len(OUTCOMES))
-_OUTCOME_NUMBER = f"CASE WHEN {IS_WICKET} THEN 0 WHEN runs_batter >= 4 THEN 1 WHEN runs_batter >= 1 THEN 2 ELSE 3 END"
+_OUTCOME_NUMBER = "CASE WHEN is_wicket THEN 0 WHEN runs_batter >= 4 THEN 1 WHEN runs_batter >= 1 THEN 2 ELSE 3 END"
 _SITUATION = {
     "powerplay": "int(powerplay)",
     "progress": PROGRESS,
@@ -38,12 +36,12 @@ def ball_outcome_model(raw: DataFrame, model_path: str, scored_from: date = SCOR
 
     The stored model is a table of players' earlier outcomes and a regression that weighs them.
     """
-    columns = ["batter", "bowler", "powerplay", "runs_batter", "wicket_kind"]
+    columns = ["batter", "bowler", "powerplay", "runs_batter"]
     balls = materialize(
         dated_balls(raw, columns, dated_matches(raw, ["overs", "gender"], scored_from))
-        .select("*", *named(wickets_down=WICKETS_BEFORE_BALL, outcome=_OUTCOME_NUMBER))
+        .select("*", *named(outcome=_OUTCOME_NUMBER))
         .where("runs_batter >= 0")
-        .drop("runs_batter", "wicket_kind")
+        .drop("runs_batter", "is_wicket")
     )
     records = write_table(_player_records(balls.where("is_training")), Table(raw.sparkSession, f"{model_path}/players"))
     for role in _ROLES:

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from creaseline.analytics.innings import THROUGH_THIS_BALL, over_totals
+from creaseline.analytics.innings import over_totals
 from creaseline.learning.features import FORMATS, WICKETS_IN_HAND
 from creaseline.learning.training import SCORED_FROM, Classifier, Regressor, dated_balls, dated_matches
+from creaseline.models.windows import MatchWindows
 from creaseline.operators.reshape import filter_not_null
 from creaseline.sources.schemas import BALL_KEY
 from creaseline.sources.scratch import materialize
@@ -42,7 +43,7 @@ def chase_win_probability(raw: DataFrame, model_path: str, scored_from: date = S
     """The chasing side's chance of winning after each ball of later matches, beside what happened."""
     matches = dated_matches(raw, ["winner", "team_1", "team_2", "overs", "gender"], scored_from)
     decided = matches.where("winner IN (team_1, team_2)")
-    balls = dated_balls(raw.where("innings = 2"), ["target_remaining", "balls_remaining", "wicket_kind"], decided)
+    balls = dated_balls(raw.where("innings = 2"), ["target_remaining", "balls_remaining"], decided)
     states = balls.selectExpr(
         *BALL_KEY,
         "is_training",
@@ -50,7 +51,7 @@ def chase_win_probability(raw: DataFrame, model_path: str, scored_from: date = S
         "gender",
         "target_remaining",
         "balls_remaining",
-        f"count(wicket_kind) OVER ({THROUGH_THIS_BALL}) AS wickets_down",
+        "wickets_down + int(is_wicket) AS wickets_down",
         "winner <=> team_2 AS chase_won",
     )
     states = materialize(filter_not_null(states, ["target_remaining", "balls_remaining"]))
@@ -63,9 +64,9 @@ def chase_win_probability(raw: DataFrame, model_path: str, scored_from: date = S
 def innings_score_forecast(raw: DataFrame, model_path: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """The projected first-innings total after each over but the last of later matches, beside the real one."""
     matches = dated_matches(raw, ["overs", "gender", "balls_per_over"], scored_from)
+    windows = MatchWindows(raw)
     states = materialize(
-        over_totals(raw.where("innings = 1"))
-        .selectExpr("*", "sum(runs) OVER (PARTITION BY match_id, innings) AS final_total")
+        windows.overall(over_totals(raw.where("innings = 1"), windows), ["match_id"], final_total="sum(runs)")
         .join(matches, "match_id")
         .where("over_number BETWEEN 0 AND overs - 2L")
     )

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from creaseline.analytics.innings import WICKETS_BEFORE_BALL
 from creaseline.functions.expressions import double, named
 from creaseline.learning.features import FORMATS, PROGRESS, WICKETS_IN_HAND
 from creaseline.learning.training import SCORED_FROM, dated_balls, dated_matches, with_features
@@ -22,10 +21,10 @@ def strike_rate_projection(raw: DataFrame, scored_from: date = SCORED_FROM) -> D
     all the way for a short record, and little for a long one.
     """
     matches = dated_matches(raw, ["overs", "gender"], scored_from)
-    balls = dated_balls(raw, ["batter", "runs_batter", "wicket_kind"], matches)
+    balls = dated_balls(raw, ["batter", "runs_batter"], matches)
     past, later = "FILTER (WHERE is_training)", "FILTER (WHERE NOT is_training)"
     batters = materialize(
-        balls.select("*", *named(wickets_down=WICKETS_BEFORE_BALL, rate="100D * runs_batter"))
+        balls.select("*", *named(rate="100D * runs_batter"))
         .where("batter IS NOT NULL AND runs_batter >= 0")
         .groupBy("batter")
         .agg(

@@ -10,7 +10,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.models.records import ball_records, match_records
+from creaseline.functions.cricket import IS_WICKET
+from creaseline.functions.expressions import named
+from creaseline.models.records import INNINGS_KEY, ball_records, match_records
+from creaseline.models.windows import ORDER_IN_INNINGS, MatchWindows
 from creaseline.operators.joins import fit_broadcast, never_broadcast
 from creaseline.sources.scratch import materialize
 
@@ -26,8 +29,11 @@ def dated_matches(raw: DataFrame, columns: Sequence[str], scored_from: date) ->
 
 
 def dated_balls(raw: DataFrame, columns: Sequence[str], matches: DataFrame) -> DataFrame:
-    """The balls of some :func:`dated_matches`, with the matches' columns."""
-    return ball_records(raw, *columns).join(matches, "match_id")
+    """The balls of some :func:`dated_matches`, with the matches' columns and ``wickets_down`` before the ball."""
+    balls = ball_records(raw.selectExpr("*", f"{IS_WICKET} AS is_wicket"), "is_wicket", *columns)
+    dated = balls.join(matches, "match_id")
+    counted = MatchWindows(raw).running(dated, INNINGS_KEY, ORDER_IN_INNINGS, fallen="int(is_wicket)")
+    return counted.select("*", *named(wickets_down="fallen - int(is_wicket)")).drop("fallen")
 
 
 def with_features(rows: DataFrame, features: Iterable[str]) -> DataFrame:

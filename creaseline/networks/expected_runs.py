@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from creaseline.analytics.innings import over_totals
 from creaseline.functions.expressions import named
 from creaseline.models.records import match_records
+from creaseline.models.windows import MatchWindows
 from creaseline.operators.joins import never_broadcast
 
 _TABLE = "overs_limit int, over_number int, wickets_down int, visits bigint, expected_runs double"
@@ -36,15 +37,12 @@ def expected_runs_table(raw: DataFrame) -> DataFrame:
 
 def _moves(raw: DataFrame) -> DataFrame:
     formats = match_records(raw, "overs").where("overs IS NOT NULL")
+    windows = MatchWindows(raw)
+    overs = over_totals(raw.where("innings = 1"), windows).select(
+        "*", *named(wickets_before="wickets_down - wickets", last_first="~over_number")
+    )
     return (
-        over_totals(raw.where("innings = 1"))
-        .select(
-            "*",
-            *named(
-                wickets_before="wickets_down - wickets",
-                next_over="lead(over_number) OVER (PARTITION BY match_id, innings ORDER BY over_number)",
-            ),
-        )
+        windows.previous(overs, ["match_id"], ["last_first"], next_over="over_number")
         .join(never_broadcast(formats), "match_id")
         .groupBy("overs", "over_number", "wickets_before", "next_over", "wickets_down")
         .agg(*named(visits="count(*)", runs="sum(runs)"))

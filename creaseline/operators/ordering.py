@@ -29,12 +29,12 @@ def scan_in_order(
     totals, previous = totals or {}, previous or {}
     rows = materialize(rows)
     if not _has_oversized_group(rows, group):
-        return rows.select("*", *named(**_running(totals, previous, group, order)))
+        return scan_small_groups(rows, group, order, totals, previous)
 
     by_range = rows.repartitionByRange(*map(quoted, [*group, *order]))
     sliced = materialize(by_range.selectExpr("*", "spark_partition_id() AS _slice"))
     piece = [*group, "_slice"]
-    local = sliced.select("*", *named(**_running({**totals, "_nth": "1"}, previous, piece, order)))
+    local = scan_small_groups(sliced, piece, order, {**totals, "_nth": "1"}, previous)
     joined = join_null_safe(local, _carried(sliced, group, order, totals, previous), piece)
     return joined.select(
         *map(quoted, rows.columns),
@@ -43,6 +43,20 @@ def scan_in_order(
     )
 
 
+def scan_small_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, str] | None = None,
+    previous: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The same as :func:`scan_in_order`, for groups that are known to fit in a task."""
+    window = f"PARTITION BY {listed(group)} ORDER BY {listed(order)}"
+    sums = {name: f"sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)" for name, value in (totals or {}).items()}
+    lags = {name: f"lag({value}) OVER ({window})" for name, value in (previous or {}).items()}
+    return rows.select("*", *named(**sums, **lags))
+
+
 def _has_oversized_group(rows: DataFrame, group: Sequence[str]) -> bool:
     limit = group_limit(rows.sparkSession)
     if rows.count() <= limit:
@@ -50,14 +64,6 @@ def _has_oversized_group(rows: DataFrame, group: Sequence[str]) -> bool:
     return not rows.groupBy(*map(quoted, group)).agg(*named(_rows="count(*)")).where(f"_rows > {limit}").isEmpty()
 
 
-def _running(
-    totals: Mapping[str, str], previous: Mapping[str, str], group: Sequence[str], order: Sequence[str]
-) -> dict[str, str]:
-    window = f"PARTITION BY {listed(group)} ORDER BY {listed(order)}"
-    sums = {name: f"sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)" for name, value in totals.items()}
-    return sums | {name: f"lag({value}) OVER ({window})" for name, value in previous.items()}
-
-
 def _carried(
     sliced: DataFrame,
     group: Sequence[str],
@@ -97,15 +103,3 @@ def with_standing(
         .drop("_rows")
     )
     return join_null_safe(rows, standings, [*group, *score])
-
-
-def missing_ranges(numbers: DataFrame, group: Sequence[str], number: str, start: int) -> DataFrame:
-    """The runs of integers from ``start`` on that a group skips below one that it has.
-
-    ``numbers`` holds each group's distinct numbers, none below ``start``. Each run comes as
-    ``first_missing`` and ``last_missing``.
-    """
-    value = quoted(number)
-    before = f"lag({value}, 1, {start - 1}) OVER (PARTITION BY {listed(group)} ORDER BY {value})"
-    ranges = numbers.select(*map(quoted, group), *named(first_missing=f"{before} + 1", last_missing=f"{value} - 1"))
-    return ranges.where("first_missing <= last_missing")

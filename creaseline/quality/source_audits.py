@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from creaseline.functions.cricket import IS_REGULAR_INNINGS
 from creaseline.functions.dates import safe_date
-from creaseline.functions.expressions import named
+from creaseline.functions.expressions import literal, named
 from creaseline.models.records import INNINGS_KEY, OVER_KEY, ball_records, match_records
-from creaseline.operators.ordering import missing_ranges
+from creaseline.models.windows import MatchWindows
 from creaseline.operators.profile import conflicting_values, profile_columns
 from creaseline.operators.reshape import distinct_rows, filter_not_null, union_all, unpivot_groups
 from creaseline.sources.schemas import FIELDER_COLUMNS, MATCH_LEVEL_COLUMNS, SIDES, roster_names
@@ -55,12 +55,18 @@ def delivery_sequence_gaps(raw: DataFrame) -> DataFrame:
     What is missing after the last over or ball cannot be told from a short one, and is no gap.
     """
     numbered = raw.where("over_number >= 0 AND delivery_number >= 1")
-    balls, overs = ball_records(numbered), distinct_rows(filter_not_null(numbered, OVER_KEY), OVER_KEY)
-    gaps = [
-        missing_ranges(overs, INNINGS_KEY, "over_number", start=0).selectExpr("*", "'over' AS gap_kind"),
-        missing_ranges(balls, OVER_KEY, "delivery_number", start=1).selectExpr("*", "'delivery' AS gap_kind"),
-    ]
-    return union_all(gaps).select(*INNINGS_KEY, "gap_kind", "over_number", "first_missing", "last_missing")
+    windows = MatchWindows(numbered)
+
+    def gaps(kind: str, numbers: DataFrame, start: int) -> DataFrame:
+        *group, number = numbers.columns
+        ends = named(first_missing=f"coalesce(before + 1, {start})", last_missing=f"{number} - 1")
+        ranges = windows.previous(numbers, group, [number], before=number).select(*group, *ends)
+        return ranges.where("first_missing <= last_missing").select("*", *named(gap_kind=literal(kind)))
+
+    in_innings = gaps("over", distinct_rows(filter_not_null(numbered, OVER_KEY), OVER_KEY), start=0)
+    in_overs = gaps("delivery", ball_records(numbered), start=1)
+    columns = [*INNINGS_KEY, "gap_kind", "over_number", "first_missing", "last_missing"]
+    return union_all([in_innings, in_overs]).select(*columns)
 
 
 def batting_side_audit(raw: DataFrame) -> DataFrame:

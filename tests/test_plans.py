@@ -1,13 +1,16 @@
 """What the physical plans must look like for the jobs to hold up on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
 from creaseline.analytics import queries as analytics
 from creaseline.models.dimensions import dim_officials, dim_players, dim_teams
+from creaseline.models.records import INNINGS_KEY
 from creaseline.models.star import read_staged, read_star
+from creaseline.models.windows import ORDER_IN_INNINGS, MatchWindows
 from creaseline.operators.joins import join_null_safe
 from creaseline.quality import queries as quality
 from tests.conftest import AS_IF_HUGE, session_with
@@ -55,6 +58,15 @@ def test_a_hot_key_is_split_when_rows_meet_their_group_totals(spark):
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_an_oversized_innings_is_spread_over_tasks(spark):
+    innings = session_with(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "8"}).range(6000)
+    balls = innings.selectExpr("1L AS match_id", "1 AS innings", "id div 6 AS over_number", "id % 6 AS delivery_number")
+    numbered = MatchWindows(balls).running(balls, INNINGS_KEY, ORDER_IN_INNINGS, nth="1")
+    rows = numbered.selectExpr("spark_partition_id()", "nth = 6 * over_number + delivery_number + 1").collect()
+    assert all(is_right for _, is_right in rows)
+    assert max(Counter(task for task, _ in rows).values()) < 0.6 * len(rows)
+
+
 def test_leaders_are_cut_down_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(analytics.season_leaders(spark, awkward_dir)))
 
