@@ -1,35 +1,72 @@
-"""Command line: ``python -m creaseline build SOURCE TARGET`` and ``python -m creaseline test TARGET``."""
+"""The command line; see ``python -m creaseline --help``."""
 
 import argparse
 import sys
 from collections.abc import Sequence
 
+from creaseline.catalog import JOBS, STEPS
 from creaseline.plans.data_tests import run_data_tests
 from creaseline.plans.warehouse import Warehouse, describe_models
 from creaseline.session import create_session
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and return 1 if a data test failed."""
-    parser = argparse.ArgumentParser(prog="creaseline", description="Build and test the cricket warehouse.")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _build(options: argparse.Namespace) -> int:
+    warehouse = Warehouse(create_session(), options.target)
+    describe_models(warehouse.build(options.source)).show(truncate=False)
+    if options.database:
+        warehouse.register(options.database)
+    return 0
+
+
+def _test(options: argparse.Namespace) -> int:
+    report = run_data_tests(Warehouse(create_session(), options.target).open())
+    report.results.orderBy("model", "test_name").show(truncate=False)
+    return 0 if report.passed else 1
+
+
+def _list(_: argparse.Namespace) -> int:
+    for name, job in (JOBS | STEPS).items():
+        print(f"{name:28}{job.__doc__}")
+    return 0
+
+
+def _run(options: argparse.Namespace) -> int:
+    result = (JOBS | STEPS)[options.job](create_session(), options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="creaseline", description="A ball-by-ball cricket warehouse.")
+    commands = parser.add_subparsers(required=True)
+
     build = commands.add_parser("build", help="build the models, for the first time or again")
     build.add_argument("source", help="a Parquet path or table name with the cumulative deliveries")
     build.add_argument("target", help="the warehouse's folder")
     build.add_argument("--database", help="an existing catalog database in which to show the stored models")
-    test = commands.add_parser("test", help="check that each stored model's key is unique and present")
+    build.set_defaults(command=_build)
+
+    test = commands.add_parser("test", help="check the stored models' keys, and exit with 1 if a test fails")
     test.add_argument("target", help="the warehouse's folder")
-    options = parser.parse_args(arguments)
+    test.set_defaults(command=_test)
 
-    warehouse = Warehouse(create_session(), options.target)
-    if options.command == "build":
-        describe_models(warehouse.build(options.source)).show(truncate=False)
-        if options.database:
-            warehouse.register(options.database)
-        return 0
-    report = run_data_tests(warehouse.open())
-    report.results.orderBy("model", "test_name").show(truncate=False)
-    return 0 if report.passed else 1
+    commands.add_parser("jobs", help="list the jobs and what each returns").set_defaults(command=_list)
+
+    run = commands.add_parser("run", help="run one job over a data folder")
+    run.add_argument("job", choices=list(JOBS | STEPS), metavar="job", help="a name that 'jobs' lists")
+    run.add_argument("data_dir", help="the folder with the input tables")
+    run.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
+    run.set_defaults(command=_run)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = _parser().parse_args(arguments)
+    return options.command(options)
 
 
 if __name__ == "__main__":

@@ -14,11 +14,7 @@ OVER_KEY = BALL_KEY[:3]
 
 
 def ball_records(raw: DataFrame, *columns: str) -> DataFrame:
-    """One row per null-free ball key, with the given source columns.
-
-    However many rows a match has in the source, it is left with no more than the balls it can have,
-    so a window over one of its innings is small.
-    """
+    """One row per null-free ball key, with the given source columns."""
     return collapse(raw, BALL_KEY, columns)
 
 

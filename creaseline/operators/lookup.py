@@ -50,7 +50,8 @@ def _join_by_page(rows: DataFrame, lookups: Sequence[Lookup], locality: str) ->
     """Resolve the distinct keys of each page of rows, and hand the page one small map of ids.
 
     Only those narrow distinct keys meet the dimensions, so neither a popular member nor a mostly
-    null role causes skew among the wide rows.
+    null role causes skew among the wide rows. Copies of one row do share a page, which adaptive
+    execution splits if it grows large.
     """
     keys = {
         role: f"concat('{number}:', {key})"

@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from creaseline.catalog import JOBS, STEPS
 from creaseline.session import BROADCAST_BYTES, GROUP_ROWS, create_session
 from creaseline.sources.schemas import INPUTS
 from tests import awkward
 from tests.builders import write_file
-from tests.catalog import JOBS, STEPS
 
 # Settings under which tiny tables take every path meant for huge ones, in a time zone with an odd offset.
 AS_IF_HUGE = {

@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 
 from creaseline import specs
+from creaseline.catalog import JOBS, STEPS
 from creaseline.sources.schemas import BALL_KEY
 from tests import brute_force
-from tests.catalog import JOBS, STEPS
 from tests.compare import assert_same, rows_of, run_sql
 
 STATED = [name for name in JOBS if specs.is_stated(name)]

@@ -79,6 +79,13 @@ def test_command_line_builds_and_reports_failed_tests(spark, tmp_path):
     assert main(["test", target]) == 1
 
 
+def test_command_line_lists_and_runs_jobs(tmp_path, capsys):
+    write_file(tmp_path / "raw_deliveries.parquet", short_match())
+    assert main(["jobs"]) == 0 and "innings_totals" in capsys.readouterr().out
+    assert main(["run", "innings_totals", str(tmp_path), "--output", str(tmp_path / "totals")]) == 0
+    assert rows_of(pq.read_table(tmp_path / "totals"), "batting_team", "runs") == [("Alpha", 20), ("Beta", 2)]
+
+
 def test_declared_tests_run_on_any_table(spark):
     models = {"numbers": values(spark, "id int", zip([1, 1, 1, 2, None, None]))}
     report = run_data_tests(models, [ColumnTests("numbers", "id")])
