@@ -25,8 +25,7 @@ def _test(options: argparse.Namespace) -> int:
 
 
 def _list(_: argparse.Namespace) -> int:
-    for name, job in (JOBS | STEPS).items():
-        print(f"{name:28}{job.__doc__}")
+    print("\n".join(f"{name:28}{job.__doc__}" for name, job in (JOBS | STEPS).items()))
     return 0
 
 

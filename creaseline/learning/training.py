@@ -14,7 +14,7 @@ from creaseline.functions.cricket import IS_WICKET
 from creaseline.functions.expressions import named
 from creaseline.models.records import INNINGS_KEY, ball_records, match_records
 from creaseline.models.windows import ORDER_IN_INNINGS, MatchWindows
-from creaseline.operators.joins import fit_broadcast, never_broadcast
+from creaseline.operators.joins import by_size
 from creaseline.sources.scratch import materialize
 
 # Matches before this day train the models; those from it on are scored.
@@ -25,7 +25,7 @@ def dated_matches(raw: DataFrame, columns: Sequence[str], scored_from: date) ->
     """The matches with a readable date, with ``is_training``, marked for broadcast if they are few."""
     matches = match_records(raw, "dates_1", *columns).where("match_date IS NOT NULL")
     split = materialize(matches.selectExpr("match_id", *columns, f"match_date < DATE '{scored_from}' AS is_training"))
-    return F.broadcast(split) if all(fit_broadcast(split)) else never_broadcast(split)
+    return by_size(split)
 
 
 def dated_balls(raw: DataFrame, columns: Sequence[str], matches: DataFrame) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from creaseline.functions.expressions import add_up, listed, named, quoted
 from creaseline.operators.reshape import union_all
-from creaseline.session import broadcast_limit
+from creaseline.session import broadcast_limit, group_limit
 from creaseline.sources.scratch import materialize
 
+LeftJoin = Literal["left", "left_semi", "left_anti"]
+
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _ROW_BYTES, _FIELD_BYTES = 16, 8
+_HOT_KEYS = 100_000
 
 
 def fit_broadcast(*sides: DataFrame) -> list[bool]:
@@ -41,6 +44,11 @@ def never_broadcast(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
+def by_size(side: DataFrame) -> DataFrame:
+    """Measure a side, and mark it for broadcast if it is small and against broadcast if not."""
+    return F.broadcast(side) if all(fit_broadcast(side)) else never_broadcast(side)
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equally named columns, with nulls equal to each other. The key comes from ``rows``.
 
@@ -52,6 +60,27 @@ def join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: s
     return rows.join(other.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
+def join_salted(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin) -> DataFrame:
+    """A null-safe shuffle join that counts the keys of ``rows`` first and deals each hot one over many tasks.
+
+    Adaptive execution finds hot keys by their bytes, and copies of one row compress to almost none.
+    The list of hot keys is broadcast, so it holds the ``_HOT_KEYS`` heaviest only. Any further one has
+    under a hundred-thousandth of the rows, and is joined unsalted.
+    """
+    shares = rows.groupBy(*map(quoted, key)).agg(*named(_shares=f"ceil(count(*) / {group_limit(rows.sparkSession)})"))
+    hot = materialize(shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(_HOT_KEYS))
+    if hot.isEmpty():
+        return join_null_safe(rows, never_broadcast(other), key, how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return join_null_safe(side, F.broadcast(hot), key).select("*", *named(_salt=salt)).drop("_shares")
+
+    # Salting by input partition spreads a key as widely as it was read, and is the same if a task is rerun.
+    dealt = salted(rows, "pmod(spark_partition_id(), nvl(_shares, 1))")
+    copied = salted(other, "explode(sequence(0, nvl(_shares, 1) - 1))")
+    return join_null_safe(dealt, never_broadcast(copied), [*key, "_salt"], how).drop("_salt")
+
+
 def sieve(rows: DataFrame, keys: DataFrame, invert: bool = False) -> DataFrame:
     """The rows that match ``keys`` and by chance a few others, or with ``invert`` all the rest.
 
@@ -69,9 +98,7 @@ def sieve(rows: DataFrame, keys: DataFrame, invert: bool = False) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_marked, "left_anti" if invert else "left_semi")
 
 
-def join_few(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], how: Literal["left", "left_semi", "left_anti"]
-) -> DataFrame:
+def join_few(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin) -> DataFrame:
     """A null-safe join in which few of many rows find a partner, so that the rest need no shuffle.
 
     ``other`` is broadcast if it measures small. Otherwise only the rows that pass its :func:`sieve`
@@ -80,7 +107,7 @@ def join_few(
     if all(fit_broadcast(other)):
         return join_null_safe(rows, F.broadcast(other), key, how)
     keys = other.selectExpr(*map(quoted, key))
-    joined = join_null_safe(sieve(rows, keys), never_broadcast(other if how == "left" else keys.distinct()), key, how)
+    joined = join_salted(sieve(rows, keys), other if how == "left" else keys.distinct(), key, how)
     return joined if how == "left_semi" else union_all([joined, sieve(rows, keys, invert=True)])
 
 

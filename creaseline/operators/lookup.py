@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import named, quoted
-from creaseline.operators.joins import fit_broadcast, join_few, join_null_safe, never_broadcast
+from creaseline.operators.joins import fit_broadcast, join_few, join_null_safe, join_salted
 from creaseline.operators.reshape import union_all
 from creaseline.sources.scratch import materialize
 
@@ -50,8 +50,7 @@ def _join_by_page(rows: DataFrame, lookups: Sequence[Lookup], locality: str) ->
     """Resolve the distinct keys of each page of rows, and hand the page one small map of ids.
 
     Only those narrow distinct keys meet the dimensions, so neither a popular member nor a mostly
-    null role causes skew among the wide rows. Copies of one row do share a page, which adaptive
-    execution splits if it grows large.
+    null role causes skew among the wide rows. Only copies of one row can swell a page.
     """
     keys = {
         role: f"concat('{number}:', {key})"
@@ -69,7 +68,7 @@ def _join_by_page(rows: DataFrame, lookups: Sequence[Lookup], locality: str) ->
         .groupBy("_page")
         .agg(*named(_ids="map_from_entries(collect_list(struct(key, ids)))"))
     )
-    found = join_null_safe(paged, never_broadcast(directory), ["_page"]).selectExpr(
+    found = join_salted(paged, directory, ["_page"], "left").selectExpr(
         *map(quoted, rows.columns), *(f"try_element_at(_ids, {key}) AS {role}" for role, key in keys.items())
     )
     for role in keys:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.operators.joins import fit_broadcast, never_broadcast, sieve
+from creaseline.operators.joins import fit_broadcast, join_few, join_salted, sieve
 from creaseline.sources.readers import read_deliveries, read_input
 from creaseline.sources.schemas import BALL_KEY
 from creaseline.sources.scratch import materialize
@@ -24,23 +24,20 @@ class Extract:
         The extract's rows replace earlier rows of their ball key, and withdrawn matches are gone.
         A row with a null in its key replaces nothing and is never replaced.
         """
-        resent, withdrawn = self.deliveries.select(*BALL_KEY), self.withdrawals.select("match_id")
+        resent, withdrawn = self.deliveries.select(*BALL_KEY).dropna(), self.withdrawals.select("match_id").dropna()
         if all(fit_broadcast(resent, withdrawn)):
-            return self._merged(source, F.broadcast(resent), F.broadcast(withdrawn))
+            remaining = source.join(F.broadcast(resent), list(BALL_KEY), "left_anti")
+            return remaining.unionByName(self.deliveries).join(F.broadcast(withdrawn), "match_id", "left_anti")
         # A run scans its source several times, so shuffle only the matches concerned, and only once.
         matches = materialize(self.match_ids().dropna().distinct())
-        resent, withdrawn = never_broadcast(resent.distinct()), never_broadcast(withdrawn.distinct())
-        changed = materialize(self._merged(sieve(source, matches), resent, withdrawn))
-        return sieve(source, matches, invert=True).unionByName(changed)
+        remaining = join_salted(sieve(source, matches), resent.distinct(), BALL_KEY, "left_anti")
+        changed = join_few(remaining.unionByName(self.deliveries), withdrawn, ["match_id"], "left_anti")
+        return sieve(source, matches, invert=True).unionByName(materialize(changed))
 
     def match_ids(self) -> DataFrame:
         """The matches that the extract names, with repeats."""
         return self.deliveries.select("match_id").union(self.withdrawals.select("match_id"))
 
-    def _merged(self, source: DataFrame, resent: DataFrame, withdrawn: DataFrame) -> DataFrame:
-        remaining = source.join(resent, list(BALL_KEY), "left_anti")
-        return remaining.unionByName(self.deliveries).join(withdrawn, "match_id", "left_anti")
-
 
 def read_extract(spark: SparkSession, data_dir: str) -> Extract:
     """A data folder's next extract."""

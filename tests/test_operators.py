@@ -46,7 +46,7 @@ def test_sieve_never_loses_a_matching_row(spark, limit, most_rows):
 
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
 def test_joining_few_rows_equals_a_plain_join(either_spark, how):
-    rows = either_spark.range(300).selectExpr("nullif(id % 150, 0) AS key", "id")
+    rows = either_spark.range(300).selectExpr("nullif(if(id < 200, id % 150, id % 2 * 7), 0) AS key", "id")
     other = values(either_spark, "key bigint, note string", [(None, "none"), (7, "one"), (7, "two"), (999, "unused")])
     assert_same(join_few(rows, other, ["key"], how), join_null_safe(rows, other, ["key"], how))
 

@@ -11,8 +11,10 @@ from creaseline.models.dimensions import dim_officials, dim_players, dim_teams
 from creaseline.models.records import INNINGS_KEY
 from creaseline.models.star import read_staged, read_star
 from creaseline.models.windows import ORDER_IN_INNINGS, MatchWindows
-from creaseline.operators.joins import join_null_safe
+from creaseline.operators.joins import join_null_safe, join_salted
 from creaseline.quality import queries as quality
+from creaseline.session import GROUP_ROWS
+from tests.compare import assert_same
 from tests.conftest import AS_IF_HUGE, session_with
 
 
@@ -58,6 +60,15 @@ def test_a_hot_key_is_split_when_rows_meet_their_group_totals(spark):
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_copies_of_one_row_are_dealt_over_tasks(spark):
+    session = session_with(spark, {GROUP_ROWS: "500", "spark.sql.adaptive.enabled": "false"})
+    rows = session.range(0, 16000, numPartitions=32).selectExpr("if(id % 100 = 0, id, 0) AS key")
+    other = session.range(0, 16000, 200).selectExpr("id AS key", "id AS partner")
+    joined = join_salted(rows, other, ["key"], "left")
+    assert_same(joined, rows.join(other, "key", "left"))
+    assert max(Counter(joined.selectExpr("spark_partition_id()").collect()).values()) < 16000 / 3
+
+
 def test_an_oversized_innings_is_spread_over_tasks(spark):
     innings = session_with(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "8"}).range(6000)
     balls = innings.selectExpr("1L AS match_id", "1 AS innings", "id div 6 AS over_number", "id % 6 AS delivery_number")
