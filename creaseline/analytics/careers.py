@@ -1,4 +1,7 @@
-"""Players' records across matches, from the warehouse's scorecards, mart and fact."""
+"""Players' records across matches, from the warehouse's scorecards, mart and fact.
+
+Where a function takes ``figures``, the published scorecard serves as well as the nameless figures under it.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +19,7 @@ FORM_MATCHES = 5
 def career_batting(figures: DataFrame, players: DataFrame) -> DataFrame:
     """Each batter's totals, best score and rates from their batting figures, without super overs."""
     careers = (
-        filter_not_null(figures, ["batting_team_id"])
+        _regular_innings(figures, "batting_team_id", "batter_name")
         .groupBy("batter_id")
         .agg(
             *named(
@@ -32,7 +35,7 @@ def career_batting(figures: DataFrame, players: DataFrame) -> DataFrame:
             )
         )
     )
-    return _with_first_name(careers, players, "batter").select(
+    return _with_one_name(careers, players, "batter").select(
         "*",
         *named(
             batting_average=rates.rounded_ratio("runs", "dismissals"),
@@ -45,7 +48,7 @@ def career_bowling(figures: DataFrame, players: DataFrame) -> DataFrame:
     """Each bowler's totals, best figures and rates from their bowling figures, without super overs."""
     best = "min(struct(-wickets_taken, coalesce(runs_conceded, 0) AS runs, match_id))"
     careers = (
-        filter_not_null(figures, ["bowling_team_id"])
+        _regular_innings(figures, "bowling_team_id", "bowler_name")
         .groupBy("bowler_id")
         .agg(
             *named(
@@ -60,7 +63,7 @@ def career_bowling(figures: DataFrame, players: DataFrame) -> DataFrame:
             )
         )
     )
-    return _with_first_name(careers, players, "bowler").select(
+    return _with_one_name(careers, players, "bowler").select(
         "*",
         *named(
             overs=rates.overs_notation("balls"),
@@ -71,7 +74,13 @@ def career_bowling(figures: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def _with_first_name(careers: DataFrame, players: DataFrame, role: str) -> DataFrame:
+def _regular_innings(figures: DataFrame, team: str, name: str) -> DataFrame:
+    """Each innings that was played for a team, once however many spellings the player's name has."""
+    regular = filter_not_null(figures, [team])
+    return regular.drop(name).distinct() if name in figures.columns else regular
+
+
+def _with_one_name(careers: DataFrame, players: DataFrame, role: str) -> DataFrame:
     """Put the first of the player's spellings, in text order, after the id."""
     player_id, name = f"{role}_id", f"{role}_name"
     names = players.groupBy("player_id").agg({"player_name": "min"}).toDF(player_id, name)
@@ -114,7 +123,7 @@ def batting_form(figures: DataFrame) -> DataFrame:
     batter is no longer than the calendar.
     """
     scores = materialize(
-        filter_not_null(figures, ["batting_team_id", "match_date_key"])
+        filter_not_null(_regular_innings(figures, "batting_team_id", "batter_name"), ["match_date_key"])
         .groupBy("batter_id", "match_id")
         .agg(*named(match_date=date_of_key("min(match_date_key)"), runs=total("total_runs")))
     )

@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from creaseline.analytics import cards, feats, innings, teams
+from creaseline.analytics import cards, careers, feats, innings, teams
+from creaseline.models.star import Star
 from creaseline.quality.results import match_result_audit
 from creaseline.quality.source_audits import delivery_sequence_gaps
 from creaseline.quality.validation import validate_deliveries
@@ -47,6 +48,16 @@ def test_a_wicket_belongs_to_the_stand_that_it_ends(sent_twice):
     ]
 
 
+def test_a_second_spelling_does_not_double_a_career(spark):
+    star = Star.of(frame(spark, short_match(player_of_match_id="iB1", player_of_match="b one")))
+    batting, bowling = star.scorecards
+    assert batting.where("batter_id = 'iB1'").count() == 2
+    players = star.dimensions.players
+    assert ("B1", 1, 1) in rows_of(careers.career_batting(batting, players), "batter_name", "innings", "runs")
+    assert ("B1", 1, 20) in rows_of(careers.career_bowling(bowling, players), "bowler_name", "innings", "runs")
+    assert ("iB1", 1) in rows_of(careers.batting_form(batting), "batter_id", "runs")
+
+
 def test_a_hat_trick_may_span_overs_but_not_a_wide(spark):
     out = {"match_id": 1, **wicket("bowled", "A1")}
     balls = [
