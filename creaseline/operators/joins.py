@@ -1,6 +1,6 @@
 """Joins that broadcast only what has a known size, and joins in which null is a value."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from creaseline.operators.reshape import union_all
 from creaseline.session import broadcast_limit, group_limit
 from creaseline.sources.scratch import materialize
 
-LeftJoin = Literal["left", "left_semi", "left_anti"]
+LeftJoin = Literal["inner", "left", "left_semi", "left_anti"]
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _ROW_BYTES, _FIELD_BYTES = 16, 8
@@ -60,25 +60,47 @@ def join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: s
     return rows.join(other.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
-def join_salted(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin) -> DataFrame:
+def join_shuffled(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin = "left") -> DataFrame:
+    """A null-safe shuffle join, for ``rows`` that are known to have no hot key."""
+    return join_null_safe(rows, never_broadcast(other), key, how)
+
+
+def join_salted(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin = "left", counts: DataFrame | None = None
+) -> DataFrame:
     """A null-safe shuffle join that counts the keys of ``rows`` first and deals each hot one over many tasks.
 
     Adaptive execution finds hot keys by their bytes, and copies of one row compress to almost none.
     The list of hot keys is broadcast, so it holds the ``_HOT_KEYS`` heaviest only. Any further one has
-    under a hundred-thousandth of the rows, and is joined unsalted.
+    under a hundred-thousandth of the rows, and is joined unsalted. A caller that has counted the rows
+    already passes ``counts``, with the key and a column ``count``.
     """
-    shares = rows.groupBy(*map(quoted, key)).agg(*named(_shares=f"ceil(count(*) / {group_limit(rows.sparkSession)})"))
+    counts = rows.groupBy(*map(quoted, key)).count() if counts is None else counts
+    shares = counts.selectExpr(*map(quoted, key), f"ceil(count / {group_limit(rows.sparkSession)}) AS _shares")
     hot = materialize(shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(_HOT_KEYS))
     if hot.isEmpty():
-        return join_null_safe(rows, never_broadcast(other), key, how)
+        return join_shuffled(rows, other, key, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return join_null_safe(side, F.broadcast(hot), key).select("*", *named(_salt=salt)).drop("_shares")
 
-    # Salting by input partition spreads a key as widely as it was read, and is the same if a task is rerun.
-    dealt = salted(rows, "pmod(spark_partition_id(), nvl(_shares, 1))")
+    dealt = salted(_numbered(rows), "pmod(xxhash64(_number), nvl(_shares, 1))").drop("_number")
     copied = salted(other, "explode(sequence(0, nvl(_shares, 1) - 1))")
-    return join_null_safe(dealt, never_broadcast(copied), [*key, "_salt"], how).drop("_salt")
+    return join_shuffled(dealt, copied, [*key, "_salt"], how).drop("_salt")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a ``_number`` that tells even copies apart. Sorting first makes a rerun task number its rows alike."""
+    ordered = rows.sortWithinPartitions(F.expr(f"xxhash64(string(struct({listed(rows.columns)})))"))
+    return ordered.withColumn("_number", F.monotonically_increasing_id())
+
+
+def join_for(stored: DataFrame) -> Callable[..., DataFrame]:
+    """The join for a stored table and for parts of it: salted, unless it has too few rows for a key to be hot.
+
+    Loops ask once, and so spare small tables a count of their keys at every step.
+    """
+    return join_salted if stored.count() > group_limit(stored.sparkSession) else join_null_safe
 
 
 def sieve(rows: DataFrame, keys: DataFrame, invert: bool = False) -> DataFrame:
@@ -106,9 +128,14 @@ def join_few(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoi
     """
     if all(fit_broadcast(other)):
         return join_null_safe(rows, F.broadcast(other), key, how)
+    return join_sieved(rows, other, key, how)
+
+
+def join_sieved(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin) -> DataFrame:
+    """A null-safe, salted join that shuffles only the rows that pass the :func:`sieve` of the stored ``other``."""
     keys = other.selectExpr(*map(quoted, key))
-    joined = join_salted(sieve(rows, keys), other if how == "left" else keys.distinct(), key, how)
-    return joined if how == "left_semi" else union_all([joined, sieve(rows, keys, invert=True)])
+    joined = join_salted(sieve(rows, keys), other if how in ("inner", "left") else keys.distinct(), key, how)
+    return joined if how in ("inner", "left_semi") else union_all([joined, sieve(rows, keys, invert=True)])
 
 
 def exclude_existing_keys(rows: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -26,13 +26,17 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft: str) -> None:
-        """Write a new small text file under the name ``draft``, then reveal it in one step."""
-        stream = self._system.create(self._path(draft), False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new small file."""
+        stream = self._system.create(self._path(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str, draft: str) -> None:
+        """Write a new small text file under the name ``draft``, then reveal it in one step."""
+        self.write_bytes(draft, text.encode())
         if self._system.exists(self._path(name)) or not self._system.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"{self.root}/{name} was written by someone else")
 
