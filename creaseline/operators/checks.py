@@ -57,9 +57,12 @@ def check_foreign_keys(rows: DataFrame, links: Mapping[str, str], targets: Mappi
     return join_null_safe(counts, known, known.columns, "left_anti")
 
 
-def count_key_failures(rows: DataFrame, column: str) -> DataFrame:
-    """One row: how many values of the column repeat (``unique``) and how many rows lack one (``not_null``)."""
-    values = rows.selectExpr(f"{quoted(column)} AS value").groupBy("value").agg(*named(copies="count(*)"))
-    return values.agg(
-        *named(unique="count_if(value IS NOT NULL AND copies > 1)", not_null=total("if(value IS NULL, copies, 0)"))
+def count_key_failures(rows: DataFrame, column: str, parts: Sequence[str] = ()) -> DataFrame:
+    """One row: how many values of the column repeat (``unique``) and how many rows lack one (``not_null``).
+
+    Values are told apart by ``parts``, if the column has any that it stands for one to one.
+    """
+    values = rows.groupBy(*map(quoted, parts or [column]), *named(_is_missing=f"{quoted(column)} IS NULL"))
+    return values.agg(*named(_copies="count(*)")).agg(
+        *named(unique="count_if(NOT _is_missing AND _copies > 1)", not_null=total("if(_is_missing, _copies, 0)"))
     )

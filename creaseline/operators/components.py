@@ -4,13 +4,11 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 a number of steps logarithmic in the length of the longest chain, and never adds to the edge count.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import named
-from creaseline.operators.joins import join_for, join_null_safe
+from creaseline.operators.joins import Join, join_for, join_null_safe
 from creaseline.operators.reshape import unpivot_groups
 from creaseline.sources.scratch import materialize, temporary_tables
 
@@ -28,9 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(edges.selectExpr("high AS node", "low AS component"))
 
 
-def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
+def with_component(
+    rows: DataFrame, node: str, components: DataFrame, name: str, join: Join = join_null_safe
+) -> DataFrame:
     """Set the column ``name`` to the component of each row's ``node`` column."""
-    joined = join_null_safe(rows, components.select("node", "component").toDF(node, "_component"), [node])
+    joined = join(rows, components.select("node", "component").toDF(node, "_component"), [node])
     return joined.withColumn(name, F.coalesce("_component", node)).drop("_component")
 
 
@@ -38,13 +38,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return unpivot_groups(edges, ["node", "neighbour"], [("high", "low"), ("low", "high")])
 
 
-def _large_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Hand each node's larger neighbours over to the smallest node around it."""
     smallest = edges.groupBy("high").agg(*named(lowest="min(low)")).withColumnRenamed("high", "low")
     return join(edges, smallest, ["low"]).selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(*named(lowest="min(low)"))
     return join(edges, smallest, ["high"]).selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")

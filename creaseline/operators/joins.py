@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from creaseline.functions.expressions import add_up, listed, named, quoted
+from creaseline.functions.keys import row_digest
 from creaseline.operators.reshape import union_all
 from creaseline.session import broadcast_limit, group_limit
 from creaseline.sources.scratch import materialize
 
 LeftJoin = Literal["inner", "left", "left_semi", "left_anti"]
+# Called with the rows, the other side, the key and optionally the kind of join.
+Join = Callable[..., DataFrame]
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _ROW_BYTES, _FIELD_BYTES = 16, 8
@@ -95,7 +98,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return ordered.withColumn("_number", F.monotonically_increasing_id())
 
 
-def join_for(stored: DataFrame) -> Callable[..., DataFrame]:
+def join_for(stored: DataFrame) -> Join:
     """The join for a stored table and for parts of it: salted, unless it has too few rows for a key to be hot.
 
     Loops ask once, and so spare small tables a count of their keys at every step.
@@ -103,6 +106,13 @@ def join_for(stored: DataFrame) -> Callable[..., DataFrame]:
     return join_salted if stored.count() > group_limit(stored.sparkSession) else join_null_safe
 
 
+def join_measured(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin = "left") -> DataFrame:
+    """A null-safe join that broadcasts ``other`` if it measures small, and otherwise salts the hot keys of ``rows``."""
+    if all(fit_broadcast(other)):
+        return join_null_safe(rows, F.broadcast(other), key, how)
+    return join_salted(rows, other, key, how)
+
+
 def sieve(rows: DataFrame, keys: DataFrame, invert: bool = False) -> DataFrame:
     """The rows that match ``keys`` and by chance a few others, or with ``invert`` all the rest.
 
@@ -134,18 +144,23 @@ def join_few(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoi
 def join_sieved(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin) -> DataFrame:
     """A null-safe, salted join that shuffles only the rows that pass the :func:`sieve` of the stored ``other``."""
     keys = other.selectExpr(*map(quoted, key))
-    joined = join_salted(sieve(rows, keys), other if how in ("inner", "left") else keys.distinct(), key, how)
+    partners = never_broadcast(other if how in ("inner", "left") else keys.distinct())
+    joined = join_for(rows)(sieve(rows, keys), partners, key, how)
     return joined if how in ("inner", "left_semi") else union_all([joined, sieve(rows, keys, invert=True)])
 
 
 def exclude_existing_keys(rows: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``existing``, with nulls equal to each other.
 
-    Against a large table, the new keys are first found from the key columns alone.
+    The new keys are found from the key columns alone. Keys with the same first column, such as the balls of a
+    match, are first compared by a 64-bit checksum, and only those of groups that differ are shuffled.
     """
     offered, known = (side.selectExpr(*map(quoted, key)) for side in (rows, existing))
-    if all(fit_broadcast(known)):
-        return join_null_safe(rows, F.broadcast(known), key, "left_anti")
-    both = union_all([offered, known.selectExpr("*", "true AS _is_known")])
-    counts = both.groupBy(*map(quoted, key)).agg(*named(_known="count(_is_known)"))
-    return join_few(rows, materialize(counts.where("_known = 0").drop("_known")), key, "left_semi")
+    both = union_all([offered.selectExpr("*", "1 AS _sign"), known.selectExpr("*", "-1 AS _sign")])
+    if len(key) > 1:
+        halves = {"_high": f"shiftright({row_digest(key)}, 32)", "_low": f"({row_digest(key)} & 4294967295) - 2147483648"}
+        sums = {name: f"sum(_sign * ({half}))" for name, half in halves.items()}
+        groups = both.groupBy(quoted(key[0])).agg(*named(**sums, _offered="max(_sign) > 0"))
+        both = sieve(both, groups.where("_offered AND (_high != 0 OR _low != 0)").select(quoted(key[0])))
+    signs = both.groupBy(*map(quoted, key)).agg(*named(_sign="min(_sign)"))
+    return join_few(rows, materialize(signs.where("_sign > 0").drop("_sign")), key, "left_semi")

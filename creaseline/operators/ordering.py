@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from creaseline.functions.expressions import listed, named, quoted
-from creaseline.operators.joins import join_null_safe
+from creaseline.operators.joins import join_for, join_null_safe
 from creaseline.session import group_limit
 from creaseline.sources.scratch import materialize
 
@@ -26,11 +26,20 @@ def scan_in_order(
     into even slices, each slice gets its own window, and one summary row per group and slice
     carries the figures across the cuts.
     """
-    totals, previous = totals or {}, previous or {}
     rows = materialize(rows)
-    if not _has_oversized_group(rows, group):
-        return scan_small_groups(rows, group, order, totals, previous)
+    scan = scan_large_groups if _has_oversized_group(rows, group) else scan_small_groups
+    return scan(rows, group, order, totals, previous)
+
 
+def scan_large_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, str] | None = None,
+    previous: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The same as :func:`scan_in_order`, for groups that are known not to fit in a task."""
+    totals, previous = totals or {}, previous or {}
     by_range = rows.repartitionByRange(*map(quoted, [*group, *order]))
     sliced = materialize(by_range.selectExpr("*", "spark_partition_id() AS _slice"))
     piece = [*group, "_slice"]
@@ -102,4 +111,4 @@ def with_standing(
         .select("*", *named(rows_ahead=f"sum(_rows) OVER ({ranked}) - _rows", group_rows=f"sum(_rows) OVER ({whole})"))
         .drop("_rows")
     )
-    return join_null_safe(rows, standings, [*group, *score])
+    return join_for(rows)(rows, standings, [*group, *score])

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,8 +11,8 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.creaseline.broadcastBytes"
 GROUP_ROWS = "spark.creaseline.groupRows"
 
-# Settings that affect speed only, and that the readers apply to any session.
-RUNTIME_DEFAULTS = {
+# Settings that affect speed only, and that a session made elsewhere may want to adopt.
+TUNING = {
     # Deliveries compress about a hundredfold, so a file that Spark takes for too small to split
     # between cores can hold several hundred thousand rows of 120 columns.
     "spark.sql.files.openCostInBytes": "128k",
@@ -21,6 +22,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops repeat the same stage many times. This lets all repeats share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Ten years of monthly partitions are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 
@@ -36,19 +39,13 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **TUNING,
             **(settings or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Give the ``RUNTIME_DEFAULTS`` to a session that has no values of its own for them."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """The measured size in bytes up to which a join side is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
@@ -65,5 +62,5 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     Every job has ended by the time an error is raised, so nothing keeps writing after a failure.
     """
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,9 @@ from creaseline.sources.files import Files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Keep = Callable[[DataFrame], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
+
+_SCOPE: ContextVar[Keep | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +36,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back, for a result that several plans use."""
-    return _round_trip(rows, new_folder(rows.sparkSession, "rows"))
+    """Compute the rows once and read them back, for a result that several plans use.
+
+    The files last until the enclosing :func:`scratch_scope` ends. Outside of one they stay.
+    """
+    return (_SCOPE.get() or _keep_for_good)(rows)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a new path in the shared folder, and remove whatever was written there when the block ends."""
+    root, own_folder = shared_folder(spark), _unique_name("steps")
+    try:
+        yield f"{root}/{own_folder}"
+    finally:
+        Files(spark, root).remove(own_folder)
 
 
 @contextmanager
@@ -41,17 +59,44 @@ def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
 
     Loops use it to cut their lineage at each step without leaving every step behind.
     """
-    root, own_folder = shared_folder(spark), _unique_name("steps")
-    try:
-        yield lambda rows: _round_trip(rows, f"{root}/{own_folder}/{uuid4().hex}")
-    finally:
-        Files(spark, root).remove(own_folder)
+    with temporary_folder(spark) as folder:
+        yield lambda rows: _round_trip(rows, f"{folder}/{uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Keep]:
+    """Remove all that is materialized within the block when it ends.
+
+    The block's result must be stored elsewhere: in a table, or by the yielded function in the enclosing scope.
+    """
+    outside = _SCOPE.get() or _keep_for_good
+    with temporary_tables(spark) as keep:
+        entered = _SCOPE.set(keep)
+        try:
+            yield outside
+        finally:
+            _SCOPE.reset(entered)
+
+
+def frees_scratch(query: Query) -> Query:
+    """Run a query that returns a stored table in a :func:`scratch_scope`."""
+
+    @wraps(query)
+    def scoped(spark: SparkSession, data_dir: str) -> DataFrame:
+        with scratch_scope(spark):
+            return query(spark, data_dir)
+
+    return scoped
 
 
 def _unique_name(label: str) -> str:
     return f"creaseline-{label}-{uuid4().hex}"
 
 
+def _keep_for_good(rows: DataFrame) -> DataFrame:
+    return _round_trip(rows, new_folder(rows.sparkSession, "rows"))
+
+
 def _round_trip(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
