@@ -11,12 +11,21 @@ class Files:
         self._system = self._hadoop_path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root = self._system.makeQualified(self._hadoop_path(root)).toString()
 
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder. A failure to find out is raised."""
+        return self._system.exists(self._path(name))
+
     def names_in(self, name: str) -> list[str]:
         """A folder's entries. A missing folder has none; any other failure is raised."""
-        folder = self._path(name)
-        if not self._system.exists(folder):
+        if not self.exists(name):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(folder))
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(name)))
+
+    def data_sizes(self, name: str) -> dict[str, int]:
+        """The size in bytes of a Parquet file, or of each one in a folder, by name."""
+        folder = name.rpartition("/")[0] if name.endswith(".parquet") else name
+        sizes = {status.getPath().getName(): status.getLen() for status in self._system.listStatus(self._path(name))}
+        return {f"{folder}/{file}": sizes[file] for file in sorted(sizes) if file.endswith(".parquet")}
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -1,42 +1,83 @@
 """The ways in which the warehouse divides its larger tables."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
+
 from creaseline.functions.dates import slot_number
-from creaseline.sources.table import Layout
+
+# The partition of rows whose partition expression is null, and of every row of a plain table.
+DEFAULT_PARTITION = -(2**31)
 
 _KEYS_PER_PERIOD = {"day": 1, "month": 100, "year": 10000}
+_PLAYING_ORDER = ("match_id", "batting_team_id", "innings", "over_in_innings", "delivery_in_over")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are divided between folders, and ordered within files.
+
+    ``partition`` is an integer expression with a modest number of values, such as a month, and is stored
+    as the partition ``column``. Rows with the same value of ``split_by`` go to one file unless they are too
+    many for a task, and each file is sorted by the ``cluster_by`` columns.
+    """
+
+    partition: str
+    column: str = "part"
+    cluster_by: Sequence[str] = ()
+    split_by: str = "0"
+
+    @property
+    def part(self) -> str:
+        """The select-list entry that computes a row's partition."""
+        return f"{self._value} AS {self.column}"
+
+    @property
+    def invariant(self) -> str:
+        """What every stored row satisfies. Told this, Spark also prunes by a given date or match, not only by period."""
+        return f"{self.column} = {self._value}"
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of a file together."""
+        dealt = rows.selectExpr("*", self.part, f"{self.split_by} AS _split").hint("rebalance", self.column, "_split")
+        return dealt.drop(self.column, "_split")
+
+    @property
+    def _value(self) -> str:
+        return f"coalesce(int({self.partition}), {DEFAULT_PARTITION})"
 
 
-def by_match_date(period: str = "month", clustered: bool = True) -> Layout:
-    """Fact rows by the day, month or year of their match.
+def by_match_date(period: str = "month") -> Layout:
+    """Fact rows by ``match_day``, ``match_month`` or ``match_year``: the number yyyyMMdd, yyyyMM or yyyy.
 
-    Clustering keeps the balls of one match and batting team together, in playing order.
+    The balls of one match and batting team lie together, in playing order.
     """
     if period not in _KEYS_PER_PERIOD:
         raise ValueError(f"period must be one of {sorted(_KEYS_PER_PERIOD)}, not {period!r}")
-    order = ["match_id", "batting_team_id", "innings", "over_in_innings", "delivery_in_over"]
     partition = f"match_date_key div {_KEYS_PER_PERIOD[period]}"
-    return Layout(partition, cluster_by=order) if clustered else Layout(partition, split_by="match_id % 4")
+    return Layout(partition, f"match_{period}", _PLAYING_ORDER, split_by="match_id div 4096")
 
 
 def by_match_block(matches: int = 1024, partitions: int = 4096, files: int = 1) -> Layout:
     """Rows by blocks of consecutive match ids, dealt out over a fixed number of partitions.
 
-    Matches in play at one time have nearby ids, so an update touches few partitions. Up to
+    Matches in play at one time have nearby ids, so an update reads few partitions. Up to
     ``files`` tasks write one of them side by side, and more if it is large.
     """
-    return Layout(f"pmod(match_id div {matches}, {partitions})", split_by=f"pmod(match_id, {files})")
+    return Layout(f"pmod(match_id div {matches}, {partitions})", "match_block", split_by=f"pmod(match_id, {files})")
 
 
 MATCH_BLOCKS = by_match_block()
+MATCH_MONTHS = by_match_date()
 
 
 def by_hash(column: str, partitions: int) -> Layout:
     """Rows spread evenly by one column."""
-    return Layout(f"pmod(xxhash64({column}), {partitions})")
+    return Layout(f"pmod(xxhash64({column}), {partitions})", "bucket")
 
 
 def by_time(column: str, span: timedelta, partitions: int = 4096) -> Layout:
     """Rows by spans of a timestamp column, dealt out over a fixed number of partitions."""
-    return Layout(f"pmod({slot_number(column, span)}, {partitions})")
+    return Layout(f"pmod({slot_number(column, span)}, {partitions})", "time_span")

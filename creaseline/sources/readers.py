@@ -1,12 +1,15 @@
 """Reading the delivery source and the other inputs, in batch and as streams."""
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, NullType, StructField, StructType
 
-from creaseline.session import apply_defaults
+from creaseline.functions.expressions import quoted
+from creaseline.sources.files import Files
 from creaseline.sources.schemas import DATE_COLUMNS, DELIVERIES, INPUTS
+from creaseline.sources.table import Table
 
 _OPTIONAL_COLUMNS = DATE_COLUMNS[1:]
 
@@ -15,15 +18,41 @@ class SourceSchemaError(ValueError):
     """The delivery source lacks a column or holds one in an unusable type."""
 
 
-def read_source(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """The delivery source in its declared shape.
+@dataclass(frozen=True)
+class NamedTable:
+    """A table or view of the catalog."""
 
-    ``source`` is a Parquet path (anything with a slash), the name of a table or view, or a DataFrame.
-    """
-    apply_defaults(spark)
+    name: str
+
+
+# Text is a Parquet path.
+Source = str | NamedTable | Table | DataFrame
+
+
+def read_source(spark: SparkSession, source: Source) -> DataFrame:
+    """The delivery source in its declared shape."""
+    return conform(_open(spark, source))
+
+
+def source_query(spark: SparkSession, source: Source) -> str | None:
+    """SQL that gives any session what :func:`read_source` gives, or None if only this session can see the source."""
+    if isinstance(source, str):
+        relation = f"parquet.{quoted(Files(spark, source).root)}"
+    elif isinstance(source, Table):
+        relation = f"({source.query()})"
+    elif isinstance(source, NamedTable) and not spark.catalog.getTable(source.name).isTemporary:
+        relation = source.name
+    else:
+        return None
+    return f"SELECT {', '.join(_declared_columns(_open(spark, source).schema))} FROM {relation}"
+
+
+def _open(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, str):
-        source = spark.read.parquet(source) if "/" in source else spark.read.table(source)
-    return conform(source)
+        return spark.read.parquet(source)
+    if isinstance(source, NamedTable):
+        return spark.read.table(source.name)
+    return source.read() if isinstance(source, Table) else source
 
 
 def conform(raw: DataFrame) -> DataFrame:
@@ -32,9 +61,11 @@ def conform(raw: DataFrame) -> DataFrame:
     Types matter because keys hash the text of values: a limit of ``20.0`` overs would give a
     competition a second key. Only the later match dates, which no model needs, may be absent.
     """
-    if raw.schema == DELIVERIES:
-        return raw
-    found = {field.name.lower(): field.dataType for field in raw.schema}
+    return raw if raw.schema == DELIVERIES else raw.selectExpr(*_declared_columns(raw.schema))
+
+
+def _declared_columns(schema: StructType) -> list[str]:
+    found = {field.name.lower(): field.dataType for field in schema}
     problems = []
     for field in DELIVERIES:
         if field.name not in found and field.name not in _OPTIONAL_COLUMNS:
@@ -43,12 +74,10 @@ def conform(raw: DataFrame) -> DataFrame:
             problems.append(f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}")
     if problems:
         raise SourceSchemaError("Unusable delivery source: " + "; ".join(problems))
-    return raw.selectExpr(
-        *(
-            f"CAST({field.name if field.name in found else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in DELIVERIES
-        )
-    )
+    return [
+        f"CAST({field.name if field.name in found else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in DELIVERIES
+    ]
 
 
 def _is_usable(found: DataType, declared: StructField) -> bool:
@@ -78,7 +107,6 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive in a folder, or replay a single file."""
-    apply_defaults(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,10 +1,11 @@
 """The ways a result is published: as a view, by replacing, by appending and by merging."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from creaseline.operators.joins import exclude_existing_keys, join_few
+from creaseline.sources.scratch import materialize, scratch_scope
 from creaseline.sources.table import Table
 
 
@@ -30,36 +31,19 @@ def append_new_keys(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFr
 
     Stored rows never change. Nulls in a key equal each other, so repeating a load adds nothing.
     """
-    table.append(unstored(rows, table, key))
+    with scratch_scope(table.spark):
+        table.append(unstored(materialize(rows), table, key) if table.exists() else rows)
     return table.read()
 
 
-def replace_keys(rows: DataFrame, table: Table, keys: DataFrame, partitions: Collection[int]) -> DataFrame:
-    """Within some partitions, swap the stored rows that match ``keys`` for ``rows``, and return the table."""
-    kept = join_few(table.read(partitions), keys, keys.columns, "left_anti")
-    table.replace_partitions(kept.unionByName(rows), partitions)
-    return table.read()
-
-
-def merge_on_key(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+def merge_on_key(rows: DataFrame, table: Table, key: Sequence[str], within: Column | None = None) -> DataFrame:
     """Let the rows replace all stored rows of their keys, wherever those lie, and return the table.
 
     Only partitions that lose or gain a row are rewritten. ``rows`` is read several times and should be stored.
+    ``within`` is a condition that all rows of these keys meet, by which the search for them can skip files.
     """
-    keys = rows.select(*key)
-    outdated = join_few(table.read(), keys, key, "left_semi")
-    return replace_keys(rows, table, keys, table.partitions_of(outdated.unionByName(rows)))
-
-
-def fold_into(
-    rows: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-) -> set[int]:
-    """Upsert: rewrite the partitions that the rows fall in, and return which they were.
-
-    ``combine`` gets those partitions' stored rows together with the new ones and returns what is
-    to be stored. Rows that it combines must belong to the same partition.
-    """
-    touched = table.partitions_of(rows)
-    together = table.read(touched).unionByName(rows) if table.exists() else rows
-    table.replace_partitions(combine(together), touched, batch_id)
-    return touched
+    keys, stored = rows.select(*key), table.read()
+    outdated = join_few(stored if within is None else stored.where(within), keys, key, "left_semi")
+    partitions = table.partitions_of(outdated.unionByName(rows))
+    table.replace_partitions(join_few(table.read(partitions), keys, key, "left_anti").unionByName(rows), partitions)
+    return table.read()

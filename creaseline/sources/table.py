@@ -4,59 +4,37 @@ Spark's own ``overwrite`` deletes before it writes and its ``append`` reveals fi
 a run that dies leaves a table that looks finished but is not. Here every write goes to a new
 folder, and counts only once a small numbered commit file lists that folder::
 
-    <table>/data/<write id>/[part=<n>/]*.parquet
+    <table>/data/write_id=<id>/[<partition column>=<n>/]*.parquet
     <table>/commits/0000000007.json
 
-Nothing is ever deleted, so a DataFrame read earlier stays valid while the table moves on. A table
+Writes delete nothing, so a DataFrame read earlier stays valid while the table moves on. A table
 has one writer at a time.
 """
 
 import json
-import re
-from collections.abc import Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creaseline.functions.expressions import quoted
+from creaseline.functions.expressions import listed, literal, quoted
 from creaseline.sources.files import Files
+from creaseline.sources.layouts import DEFAULT_PARTITION, Layout
 
 BATCH, STREAM = "batch", "stream"
 
-# The partition of rows whose partition expression is null, and of every row of a plain table.
-DEFAULT_PARTITION = -(2**31)
+# The folders that this process has written, and the only ones that it may free.
+_OWN_WRITES: set[str] = set()
 
 
 @dataclass(frozen=True)
-class Layout:
-    """How a table's rows are divided between folders, and ordered within them.
-
-    ``partition`` is an integer expression with a modest number of values, such as a month. Its rows
-    are either sorted by the ``cluster_by`` columns, or dealt over files by the ``split_by`` expression.
-    """
-
-    partition: str
-    cluster_by: Sequence[str] = ()
-    split_by: str = "0"
-
-    @property
-    def part(self) -> str:
-        """The select-list entry that computes a row's partition."""
-        return f"coalesce(bigint({self.partition}), {DEFAULT_PARTITION}) AS part"
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring a partition's rows together. Either way, a large one is split between tasks."""
-        rows = rows.selectExpr("*", self.part)
-        if not self.cluster_by:
-            return rows.selectExpr("*", f"{self.split_by} AS _split").hint("rebalance", "part", "_split").drop("_split")
-        return rows.repartitionByRange("part", *self.cluster_by).sortWithinPartitions("part", *self.cluster_by)
-
-
-@dataclass(frozen=True)
-class Folder:
-    """The files that one write gave to one partition."""
+class Entry:
+    """A folder or file with rows that one write gave to one partition."""
 
     path: str
     partition: int
@@ -65,12 +43,12 @@ class Folder:
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished state of a table. ``batch_id`` is the last stream batch that it includes."""
+    """A finished state of a table. ``batch_id`` is the last numbered batch or run that it includes."""
 
     number: int
     schema: dict
     layout: Layout | None
-    folders: list[Folder]
+    entries: list[Entry]
     batch_id: int | None
 
 
@@ -83,98 +61,128 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.path = path
-        self._files = Files(spark, path)
-        self._commit = self._latest_commit() or Commit(0, {}, layout, [], None)
+        self.files = Files(spark, path)
+        self.commit = self._latest_commit() or Commit(0, {}, layout, [], None)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._commit.number > 0
+        return self.commit.number > 0
 
     def includes_batch(self, batch_id: int) -> bool:
-        """Whether a write has finished for this stream batch or a later one."""
-        return self._commit.batch_id is not None and batch_id <= self._commit.batch_id
+        """Whether a write has finished for this batch or a later one."""
+        return self.commit.batch_id is not None and batch_id <= self.commit.batch_id
 
     def read(self, partitions: Collection[int] | None = None, origin: str | None = None) -> DataFrame:
-        """The rows as they are now, optionally only some partitions or those of one origin."""
+        """The rows as they are now, optionally only some partitions or those of one origin.
+
+        The partition column is not among the result's columns, but a filter may name it, and Spark then prunes.
+        """
+        wanted = (entry for entry in self.commit.entries if partitions is None or entry.partition in partitions)
+        return self.read_entries([entry for entry in wanted if origin in (None, entry.origin)])
+
+    def read_entries(self, entries: Sequence[Entry]) -> DataFrame:
+        """The rows of some of the table's folders or files."""
         if not self.exists():
             raise FileNotFoundError(f"No finished table at {self.path}")
-        paths = [
-            f"{self.path}/{folder.path}"
-            for folder in self._commit.folders
-            if (partitions is None or folder.partition in partitions) and origin in (None, folder.origin)
-        ]
-        return self.spark.read.schema(StructType.fromJson(self._commit.schema)).parquet(*paths)
+        schema, layout = StructType.fromJson(self.commit.schema), self.commit.layout
+        reader, paths = self.spark.read.schema(schema), [f"{self.files.root}/{entry.path}" for entry in entries]
+        if not (layout and entries):
+            return reader.parquet(*paths)
+        partitioned = reader.option("basePath", f"{self.files.root}/data").parquet(*paths)
+        return partitioned.where(layout.invariant).drop("write_id", layout.column)
+
+    def query(self) -> str:
+        """SQL for the rows as they are now, followed by the partition column if there is one."""
+        schema, layout = StructType.fromJson(self.commit.schema), self.commit.layout
+        if not self.commit.entries:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+            return f"SELECT *{f', {layout.part}' if layout else ''} FROM (SELECT {', '.join(nulls)}) WHERE false"
+        files = "parquet." + quoted(self.files.root + "/{" + ",".join(entry.path for entry in self.commit.entries) + "}")
+        if not layout:
+            return f"SELECT * FROM {files}"
+        base = literal(f"{self.files.root}/data")
+        return f"SELECT {listed([*schema.names, layout.column])} FROM {files} WITH (basePath = {base}) WHERE {layout.invariant}"
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions in which these rows are, or would be, stored."""
-        if self._commit.layout is None:
+        if self.commit.layout is None:
             return {DEFAULT_PARTITION}
-        return {row.part for row in rows.selectExpr(self._commit.layout.part).distinct().collect()}
+        return {part for part, in rows.selectExpr(self.commit.layout.part).distinct().collect()}
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content."""
-        self._publish(rows, self._write(rows, BATCH), self._commit.batch_id)
+        self._publish(rows, self._write(self.arranged(rows), BATCH), None)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int], batch_id: int | None = None) -> None:
         """Swap the content of some partitions for these rows; the others are not touched."""
-        kept = [folder for folder in self._commit.folders if folder.partition not in partitions]
-        written = self._write(self._checked(rows), BATCH)
-        self._publish(rows, kept + written, self._commit.batch_id if batch_id is None else batch_id)
-
-    def append(self, rows: DataFrame, origin: str = BATCH) -> None:
-        """Add rows, noting where they came from."""
-        written = self._write(self._checked(rows), origin)
-        self._publish(rows, self._commit.folders + written, self._commit.batch_id)
-
-    def compact(self) -> None:
-        """Rewrite the rows into few, well-sized files, as is worth doing after many small appends."""
-        folders = []
-        for origin in sorted({folder.origin for folder in self._commit.folders}):
-            folders += self._write(self.read(origin=origin).hint("rebalance"), origin)
-        self._publish(self.read(), folders, self._commit.batch_id)
-
-    def register(self, view: str) -> None:
-        """Point a lasting catalog view at the rows as they are now, for readers who have only SQL."""
-        if self._commit.folders:
-            pattern = self._files.root + "/{" + ",".join(folder.path for folder in self._commit.folders) + "}"
-            query = f"SELECT * FROM parquet.{quoted(pattern)}"
-        else:
-            columns = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.read().dtypes)
-            query = f"SELECT {', '.join(columns)} WHERE false"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-
-    def unused_folders(self) -> list[str]:
-        """Writes that were superseded or never finished, for a retention job to expire."""
-        in_use = {folder.path.split("/")[1] for folder in self._commit.folders}
-        return [f"{self.path}/data/{name}" for name in self._files.names_in("data") if name not in in_use]
-
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        if self.exists():
-            stored, given = StructType.fromJson(self._commit.schema).simpleString(), rows.schema.simpleString()
-            if stored != given:
-                raise ValueError(f"{self.path} holds {stored}, not {given}")
-        return rows
-
-    def _write(self, rows: DataFrame, origin: str) -> list[Folder]:
-        name, layout = f"data/{uuid4().hex}", self._commit.layout
+        kept = [entry for entry in self.commit.entries if entry.partition not in partitions]
+        self.rewrite(kept, self.arranged(rows), BATCH, batch_id)
+
+    def append(self, rows: DataFrame, origin: str = BATCH, batch_id: int | None = None) -> None:
+        """Add rows, noting where they came from. A batch that the table includes already is not added again."""
+        if batch_id is None or not self.includes_batch(batch_id):
+            self.rewrite(self.commit.entries, self.arranged(rows), origin, batch_id)
+
+    def rewrite(self, kept: Sequence[Entry], rows: DataFrame, origin: str, batch_id: int | None = None) -> None:
+        """Let the table be the ``kept`` entries and these rows, which are written as they are partitioned and sorted."""
+        stored = StructType.fromJson(self.commit.schema) if self.exists() else rows.schema
+        if stored.simpleString() != rows.schema.simpleString():
+            raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+        self._publish(rows, [*kept, *self._write(rows, origin)], batch_id)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt to tasks as the layout asks."""
+        return self.commit.layout.arrange(rows) if self.commit.layout else rows
+
+    def unused_paths(self) -> list[str]:
+        """What was superseded or never finished, for a retention job to expire."""
+        return [f"{self.path}/{name}" for name in self._unused()]
+
+    def free_unused(self) -> None:
+        """Delete those of the :meth:`unused_paths` that this process wrote. Earlier reads may then fail."""
+        for name in list(self._unused()):
+            if name.split("/")[1] in _OWN_WRITES:
+                self.files.remove(name)
+
+    def _unused(self) -> Iterator[str]:
+        live = {entry.path for entry in self.commit.entries}
+        above = {"data", *(str(parent) for path in live for parent in PurePosixPath(path).parents[:-1])}
+        for folder in sorted(above):
+            names = (f"{folder}/{name}" for name in self.files.names_in(folder) if not name.startswith("_"))
+            yield from (name for name in names if name not in live and name not in above)
+
+    def _write(self, rows: DataFrame, origin: str) -> list[Entry]:
+        _OWN_WRITES.add(own := f"write_id=w{uuid4().hex}")
+        name, layout = f"data/{own}", self.commit.layout
         if layout is None:
             rows.write.parquet(f"{self.path}/{name}")
-            return [Folder(name, DEFAULT_PARTITION, origin)]
-        layout.arrange(rows).write.partitionBy("part").parquet(f"{self.path}/{name}")
-        parts = [entry for entry in self._files.names_in(name) if entry.startswith("part=")]
-        return [Folder(f"{name}/{part}", int(part.removeprefix("part=")), origin) for part in parts]
-
-    def _publish(self, rows: DataFrame, folders: list[Folder], batch_id: int | None) -> None:
-        commit = Commit(self._commit.number + 1, rows.schema.jsonValue(), self._commit.layout, folders, batch_id)
-        name, draft = f"commits/{commit.number:010d}.json", f"commits/{uuid4().hex}.draft"
-        self._files.publish_text(name, json.dumps(asdict(commit)), draft)
-        self._commit = commit
+            return [Entry(name, DEFAULT_PARTITION, origin)]
+        in_order = rows.selectExpr("*", layout.part).sortWithinPartitions(layout.column, *layout.cluster_by)
+        in_order.write.partitionBy(layout.column).parquet(f"{self.path}/{name}")
+        parts = [entry for entry in self.files.names_in(name) if entry.startswith(f"{layout.column}=")]
+        return [Entry(f"{name}/{part}", int(part.partition("=")[2]), origin) for part in parts]
+
+    def _publish(self, rows: DataFrame, entries: list[Entry], batch_id: int | None) -> None:
+        batch_id = self.commit.batch_id if batch_id is None else batch_id
+        commit = Commit(self.commit.number + 1, rows.schema.jsonValue(), self.commit.layout, entries, batch_id)
+        self.files.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)), f"commits/{uuid4().hex}.draft")
+        self.commit = commit
 
     def _latest_commit(self) -> Commit | None:
-        names = [name for name in self._files.names_in("commits") if re.fullmatch(r"\d+\.json", name)]
-        if not names:
+        """Commits are numbered without gaps, so a few probes find the last however many there are."""
+
+        def is_missing(number: int) -> bool:
+            return not self.files.exists(_commit_name(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        if beyond == 1:
             return None
-        fields = json.loads(self._files.read_text(f"commits/{max(names)}"))
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        fields = json.loads(self.files.read_text(_commit_name(latest)))
         fields["layout"] = fields["layout"] and Layout(**fields["layout"])
-        fields["folders"] = [Folder(**folder) for folder in fields["folders"]]
+        fields["entries"] = [Entry(**entry) for entry in fields["entries"]]
         return Commit(**fields)
+
+
+def _commit_name(number: int) -> str:
+    return f"commits/{number:010d}.json"
