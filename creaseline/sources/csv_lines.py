@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField
 
 from creaseline.functions.expressions import literal, named
+from creaseline.operators.joins import join_measured
 from creaseline.sources.schemas import DELIVERIES
 
 HEADER = ",".join(DELIVERIES.names)
 
-_UNSPLIT = "_unsplit"
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _TYPED_FIELDS = [field for field in DELIVERIES if field.dataType != StringType()]
 
 
@@ -21,20 +22,33 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``delivery``, the typed row in ``line_text``, and ``problem``, null for a sound line.
 
-    Header lines are dropped. A problem is ``empty_line``, ``wrong_field_count``, or ``bad_value:``
-    and the columns that hold no whole number or no ``true`` or ``false``. Empty fields are null.
+    Header lines are dropped. In a file without the expected one, which must be line 1 where lines have a
+    ``line_number``, every line has the problem ``wrong_header``. The others are ``empty_line``, ``bad_quoting``,
+    ``wrong_field_count``, or ``bad_value:`` and the columns that hold no whole number or no ``true`` or
+    ``false``. An empty field is null, but in a text column ``""`` is the empty text.
     """
-    as_text = ", ".join(f"{name} STRING" for name in [*DELIVERIES.names, _UNSPLIT])
-    fields = F.from_csv("line_text", as_text, {"escape": '"', "columnNameOfCorruptRecord": _UNSPLIT})
+    line = F.col("line_text")
+    is_header = line.contains(DELIVERIES.names[0]) & (F.translate(line, '\ufeff"', "") == HEADER)
+    is_first = F.col("line_number") == 1 if "line_number" in lines.columns else F.lit(True)
+    headed = lines.where(is_first & is_header).selectExpr("file_name", "true AS has_header").distinct()
+
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    unquoted = F.expr("""transform(written, text -> CASE WHEN startswith(text, '"')
+        THEN replace(substr(text, 2, length(text) - 2), '""', '"') WHEN text != '' THEN text END)""")
     # A generator keeps the optimizer from copying the parser into each expression that reads a field.
-    split = lines.where(F.col("line_text") != HEADER).select("*", F.explode_outer(F.array(fields)).alias("fields"))
+    split = (
+        join_measured(lines.where(~is_header), headed, ["file_name"])
+        .withColumn("written", written)
+        .select(*lines.columns, "has_header", F.explode_outer(F.array(unquoted)).alias("fields"))
+    )
     unreadable = ", ".join(
-        f"if(fields.{field.name} IS NOT NULL AND {_typed(field)} IS NULL, {literal(field.name)}, NULL)"
-        for field in _TYPED_FIELDS
+        f"if({_text(field)} != '' AND {_typed(field)} IS NULL, {literal(field.name)}, NULL)" for field in _TYPED_FIELDS
     )
     problem = f"""
-        CASE WHEN trim(line_text) = '' THEN 'empty_line'
-             WHEN fields.{_UNSPLIT} IS NOT NULL THEN 'wrong_field_count'
+        CASE WHEN has_header IS NULL THEN 'wrong_header'
+             WHEN trim(line_text) = '' THEN 'empty_line'
+             WHEN line_text NOT RLIKE {literal(rf"^{_FIELD}(?:,{_FIELD})*+\z")} THEN 'bad_quoting'
+             WHEN size(fields) != {len(DELIVERIES)} THEN 'wrong_field_count'
              ELSE 'bad_value:' || nullif(concat_ws(',', {unreadable}), '') END"""
     delivery = ", ".join(f"{_typed(field)} AS {field.name}" for field in DELIVERIES)
     return split.select(*lines.columns, *named(problem=problem, delivery=f"struct({delivery})"))
@@ -50,8 +64,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").drop("delivery")
 
 
+def _text(field: StructField) -> str:
+    return f"get(fields, {DELIVERIES.names.index(field.name)})"
+
+
 def _typed(field: StructField) -> str:
-    text = f"fields.{field.name}"
     if field.dataType == BooleanType():
-        return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
-    return f"try_cast({text} AS {field.dataType.simpleString()})"
+        return f"CASE lower({_text(field)}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"try_cast({_text(field)} AS {field.dataType.simpleString()})"

@@ -4,13 +4,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from creaseline.session import concurrently
 from creaseline.sources import csv_lines
-from creaseline.sources.readers import SourceSchemaError, read_source
-from creaseline.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder, temporary_tables
-from creaseline.sources.sinks import append_new_keys, fold_into, merge_on_key
-from creaseline.sources.table import STREAM, Layout, Table
+from creaseline.sources.layouts import Layout
+from creaseline.sources.patches import PatchedTable
+from creaseline.sources.readers import NamedTable, SourceSchemaError, read_source, read_stream, source_query
+from creaseline.sources.schemas import DELIVERIES
+from creaseline.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder, temporary_tables
+from creaseline.sources.sinks import append_new_keys, merge_on_key
+from creaseline.sources.table import STREAM, Table
+from creaseline.sources.upkeep import compact, merge_recent
 from tests.builders import frame, short_match, values, write_file
 from tests.compare import assert_same, rows_of
+from tests.faults import Crash, crash_on_commit
 
 BY_TENS = Layout("key div 10")
 
@@ -23,7 +29,18 @@ def pairs(spark):
 def test_source_reads_alike_from_a_path_and_a_name(spark, tmp_path):
     frame(spark, short_match()).createOrReplaceTempView("named_source")
     path = write_file(tmp_path / "raw.parquet", short_match())
-    assert_same(read_source(spark, path), read_source(spark, "named_source"))
+    assert_same(read_source(spark, path), read_source(spark, NamedTable("named_source")))
+    assert_same(spark.newSession().sql(source_query(spark, path)), read_source(spark, path))
+    assert source_query(spark, NamedTable("named_source")) is None
+
+
+def test_reading_changes_no_setting(spark, tmp_path):
+    session, path = spark.newSession(), write_file(tmp_path / "raw.parquet", short_match())
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    before = dict(session.conf.getAll)
+    read_source(session, path)
+    read_stream(session, path, DELIVERIES)
+    assert dict(session.conf.getAll) == before
 
 
 def test_harmless_differences_of_shape_are_evened_out(spark):
@@ -47,6 +64,28 @@ def test_export_files_are_split_into_deliveries_and_rejected_lines(spark, tmp_pa
     assert rows_of(csv_lines.rejected_lines(parsed)) == [("export.csv", "7,1", "wrong_field_count")]
 
 
+def test_exports_with_a_cut_quote_a_reordered_header_and_a_quoted_empty_text(spark, tmp_path):
+    def line(**fields: str) -> str:
+        return ",".join(fields.get(name, "") for name in DELIVERIES.names)
+
+    wicket = line(match_id="1", wicket_kind='""', innings='""', city='"a ""b"""', batter='O"Neil')
+    cut = line(match_id="2", replacement_reason='"cut sh')
+    swapped = csv_lines.HEADER.replace("batter,bowler", "bowler,batter")
+    (tmp_path / "sound.csv").write_text("\n".join([csv_lines.HEADER, wicket, cut]))
+    (tmp_path / "swapped.csv").write_text("\n".join([swapped, line(match_id="3")]))
+    parsed = csv_lines.parse_lines(csv_lines.read_lines(spark, str(tmp_path)))
+    sound = rows_of(csv_lines.sound_deliveries(parsed), "match_id", "wicket_kind", "innings", "city", "batter", "bowler")
+    assert sound == [(1, "", None, 'a "b"', 'O"Neil', None)]
+    problems = rows_of(csv_lines.rejected_lines(parsed), "file_name", "problem")
+    assert problems == [("sound.csv", "bad_quoting"), ("swapped.csv", "wrong_header"), ("swapped.csv", "wrong_header")]
+
+
+def test_a_scope_frees_what_its_threads_materialize(spark):
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: materialize(spark.range(3)))
+    assert not any(Path(file.removeprefix("file://")).exists() for file in inside.inputFiles())
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in materialize(spark.range(3)).inputFiles())
 
@@ -71,7 +110,7 @@ def test_replacing_a_table_leaves_earlier_reads_valid(spark, tmp_path, pairs):
     table.replace(pairs((2, "new")))
     assert rows_of(Table(spark, str(tmp_path)).read()) == [(2, "new")]
     assert rows_of(earlier) == [(1, "old")]
-    assert len(table.unused_folders()) == 1
+    assert len(table.unused_paths()) == 1
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path, pairs):
@@ -126,29 +165,84 @@ def test_merging_rewrites_only_the_partitions_concerned(spark, tmp_path, pairs):
     assert table.read([1]).inputFiles() == untouched and not table.read([0]).inputFiles()
 
 
-def test_folding_combines_stored_and_new_rows(spark, tmp_path, pairs):
-    table = Table(spark, str(tmp_path), BY_TENS)
-    assert fold_into(pairs((1, "a"), (11, "b")), table, lambda rows: rows.distinct(), batch_id=0) == {0, 1}
-    assert fold_into(pairs((1, "a"), (2, "c")), table, lambda rows: rows.distinct(), batch_id=1) == {0}
+def test_a_batch_is_appended_once(spark, tmp_path, pairs):
+    for batch_id, key in [(0, 1), (1, 2), (1, 2)]:
+        Table(spark, str(tmp_path), BY_TENS).append(pairs((key, "a")), STREAM, batch_id)
     reopened = Table(spark, str(tmp_path))
-    assert rows_of(reopened.read()) == [(1, "a"), (2, "c"), (11, "b")]
+    assert rows_of(reopened.read()) == [(1, "a"), (2, "a")]
     assert reopened.includes_batch(1) and not reopened.includes_batch(2)
 
 
+def test_patches_replace_and_empty_groups_and_are_merged_without_the_large_first_write(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr("creaseline.sources.upkeep._WRITES_PER_PARTITION", 2)
+    expected = {1: [str(number**9) for number in range(5000)], 2: ["old"], 3: ["old"], 11: ["old"], None: ["old"]}
+    patched = PatchedTable(Table(spark, str(tmp_path), BY_TENS), ["key"])
+
+    def rows(groups: dict):
+        return pairs(*((key, value) for key, values in groups.items() for value in values))
+
+    patched.replace(rows(expected))
+    large = patched.read([0]).inputFiles()
+    for step, emptied in enumerate([2, 11, 12, None]):
+        changes = {3: [f"v{step}"] * 2, 12: [f"v{step}"], emptied: []}
+        patched.replace_groups(rows(changes), pairs(*((key, None) for key in changes)))
+        expected |= changes
+        assert_same(patched.read(), rows(expected))
+    assert set(large) < set(patched.read([0]).inputFiles()) and len(patched.table.commit.entries) <= 6
+
+
+def test_a_log_stays_a_few_writes_long(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr("creaseline.sources.upkeep._WRITES_PER_PARTITION", 2)
+    table = Table(spark, str(tmp_path))
+    for key in range(7):
+        table.append(pairs((key, "a")), STREAM)
+        merge_recent(table, STREAM)
+    assert rows_of(table.read(), "key") == list(zip(range(7)))
+    assert len(table.commit.entries) <= 2 and len(table.unused_paths()) <= 3
+
+
+def test_compacting_merges_small_files_only_and_survives_a_failure(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), Layout("key div 10", cluster_by=["key"]))
+    large = spark.range(0, 10_000, numPartitions=2).selectExpr("1 AS key", "md5(string(id)) AS value")
+    table.rewrite([], large.union(pairs((5, "small"), (11, "alone"))), "batch")
+    table.append(pairs((4, "small"), (None, "small")))
+    table.append(pairs((None, "small")))
+    rows, files = table.read().toArrow(), set(table.read().inputFiles())
+
+    with crash_on_commit(table.path), pytest.raises(Crash):
+        compact(table, target_bytes=20_000)
+    assert set(Table(spark, table.path).read().inputFiles()) == files
+    compact(table, target_bytes=20_000)
+    table.free_unused()
+    merged = set(table.read().inputFiles())
+    assert_same(table.read(), rows)
+    assert len(files) == 7 and len(merged) == len(list(tmp_path.rglob("*.parquet"))) == 5 and len(merged & files) == 3
+    compact(table, target_bytes=20_000)
+    assert set(table.read().inputFiles()) == merged
+
+
+def test_only_what_this_process_wrote_is_freed(spark, tmp_path, pairs):
+    (tmp_path / "data" / "write_id=earlier").mkdir(parents=True)
+    table = Table(spark, str(tmp_path))
+    for value in ("old", "new"):
+        table.replace(pairs((1, value)))
+    table.free_unused()
+    assert table.unused_paths() == [f"{tmp_path}/data/write_id=earlier"] and rows_of(table.read()) == [(1, "new")]
+
+
 def test_compacting_keeps_rows_and_origins(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path))
     table.append(pairs((0, "loaded")))
     for key in (1, 2, 3):
         table.append(pairs((key, "streamed")), STREAM)
-    table.compact()
+    compact(table)
     assert len(table.read().inputFiles()) == 2 and table.read().count() == 4
     assert rows_of(table.read(origin=STREAM), "key") == [(1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a"), (11, "b")]])
-def test_a_registered_table_shows_only_its_current_rows(spark, tmp_path, pairs, rows):
+def test_the_sql_of_a_table_shows_only_its_current_rows(spark, tmp_path, pairs, rows):
     table = Table(spark, str(tmp_path), BY_TENS)
     table.replace(pairs((2, "superseded")))
     table.replace(pairs(*rows))
-    table.register("default.registered")
-    assert_same(spark.newSession().table("default.registered"), pairs(*rows))
+    assert_same(spark.newSession().sql(table.query()), pairs(*rows).selectExpr("*", "int(key div 10) AS part"))
