@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current from arriving deliveries and the scorers' live feeds.
 
 A correction may come days late and must still count, so there is no watermark after which state
-could be dropped. State therefore lives in partitioned tables rather than in executors' state stores,
-and a batch rewrites only the partitions that it touches.
+could be dropped. State therefore lives in partitioned tables rather than in executors' state stores.
+A batch appends its own messages, and writes output only for the innings, matches or hours that they concern.
 """

@@ -1,13 +1,19 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from creaseline.sources.table import Layout, Table
+from creaseline.operators.joins import join_few
+from creaseline.operators.reshape import distinct_rows
+from creaseline.sources.layouts import Layout
+from creaseline.sources.patches import PatchedTable
+from creaseline.sources.scratch import scratch_scope
+from creaseline.sources.table import STREAM, Table
+from creaseline.sources.upkeep import merge_recent
 
 
 class StreamJob(ABC):
@@ -17,7 +23,7 @@ class StreamJob(ABC):
     :meth:`absorb` is written so that a replay completes that batch and doubles nothing.
     """
 
-    output: Table
+    output: Table | PatchedTable
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
@@ -33,7 +39,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow the stream from where the checkpoint left off. ``trigger`` is as for ``writeStream.trigger``."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self.absorb)
+
+        def absorb(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.absorb(batch, batch_id)
+
+        writer = self.prepare(stream).writeStream.foreachBatch(absorb)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.target}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -51,6 +62,39 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.target}/{name}", layout)
 
 
+class GroupSummary(StreamJob):
+    """Logs the messages, and summarises anew only the groups of them that a batch adds to.
+
+    The messages of a ``group`` must lie in one partition of the layout.
+    """
+
+    group: Sequence[str]
+
+    def __init__(self, spark: SparkSession, target: str, output: str, layout: Layout):
+        super().__init__(spark, target)
+        self.messages = self._table("messages", layout)
+        self.output = PatchedTable(self._table(output, layout), self.group)
+
+    @abstractmethod
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        """The output rows for all the messages of some groups, redelivered and outdated ones included."""
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        log(self.messages, batch, batch_id)
+        if not self.output.exists():
+            self.output.replace(self.summarise(self.messages.read()))
+            return
+        with cached(distinct_rows(batch, self.group)) as groups:
+            messages = join_few(self.messages.read(self.messages.partitions_of(groups)), groups, self.group, "left_semi")
+            self.output.replace_groups(self.summarise(messages), groups)
+
+
+def log(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows, once however often the batch is replayed."""
+    table.append(rows, STREAM, batch_id)
+    merge_recent(table, STREAM)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows at hand while several jobs read them."""

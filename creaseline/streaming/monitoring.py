@@ -1,16 +1,15 @@
 """Watching the feed itself: how fresh it is, and when play stops."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.functions.dates import micros, slot_number, slot_start
 from creaseline.functions.expressions import named
 from creaseline.session import concurrently
-from creaseline.sources.layouts import MATCH_BLOCKS, by_time
-from creaseline.sources.sinks import fold_into
-from creaseline.sources.table import Layout
-from creaseline.streaming.job import StreamJob
+from creaseline.sources.layouts import MATCH_BLOCKS, Layout, by_time
+from creaseline.streaming.job import GroupSummary, log
 
 LATE_AFTER = timedelta(seconds=60)
 SET_ASIDE_AFTER = timedelta(hours=1)
@@ -20,30 +19,20 @@ _HOUR = timedelta(hours=1)
 _DELAY = "(unix_micros(received_at) - unix_micros(bowled_at))"
 
 
-class FeedFreshness(StreamJob):
+class FeedFreshness(GroupSummary):
     """Keeps each UTC hour's messages, redeliveries and delays."""
 
+    group = ("hour_start",)
+
     def __init__(self, spark: SparkSession, target: str, partition_span: timedelta = timedelta(days=1)):
-        super().__init__(spark, target)
-        layout = by_time("hour_start", partition_span)
-        self.messages = self._table("messages", layout)
-        self.output = self._table("hours", layout)
+        super().__init__(spark, target, "hours", by_time("hour_start", partition_span))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = slot_start(slot_number("received_at", _HOUR), _HOUR)
-        return stream.select("message_id", *named(hour_start=hour, delay=_DELAY, copies="1L"))
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch must not pass for redeliveries.
-        if self.messages.includes_batch(batch_id):
-            touched = self.messages.partitions_of(batch)
-        else:
-            touched = fold_into(batch, self.messages, _count_copies, batch_id)
-        self.output.replace_partitions(_hourly_figures(self.messages.read(touched)), touched)
-
+        return stream.select("message_id", *named(hour_start=hour, delay=_DELAY))
 
-def _count_copies(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("message_id", "hour_start", "delay").agg(*named(copies="sum(copies)"))
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        return _hourly_figures(messages.groupBy(*messages.columns).agg(*named(copies="count(*)")))
 
 
 def _hourly_figures(messages: DataFrame) -> DataFrame:
@@ -58,31 +47,34 @@ def _hourly_figures(messages: DataFrame) -> DataFrame:
     )
 
 
-class PlaySessions(StreamJob):
+class PlaySessions(GroupSummary):
     """Keeps each match's uninterrupted periods of play. A delayed message can unite two of them.
 
     Messages without a match or a time, or over an hour late, go to the ``set_aside`` table instead.
     """
 
+    group = ("match_id",)
+
     def __init__(self, spark: SparkSession, target: str, layout: Layout = MATCH_BLOCKS):
-        super().__init__(spark, target)
-        self.messages = self._table("messages", layout)
+        super().__init__(spark, target, "sessions", layout)
         self.set_aside = self._table("set_aside", layout)
-        self.output = self._table("sessions", layout)
+
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        return play_sessions(messages.distinct())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         is_usable = f"coalesce(match_id IS NOT NULL AND {_DELAY} <= {micros(SET_ASIDE_AFTER)}, false)"
         usable = batch.where(is_usable).select("message_id", "match_id", "bowled_at", "innings")
-        touched, _ = concurrently(
+        concurrently(
             self.spark,
-            lambda: fold_into(usable, self.messages, _without_copies),
-            lambda: fold_into(batch.where(f"NOT {is_usable}"), self.set_aside, _without_copies),
+            partial(super().absorb, usable, batch_id),
+            partial(self._set_aside, batch.where(f"NOT {is_usable}").distinct(), batch_id),
         )
-        self.output.replace_partitions(play_sessions(self.messages.read(touched)), touched)
-
 
-def _without_copies(messages: DataFrame) -> DataFrame:
-    return messages.distinct()
+    def _set_aside(self, messages: DataFrame, batch_id: int) -> None:
+        if self.set_aside.exists():
+            messages = messages.subtract(self.set_aside.read(self.set_aside.partitions_of(messages)))
+        log(self.set_aside, messages, batch_id)
 
 
 def play_sessions(messages: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.models.records import match_records
 from creaseline.models.star import Star
 from creaseline.session import concurrently
+from creaseline.sources.layouts import by_match_block
 from creaseline.sources.readers import read_deliveries, read_input, stream_input
-from creaseline.sources.scratch import materialize, new_folder
+from creaseline.sources.scratch import frees_scratch, materialize, new_folder
 from creaseline.sources.table import Table
 from creaseline.streaming.monitoring import FeedFreshness, PlaySessions
 from creaseline.streaming.reviews import ReviewMatcher, combine_feeds
@@ -19,12 +20,13 @@ from creaseline.streaming.warehouse import FactAppender, PlayerRegister
 _REPLAY_SPAN = timedelta(days=30)
 
 
+@frees_scratch
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, stream the next extract into it, and return the rows that were appended."""
     source, extract = read_deliveries(spark, data_dir), read_input(spark, data_dir, "raw_deliveries_next")
     loaded, expected = concurrently(spark, lambda: Star.of(source), lambda: Star.of(extract))
     target = new_folder(spark, "fact-stream")
-    fact = Table(spark, f"{target}/fct_deliveries")
+    fact = Table(spark, f"{target}/fct_deliveries", by_match_block(files=4))
     dimensions, _ = concurrently(
         spark,
         lambda: loaded.dimensions.union(expected.dimensions).map(lambda _, rows: materialize(rows)),
@@ -49,6 +51,7 @@ def stream_batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return LiveBatting(spark, new_folder(spark, "batting")).catch_up(stream_input(spark, data_dir, "ball_feed"))
 
 
+@frees_scratch
 def stream_venue_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ground's rolling half-hour scoring, with grounds taken from the stored deliveries."""
     venues = materialize(match_records(read_deliveries(spark, data_dir), "venue"))

@@ -5,13 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.functions.dates import micros, slot_number
-from creaseline.operators.reshape import filter_not_null, union_all
-from creaseline.session import concurrently
-from creaseline.sources.layouts import MATCH_BLOCKS
+from creaseline.operators.reshape import distinct_rows, filter_not_null, union_all
+from creaseline.sources.layouts import MATCH_BLOCKS, Layout
 from creaseline.sources.schemas import BALL_KEY
-from creaseline.sources.sinks import fold_into
-from creaseline.sources.table import Layout
-from creaseline.streaming.job import StreamJob
+from creaseline.streaming.job import GroupSummary
 
 DECISION_WINDOW = timedelta(seconds=300)
 
@@ -24,28 +21,20 @@ def combine_feeds(ball_feed: DataFrame, review_feed: DataFrame) -> DataFrame:
     return union_all([ball_feed.selectExpr(*_MESSAGE), review_feed.selectExpr(*_REVIEW)])
 
 
-class ReviewMatcher(StreamJob):
+class ReviewMatcher(GroupSummary):
     """Keeps each review with the messages of its ball, from the stream that :func:`combine_feeds` gives.
 
     Either may come first. A review is listed as unmatched until its ball turns up, however late.
     """
 
+    group = ("match_id",)
+
     def __init__(self, spark: SparkSession, target: str, layout: Layout = MATCH_BLOCKS):
-        super().__init__(spark, target)
-        self.messages = self._table("messages", layout)
-        self.reviews = self._table("reviews", layout)
-        self.output = self._table("matched_reviews", layout)
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        messages = filter_not_null(batch, ["message_id", *BALL_KEY, "bowled_at"]).selectExpr(*_MESSAGE)
-        reviews = filter_not_null(batch, ["review_id"]).selectExpr(*_REVIEW)
-        with_new_messages, with_new_reviews = concurrently(
-            self.spark,
-            lambda: fold_into(messages, self.messages, lambda rows: rows.distinct()),
-            lambda: fold_into(reviews, self.reviews, lambda rows: rows.distinct()),
-        )
-        touched = with_new_messages | with_new_reviews
-        self.output.replace_partitions(match_reviews(self.reviews.read(touched), self.messages.read(touched)), touched)
+        super().__init__(spark, target, "matched_reviews", layout)
+
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        balls = distinct_rows(filter_not_null(messages, ["message_id", *BALL_KEY, "bowled_at"]), _MESSAGE)
+        return match_reviews(distinct_rows(filter_not_null(messages, ["review_id"]), _REVIEW), balls)
 
 
 def match_reviews(reviews: DataFrame, messages: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Live figures from the ball feed, in which a ball's latest message replaces its earlier ones."""
 
-from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +9,18 @@ from creaseline.functions.dates import slot_number, slot_start
 from creaseline.functions.expressions import named, total
 from creaseline.functions.rates import batting_strike_rate
 from creaseline.models.records import INNINGS_KEY
+from creaseline.operators.joins import join_few, join_measured
 from creaseline.operators.reshape import filter_not_null
-from creaseline.sources.layouts import MATCH_BLOCKS, by_time
+from creaseline.sources.layouts import MATCH_BLOCKS, Layout, by_time
+from creaseline.sources.patches import PatchedTable
 from creaseline.sources.schemas import BALL_KEY
-from creaseline.sources.scratch import temporary_tables
-from creaseline.sources.sinks import fold_into
-from creaseline.sources.table import Layout
-from creaseline.streaming.job import StreamJob, cached
+from creaseline.sources.scratch import materialize
+from creaseline.streaming.job import GroupSummary, StreamJob, cached, log
 
 PERIOD, PERIOD_STEP = timedelta(minutes=30), timedelta(minutes=10)
 
 _PRECEDENCE = ("received_at", "message_id")
+_PERIOD_KEY = ("venue", "period_start")
 
 
 def latest_per_ball(messages: DataFrame) -> DataFrame:
@@ -34,36 +34,27 @@ def _keyed_messages(feed: DataFrame, *content: str) -> DataFrame:
     return filter_not_null(feed, BALL_KEY).selectExpr(*BALL_KEY, *_PRECEDENCE, *content)
 
 
-class _MatchSummary(StreamJob):
-    """Stores the current version of every ball, and summarises anew the partitions that a batch touches."""
+class _InningsSummary(GroupSummary):
+    """Figures per innings, from the ``content`` columns of the latest message of each ball."""
 
+    group = INNINGS_KEY
     content: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, target: str, layout: Layout = MATCH_BLOCKS):
-        super().__init__(spark, target)
-        self.balls = self._table("balls", layout)
-        self.output = self._table("summary", layout)
-
-    @abstractmethod
-    def summarise(self, balls: DataFrame) -> DataFrame:
-        """The output rows for all the balls of some matches."""
+        super().__init__(spark, target, "summary", layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _keyed_messages(stream, *self.content)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched = fold_into(batch, self.balls, latest_per_ball)
-        self.output.replace_partitions(self.summarise(self.balls.read(touched)), touched)
 
-
-class LiveScores(_MatchSummary):
+class LiveScores(_InningsSummary):
     """Keeps each innings' score and the ball that it has reached."""
 
     content = ("runs_total", "wicket_kind", "extras_wides", "extras_noballs")
 
-    def summarise(self, balls: DataFrame) -> DataFrame:
+    def summarise(self, messages: DataFrame) -> DataFrame:
         last_ball = "max(struct(over_number, delivery_number))"
-        return balls.groupBy(*INNINGS_KEY).agg(
+        return latest_per_ball(messages).groupBy(*INNINGS_KEY).agg(
             *named(
                 runs=total("runs_total"),
                 wickets="count(wicket_kind)",
@@ -74,14 +65,14 @@ class LiveScores(_MatchSummary):
         )
 
 
-class LiveBatting(_MatchSummary):
+class LiveBatting(_InningsSummary):
     """Keeps each batter's figures. A batter whose balls are all corrected away loses their row."""
 
     content = ("batter", "runs_batter", "wicket_kind", "wicket_player_out")
 
-    def summarise(self, balls: DataFrame) -> DataFrame:
+    def summarise(self, messages: DataFrame) -> DataFrame:
         return (
-            filter_not_null(balls, ["batter"])
+            filter_not_null(latest_per_ball(messages), ["batter"])
             .groupBy(*INNINGS_KEY, "batter")
             .agg(
                 *named(
@@ -118,28 +109,36 @@ class VenueScoring(StreamJob):
         partition_span: timedelta = timedelta(days=1),
     ):
         super().__init__(spark, target)
-        self.balls = self._table("balls", layout)
-        self.output = self._table("periods", by_time("period_start", partition_span))
+        self.messages = self._table("messages", layout)
+        self.output = PatchedTable(self._table("periods", by_time("period_start", partition_span)), _PERIOD_KEY)
         self._venues = venues
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _keyed_messages(stream, "bowled_at", "runs_total", "wicket_kind")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables(self.spark) as keep:
-            arrived = keep(latest_per_ball(batch).join(self._venues, "match_id", "left"))
-            # Adjusting twice would be wrong, and needs the old balls: so do it first, and note the batch.
-            if not self.output.includes_batch(batch_id):
-                with cached(self._adjustments(arrived)) as adjustments:
-                    fold_into(adjustments, self.output, lambda rows: _net(rows).where("balls != 0"), batch_id)
-            fold_into(arrived, self.balls, latest_per_ball)
+        arrived = materialize(join_measured(latest_per_ball(batch), self._venues, ["match_id"]))
+        # Adjusting twice would be wrong, and needs the old balls: so do it first, and note the batch.
+        if not self.output.table.includes_batch(batch_id):
+            with cached(self._adjustments(arrived)) as changes:
+                self.output.replace_groups(self._adjusted(changes), changes, batch_id)
+        log(self.messages, arrived, batch_id)
 
     def _adjustments(self, arrived: DataFrame) -> DataFrame:
-        if not self.balls.exists():
+        if not self.messages.exists():
             return _net(_period_entries(arrived, sign=1))
-        old = self.balls.read(self.balls.partitions_of(arrived)).join(arrived, list(BALL_KEY), "left_semi")
+        nearby = self.messages.read(self.messages.partitions_of(arrived))
+        old = latest_per_ball(join_few(nearby, arrived.select(*BALL_KEY), BALL_KEY, "left_semi"))
         new = latest_per_ball(old.unionByName(arrived))
-        return _net(_period_entries(old, sign=-1).unionByName(_period_entries(new, sign=1)))
+        changes = _net(_period_entries(old, sign=-1).unionByName(_period_entries(new, sign=1)))
+        return changes.where("balls != 0 OR runs != 0 OR wickets != 0")
+
+    def _adjusted(self, changes: DataFrame) -> DataFrame:
+        if not self.output.exists():
+            return changes
+        nearby = self.output.read(self.output.table.partitions_of(changes))
+        stored = join_few(nearby, changes.select(*_PERIOD_KEY), _PERIOD_KEY, "left_semi")
+        return _net(stored.unionByName(changes)).where("balls != 0")
 
 
 def _period_entries(balls: DataFrame, sign: int) -> DataFrame:
@@ -157,6 +156,6 @@ def _period_entries(balls: DataFrame, sign: int) -> DataFrame:
 
 
 def _net(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("venue", "period_start").agg(
+    return entries.groupBy(*_PERIOD_KEY).agg(
         *named(balls="sum(balls)", runs="sum(runs)", wickets="sum(wickets)")
     )

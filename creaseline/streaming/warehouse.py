@@ -1,19 +1,18 @@
 """Feeding the fact and the player dimension from a stream of source rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import named
 from creaseline.models.dimensions import PLAYER_COLUMNS, PLAYER_SOURCE_COLUMNS, Dimensions, union_player_sources
 from creaseline.models.facts import fct_deliveries
 from creaseline.models.staging import STAGED_BALL_KEY, stage_deliveries
-from creaseline.operators.joins import exclude_existing_keys, sieve
-from creaseline.operators.reshape import distinct_rows
-from creaseline.sources.layouts import by_hash
+from creaseline.operators.joins import exclude_existing_keys, join_few, sieve
+from creaseline.sources.layouts import MATCH_BLOCKS, by_hash
+from creaseline.sources.patches import PatchedTable
 from creaseline.sources.schemas import ROSTER_COLUMNS
-from creaseline.sources.scratch import temporary_tables
-from creaseline.sources.sinks import fold_into
+from creaseline.sources.scratch import materialize
 from creaseline.sources.table import BATCH, STREAM, Table
+from creaseline.sources.upkeep import merge_recent
 from creaseline.streaming.job import StreamJob, cached
 
 
@@ -33,22 +32,23 @@ class FactAppender(StreamJob):
         return stage_deliveries(stream).drop(*ROSTER_COLUMNS)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables(self.spark) as keep:
-            arrived = keep(fct_deliveries(batch, self._dimensions))
-            loaded, appended = self._stored_around(arrived)
-            loaded_keys = keep(distinct_rows(loaded, STAGED_BALL_KEY))
-            self.output.append(exclude_existing_keys(arrived, loaded_keys, STAGED_BALL_KEY).subtract(appended), STREAM)
+        arrived = materialize(fct_deliveries(batch, self._dimensions))
+        loaded, appended = self._stored_around(arrived)
+        self.output.append(exclude_existing_keys(arrived, loaded, STAGED_BALL_KEY).subtract(appended), STREAM)
+        merge_recent(self.output, STREAM)
 
     def result(self) -> DataFrame:
         """The rows that the stream has appended."""
         return self.output.read(origin=STREAM)
 
     def _stored_around(self, arrived: DataFrame) -> list[DataFrame]:
-        """The loaded and the appended rows of the batch's matches, skipping other partitions and id ranges."""
-        partitions, matches = self.output.partitions_of(arrived), arrived.select("match_id")
-        lowest, highest = matches.agg(F.min("match_id"), F.max("match_id")).first()
-        in_range = F.col("match_id").between(F.lit(lowest), F.lit(highest)) | F.isnull("match_id")
-        return [sieve(self.output.read(partitions, origin).where(in_range), matches) for origin in (BATCH, STREAM)]
+        """The loaded and the appended rows of the batch's matches.
+
+        In a fact stored by match blocks, only their blocks are read. Under another layout a ball may lie anywhere.
+        """
+        layout = self.output.commit.layout
+        partitions = self.output.partitions_of(arrived) if layout and layout.column == MATCH_BLOCKS.column else None
+        return [sieve(self.output.read(partitions, origin), arrived.select("match_id")) for origin in (BATCH, STREAM)]
 
 
 class PlayerRegister(StreamJob):
@@ -56,7 +56,7 @@ class PlayerRegister(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, partitions: int = 8):
         super().__init__(spark, target)
-        self.output = self._table("dim_players", by_hash("player_id", partitions))
+        self.output = PatchedTable(self._table("dim_players", by_hash("player_id", partitions)), PLAYER_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stage_deliveries(stream).selectExpr("match_date", *PLAYER_SOURCE_COLUMNS)
@@ -64,8 +64,14 @@ class PlayerRegister(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         mentions = union_player_sources(batch, keep=["match_date"])
         sightings = mentions.select(*PLAYER_COLUMNS, *named(first_seen="match_date", last_seen="match_date"))
+        if not self.output.exists():
+            self.output.replace(_widest_span(sightings))
+            return
         with cached(_widest_span(sightings)) as arrived:
-            fold_into(arrived, self.output, _widest_span)
+            nearby = self.output.read(self.output.table.partitions_of(arrived))
+            known = join_few(nearby, arrived.select(*PLAYER_COLUMNS), PLAYER_COLUMNS, "left_semi")
+            new_or_widened = materialize(_widest_span(known.unionByName(arrived)).subtract(known))
+        self.output.replace_groups(new_or_widened, new_or_widened)
 
 
 def _widest_span(sightings: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,7 @@ from creaseline.models.records import match_records
 from creaseline.models.star import Star
 from creaseline.sources.layouts import by_match_block
 from creaseline.sources.readers import input_path, read_deliveries, read_input, read_stream
-from creaseline.sources.schemas import INPUTS
+from creaseline.sources.schemas import BALL_KEY, INPUTS
 from creaseline.sources.table import BATCH, Table
 from creaseline.streaming.monitoring import FeedFreshness, PlaySessions
 from creaseline.streaming.reviews import ReviewMatcher, combine_feeds
@@ -70,7 +71,7 @@ def stated(awkward_dir):
     ("job", "crashing_table", "statement"),
     [
         (LiveScores, "summary", "stream_live_scores"),
-        (LiveBatting, "balls", "stream_batting_scorecard"),
+        (LiveBatting, "messages", "stream_batting_scorecard"),
         (FeedFreshness, "hours", "stream_feed_freshness"),
     ],
 )
@@ -80,7 +81,7 @@ def test_summaries_of_the_ball_feed(spark, inbox, target, stated, job, crashing_
 
 def test_venue_scoring_does_not_adjust_twice(spark, inbox, target, stated, awkward_dir):
     venues = match_records(read_deliveries(spark, awkward_dir), "venue")
-    periods = inbox.run(lambda: VenueScoring(spark, target, venues), inbox.stream, "balls")
+    periods = inbox.run(lambda: VenueScoring(spark, target, venues), inbox.stream, "messages")
     assert_same(periods, stated("stream_venue_scoring"))
 
 
@@ -119,10 +120,26 @@ def test_appending_to_the_fact_leaves_loaded_rows_alone(spark, inbox, target, st
     assert_same(job().output.read(origin=BATCH), stated("fct_deliveries"))
 
 
-def test_a_batch_rewrites_only_the_partitions_of_its_matches(spark, target, awkward_dir):
-    feed, job = read_input(spark, awkward_dir, "ball_feed"), LiveScores(spark, target, by_match_block(matches=1))
-    job.absorb(job.prepare(feed), 0)
-    before = {*job.balls.read().inputFiles(), *job.output.read().inputFiles()}
-    job.absorb(job.prepare(feed.where("match_id = 5")), 1)
-    rewritten = before - {*job.balls.read().inputFiles(), *job.output.read().inputFiles()}
-    assert len(rewritten) == 2 < len(before) and all("/part=5/" in file for file in rewritten)
+def rows_written(job, first_batch, second_batch) -> int:
+    """The rows of all files that the second batch adds, under the job's default layouts."""
+    job.absorb(job.prepare(first_batch), 0)
+    before = set(Path(job.target).rglob("*.parquet"))
+    job.absorb(job.prepare(second_batch), 1)
+    return sum(pq.read_metadata(file).num_rows for file in set(Path(job.target).rglob("*.parquet")) - before)
+
+
+@pytest.mark.parametrize("job", [LiveScores, LiveBatting, FeedFreshness, PlaySessions, VenueScoring, ReviewMatcher])
+def test_one_message_writes_a_handful_of_rows(spark, target, folders, job):
+    feed = read_input(spark, folders["sf0.01"], "ball_feed")
+    correction = feed.dropna(subset=[*BALL_KEY, "bowled_at"]).orderBy("message_id").limit(1)
+    correction = correction.withColumns({"message_id": feed.message_id + 10**12, "runs_total": feed.runs_total + 1})
+    if job is ReviewMatcher:
+        reviews = read_input(spark, folders["sf0.01"], "review_feed")
+        feed, correction = combine_feeds(feed, reviews), combine_feeds(correction, reviews.limit(0))
+    venues = [match_records(read_deliveries(spark, folders["sf0.01"]), "venue")] if job is VenueScoring else []
+    assert 2 <= rows_written(job(spark, target, *venues), feed, correction) <= 20
+
+
+def test_a_known_delivery_writes_no_player(spark, target, awkward_dir):
+    deliveries = read_deliveries(spark, awkward_dir)
+    assert rows_written(PlayerRegister(spark, target), deliveries, deliveries.limit(1)) == 0
