@@ -9,6 +9,7 @@ from creaseline.functions.expressions import named, total
 from creaseline.learning.training import SCORED_FROM, Classifier, dated_matches
 from creaseline.models.records import ball_records
 from creaseline.models.windows import MatchWindows
+from creaseline.operators.joins import join_measured
 from creaseline.operators.reshape import filter_not_null, unpivot_groups
 from creaseline.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def player_of_match_model(raw: DataFrame, model_path: str, scored_from: date = S
     windows = MatchWindows(raw)
     candidates = (
         windows.gather(_performances(raw))
-        .join(filter_not_null(matches, ["player_of_match"]), "match_id")
+        .transform(join_measured, filter_not_null(matches, ["player_of_match"]), ["match_id"], "inner")
         .select(
             "match_id",
             "player",

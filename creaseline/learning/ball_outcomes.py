@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from creaseline.functions.expressions import double, literal, named, total
 from creaseline.learning.features import FORMATS, PROGRESS, WICKETS_IN_HAND
 from creaseline.learning.training import SCORED_FROM, Classifier, dated_balls, dated_matches
+from creaseline.operators.joins import join_measured
 from creaseline.operators.reshape import filter_not_null, unpivot_groups
 from creaseline.sources.schemas import BALL_KEY
-from creaseline.sources.scratch import materialize
+from creaseline.sources.scratch import materialize, scratch_scope
 from creaseline.sources.sinks import write_table
 from creaseline.sources.table import Table
 
@@ -34,8 +35,14 @@ _SITUATION = {
 def ball_outcome_model(raw: DataFrame, model_path: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """Each ball of later matches with its outcome, and the chance given to each outcome beforehand.
 
-    The stored model is a table of players' earlier outcomes and a regression that weighs them.
+    The stored model is a table of players' earlier outcomes and a regression that weighs them. The scored
+    balls are stored beside it.
     """
+    with scratch_scope(raw.sparkSession):
+        return write_table(_scored_balls(raw, model_path, scored_from), Table(raw.sparkSession, f"{model_path}/scored"))
+
+
+def _scored_balls(raw: DataFrame, model_path: str, scored_from: date) -> DataFrame:
     columns = ["batter", "bowler", "powerplay", "runs_batter"]
     balls = materialize(
         dated_balls(raw, columns, dated_matches(raw, ["overs", "gender"], scored_from))
@@ -46,7 +53,7 @@ def ball_outcome_model(raw: DataFrame, model_path: str, scored_from: date = SCOR
     records = write_table(_player_records(balls.where("is_training")), Table(raw.sparkSession, f"{model_path}/players"))
     for role in _ROLES:
         own = records.where(f"role = {literal(role)}").selectExpr("player", "struct(balls, outcomes)")
-        balls = balls.join(own.toDF(role, f"{role}_record"), role, "left")
+        balls = join_measured(balls, own.toDF(role, f"{role}_record"), [role])
 
     model = Classifier(f"{model_path}/regression", _SITUATION | _tendencies(records))
     model.train(balls.where("is_training"), "outcome", classes=len(OUTCOMES))

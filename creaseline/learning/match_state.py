@@ -8,6 +8,7 @@ from creaseline.analytics.innings import over_totals
 from creaseline.learning.features import FORMATS, WICKETS_IN_HAND
 from creaseline.learning.training import SCORED_FROM, Classifier, Regressor, dated_balls, dated_matches
 from creaseline.models.windows import MatchWindows
+from creaseline.operators.joins import join_measured
 from creaseline.operators.reshape import filter_not_null
 from creaseline.sources.schemas import BALL_KEY
 from creaseline.sources.scratch import materialize
@@ -67,7 +68,7 @@ def innings_score_forecast(raw: DataFrame, model_path: str, scored_from: date =
     windows = MatchWindows(raw)
     states = materialize(
         windows.overall(over_totals(raw.where("innings = 1"), windows), ["match_id"], final_total="sum(runs)")
-        .join(matches, "match_id")
+        .transform(join_measured, matches, ["match_id"], "inner")
         .where("over_number BETWEEN 0 AND overs - 2L")
     )
     model = Regressor(model_path, _TOTAL_FEATURES)

@@ -14,24 +14,26 @@ from creaseline.functions.cricket import IS_WICKET
 from creaseline.functions.expressions import named
 from creaseline.models.records import INNINGS_KEY, ball_records, match_records
 from creaseline.models.windows import ORDER_IN_INNINGS, MatchWindows
-from creaseline.operators.joins import by_size
+from creaseline.operators.joins import join_measured
 from creaseline.sources.scratch import materialize
 
 # Matches before this day train the models; those from it on are scored.
 SCORED_FROM = date(2022, 1, 1)
 
+# A fit that has not settled by then is an error, and is not stored.
+MAX_ITERATIONS = 1000
+
 
 def dated_matches(raw: DataFrame, columns: Sequence[str], scored_from: date) -> DataFrame:
-    """The matches with a readable date, with ``is_training``, marked for broadcast if they are few."""
+    """The matches with a readable date, with ``is_training``."""
     matches = match_records(raw, "dates_1", *columns).where("match_date IS NOT NULL")
-    split = materialize(matches.selectExpr("match_id", *columns, f"match_date < DATE '{scored_from}' AS is_training"))
-    return by_size(split)
+    return materialize(matches.selectExpr("match_id", *columns, f"match_date < DATE '{scored_from}' AS is_training"))
 
 
 def dated_balls(raw: DataFrame, columns: Sequence[str], matches: DataFrame) -> DataFrame:
     """The balls of some :func:`dated_matches`, with the matches' columns and ``wickets_down`` before the ball."""
     balls = ball_records(raw.selectExpr("*", f"{IS_WICKET} AS is_wicket"), "is_wicket", *columns)
-    dated = balls.join(matches, "match_id")
+    dated = join_measured(balls, matches, ["match_id"], "inner")
     counted = MatchWindows(raw).running(dated, INNINGS_KEY, ORDER_IN_INNINGS, fallen="int(is_wicket)")
     return counted.select("*", *named(wickets_down="fallen - int(is_wicket)")).drop("fallen")
 
@@ -65,9 +67,12 @@ class Classifier(_Model):
     """Logistic regression."""
 
     def train(self, rows: DataFrame, label: str, classes: int = 2) -> None:
-        """Fit to a label that is a flag or a number below ``classes``, and store the model."""
-        estimator = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-5)
-        estimator.fit(self._examples(rows, label, classes)).save(self.path)
+        """Fit to a label that is a flag or a number below ``classes`` until the loss settles, and store the model."""
+        estimator = LogisticRegression(regParam=1e-3, maxIter=MAX_ITERATIONS, tol=1e-6)
+        fitted = estimator.fit(self._examples(rows, label, classes))
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"The loss is still falling after {MAX_ITERATIONS} iterations")
+        fitted.save(self.path)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``chances``, the stored model's probability of each class, and their ``margins``."""

@@ -1,12 +1,14 @@
 """Running and overall figures within a match, whatever its size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import listed, named
-from creaseline.operators.joins import join_null_safe
-from creaseline.operators.ordering import scan_in_order, scan_small_groups
+from creaseline.operators.joins import join_salted, sieve
+from creaseline.operators.ordering import scan_large_groups, scan_small_groups
 from creaseline.session import group_limit
 from creaseline.sources.schemas import BALL_KEY
 from creaseline.sources.scratch import materialize
@@ -14,37 +16,48 @@ from creaseline.sources.scratch import materialize
 ORDER_IN_MATCH = BALL_KEY[1:]
 ORDER_IN_INNINGS = BALL_KEY[2:]
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class MatchWindows:
     """Window work on a source's ball records, or on totals of them, in groups no wider than a match.
 
-    A match has no more distinct balls than the ranges of innings, over and delivery numbers allow.
-    In any real source that is a few thousand, and plain windows are used. Otherwise the same figures
-    come from operators that spread a large group over many tasks.
+    Each match's rows are counted. A real match has a few hundred and gets plain windows. One with more than a
+    task should take gets the same figures from operators that spread it over many tasks.
     """
 
     def __init__(self, raw: DataFrame):
-        spans = (f"(max({column}) + 1D - min({column}))" for column in ORDER_IN_MATCH)
-        most_balls = raw.selectExpr(" * ".join(spans)).first()[0] or 0
-        self._are_small = most_balls <= group_limit(raw.sparkSession)
-        self._scan = scan_small_groups if self._are_small else scan_in_order
+        limit, self._oversized = group_limit(raw.sparkSession), None
+        if raw.count() > limit:
+            found = materialize(raw.groupBy("match_id").count().where(F.col("count") > limit).select("match_id").dropna())
+            self._oversized = None if found.isEmpty() else found
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each match's rows together if that is safe, so that later steps need no shuffle."""
-        return rows.repartition("match_id") if self._are_small else rows
+        return rows.repartition("match_id") if self._oversized is None else rows
 
     def running(self, rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
         """Add the sum of each amount, which must not be null, up to and including the row."""
-        return self._scan(rows, group, order, totals=amounts)
+        return self._scan(rows, group=group, order=order, totals=amounts)
 
     def previous(self, rows: DataFrame, group: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
         """Add each value as it is on the row before, null on a group's first."""
-        return self._scan(rows, group, order, previous=values)
+        return self._scan(rows, group=group, order=order, previous=values)
 
     def overall(self, rows: DataFrame, group: Sequence[str], **aggregates: str) -> DataFrame:
         """Add each aggregate over the row's whole group."""
-        if self._are_small:
-            whole = f"OVER (PARTITION BY {listed(group)})"
-            return rows.select("*", *named(**{name: f"{value} {whole}" for name, value in aggregates.items()}))
+        windowed = {name: f"{value} OVER (PARTITION BY {listed(group)})" for name, value in aggregates.items()}
+        return self._by_size(
+            rows,
+            usual=lambda small: small.select("*", *named(**windowed)),
+            spread=lambda large: join_salted(large, large.groupBy(*group).agg(*named(**aggregates)), group),
+        )
+
+    def _scan(self, rows: DataFrame, **what) -> DataFrame:
+        return self._by_size(rows, partial(scan_small_groups, **what), partial(scan_large_groups, **what))
+
+    def _by_size(self, rows: DataFrame, usual: Step, spread: Step) -> DataFrame:
+        if self._oversized is None:
+            return usual(rows)
         rows = materialize(rows)
-        return join_null_safe(rows, rows.groupBy(*group).agg(*named(**aggregates)), group)
+        return usual(sieve(rows, self._oversized, invert=True)).unionByName(spread(sieve(rows, self._oversized)))

@@ -1,30 +1,21 @@
 """Monthly Elo ratings of teams.
 
-Months must be taken in order, but teams that are not connected by any chain of matches never affect
-each other. Each such league that is counted small is rated inside one task, all leagues in parallel.
-A larger one is rated by a join per month.
+Months must be taken in order, so each is one distributed step over its own matches. A team's new rating is stored
+once, addressed to the next month in which the team plays, and idle teams cost nothing.
 """
 
-from collections.abc import Callable
-from datetime import date
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from creaseline.functions.expressions import named
 from creaseline.models.records import both_sides, match_records
-from creaseline.operators.components import connected_components, with_component
-from creaseline.operators.joins import join_null_safe
-from creaseline.operators.reshape import union_all
-from creaseline.session import group_limit
-from creaseline.sources.scratch import materialize, temporary_tables
+from creaseline.operators.joins import Join, join_for
+from creaseline.sources.scratch import materialize, scratch_scope, temporary_folder
 
 START_RATING = 1500.0
 K_FACTOR = 32
 RATING_SCALE = 400
 
-_RATINGS = "team string, month_start date, matches bigint, rating double"
+_RATINGS = "team string, month_start date, next_month date, matches bigint, rating double, next_year int"
 
 
 def team_elo_ratings(raw: DataFrame) -> DataFrame:
@@ -33,15 +24,21 @@ def team_elo_ratings(raw: DataFrame) -> DataFrame:
     All of a month's matches are judged by the ratings from before that month, and a team moves by
     its mean surprise in them. Matches without a winner count only if they were tied.
     """
-    results = materialize(_monthly_results(raw))
-    leagues = connected_components(results.selectExpr("team AS a", "opponent AS b"))
-    placed = with_component(results, "team", leagues, name="league")
-    large = placed.groupBy("league").count().where(f"count > {group_limit(raw.sparkSession)}")
-    in_large = materialize(join_null_safe(placed, large, ["league"], "left_semi"))
-    months = sorted(row.month_start for row in in_large.select("month_start").distinct().collect())
-    in_small = join_null_safe(placed, large, ["league"], "left_anti") if months else placed
-    ratings = in_small.groupBy("league").applyInPandas(_league_rater(), _RATINGS)
-    return ratings.unionByName(_rate_by_joins(in_large, months)) if months else ratings
+    spark = raw.sparkSession
+    stored = spark.read.schema(_RATINGS)
+    ratings = stored.parquet()
+    with temporary_folder(spark) as folder:
+        with scratch_scope(spark):
+            results = materialize(_monthly_results(raw))
+            join = join_for(results)
+            # Stored in this order, a month's rows are found without reading those of other months.
+            schedule = materialize(_with_next_month(results, join).orderBy("month_start", "team", "opponent"))
+            for (month,) in sorted(schedule.select("month_start").distinct().collect()):
+                due = ratings.where(f"next_year = {month.year} AND next_month = DATE '{month}'").select("team", "rating")
+                rated = _after_month(schedule.where(f"month_start = DATE '{month}'"), due, join)
+                rated.write.partitionBy("next_year").parquet(folder, mode="append")
+                ratings = stored.parquet(folder)
+        return materialize(ratings.drop("next_month", "next_year"))
 
 
 def _monthly_results(raw: DataFrame) -> DataFrame:
@@ -57,45 +54,21 @@ def _monthly_results(raw: DataFrame) -> DataFrame:
     )
 
 
-def _league_rater() -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The function that rates one league. Being nested, it runs on workers that lack this package."""
-
-    def rate(results: pd.DataFrame) -> pd.DataFrame:
-        own, teams = pd.factorize(results["team"])
-        other = teams.get_indexer(results["opponent"])
-        matches, score = results["matches"].to_numpy(), results["score"].to_numpy()
-        ratings, history = np.full(len(teams), START_RATING), []
-        for month, rows in sorted(results.groupby("month_start").indices.items()):
-            expected = matches[rows] / (1 + 10 ** ((ratings[other[rows]] - ratings[own[rows]]) / RATING_SCALE))
-            active, position = np.unique(own[rows], return_inverse=True)
-            played = np.bincount(position, matches[rows]).astype(np.int64)
-            ratings[active] += K_FACTOR * np.bincount(position, score[rows] - expected) / played
-            history.append((teams[active], np.full(len(active), month), played, ratings[active]))
-        return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*history)))))
-
-    return rate
-
-
-def _rate_by_joins(results: DataFrame, months: list[date]) -> DataFrame:
-    with temporary_tables(results.sparkSession) as keep:
-        # Stored in this order, a month's rows are found without reading those of other months.
-        by_month = keep(results.orderBy("month_start", "team", "opponent"))
-        ratings = results.selectExpr("team", f"{START_RATING}D AS rating").distinct()
-        history = []
-        for month in months:
-            ratings = keep(_after_month(ratings, by_month.where(f"month_start = DATE '{month}'")))
-            history.append(ratings.selectExpr("team", f"DATE '{month}' AS month_start", "matches", "rating"))
-        return materialize(union_all(history).where("matches IS NOT NULL"))
+def _with_next_month(results: DataFrame, join: Join) -> DataFrame:
+    active = results.select("team", "month_start").distinct()
+    following = active.select("*", *named(next_month="lead(month_start) OVER (PARTITION BY team ORDER BY month_start)"))
+    return join(results, following, active.columns)
 
 
-def _after_month(ratings: DataFrame, results: DataFrame) -> DataFrame:
-    """Every team's new rating, with its ``matches`` in the month, null if it was idle."""
-    own = ratings.select("team", "rating")
-    expected = f"matches / (1 + power(10, (opposing - rating) / {RATING_SCALE}))"
-    moves = (
-        results.join(ratings.selectExpr("team AS opponent", "rating AS opposing"), "opponent")
-        .join(own, "team")
-        .groupBy("team")
-        .agg(*named(matches="sum(matches)", move=f"{K_FACTOR} * sum(score - {expected}) / sum(matches)"))
+def _after_month(results: DataFrame, ratings: DataFrame, join: Join) -> DataFrame:
+    """The new rating of each team in one month's results, given the ``ratings`` of those that have played before."""
+    met = join(join(results, ratings, ["team"]), ratings.toDF("opponent", "opposing"), ["opponent"])
+    own, opposing = (f"nvl({column}, {START_RATING}D)" for column in ("rating", "opposing"))
+    expected = f"matches / (1 + power(10, ({opposing} - {own}) / {RATING_SCALE}))"
+    return met.groupBy("team", "month_start", "next_month").agg(
+        *named(
+            matches="sum(matches)",
+            rating=f"max({own}) + {K_FACTOR} * sum(score - {expected}) / sum(matches)",
+            next_year="year(next_month)",
+        )
     )
-    return own.join(moves, "team", "left").selectExpr("team", "matches", "rating + coalesce(move, 0) AS rating")

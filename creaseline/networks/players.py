@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from creaseline.functions.cricket import IS_BOUNDARY, IS_BOWLERS_WICKET
 from creaseline.functions.expressions import double, named, total
 from creaseline.models.records import ball_records
-from creaseline.operators.joins import join_null_safe
+from creaseline.operators.joins import join_for
 from creaseline.operators.linear import pagerank, ridge_effects
 from creaseline.operators.memberships import communities, distances_from
 from creaseline.operators.reshape import filter_not_null, unpivot_groups
@@ -75,7 +75,7 @@ def player_communities(sheets: DataFrame) -> DataFrame:
     circuits = players.groupBy("community").agg(
         *named(community_id="min(struct(-team_sheets, member)).member", community_players="count(*)")
     )
-    return join_null_safe(players, circuits, ["community"]).selectExpr(
+    return join_for(players)(players, circuits, ["community"]).selectExpr(
         "member AS player_id", "community_id", "community_players", "team_sheets", "loyalty"
     )
 

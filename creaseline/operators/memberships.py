@@ -9,63 +9,71 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import double, named
 from creaseline.operators.components import with_component
-from creaseline.operators.joins import join_null_safe
-from creaseline.operators.reshape import unpivot_groups
+from creaseline.operators.joins import Join, join_for, join_null_safe
+from creaseline.operators.reshape import union_all, unpivot_groups
 from creaseline.sources.scratch import Keep, materialize, temporary_tables
 
-_HOPS_PER_QUERY = 4
-
 
 def distances_from(memberships: DataFrame, origin: str | None) -> DataFrame:
-    """The fewest links from ``origin`` to each ``member`` that it can reach, as ``distance``."""
-    is_origin = F.col("member") == F.lit(origin)
-    one_further = F.when(is_origin, 0).otherwise(F.col("distance") + 1)
+    """The fewest links from ``origin`` to each ``member`` that it can reach, as ``distance``.
+
+    Only the newly reached members are expanded. A grouping is dropped once it has been entered, and with it go
+    all memberships of those reached before.
+    """
+    join = join_for(memberships)
+    with temporary_tables(memberships.sparkSession) as keep:
+        unused = memberships.select("member", "grouping")
+        frontier = keep(unused.where(F.col("member") == F.lit(origin)).select("member").distinct())
+        rings = [frontier]
+        while not frontier.isEmpty():
+            entered = join(unused, frontier, ["member"], "left_semi").selectExpr("grouping", "true AS is_entered")
+            marked = keep(join(unused, entered.distinct(), ["grouping"]))
+            frontier = keep(marked.where("is_entered").select("member").distinct().subtract(frontier))
+            unused = marked.where("is_entered IS NULL").drop("is_entered")
+            rings.append(frontier)
+        return materialize(union_all(ring.withColumn("distance", F.lit(hops)) for hops, ring in enumerate(rings)))
+
+
+def communities(memberships: DataFrame) -> DataFrame:
+    """Each membership with the ``community`` of its member and the ``grouping_community``.
+
+    Label propagation first finds tight cores, which are then merged for as long as that raises modularity.
+    Both phases run until nothing moves. The result does not depend on row order or partitioning.
+    """
+    join = join_for(memberships)
     with temporary_tables(memberships.sparkSession) as keep:
-        reached = memberships.where(is_origin).selectExpr("member", "0 AS distance").distinct()
-        hops = farthest = 0
-        while farthest == hops:
-            for _ in range(_HOPS_PER_QUERY):
-                groupings = _least_distance(memberships, reached, "member", "grouping")
-                nearest = _least_distance(memberships, groupings, "grouping", "member")
-                reached = nearest.withColumn("distance", one_further)
-            reached = keep(reached)
-            hops += _HOPS_PER_QUERY
-            farthest = reached.selectExpr("max(distance)").first()[0]
-        return materialize(reached)
+        labelled = keep(_labelled(memberships, settled_labels(memberships, keep), join))
+        merged = _merge_by_modularity(labelled, keep)
+        for column in ("community", "grouping_community"):
+            labelled = with_component(labelled, column, merged, name=column, join=join)
+        return materialize(labelled)
 
 
-def _least_distance(memberships: DataFrame, distances: DataFrame, source: str, target: str) -> DataFrame:
-    offers = join_null_safe(memberships, distances, [source], "inner")
-    return offers.groupBy(target).agg(*named(distance="min(distance)"))
+def settled_labels(memberships: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """Each member's ``label`` once :func:`propagate_labels` changes none.
 
+    That always happens: a step either raises the number of memberships whose two labels agree, or moves labels
+    only towards the one that wins ties.
+    """
+    join = join_for(memberships)
+    labels = keep(memberships.groupBy("member").agg(*named(label="struct(-count(*) AS idleness, member)")))
+    while True:
+        before, labels = labels, keep(propagate_labels(memberships, labels, join))
+        if labels.join(before, ["member", "label"], "left_anti").isEmpty():
+            return labels
 
-def communities(memberships: DataFrame, settled_share: float = 0.05) -> DataFrame:
-    """Each membership with the ``community`` of its member and the ``grouping_community``.
 
-    Label propagation first finds tight cores: a grouping takes the commonest label of its members,
-    and a member that of its groupings. Ties go to the label of the most active member. Cores are
-    then merged for as long as that raises modularity. Each phase ends when no more than
-    ``settled_share`` of the members, or of the communities, still move.
+def propagate_labels(memberships: DataFrame, labels: DataFrame, join: Join = join_null_safe) -> DataFrame:
+    """A grouping takes the commonest label of its members, and a member that of its groupings.
 
-    The result does not depend on row order or partitioning.
+    Ties go to the label of the most active member.
     """
-    with temporary_tables(memberships.sparkSession) as keep:
-        labels = keep(memberships.groupBy("member").agg(*named(label="struct(-count(*) AS idleness, member)")))
-        moved = members = labels.count()
-        while moved > settled_share * members:
-            groupings = _vote(memberships, labels, "member", "grouping")
-            before, labels = labels, keep(_vote(memberships, groupings, "grouping", "member"))
-            moved = labels.join(before, ["member", "label"], "left_anti").count()
-        labelled = keep(_labelled(memberships, labels))
-        merged = _merge_by_modularity(labelled, settled_share, keep)
-        for column in ("community", "grouping_community"):
-            labelled = with_component(labelled, column, merged, name=column)
-        return materialize(labelled)
+    return _vote(memberships, _vote(memberships, labels, "member", "grouping", join), "grouping", "member", join)
 
 
-def _vote(memberships: DataFrame, labels: DataFrame, source: str, target: str) -> DataFrame:
+def _vote(memberships: DataFrame, labels: DataFrame, source: str, target: str, join: Join) -> DataFrame:
     return (
-        join_null_safe(memberships, labels, [source], "inner")
+        join(memberships, labels, [source], "inner")
         .groupBy(target, "label")
         .agg(*named(votes="count(*)"))
         .groupBy(target)
@@ -73,25 +81,21 @@ def _vote(memberships: DataFrame, labels: DataFrame, source: str, target: str) -
     )
 
 
-def _labelled(memberships: DataFrame, labels: DataFrame) -> DataFrame:
-    groupings = _vote(memberships, labels, "member", "grouping")
+def _labelled(memberships: DataFrame, labels: DataFrame, join: Join) -> DataFrame:
+    groupings = _vote(memberships, labels, "member", "grouping", join)
     of_members = labels.selectExpr("member", "label.member AS community")
     of_groupings = groupings.selectExpr("grouping", "label.member AS grouping_community")
-    return join_null_safe(memberships.join(of_members, "member"), of_groupings, ["grouping"])
+    return join(join(memberships, of_members, ["member"]), of_groupings, ["grouping"])
 
 
-def _merge_by_modularity(labelled: DataFrame, settled_share: float, keep: Keep) -> DataFrame:
+def _merge_by_modularity(labelled: DataFrame, keep: Keep) -> DataFrame:
     """The ``component`` into which each core, as ``node``, is merged. Only ties between cores are handled."""
     ends = [("community", "grouping_community"), ("grouping_community", "community")]
     counted = unpivot_groups(labelled, ["a", "b"], ends).groupBy("a", "b").agg(*named(node="a", shared="count(*)"))
     ties = keep(counted)
-    remaining, total_volume = ties.selectExpr("count(DISTINCT a)", "sum(shared)").first()
-    moved = remaining
-    while moved > settled_share * remaining:
-        moves = keep(_best_moves(ties, total_volume))
-        if moved := moves.count():
-            remaining -= moved
-            ties = keep(with_component(with_component(ties, "a", moves, name="a"), "b", moves, name="b"))
+    total_volume = ties.selectExpr("sum(shared)").first()[0] or 1
+    while not (moves := keep(_best_moves(ties, total_volume))).isEmpty():
+        ties = keep(with_component(with_component(ties, "a", moves, name="a"), "b", moves, name="b"))
     return ties.selectExpr("node", "a AS component").distinct()
 
 

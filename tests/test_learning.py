@@ -8,6 +8,7 @@ from creaseline.learning.awards import player_of_match_model
 from creaseline.learning.ball_outcomes import ball_outcome_model
 from creaseline.learning.match_state import chase_win_probability, innings_score_forecast
 from creaseline.learning.projection import strike_rate_projection
+from creaseline.learning.training import Classifier
 from creaseline.models.records import match_records
 from creaseline.session import concurrently
 from creaseline.sources.readers import read_deliveries
@@ -50,3 +51,12 @@ def test_changing_what_comes_later_leaves_the_forecast_alone(spark, awkward_dir,
     assert_same(before.drop(truths), after.drop(truths), tolerance=1e-6)
     with pytest.raises(AssertionError):
         assert_same(before, after, tolerance=1e-6)
+
+
+def test_a_fit_that_has_not_settled_is_refused(spark, tmp_path, monkeypatch):
+    rows = spark.range(200).selectExpr("id % 7 AS x", "id % 7 + id % 5 > 5 AS y")
+    Classifier(str(tmp_path / "settled"), {"x": "x"}).train(rows, "y")
+    monkeypatch.setattr("creaseline.learning.training.MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError):
+        Classifier(str(tmp_path / "unsettled"), {"x": "x"}).train(rows, "y")
+    assert [path.name for path in tmp_path.iterdir()] == ["settled"]

@@ -9,9 +9,9 @@ import pytest
 from creaseline.operators import lookup
 from creaseline.operators.checks import check_not_null, check_unique
 from creaseline.operators.components import connected_components
-from creaseline.operators.joins import fit_broadcast, join_few, join_null_safe, sieve
+from creaseline.operators.joins import exclude_existing_keys, fit_broadcast, join_few, join_null_safe, sieve
 from creaseline.operators.linear import pagerank, ridge_effects
-from creaseline.operators.memberships import communities, distances_from
+from creaseline.operators.memberships import communities, distances_from, propagate_labels, settled_labels
 from creaseline.operators.neighbours import nearest_neighbours
 from creaseline.operators.ordering import scan_in_order
 from creaseline.operators.spelling import within_one_edit
@@ -114,6 +114,21 @@ def test_communities_are_not_merged_by_one_traveller(spark):
     assert len(found) == len({community for _, community in found}) == 3
 
 
+def test_a_further_step_changes_no_settled_label(spark):
+    chance = random.Random(7)
+    rows = {(f"m{sheet // 3 + chance.randrange(12)}", sheet) for sheet in range(600) for _ in range(4)}
+    memberships = values(spark, MEMBERSHIPS, rows)
+    labels = settled_labels(memberships)
+    assert propagate_labels(memberships, labels).exceptAll(labels).isEmpty()
+
+
+def test_new_keys_are_found_even_where_a_group_keeps_its_size(either_spark):
+    stored = [(1, 1), (1, 2), (2, 1), (3, None), (4, 1), (4, 1), (None, 1)]
+    offered = [(1, 1), (1, 3), (2, 1), (2, 5), (2, 5), (3, None), (4, 1), (None, 1), (None, 3), (5, 1)]
+    rows, existing = (values(either_spark, "match int, ball int", some) for some in (offered, stored))
+    assert rows_of(exclude_existing_keys(rows, existing, rows.columns)) == [(1, 3), (2, 5), (2, 5), (5, 1), (None, 3)]
+
+
 def test_pagerank_with_a_hub_a_long_cycle_and_dead_ends(spark):
     cycle = [(*step, 1) for step in pairwise([*range(400, 440), 400])]
     links = [*((leaf, 0, 1) for leaf in range(1, 400)), (0, 400, 3), (0, 440, 1), *cycle]

@@ -60,9 +60,10 @@ def test_a_hot_key_is_split_when_rows_meet_their_group_totals(spark):
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
-def test_copies_of_one_row_are_dealt_over_tasks(spark):
+@pytest.mark.parametrize("splits", [1, 32])
+def test_copies_of_one_row_are_dealt_over_tasks(spark, splits):
     session = session_with(spark, {GROUP_ROWS: "500", "spark.sql.adaptive.enabled": "false"})
-    rows = session.range(0, 16000, numPartitions=32).selectExpr("if(id % 100 = 0, id, 0) AS key")
+    rows = session.range(0, 16000, numPartitions=splits).selectExpr("if(id % 100 = 0, id, 0) AS key")
     other = session.range(0, 16000, 200).selectExpr("id AS key", "id AS partner")
     joined = join_salted(rows, other, ["key"], "left")
     assert_same(joined, rows.join(other, "key", "left"))
@@ -78,6 +79,12 @@ def test_an_oversized_innings_is_spread_over_tasks(spark):
     assert max(Counter(task for task, _ in rows).values()) < 0.6 * len(rows)
 
 
+def test_a_wild_delivery_number_leaves_all_matches_with_plain_windows(spark):
+    rows = session_with(spark, {GROUP_ROWS: "100"}).range(600)
+    balls = rows.selectExpr("id % 10 AS match_id", "1 AS innings", "id AS over_number", "if(id = 0, 9999, 1) AS delivery_number")
+    assert not MatchWindows(balls).running(balls, INNINGS_KEY, ORDER_IN_INNINGS, nth="1").inputFiles()
+
+
 def test_leaders_are_cut_down_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(analytics.season_leaders(spark, awkward_dir)))
 
