@@ -1,4 +1,4 @@
-"""Players' records across matches, from the warehouse's scorecards, mart and fact.
+"""Players' records across matches, from the warehouse's scorecards and fact.
 
 Where a function takes ``figures``, the published scorecard serves as well as the nameless figures under it.
 """
@@ -6,7 +6,7 @@ Where a function takes ``figures``, the published scorecard serves as well as th
 from pyspark.sql import DataFrame
 
 from creaseline.functions import rates
-from creaseline.functions.cricket import IS_BOWLERS_WICKET, IS_REGULAR_INNINGS
+from creaseline.functions.cricket import IS_BOWLERS_WICKET, IS_REGULAR_INNINGS, is_winner, opponent_team
 from creaseline.functions.dates import date_of_key
 from creaseline.functions.expressions import named, total
 from creaseline.operators.joins import join_null_safe
@@ -87,19 +87,29 @@ def _with_one_name(careers: DataFrame, players: DataFrame, role: str) -> DataFra
     return careers.join(names, player_id, "left").selectExpr(player_id, name, *careers.columns[1:])
 
 
-def player_opponent_splits(mart: DataFrame) -> DataFrame:
-    """Each player's matches, wins, runs and wickets against each opponent.
+def player_opponent_splits(batting: DataFrame, bowling: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each player's matches, wins, runs and wickets against each opponent, as the mart would give them.
 
-    The mart can repeat a player's figures, so a match is first reduced to its greatest ones.
+    The mart can repeat a player's figures, and of those only a match's greatest count. So the scorecards and
+    the versions of a match are each reduced before they meet, and the repeats are never formed.
     """
+    batted = batting.groupBy("match_id", *named(player_id="batter_id"), "batting_team_id")
+    bowled = bowling.groupBy("match_id", *named(player_id="bowler_id"), "bowling_team_id")
+    team = "coalesce(batting_team_id, bowling_team_id)"
+    performances = (
+        batted.agg(*named(total_runs="max(total_runs)"))
+        .join(bowled.agg(*named(wickets_taken="max(wickets_taken)")), ["match_id", "player_id"], "full")
+        .join(matches.select("match_id", "team1_id", "team2_id", "winner_team_id").distinct(), "match_id")
+        .select("*", *named(opponent_team_id=opponent_team(team, "team1_id", "team2_id")))
+    )
     return (
-        filter_not_null(mart, ["opponent_team_id"])
+        filter_not_null(performances, ["opponent_team_id"])
         .groupBy("player_id", "opponent_team_id", "match_id")
         .agg(
             *named(
                 scored="coalesce(max(total_runs), 0)",
                 taken="coalesce(max(wickets_taken), 0)",
-                is_win="count_if(is_winning_team_player) > 0",
+                is_win=f"count_if({is_winner(team, 'winner_team_id')}) > 0",
             )
         )
         .groupBy("player_id", "opponent_team_id")

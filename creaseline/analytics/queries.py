@@ -32,7 +32,8 @@ def batting_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_opponent_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's record against each opponent."""
-    return careers.player_opponent_splits(read_star(spark, data_dir).mart)
+    star = read_star(spark, data_dir)
+    return careers.player_opponent_splits(*star.scorecards, star.matches)
 
 
 def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from creaseline.functions.cricket import IS_REGULAR_INNINGS
 from creaseline.functions.expressions import named, total
 from creaseline.models.records import INNINGS_KEY, ball_records, match_records
-from creaseline.operators.joins import join_null_safe
+from creaseline.operators.joins import join_for
 from creaseline.operators.ordering import with_standing
 from creaseline.operators.reshape import filter_not_null
 from creaseline.sources.scratch import materialize
@@ -51,7 +51,7 @@ def venue_adjusted_scores(raw: DataFrame) -> DataFrame:
     """Each individual score with its rank and percentile at the ground, and the ground's par for as many balls."""
     scores = materialize(filter_not_null(individual_scores(raw, "venue"), ["venue"]))
     pace = scores.groupBy("venue").agg(*named(runs_per_ball="sum(runs) / sum(balls)"))
-    return join_null_safe(with_standing(scores, ["venue"], ["runs"]), pace, ["venue"]).select(
+    return join_for(scores)(with_standing(scores, ["venue"], ["runs"]), pace, ["venue"]).select(
         *scores.columns,
         *named(
             par_runs="balls * runs_per_ball",

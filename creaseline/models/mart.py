@@ -10,6 +10,9 @@ from creaseline.functions.cricket import is_winner, opponent_team
 from creaseline.functions.dates import date_of_key, day_name, month_name
 from creaseline.functions.expressions import named
 from creaseline.models.dimensions import Dimensions
+from creaseline.operators.joins import join_for, join_null_safe
+from creaseline.operators.reshape import distinct_rows
+from creaseline.sources.scratch import materialize
 
 # Each scorecard's measures in order. Those that would be ambiguous in the mart get a prefix.
 _BATTING = "total_runs balls_faced fours sixes is_out strike_rate scored_hundred scored_fifty".split()
@@ -33,8 +36,7 @@ def player_match_performance(
     batting: DataFrame, bowling: DataFrame, matches: DataFrame, dimensions: Dimensions
 ) -> DataFrame:
     """Each player's batting and bowling in a match, with date, venue, competition, teams and result."""
-    described = enrich_with_dimensions(combine_performances(batting, bowling), matches, dimensions)
-    return lookup_opponent(described, dimensions.teams).selectExpr(
+    return enrich_with_dimensions(materialize(combine_performances(batting, bowling)), matches, dimensions).selectExpr(
         "match_id", "match_number", "event_stage", *_WHEN, *_WHERE, *_WHO, *MEASURES, *_RESULT
     )
 
@@ -56,30 +58,31 @@ def combine_performances(batting: DataFrame, bowling: DataFrame) -> DataFrame:
 
 
 def enrich_with_dimensions(performances: DataFrame, matches: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add the player's, team's and match's attributes, and whether the team won.
+    """Add the attributes of the player, the match and both teams to stored performances, and whether the team won.
 
-    Venue, competition and winner are looked up per match rather than per performance.
+    All but the player's name is looked up once per match and team, so the performances are joined twice only.
     """
+    side, join, date = ["match_id", "team_id"], join_for(performances), date_of_key("date_key")
     context = (
         matches.join(dimensions.venues.withColumnRenamed("city", "venue_city"), "venue_id", "left")
         .join(dimensions.events, "event_id", "left")
         .transform(_with_team_name, dimensions.teams, "winner_team")
     )
-    date = date_of_key("date_key")
-    return (
-        performances.join(dimensions.players, "player_id", "left")
+    sides = (
+        distinct_rows(performances, side)
         .transform(_with_team_name, dimensions.teams, "team")
         .join(context, "match_id", "left")
-        .select(
-            "*",
-            *named(
-                match_date=date,
-                match_year=f"year({date})",
-                match_month=month_name(date),
-                match_day_name=day_name(date),
-                is_winning_team_player=is_winner("team_id", "winner_team_id"),
-            ),
-        )
+        .transform(lookup_opponent, dimensions.teams)
+    )
+    return join_null_safe(join(performances, dimensions.players, ["player_id"]), sides, side).select(
+        "*",
+        *named(
+            match_date=date,
+            match_year=f"year({date})",
+            match_month=month_name(date),
+            match_day_name=day_name(date),
+            is_winning_team_player=is_winner("team_id", "winner_team_id"),
+        ),
     )
 
 
