@@ -11,10 +11,15 @@ from creaseline.session import create_session
 
 
 def _build(options: argparse.Namespace) -> int:
-    warehouse = Warehouse(create_session(), options.target)
-    describe_models(warehouse.build(options.source)).show(truncate=False)
-    if options.database:
-        warehouse.register(options.database)
+    source = NamedTable(options.source) if options.table else options.source
+    models = Warehouse(create_session(), options.target).build(source, options.full_refresh, options.database)
+    describe_models(models).show(truncate=False)
+    return 0
+
+
+def _compact(options: argparse.Namespace) -> int:
+    for path in Warehouse(create_session(), options.target).compact(options.megabytes * 1024 * 1024):
+        print(path)
     return 0
 
 
@@ -43,11 +48,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     build = commands.add_parser("build", help="build the models, for the first time or again")
-    build.add_argument("source", help="a Parquet path or table name with the cumulative deliveries")
+    build.add_argument("source", help="a Parquet path with the cumulative deliveries")
     build.add_argument("target", help="the warehouse's folder")
-    build.add_argument("--database", help="an existing catalog database in which to show the stored models")
+    build.add_argument("--table", action="store_true", help="the source is the name of a table, not a path")
+    build.add_argument("--full-refresh", action="store_true", help="replace the incremental models too")
+    build.add_argument("--database", help="a catalog database in which this and all later runs show the models")
     build.set_defaults(command=_build)
 
+    compact = commands.add_parser("compact", help="merge the fact's small files, and list the paths no longer used")
+    compact.add_argument("target", help="the warehouse's folder")
+    compact.add_argument("--megabytes", type=int, default=128, help="the file size to aim for")
+    compact.set_defaults(command=_compact)
+
     test = commands.add_parser("test", help="check the stored models' keys, and exit with 1 if a test fails")
     test.add_argument("target", help="the warehouse's folder")
     test.set_defaults(command=_test)

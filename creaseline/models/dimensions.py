@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from creaseline.functions.dates import date_key, date_parts, day_name, month_name
 from creaseline.functions.expressions import listed, literal, named
 from creaseline.functions.keys import surrogate_key
-from creaseline.operators.reshape import date_spine, distinct_rows, filter_not_null, unpivot_groups
+from creaseline.operators.reshape import date_spine, distinct_rows, filter_not_null, project_rename, unpivot_groups
 from creaseline.session import concurrently
 from creaseline.sources.schemas import OFFICIAL_ROLES, ROSTER_COLUMNS, SIDES, roster_ids, roster_names
 
@@ -29,6 +29,13 @@ TEAM_ROLES = {
 ON_FIELD_ROLES = ("batter", "bowler", "non_striker", "wicket_player_out")
 PLAYER_SOURCE_COLUMNS = (*ROSTER_COLUMNS, "player_of_match_id", "player_of_match", *ON_FIELD_ROLES)
 PLAYER_COLUMNS = ("player_id", "player_name")
+CALENDAR_COLUMNS = {
+    "date_key": date_key("full_date"),
+    "full_date": "full_date",
+    **date_parts("full_date"),
+    "day_name": day_name("full_date"),
+    "month_name": month_name("full_date"),
+}
 
 
 @dataclass(frozen=True)
@@ -52,11 +59,7 @@ class Dimensions:
 
 def dim_dates(dated: DataFrame, date: str = "match_date") -> DataFrame:
     """Every day from the first match date to the last, with its calendar attributes."""
-    return date_spine(dated, date).select(
-        *named(date_key=date_key("full_date")),
-        "full_date",
-        *named(**date_parts("full_date"), day_name=day_name("full_date"), month_name=month_name("full_date")),
-    )
+    return project_rename(date_spine(dated, date), CALENDAR_COLUMNS)
 
 
 def dim_events(staged: DataFrame) -> DataFrame:

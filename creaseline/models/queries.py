@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.models import bridges, dimensions, facts, matches, presentation, scorecards
 from creaseline.models.star import match_level_tables, read_staged, read_star
 from creaseline.sources.readers import read_deliveries
-from creaseline.sources.scratch import new_folder
+from creaseline.sources.scratch import frees_scratch, new_folder
 from creaseline.sources.sinks import publish_view, write_table
 from creaseline.sources.table import Table
 
@@ -48,11 +48,13 @@ def dim_officials(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(dimensions.dim_officials(read_staged(spark, data_dir)), "dim_officials")
 
 
+@frees_scratch
 def dim_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of matches."""
     return _stored(matches.dim_matches(*match_level_tables(read_staged(spark, data_dir))), "dim_matches")
 
 
+@frees_scratch
 def fct_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, with one id per player name."""
     return _stored(read_star(spark, data_dir).fact, "fct_deliveries")
@@ -78,6 +80,7 @@ def bowling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(scorecard, "bowling_scorecard")
 
 
+@frees_scratch
 def player_match_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player-by-match mart."""
     return _stored(read_star(spark, data_dir).mart, "player_match_performance")
@@ -111,6 +114,7 @@ def match_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridges.match_days(read_deliveries(spark, data_dir))
 
 
+@frees_scratch
 def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table of which team each player belonged to."""
     return _stored(bridges.player_team_history(read_deliveries(spark, data_dir)), "player_team_history")

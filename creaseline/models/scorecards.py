@@ -19,14 +19,14 @@ _BOWLER = ("bowling_team_id", "bowler_id")
 BATTING_GRAIN = ("match_id", "match_date_key", *_BATTER)
 BOWLING_GRAIN = ("match_id", "match_date_key", *_BOWLER)
 
-_BATTING_TOTALS = {
+BATTING_TOTALS = {
     "total_runs": "sum(runs_batter)",
     "balls_faced": "count(*)",
     "fours": "count_if(runs_batter = 4)",
     "sixes": "count_if(runs_batter = 6)",
     "dismissals": "count_if(is_wicket AND wicket_player_out_id = batter_id)",
 }
-_BOWLING_TOTALS = {
+BOWLING_TOTALS = {
     "balls_bowled": "count(*)",
     "runs_conceded": "sum(runs_total)",
     "wickets_taken": f"count_if({IS_BOWLERS_WICKET})",
@@ -37,18 +37,34 @@ _BOWLING_TOTALS = {
     "noballs": "sum(extras_noballs)",
 }
 
+# What each scorecard shows, in order, from its totals.
+BATTING_FIGURES = {
+    **{total: total for total in BATTING_TOTALS if total != "dismissals"},
+    "is_out": "int(dismissals > 0)",
+    "strike_rate": rates.batting_strike_rate("total_runs", "balls_faced"),
+    **batting_milestones("total_runs"),
+}
+BOWLING_FIGURES = {
+    "balls_bowled": "balls_bowled",
+    "overs_bowled_decimal": rates.overs_notation("balls_bowled"),
+    **{total: total for total in BOWLING_TOTALS},
+    "economy_rate": rates.economy_rate("runs_conceded", "balls_bowled"),
+    "bowling_average": rates.bowling_average("runs_conceded", "wickets_taken"),
+    "bowling_strike_rate": rates.bowling_strike_rate("balls_bowled", "wickets_taken"),
+}
+
 
 def batting_figures(fact: DataFrame, matches: DataFrame) -> DataFrame:
     """Each batter's figures in each match, with a super over as a row of its own without a team.
 
     Only a dismissal on a ball that the batter faced sets ``is_out``.
     """
-    return _batting(fact.groupBy("match_id", *_BATTER).agg(*named(**_BATTING_TOTALS)), matches)
+    return _batting(fact.groupBy("match_id", *_BATTER).agg(*named(**BATTING_TOTALS)), matches)
 
 
 def bowling_figures(fact: DataFrame, matches: DataFrame) -> DataFrame:
     """Each bowler's figures in each match. ``wides`` and ``noballs`` are runs, and null if none were recorded."""
-    return _bowling(fact.groupBy("match_id", *_BOWLER).agg(*named(**_BOWLING_TOTALS)), matches)
+    return _bowling(fact.groupBy("match_id", *_BOWLER).agg(*named(**BOWLING_TOTALS)), matches)
 
 
 def batting_scorecard(fact: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
@@ -65,7 +81,7 @@ def both_scorecards(fact: DataFrame, matches: DataFrame, players: DataFrame) ->
     """The batting and the bowling scorecard from one pass, for a fact that is not stored."""
     grains = [["match_id", *_BATTER], ["match_id", *_BOWLER]]
     grouped = fact.groupingSets(grains, "match_id", *_BATTER, *_BOWLER)
-    totals = materialize(grouped.agg(*named(**_BATTING_TOTALS, **_BOWLING_TOTALS)))
+    totals = materialize(grouped.agg(*named(**BATTING_TOTALS, **BOWLING_TOTALS)))
     batting, bowling = _batting(totals, matches), _bowling(totals, matches)
     return _with_name(batting, players, "batter"), _with_name(bowling, players, "bowler")
 
@@ -83,28 +99,13 @@ def join_match_context(totals: DataFrame, matches: DataFrame, by: Sequence[str],
 
 
 def _batting(totals: DataFrame, matches: DataFrame) -> DataFrame:
-    dated = join_match_context(filter_not_null(totals, ["batter_id"]), matches, _BATTER, list(_BATTING_TOTALS))
-    derived = named(
-        is_out="int(dismissals > 0)",
-        strike_rate=rates.batting_strike_rate("total_runs", "balls_faced"),
-        **batting_milestones("total_runs"),
-    )
-    return dated.select("*", *derived).drop("dismissals")
+    dated = join_match_context(filter_not_null(totals, ["batter_id"]), matches, _BATTER, list(BATTING_TOTALS))
+    return dated.select(*BATTING_GRAIN, *named(**BATTING_FIGURES))
 
 
 def _bowling(totals: DataFrame, matches: DataFrame) -> DataFrame:
-    balls, *other_totals = _BOWLING_TOTALS
-    return join_match_context(filter_not_null(totals, ["bowler_id"]), matches, _BOWLER, list(_BOWLING_TOTALS)).select(
-        *BOWLING_GRAIN,
-        balls,
-        *named(overs_bowled_decimal=rates.overs_notation(balls)),
-        *other_totals,
-        *named(
-            economy_rate=rates.economy_rate("runs_conceded", balls),
-            bowling_average=rates.bowling_average("runs_conceded", "wickets_taken"),
-            bowling_strike_rate=rates.bowling_strike_rate(balls, "wickets_taken"),
-        ),
-    )
+    dated = join_match_context(filter_not_null(totals, ["bowler_id"]), matches, _BOWLER, list(BOWLING_TOTALS))
+    return dated.select(*BOWLING_GRAIN, *named(**BOWLING_FIGURES))
 
 
 def _with_name(figures: DataFrame, players: DataFrame, role: str) -> DataFrame:

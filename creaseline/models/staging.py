@@ -28,8 +28,14 @@ _CLEANED = {
     "review_umpires_call": "coalesce(review_umpires_call, false)",
 }
 
+# Each staged column with the expression over the source that gives it.
+STAGED_COLUMNS = {
+    STAGED_NAMES.get(column, column): _CLEANED.get(column, column)
+    for column in DELIVERIES.names
+    if column not in DATE_COLUMNS[1:]
+}
+
 
 def stage_deliveries(raw: DataFrame) -> DataFrame:
     """One row per source row, in 115 columns. A match keeps only its first date, null if unreadable."""
-    kept = (column for column in DELIVERIES.names if column not in DATE_COLUMNS[1:])
-    return project_rename(raw, {STAGED_NAMES.get(column, column): _CLEANED.get(column, column) for column in kept})
+    return project_rename(raw, STAGED_COLUMNS)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from creaseline.functions.expressions import literal
+from creaseline.models.staging import STAGED_BALL_KEY
 from creaseline.operators.checks import count_key_failures
 from creaseline.operators.reshape import union_all, unpivot_groups
 from creaseline.sources.scratch import materialize
@@ -13,11 +14,15 @@ from creaseline.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class ColumnTests:
-    """The tests declared for one column of one model."""
+    """The tests declared for one column of one model.
+
+    A hashed key may name the narrower ``parts`` that it stands for one to one; its repeats are then found by those.
+    """
 
     model: str
     column: str
     tests: Sequence[str] = ("unique", "not_null")
+    parts: Sequence[str] = ()
 
 
 KEY_TESTS = (
@@ -28,7 +33,7 @@ KEY_TESTS = (
     ColumnTests("dim_players", "player_id"),
     ColumnTests("dim_officials", "official_id"),
     ColumnTests("dim_matches", "match_id"),
-    ColumnTests("fct_deliveries", "delivery_key"),
+    ColumnTests("fct_deliveries", "delivery_key", parts=STAGED_BALL_KEY),
 )
 
 
@@ -48,7 +53,7 @@ def run_data_tests(models: Mapping[str, DataFrame], declared: Sequence[ColumnTes
 
 def _results(model: DataFrame, declared: ColumnTests) -> DataFrame:
     return unpivot_groups(
-        count_key_failures(model, declared.column),
+        count_key_failures(model, declared.column, declared.parts),
         ["model", "column_name", "test_name", "failures", "passed"],
         [(*map(literal, [declared.model, declared.column, test]), test, f"{test} = 0") for test in declared.tests],
     )

@@ -3,36 +3,54 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from creaseline.functions.dates import date_key
 from creaseline.functions.expressions import named, total
 from creaseline.models.staging import STAGED_BALL_KEY
-from creaseline.sources.scratch import temporary_tables
+from creaseline.operators.joins import join_few, join_null_safe
+from creaseline.operators.reshape import changed_rows
+from creaseline.sources.layouts import DEFAULT_PARTITION
+from creaseline.sources.scratch import materialize, scratch_scope
 from creaseline.sources.sinks import merge_on_key, write_table
 from creaseline.sources.table import Table
 
 
 def load_by_date(fact: DataFrame, table: Table) -> DataFrame:
-    """Merge the deliveries dated on or after the latest stored match date, and return the table.
+    """Merge the deliveries dated on or after the latest stored match date, the *mark*, and return the table.
 
-    The first load stores everything. Later ones pick up corrections from that date on, but unlike
-    a load by key they miss undated deliveries and those that come late.
+    The first load stores everything. Later ones pick up corrections from the mark on, but unlike a load by key
+    they miss undated deliveries and those that come late. The table must be partitioned by match date.
+
+    A load whose rows from the mark on are all stored as they are does nothing. Merging them again would be
+    no harmless repeat: the mark has moved, so it would delete the earlier-dated versions of their balls.
     """
     if not table.exists():
         return write_table(fact, table)
-    mark = table.read().selectExpr("max(match_date_key)").first()[0]
+    newest = table.read([max((entry.partition for entry in table.commit.entries), default=DEFAULT_PARTITION)])
+    mark = newest.selectExpr("max(match_date_key)").first()[0]
     if mark is None:
         return table.read()
-    with temporary_tables(table.spark) as keep:
-        increment = keep(fact.where(f"match_date_key >= {mark}"))
-        return merge_on_key(increment, table, STAGED_BALL_KEY)
+    with scratch_scope(table.spark):
+        increment = materialize(fact.where(f"match_date_key >= {mark}"))
+        latest, lowest, highest = increment.selectExpr("max(match_date_key)", "min(match_id)", "max(match_id)").first()
+        if latest is None or latest == mark and _is_stored(increment, newest.where(f"match_date_key = {mark}")):
+            return table.read()
+        its_matches = F.col("match_id").between(F.lit(lowest), F.lit(highest)) | F.isnull("match_id")
+        return merge_on_key(increment, table, STAGED_BALL_KEY, within=its_matches)
+
+
+def _is_stored(increment: DataFrame, stored: DataFrame) -> bool:
+    same_balls = join_few(stored, increment.select(*STAGED_BALL_KEY), STAGED_BALL_KEY, "left_semi")
+    return changed_rows(same_balls, increment).isEmpty()
 
 
 def read_dates(table: Table, first: date, last: date) -> DataFrame:
-    """The deliveries of matches from ``first`` to ``last``. Other partitions are not even listed."""
-    days = table.spark.sql("SELECT explode(sequence(:first, :last)) AS day", {"first": first, "last": last})
-    partitions = table.partitions_of(days.select(*named(match_date_key=date_key("day"))))
-    return table.read(partitions).where(f"match_date_key BETWEEN {first:%Y%m%d} AND {last:%Y%m%d}")
+    """The deliveries of matches from ``first`` to ``last``, with the filter by which Spark skips other periods."""
+    layout, keys = table.commit.layout, [f"{day:%Y%m%d}" for day in (first, last)]
+    periods = [layout.partition.replace("match_date_key", key) for key in keys]
+    return table.read().where(f"{layout.column} BETWEEN {' AND '.join(periods)}").where(
+        f"match_date_key BETWEEN {' AND '.join(keys)}"
+    )
 
 
 def daily_account(fact: DataFrame) -> DataFrame:
@@ -49,3 +67,11 @@ def daily_account(fact: DataFrame) -> DataFrame:
             wickets="sum(wickets)",
         )
     )
+
+
+def yearly_account(stored_fact: DataFrame) -> DataFrame:
+    """The rows, distinct balls and runs of each year's matches, and the number of ``files`` that hold them."""
+    located = stored_fact.select("*", *named(match_year="int(match_date_key div 10000)", file="input_file_name()"))
+    balls = located.groupBy("match_year", *STAGED_BALL_KEY).agg(*named(copies="count(*)", runs=total("runs_total")))
+    years = balls.groupBy("match_year").agg(*named(deliveries="sum(copies)", delivery_keys="count(*)", runs="sum(runs)"))
+    return join_null_safe(years, located.groupBy("match_year").agg(*named(files="count(DISTINCT file)")), ["match_year"])

@@ -4,23 +4,31 @@ A job with two loads runs first on the folder's deliveries and then on the later
 deliveries with the folder's next extract and withdrawals applied.
 """
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.models.dimensions import dim_dates, dim_officials, dim_teams, dim_venues
+from creaseline.models.matches import dim_matches
 from creaseline.models.staging import stage_deliveries
-from creaseline.models.star import read_both_stars, read_staged, read_star
+from creaseline.models.star import Star, match_level_tables, read_staged, read_star
 from creaseline.operators import joins
+from creaseline.plans.backfill import FileBackfill
 from creaseline.plans.data_tests import run_data_tests
-from creaseline.plans.dated_fact import daily_account, load_by_date
+from creaseline.plans.dated_fact import daily_account, load_by_date, yearly_account
+from creaseline.plans.history import MatchHistory
 from creaseline.plans.recovery import rehearse_restart
 from creaseline.plans.refresh import RefreshedMart
-from creaseline.plans.warehouse import Warehouse, describe_models
+from creaseline.plans.warehouse import MATERIALIZATIONS, Warehouse, describe_models
+from creaseline.quality.catalog_audit import catalog_contents
+from creaseline.session import concurrently
 from creaseline.sources import sinks
-from creaseline.sources.extracts import read_extract, read_later_source
-from creaseline.sources.layouts import by_match_date
+from creaseline.sources.extracts import Extract, read_extract, read_later_source
+from creaseline.sources.layouts import MATCH_MONTHS
 from creaseline.sources.readers import input_path, read_deliveries, read_input
 from creaseline.sources.schemas import BALL_KEY
-from creaseline.sources.scratch import new_folder
+from creaseline.sources.scratch import frees_scratch, materialize, new_folder
 from creaseline.sources.table import Table
 
 
@@ -29,6 +37,7 @@ def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_models(_new_warehouse(spark).build(input_path(data_dir, "raw_deliveries")))
 
 
+@frees_scratch
 def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse twice into one target, and return the mart after the second run."""
     warehouse = _new_warehouse(spark)
@@ -61,6 +70,47 @@ def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_data_tests(models).results
 
 
+@frees_scratch
+def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after two runs and a full refresh in place, which corrections and withdrawals do reach."""
+    warehouse, later = _new_warehouse(spark), read_later_source(spark, data_dir)
+    warehouse.build(input_path(data_dir, "raw_deliveries"))
+    warehouse.build(later)
+    return warehouse.build(later, full_refresh=True)["fct_deliveries"]
+
+
+@frees_scratch
+def warehouse_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the twelve models, as another session finds them in the catalog after two runs."""
+    warehouse, database = _new_warehouse(spark), f"cricket_{uuid4().hex}"
+    warehouse.build(input_path(data_dir, "raw_deliveries"), database=database)
+    warehouse.build(read_later_source(spark, data_dir))
+    found = catalog_contents(spark.newSession(), database, MATERIALIZATIONS)
+    own_columns = found.where(f"NOT (model = 'fct_deliveries' AND column_name = '{MATCH_MONTHS.column}')")
+    return sinks.write_table(own_columns, Table(spark, f"{warehouse.target}/catalog_contents"))
+
+
+def warehouse_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse on a stored copy of the source, backfill it from the exports, and return the load log."""
+    warehouse = _new_warehouse(spark)
+    source = Table(spark, f"{warehouse.target}/raw_deliveries")
+    source.replace(read_deliveries(spark, data_dir))
+    warehouse.build(source)
+    return FileBackfill(warehouse, source).load(read_input(spark, data_dir, "delivery_file_lines"))
+
+
+@frees_scratch
+def match_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each match over three runs: before the extract, after it, and with withdrawals undone."""
+    source, extract = read_deliveries(spark, data_dir), read_extract(spark, data_dir)
+    reinstated = Extract(extract.deliveries, extract.withdrawals.limit(0))
+    history = MatchHistory(spark, new_folder(spark, "match-history"))
+    for run, raw in enumerate([source, extract.apply_to(source), reinstated.apply_to(source)], 1):
+        history.record(dim_matches(*match_level_tables(stage_deliveries(raw))), run)
+    return history.table.read()
+
+
+@frees_scratch
 def dim_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event dimension after two loads, which keeps editions that have left the source."""
     warehouse = _new_warehouse(spark)
@@ -68,28 +118,40 @@ def dim_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.load_events(_later_staged(spark, data_dir))
 
 
+@frees_scratch
 def fct_deliveries_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after two loads by key: late balls are added, corrections and withdrawals are not."""
     warehouse = _new_warehouse(spark)
-    for star in read_both_stars(spark, data_dir):
-        warehouse.load_fact(star.staged, star.dimensions)
-    return warehouse.read("fct_deliveries")
+    return _load_twice(spark, data_dir, lambda star: warehouse.load_fact(star.staged, star.dimensions))
 
 
+@frees_scratch
 def fct_date_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after two loads by date."""
-    table = Table(spark, new_folder(spark, "fct_deliveries"), by_match_date("year", clustered=False))
-    for star in read_both_stars(spark, data_dir):
-        load_by_date(star.fact, table)
-    return table.read()
+    table = Table(spark, new_folder(spark, "fct_deliveries"), MATCH_MONTHS)
+    return _load_twice(spark, data_dir, lambda star: load_by_date(star.fact, table))
 
 
+@frees_scratch
+def fct_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's rows, and its files before and after compaction, in a fact that two loads by key have filled."""
+    warehouse = _new_warehouse(spark)
+    loaded = _load_twice(spark, data_dir, lambda star: warehouse.load_fact(star.staged, star.dimensions))
+    before = materialize(yearly_account(loaded).selectExpr("match_year", "files AS files_before"))
+    warehouse.compact()
+    after = joins.join_null_safe(yearly_account(warehouse.read("fct_deliveries")), before, ["match_year"])
+    report = after.selectExpr("* EXCEPT (files)", "files AS files_after")
+    return sinks.write_table(report, Table(spark, f"{warehouse.target}/compaction_report"))
+
+
+@frees_scratch
 def fct_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month, clustered by match and batting team, and account for each day in it."""
-    table = Table(spark, new_folder(spark, "fct_deliveries"), by_match_date("month"))
+    table = Table(spark, new_folder(spark, "fct_deliveries"), MATCH_MONTHS)
     return daily_account(sinks.write_table(read_star(spark, data_dir).fact, table))
 
 
+@frees_scratch
 def mart_partial_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart after a build and a refresh of only those matches that the next extract affects."""
     source, extract = read_deliveries(spark, data_dir), read_extract(spark, data_dir)
@@ -113,6 +175,7 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_table(dim_teams(_later_staged(spark, data_dir)), table)
 
 
+@frees_scratch
 def append_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ground ever seen, after two loads that each add the unseen ones."""
     table = Table(spark, new_folder(spark, "dim_venues"))
@@ -130,5 +193,13 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
+def _load_twice(spark: SparkSession, data_dir: str, load: Callable[[Star], DataFrame]) -> DataFrame:
+    """Load from the source and then from the later source, whose dimensions are made during the first load."""
+    _, later = concurrently(
+        spark, lambda: load(read_star(spark, data_dir)), lambda: Star.of(read_later_source(spark, data_dir))
+    )
+    return load(later)
+
+
 def _later_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_deliveries(read_later_source(spark, data_dir))

@@ -1,10 +1,9 @@
 """A drill that stops a warehouse run in the middle of its fact load and starts it again."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.plans.warehouse import Warehouse
+from creaseline.sources.readers import Source
 from creaseline.sources.table import BATCH, Table
 
 
@@ -13,9 +12,9 @@ class RunStopped(RuntimeError):
 
 
 class _StoppingTable(Table):
-    def append(self, rows: DataFrame, origin: str = BATCH) -> None:
+    def append(self, rows: DataFrame, origin: str = BATCH, batch_id: int | None = None) -> None:
         """Leave storage as a lost cluster would: some of the new rows in files, and no commit."""
-        self._write(rows.where("innings = 1"), origin)
+        self._write(self.arranged(rows.where("innings = 1")), origin)
         raise RunStopped(f"Stopped while appending to {self.path}")
 
 
@@ -25,11 +24,13 @@ class _StoppingWarehouse(Warehouse):
         return _StoppingTable(self.spark, table.path) if model == "fct_deliveries" else table
 
 
-def rehearse_restart(spark: SparkSession, source: str | DataFrame, target: str) -> dict[str, DataFrame]:
+def rehearse_restart(spark: SparkSession, source: Source, target: str) -> dict[str, DataFrame]:
     """Run into ``target``, stop halfway through the fact, run again, and return the models.
 
     The second run shares nothing with the first but what lies in storage.
     """
-    with suppress(RunStopped):
+    try:
         _StoppingWarehouse(spark, target).build(source)
-    return Warehouse(spark, target).build(source)
+    except RunStopped:
+        return Warehouse(spark, target).build(source)
+    raise RuntimeError("The run finished without being stopped, so the drill proved nothing")

@@ -22,10 +22,11 @@ from creaseline.operators.joins import join_few, join_null_safe
 from creaseline.operators.lookup import Lookup
 from creaseline.operators.reshape import changed_rows, distinct_rows, filter_not_null, union_all
 from creaseline.session import concurrently
-from creaseline.sources.layouts import by_match_block
-from creaseline.sources.scratch import temporary_tables
-from creaseline.sources.sinks import replace_keys, write_table
-from creaseline.sources.table import Layout, Table
+from creaseline.sources.layouts import Layout, by_match_block
+from creaseline.sources.patches import PatchedTable
+from creaseline.sources.scratch import materialize, scratch_scope
+from creaseline.sources.sinks import write_table
+from creaseline.sources.table import Table
 
 _LAYOUT = by_match_block(files=8)
 _DIMENSIONS = ("events", "venues", "teams", "players")
@@ -47,38 +48,48 @@ class RefreshedMart:
     """
 
     def __init__(self, spark: SparkSession, target: str, layout: Layout = _LAYOUT):
+        def by_match(name: str) -> PatchedTable:
+            return PatchedTable(Table(spark, f"{target}/{name}", layout), ["match_id"])
+
         self.spark = spark
-        self.mart = Table(spark, f"{target}/player_match_performance", layout)
-        self._summaries = {name: Table(spark, f"{target}/{name}", layout) for name in _SUMMARIES}
+        self.mart = by_match("player_match_performance")
+        self._summaries = {name: by_match(name) for name in _SUMMARIES}
         self._dimensions = {name: Table(spark, f"{target}/{name}") for name in _DIMENSIONS}
 
     def build(self, source: DataFrame) -> DataFrame:
         """Compute and store the whole mart."""
         staged = stage_deliveries(source)
-        headers, match_players = self._summarise(staged, write_table)
-        dimensions = self._store(_dimensions_of(headers, match_players))
-        return write_table(Star(staged, headers, dimensions).mart, self.mart)
+        with scratch_scope(self.spark):
+            headers, match_players = self._summarise(staged, PatchedTable.replace)
+            dimensions = self._store(_dimensions_of(headers, match_players))
+            self.mart.replace(Star(staged, headers, dimensions).mart)
+        return self.mart.read()
 
     def refresh(self, source: DataFrame, changed_matches: DataFrame) -> DataFrame:
-        """Make the mart equal to a full build from ``source``.
+        """Make the mart equal to a full build from ``source``, writing only the rows of the matches affected.
 
         ``changed_matches`` holds the ``match_id``, null included, of every source row that was
         added, corrected or removed since the last finished build or refresh.
         """
         staged = stage_deliveries(source)
         before = Dimensions(**{name: table.read() for name, table in self._dimensions.items()})
-        with temporary_tables(self.spark) as keep:
-            changed = keep(distinct_rows(changed_matches, ["match_id"]))
-            headers, match_players = self._summarise(_only(staged, changed), partial(_replace_matches, changed))
-            after = _dimensions_of(headers, match_players).map(lambda _, rows: keep(rows))
-            affected = keep(affected_matches(changed, headers, match_players, before, after))
-            _replace_matches(affected, Star(_only(staged, affected), _only(headers, affected), after).mart, self.mart)
+        with scratch_scope(self.spark):
+            changed = materialize(distinct_rows(changed_matches, ["match_id"]))
+            replace_changed = partial(PatchedTable.replace_groups, groups=changed)
+            headers, match_players = self._summarise(_only(staged, changed), replace_changed)
+            after = _dimensions_of(headers, match_players).map(lambda _, rows: materialize(rows))
+            affected = materialize(affected_matches(changed, headers, match_players, before, after))
+            star = Star(_only(staged, affected), materialize(_only(headers, affected)), after)
+            self.mart.replace_groups(star.mart, affected)
             self._store(after)
         return self.mart.read()
 
-    def _summarise(self, staged: DataFrame, store: Callable[[DataFrame, Table], DataFrame]) -> list[DataFrame]:
-        writes = (partial(store, summary(staged), self._summaries[name]) for name, summary in _SUMMARIES.items())
-        return concurrently(self.spark, *writes)
+    def _summarise(self, staged: DataFrame, store: Callable[[PatchedTable, DataFrame], None]) -> list[DataFrame]:
+        def summarise(name: str) -> DataFrame:
+            store(self._summaries[name], _SUMMARIES[name](staged))
+            return self._summaries[name].read()
+
+        return concurrently(self.spark, *(partial(summarise, name) for name in _SUMMARIES))
 
     def _store(self, dimensions: Dimensions) -> Dimensions:
         return dimensions.map(lambda name, rows: write_table(rows, self._dimensions[name]))
@@ -88,10 +99,6 @@ def _only(rows: DataFrame, matches: DataFrame) -> DataFrame:
     return join_few(rows, matches, ["match_id"], "left_semi")
 
 
-def _replace_matches(matches: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
-    return replace_keys(rows, table, matches, table.partitions_of(matches))
-
-
 def _dimensions_of(headers: DataFrame, match_players: DataFrame) -> Dimensions:
     players = distinct_rows(match_players, PLAYER_COLUMNS)
     return Dimensions(dim_events(headers), dim_venues(headers), dim_teams(headers), players)

@@ -1,5 +1,6 @@
 """Building the twelve models into a target folder, for the first time or again."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,13 @@ from creaseline.models.matches import dim_matches, match_headers
 from creaseline.models.scorecards import batting_scorecard, bowling_scorecard
 from creaseline.models.staging import STAGED_BALL_KEY, stage_deliveries
 from creaseline.operators.reshape import union_all
+from creaseline.plans.publishing import publish_model, view_queries
 from creaseline.session import concurrently
-from creaseline.sources.readers import read_source
-from creaseline.sources.scratch import temporary_tables
+from creaseline.sources import upkeep
+from creaseline.sources.files import Files
+from creaseline.sources.layouts import MATCH_MONTHS, Layout
+from creaseline.sources.readers import Source, read_source, source_query
+from creaseline.sources.scratch import materialize, scratch_scope
 from creaseline.sources.sinks import append_new_keys, publish_view, unstored, write_table
 from creaseline.sources.table import Table
 
@@ -48,57 +53,78 @@ STORED_MODELS = [model for model, materialization in MATERIALIZATIONS.items() if
 
 
 class Warehouse:
-    """The models stored under one target folder.
+    """The models stored under one target folder. ``fact_layout`` applies if the fact is new.
 
     A run publishes each table atomically and decides what to do from storage alone. After a
     failure at any point, running it again gives what an uninterrupted run would have.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, fact_layout: Layout = MATCH_MONTHS):
         self.spark = spark
         self.target = target
+        self._fact_layout = fact_layout
 
-    def build(self, source: str | DataFrame) -> dict[str, DataFrame]:
+    def build(self, source: Source, full_refresh: bool = False, database: str | None = None) -> dict[str, DataFrame]:
         """Build every model from the cumulative source, and return them by name as published.
 
-        Events and deliveries gain the keys that they lack and never lose or change a row. All other
-        tables are replaced, so a match that has left the source drops out of scorecards and mart.
+        Events and deliveries gain the keys that they lack and never lose or change a row, unless
+        ``full_refresh`` has them replaced. All other tables are always replaced, so a match that has left
+        the source drops out of scorecards and mart.
+
+        Naming a ``database`` shows all twelve models there. The warehouse remembers it, and every later
+        run keeps it current.
         """
         staged = publish_view(stage_deliveries(read_source(self.spark, source)), "stage_deliveries")
-        matches, *_ = concurrently(
-            self.spark,
-            lambda: self._build_match_dimensions(staged),
-            lambda: self._replace("dim_players", dim_players(staged)),
-            lambda: self._replace("dim_officials", dim_officials(staged)),
-        )
-        dimensions = Dimensions(*map(self.read, ["dim_events", "dim_venues", "dim_teams", "dim_players"]))
-        self.load_fact(staged, dimensions)
-        views = {"stage_deliveries": staged, **self._publish_views()}
-        mart = player_match_performance(views["batting_scorecard"], views["bowling_scorecard"], matches, dimensions)
-        self._replace("player_match_performance", mart)
-        return {model: views[model] if model in views else self.read(model) for model in MATERIALIZATIONS}
-
-    def load_events(self, staged: DataFrame) -> DataFrame:
-        """Add the competition editions that are not stored yet, and return the dimension."""
+        if database:
+            self._remember(database)
+        with scratch_scope(self.spark):
+            (matches, *lookups), players, _ = concurrently(
+                self.spark,
+                lambda: self._build_match_dimensions(staged, full_refresh),
+                lambda: self._replace("dim_players", dim_players(staged)),
+                lambda: self._replace("dim_officials", dim_officials(staged)),
+            )
+            dimensions = Dimensions(*lookups, players)
+            fact = self.load_fact(staged, dimensions, full_refresh)
+            models = {"stage_deliveries": staged, "fct_deliveries": fact, **_publish_views(fact, matches, players)}
+            scorecards = models["batting_scorecard"], models["bowling_scorecard"]
+            self._replace("player_match_performance", player_match_performance(*scorecards, matches, dimensions))
+        self._update_catalog(source)
+        return {model: models[model] if model in models else self.read(model) for model in MATERIALIZATIONS}
+
+    def load_events(self, staged: DataFrame, full_refresh: bool = False) -> DataFrame:
+        """Add the competition editions that are not stored yet, or replace them all, and return the dimension."""
+        if full_refresh:
+            return self._replace("dim_events", dim_events(staged))
         return append_new_keys(dim_events(staged), self.table("dim_events"), ["event_id"])
 
-    def load_fact(self, staged: DataFrame, dimensions: Dimensions) -> DataFrame:
-        """Add the deliveries that are not stored yet, however old, and return the fact.
+    def load_fact(self, staged: DataFrame, dimensions: Dimensions, full_refresh: bool = False) -> DataFrame:
+        """Add the deliveries that are not stored yet, however old, or replace them all, and return the fact.
 
         Known deliveries are dropped first, so that keys are looked up for the new ones alone.
         """
+        if full_refresh:
+            return self._replace("fct_deliveries", fct_deliveries(staged, dimensions))
         fact = self.table("fct_deliveries")
         fact.append(fct_deliveries(unstored(staged, fact, STAGED_BALL_KEY), dimensions))
         return fact.read()
 
+    def compact(self, target_bytes: int = upkeep.TARGET_BYTES) -> list[str]:
+        """Merge the fact's small files, and free the replaced ones that this process wrote.
+
+        Returns the replaced paths of earlier processes, which the library leaves to the storage's retention job.
+        """
+        fact = self.table("fct_deliveries")
+        upkeep.compact(fact, target_bytes)
+        for database in self._databases():
+            publish_model(self.spark, database, "fct_deliveries", fact.query())
+        fact.free_unused()
+        return fact.unused_paths()
+
     def open(self) -> dict[str, DataFrame]:
         """Every model but staging, which needs the source, by name and as a view of that name."""
-        return {model: publish_view(self.read(model), model) for model in STORED_MODELS} | self._publish_views()
-
-    def register(self, database: str) -> None:
-        """Show the stored models, as they are now, in a database of the catalog."""
-        for model in STORED_MODELS:
-            self.table(model).register(f"{database}.{model}")
+        stored = {model: publish_view(self.read(model), model) for model in STORED_MODELS}
+        return stored | _publish_views(stored["fct_deliveries"], stored["dim_matches"], stored["dim_players"])
 
     def read(self, model: str) -> DataFrame:
         """A stored model's rows."""
@@ -106,32 +132,55 @@ class Warehouse:
 
     def table(self, model: str) -> Table:
         """A stored model's table."""
-        return Table(self.spark, f"{self.target}/{model}")
+        return Table(self.spark, f"{self.target}/{model}", self._fact_layout if model == "fct_deliveries" else None)
 
     def _replace(self, model: str, rows: DataFrame) -> DataFrame:
         return write_table(rows, self.table(model))
 
-    def _build_match_dimensions(self, staged: DataFrame) -> DataFrame:
-        """Store events, venues, teams and matches from one pass over staging, and return the matches."""
-        with temporary_tables(self.spark) as keep:
-            headers = keep(match_headers(staged))
-            events, venues, teams = concurrently(
-                self.spark,
-                lambda: self.load_events(headers),
-                lambda: self._replace("dim_venues", dim_venues(headers)),
-                lambda: self._replace("dim_teams", dim_teams(headers)),
-            )
-            return self._replace("dim_matches", dim_matches(headers, events, venues, teams))
-
-    def _publish_views(self) -> dict[str, DataFrame]:
-        """Define the calendar and the scorecards over the stored tables as they are now."""
-        fact, matches, players = map(self.read, ["fct_deliveries", "dim_matches", "dim_players"])
-        views = {
-            "dim_dates": dim_dates(matches, date_of_key("match_date_key")),
-            "batting_scorecard": batting_scorecard(fact, matches, players),
-            "bowling_scorecard": bowling_scorecard(fact, matches, players),
-        }
-        return {model: publish_view(rows, model) for model, rows in views.items()}
+    def _build_match_dimensions(self, staged: DataFrame, full_refresh: bool) -> list[DataFrame]:
+        """Store and return matches, events, venues and teams, from one pass over staging."""
+        headers = materialize(match_headers(staged))
+        lookups = concurrently(
+            self.spark,
+            lambda: self.load_events(headers, full_refresh),
+            lambda: self._replace("dim_venues", dim_venues(headers)),
+            lambda: self._replace("dim_teams", dim_teams(headers)),
+        )
+        return [self._replace("dim_matches", dim_matches(headers, *lookups)), *lookups]
+
+    def _remember(self, database: str) -> None:
+        if not re.fullmatch(r"\w+(\.\w+)?", database):
+            raise ValueError(f"Not a plain database name: {database!r}")
+        if database not in self._databases():
+            Files(self.spark, self.target).write_bytes(f"databases/{database}", b"")
+
+    def _databases(self) -> list[str]:
+        return Files(self.spark, self.target).names_in("databases")
+
+    def _update_catalog(self, source: Source) -> None:
+        if not (databases := self._databases()):
+            return
+        stored = {model: self.table(model).query() for model in STORED_MODELS}
+        raw = source_query(self.spark, source) or self._snapshot(source)
+        for database in databases:
+            for model, query in (stored | view_queries(database, raw)).items():
+                publish_model(self.spark, database, model, query)
+
+    def _snapshot(self, source: Source) -> str:
+        """Store a source that only this session can see, so that the staging view can outlive the session."""
+        copy = self.table("source_snapshot")
+        copy.replace(read_source(self.spark, source))
+        return copy.query()
+
+
+def _publish_views(fact: DataFrame, matches: DataFrame, players: DataFrame) -> dict[str, DataFrame]:
+    """Define the calendar and the scorecards in this session, over the stored tables as they are now."""
+    views = {
+        "dim_dates": dim_dates(matches, date_of_key("match_date_key")),
+        "batting_scorecard": batting_scorecard(fact, matches, players),
+        "bowling_scorecard": bowling_scorecard(fact, matches, players),
+    }
+    return {model: publish_view(rows, model) for model, rows in views.items()}
 
 
 def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:

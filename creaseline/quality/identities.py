@@ -1,13 +1,16 @@
-"""Player names and ids that probably belong to one person."""
+"""Player names and ids that probably belong to one person, and names that several people share."""
 
 from pyspark.sql import DataFrame
 
-from creaseline.functions.expressions import named
+from creaseline.functions.expressions import listed, named
 from creaseline.functions.text import plain_form
+from creaseline.models.dimensions import player_name_resolution
+from creaseline.models.lookups import PLAYER_ROLES
 from creaseline.operators.components import connected_components, with_component
-from creaseline.operators.joins import join_null_safe
-from creaseline.operators.reshape import filter_not_null
+from creaseline.operators.joins import join_for, join_measured
+from creaseline.operators.reshape import distinct_rows, filter_not_null, union_all, unpivot_groups
 from creaseline.operators.spelling import within_one_edit
+from creaseline.sources.schemas import ROSTER_COLUMNS, SIDES, roster_ids, roster_names
 from creaseline.sources.scratch import materialize
 
 
@@ -39,12 +42,42 @@ def player_name_variants(players: DataFrame) -> DataFrame:
 
 def player_identity_clusters(players: DataFrame) -> DataFrame:
     """The groups of ids that chains of shared names tie together, each known by its smallest id."""
-    named_ids = filter_not_null(players, ["player_name"])
+    named_ids, join = filter_not_null(players, ["player_name"]), join_for(players)
     # Linking each id to its name's smallest id connects the same ids as linking every two of them.
     anchors = named_ids.groupBy("player_name").agg(*named(anchor="min(player_id)"))
-    links = join_null_safe(named_ids, anchors, ["player_name"]).selectExpr("player_id AS a", "anchor AS b")
+    links = join(named_ids, anchors, ["player_name"]).selectExpr("player_id AS a", "anchor AS b")
     members = with_component(players, "player_id", connected_components(links), name="cluster_id")
     sizes = members.groupBy("cluster_id").agg(
         *named(cluster_ids="count(DISTINCT player_id)", cluster_names="count(DISTINCT player_name)")
     )
-    return join_null_safe(members.select("player_id", "cluster_id").distinct(), sizes, ["cluster_id"])
+    return join(members.select("player_id", "cluster_id").distinct(), sizes, ["cluster_id"])
+
+
+def namesake_audit(staged: DataFrame, players: DataFrame) -> DataFrame:
+    """Each name on the field in each match, with the id that the match's own rosters give it and the id in the fact.
+
+    The ``status`` is ``unlisted`` if no roster slot of the match has the name with an id, and ``ambiguous`` if
+    several ids have it. Otherwise the fact's id is ``confirmed``, or ``misattributed`` to a namesake.
+    """
+    rows = filter_not_null(staged, ["match_id"])
+    slots = [slot for side in SIDES for slot in zip(roster_names(side), roster_ids(side))]
+    rosters = distinct_rows(rows, ["match_id", *ROSTER_COLUMNS])
+    listings = unpivot_groups(rosters, ["player_name", "listed_id"], slots, keep=["match_id"])
+    on_field = rows.selectExpr("match_id", f"explode(array({listed(PLAYER_ROLES.values())})) AS player_name")
+    mentions = union_all([listings, on_field.selectExpr("*", "true AS is_on_field")])
+    names = (
+        filter_not_null(mentions, ["player_name"])
+        .distinct()
+        .groupBy("match_id", "player_name")
+        .agg(*named(candidates="count(listed_id)", listed_id="min(listed_id)", is_on_field="any(is_on_field)"))
+        .where("is_on_field")
+    )
+    in_fact = player_name_resolution(players).selectExpr("player_name", "player_id AS fact_id")
+    status = """CASE WHEN candidates = 0 THEN 'unlisted' WHEN candidates > 1 THEN 'ambiguous'
+                     WHEN listed_id = fact_id THEN 'confirmed' ELSE 'misattributed' END"""
+    return join_measured(names, in_fact, ["player_name"]).select(
+        "match_id",
+        "player_name",
+        "candidates",
+        *named(roster_id="if(candidates = 1, listed_id, NULL)", fact_id="fact_id", status=status),
+    )

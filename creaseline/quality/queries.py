@@ -97,3 +97,9 @@ def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player ids that are tangled through shared names."""
     return identities.player_identity_clusters(materialize(dim_players(read_staged(spark, data_dir))))
+
+
+def namesake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who each name on the field is by its match's own rosters, and whether the fact credits that player."""
+    staged = read_staged(spark, data_dir)
+    return identities.namesake_audit(staged, materialize(dim_players(staged)))

@@ -9,9 +9,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from creaseline.sources.schemas import DELIVERIES
+from creaseline.sources.schemas import BALL_KEY, DELIVERIES
 from creaseline.specs import statement
-from tests.compare import run_sql
+from tests.compare import connect, rows_of, run_sql
 
 STYLE = ["dot_share", "run_share", "four_share", "six_share"]
 OUTCOME = "if(wicket_kind IS NOT NULL, 'wicket', if(runs_batter >= 4, 'boundary', if(runs_batter > 0, 'run', 'dot')))"
@@ -177,7 +177,9 @@ def _parsed_lines(data_dir: str) -> list[tuple[dict, str | None, dict]]:
         fields = zip(DELIVERIES, texts)
         row = {field.name: readers[field.dataType.simpleString()](text) for field, text in fields if text}
         unreadable = ",".join(name for name, value in row.items() if value is None)
-        if len(texts) != len(DELIVERIES):
+        if line["line_text"].count('"') % 2:
+            problem = "bad_quoting"
+        elif len(texts) != len(DELIVERIES):
             problem = "wrong_field_count" if texts else "empty_line"
         else:
             problem = f"bad_value:{unreadable}" if unreadable else None
@@ -196,6 +198,32 @@ def rejected_file_lines(data_dir: str) -> pa.Table:
     return table(rows, line_id=pa.int64(), file_name=text, line_number=pa.int32(), line_text=text, problem=text)
 
 
+def warehouse_file_backfill(data_dir: str) -> pa.Table:
+    known = set(rows_of(run_sql(data_dir, f"SELECT {', '.join(BALL_KEY)} FROM raw_deliveries")))
+    fates, added = Counter(), []
+    for line, problem, row in _parsed_lines(data_dir):
+        fate = "rejected" if problem else "skipped" if tuple(map(row.get, BALL_KEY)) in known else "added"
+        fates[line["file_name"], fate] += 1
+        added += [row | line] * (fate == "added")
+    with connect(data_dir) as connection:
+        # New balls are an extract that replaces and withdraws nothing.
+        connection.execute("DROP VIEW raw_deliveries_next")
+        connection.register("raw_deliveries_next", pa.Table.from_pylist(added, to_arrow_schema(DELIVERIES)))
+        connection.execute("CREATE OR REPLACE VIEW withdrawn_matches AS SELECT 0::BIGINT AS match_id LIMIT 0")
+        lines = connection.sql("SELECT file_name, count() FROM delivery_file_lines GROUP BY 1").fetchall()
+        sizes = [
+            dict(connection.sql(f"SELECT match_id, count() FROM ({statement(name)}) GROUP BY 1").fetchall())
+            for name in ("accumulated_fact", "warehouse_incremental_run")
+        ]
+    log = []
+    for file, count in lines:
+        matches = {row.get("match_id") for row in added if row["file_name"] == file} - {None}
+        stored = (sum(rows.get(match, 0) for match in matches) for rows in sizes)
+        log.append((file, count, *(fates[file, fate] for fate in ("rejected", "added", "skipped")), len(matches), *stored))
+    counts = dict.fromkeys(["lines", "rejected", "added", "skipped", "matches", "fact_rows", "mart_rows"], pa.int64())
+    return table(log, file_name=pa.string(), **counts)
+
+
 def chase_error_ratio(data_dir: str, scored: pd.DataFrame) -> float:
     """The mean squared error over that of always predicting the training balls' winning share."""
     share = ask(

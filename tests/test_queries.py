@@ -6,6 +6,7 @@ make it take the paths meant for huge tables.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from creaseline import specs
@@ -63,6 +64,27 @@ def test_job_copes_with_empty_tables(result, name, data_dir):
         assert result.num_rows == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.01"])
+@of_query("fct_compaction")
+def test_compaction_leaves_fewer_files_and_the_same_rows(result, data_dir):
+    assert_same(result.drop(["files_before", "files_after"]), run_sql(data_dir, specs.statement("yearly_deliveries")))
+    files = rows_of(result, "files_after", "files_before")
+    assert all(1 <= after <= min(before, 12) for after, before in files) and any(after < before for after, before in files)
+
+
+@pytest.mark.parametrize("folder", ["awkward"])
+@of_query("warehouse_catalog_publish")
+def test_the_catalog_shows_every_column_of_the_second_run(result, data_dir):
+    assert result.num_rows == 275
+    second_run = run_sql(data_dir, specs.statement("warehouse_restart"))
+    assert sorted(set(rows_of(result, "model", "row_count"))) == rows_of(second_run, "model", "rows_after")
+    fact = run_sql(data_dir, specs.statement("accumulated_fact"))
+    shown = rows_of(result.filter(pc.field("model") == "fct_deliveries"), "position", "column_name", "null_count")
+    assert shown == [(place, name, fact[name].null_count) for place, name in enumerate(fact.column_names, 1)]
+    described = rows_of(result.filter(pc.field("position") == 1), "model_description", "column_description")
+    assert len(described) == 12 and all(map(all, described))
+
+
 def is_near(estimate: int, truth: int) -> bool:
     return abs(estimate - truth) <= max(2, 0.05 * truth)
 

@@ -1,5 +1,6 @@
 """Warehouse runs and loads that follow one another, fail, and start again."""
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -7,15 +8,21 @@ import pytest
 
 from creaseline.__main__ import main
 from creaseline.models.star import Star
+from creaseline.plans import queries
+from creaseline.plans.backfill import FileBackfill
 from creaseline.plans.data_tests import ColumnTests, run_data_tests
 from creaseline.plans.dated_fact import load_by_date, read_dates
+from creaseline.plans.history import MatchHistory
 from creaseline.plans.refresh import RefreshedMart
 from creaseline.plans.warehouse import MATERIALIZATIONS, Warehouse
-from creaseline.sources.layouts import by_match_block, by_match_date
+from creaseline.sources.csv_lines import HEADER
+from creaseline.sources.layouts import by_match_date
 from creaseline.sources.readers import SourceSchemaError
+from creaseline.sources.scratch import CHECKPOINT_DIR
 from creaseline.sources.table import Table
 from tests.builders import frame, roster, short_match, values, write_file
 from tests.compare import assert_same, rows_of
+from tests.conftest import session_with
 from tests.faults import Crash, crash_on_commit
 
 FIRST_SOURCE = short_match() + short_match(match_id=2, season="gone")
@@ -57,6 +64,77 @@ def test_a_run_that_keeps_failing_ends_like_one_that_never_did(spark, tmp_path,
         assert_same(rows, after_two_runs[model])
 
 
+def partition_filters(rows) -> str:
+    rows.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    return re.search(r"PartitionFilters: \[(.*?)\]", rows._jdf.queryExecution().executedPlan().toString())[1]
+
+
+def test_the_catalog_follows_later_runs_compaction_and_a_full_refresh(spark, tmp_path, after_two_runs):
+    reader, later = spark.newSession(), write_file(tmp_path / "later.parquet", LATER_SOURCE)
+
+    def warehouse() -> Warehouse:
+        return Warehouse(spark, str(tmp_path / "warehouse"))
+
+    warehouse().build(frame(spark, FIRST_SOURCE), database="followed")
+    assert reader.table("followed.stage_deliveries").count() == reader.table("followed.fct_deliveries").count() == 22
+    warehouse().build(later)
+    for model, rows in after_two_runs.items():
+        assert_same(reader.table(f"followed.{model}").select(rows.column_names), rows)
+    for condition in ["match_month < 202101", "match_date_key = 20201231"]:
+        for fact in (reader.table("followed.fct_deliveries"), warehouse().read("fct_deliveries")):
+            assert "match_month" in partition_filters(fact.where(condition)) and fact.where(condition).count() == 11
+            assert re.search("202101|202012", partition_filters(fact.where(condition)))
+
+    with crash_on_commit(warehouse().table("fct_deliveries").path), pytest.raises(Crash):
+        warehouse().build(later, full_refresh=True)
+    assert_same(warehouse().read("fct_deliveries"), after_two_runs["fct_deliveries"])
+    refreshed, anew = warehouse().build(later, full_refresh=True), Star.of(frame(spark, LATER_SOURCE))
+    assert_same(refreshed["dim_events"], anew.dimensions.events)
+    assert_same(reader.table("followed.player_match_performance"), anew.mart)
+
+    grown = Star.of(frame(spark, LATER_SOURCE + short_match(match_id=4)))
+    warehouse().load_fact(grown.staged, grown.dimensions)
+    assert warehouse().compact() == [] and len(warehouse().read("fct_deliveries").inputFiles()) == 2
+    assert_same(reader.table("followed.fct_deliveries").drop("match_month"), grown.fact)
+
+
+def test_a_backfill_that_fails_before_its_log_or_is_repeated_counts_once(spark, tmp_path):
+    def ball(key: str) -> str:
+        return key + "," * 116
+
+    known, new = ball("1,1,0,1"), ball("1,1,5,1")
+    texts = [("a", HEADER), ("a", known), ("a", new), ("a", "cut"), ("b", HEADER), ("b", new), ("b", ball(",1,0,1"))]
+    lines, source = values(spark, "file_name string, line_text string", texts), str(tmp_path / "source")
+    Table(spark, source).replace(frame(spark, short_match()))
+
+    def backfill() -> FileBackfill:
+        return FileBackfill(Warehouse(spark, str(tmp_path)), Table(spark, source))
+
+    with crash_on_commit(f"{tmp_path}/dim_events"), pytest.raises(Crash):
+        backfill().load(lines)
+    for _ in range(2):
+        assert rows_of(backfill().load(lines)) == [("a", 4, 1, 1, 1, 1, 13, 4), ("b", 3, 0, 2, 0, 1, 13, 4)]
+    assert Table(spark, source).read().count() == 14
+    assert rows_of(backfill().quarantine.read()) == [("a", "cut", "wrong_field_count")]
+
+
+def test_history_closes_changed_and_removed_versions_and_reopens_returning_ones(spark, tmp_path):
+    runs = {1: [(1, "A"), (1, "A"), (2, None), (None, "A")], 2: [(1, "A"), (1, "B")], 3: [(1, "B"), (2, None)]}
+    for run in (1, 2, 2, 3, 3):
+        history = MatchHistory(spark, str(tmp_path)).record(values(spark, "match_id int, winner string", runs[run]), run)
+    assert rows_of(history) == [
+        (1, "A", 1, 3, "changed"),
+        (1, "B", 2, None, None),
+        (2, None, 1, 2, "removed"),
+        (2, None, 3, None, None),
+    ]
+
+
+def test_a_load_leaves_nothing_but_its_table(spark, tmp_path, awkward_dir):
+    queries.fct_deliveries_incremental(session_with(spark, {CHECKPOINT_DIR: str(tmp_path)}), awkward_dir)
+    assert [folder.name for folder in tmp_path.glob("*/*")] == ["fct_deliveries"]
+
+
 def test_an_unusable_source_fails_before_anything_is_written(spark, tmp_path):
     with pytest.raises(SourceSchemaError):
         Warehouse(spark, str(tmp_path)).build(frame(spark, FIRST_SOURCE).drop("replacement_reason"))
@@ -65,7 +143,6 @@ def test_an_unusable_source_fails_before_anything_is_written(spark, tmp_path):
 
 def test_command_line_builds_and_reports_failed_tests(spark, tmp_path):
     source, target = write_file(tmp_path / "raw.parquet", short_match()), str(tmp_path / "warehouse")
-    spark.sql("CREATE DATABASE cricket")
     assert main(["build", source, target, "--database", "cricket"]) == 0
     assert main(["test", target]) == 0
 
@@ -109,6 +186,16 @@ def test_loading_by_date_takes_corrections_from_the_mark_on(spark, tmp_path):
         assert stored == [(1, 20220101, 1), (2, 20210101, 6)]
 
 
+def test_repeating_a_load_by_date_keeps_both_versions_of_a_ball(spark, tmp_path):
+    table = Table(spark, str(tmp_path), by_match_date("month"))
+    first = other_match(1, "A B", dates_1="2020-01-01")
+    load_by_date(Star.of(frame(spark, first)).fact, table)
+    versions = other_match(2, "A B", dates_1="2021-01-01") + other_match(2, "A B", dates_1="2021-01-02")
+    fact = Star.of(frame(spark, first + versions)).fact
+    for _ in range(2):
+        assert rows_of(load_by_date(fact, table), "match_date_key") == [(20200101,), (20210101,), (20210102,)]
+
+
 def test_a_dated_fact_is_clustered_and_read_by_partition(spark, tmp_path):
     days = ["2021-01-03", "2021-01-20", "2021-02-01", "TBD"]
     matches = [short_match(match_id=match_id, dates_1=day) for match_id, day in enumerate(days)]
@@ -120,7 +207,8 @@ def test_a_dated_fact_is_clustered_and_read_by_partition(spark, tmp_path):
 
     early = read_dates(table, date(2020, 12, 1), date(2021, 1, 10))
     assert rows_of(early, "match_id") == [(0,)] * 11
-    (file,) = early.inputFiles()
+    assert "202101" in partition_filters(early)
+    (file,) = table.read([202101]).inputFiles()
     stored = pq.read_table(file, columns=["match_id", "batting_team_id"])
     assert [tuple(row.values()) for row in stored.to_pylist()] == rows_of(stored)
 
@@ -136,11 +224,13 @@ def test_refresh_recomputes_affected_matches_only_and_survives_a_failure(spark,
     later, changed = frame(spark, unchanged + newcomer), values(spark, "match_id bigint", [(4,), (5,)])
 
     def mart() -> RefreshedMart:
-        return RefreshedMart(spark, str(tmp_path), by_match_block(matches=1))
+        return RefreshedMart(spark, str(tmp_path))
 
     mart().build(frame(spark, unchanged + other_match(4, "Withdrawn Gone")))
-    untouched = mart().mart.read([1]).inputFiles()
+    untouched = set(mart().mart.read().inputFiles())
     with crash_on_commit(f"{tmp_path}/player_match_performance"), pytest.raises(Crash):
         mart().refresh(later, changed)
     assert_same(mart().refresh(later, changed), Star.of(later).mart)
-    assert mart().mart.read([1]).inputFiles() == untouched
+    files = set(mart().mart.read().inputFiles())
+    written = spark.read.parquet(*files - untouched).select("match_id").distinct()
+    assert untouched < files and rows_of(written) == [(2,), (3,), (4,), (5,)]
