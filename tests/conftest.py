@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from creaseline.catalog import JOBS, STEPS
 from creaseline.session import BROADCAST_BYTES, GROUP_ROWS, create_session
 from creaseline.sources.schemas import INPUTS
-from tests import awkward
+from tests import awkward, worked
 from tests.builders import write_file
 
 # Settings under which tiny tables take every path meant for huge ones, in a time zone with an odd offset.
@@ -80,8 +80,10 @@ def folders(data_root: Path, awkward_dir: str, tmp_path_factory: pytest.TempPath
     empty = tmp_path_factory.mktemp("empty")
     for table, schema in INPUTS.items():
         write_file(empty / f"{table}.parquet", [], schema)
+    worked.write_tables(by_hand := tmp_path_factory.mktemp("worked"))
     supplied = {scale: str(data_root / scale) for scale in ("sf0.01", "sf0.1")}
-    return supplied | {"awkward": awkward_dir, "awkward_as_if_huge": awkward_dir, "empty": str(empty)}
+    made = {"awkward": awkward_dir, "awkward_as_if_huge": awkward_dir, "empty": str(empty), "worked": str(by_hand)}
+    return supplied | made
 
 
 @pytest.fixture
