@@ -22,8 +22,8 @@ _CLOSED_BY_START = {"li": ("li",), "dt": ("dd", "dt"), "dd": ("dd", "dt"), "td":
 # Words in class names, ids and roles, by what they suggest.
 _HINT_WORDS = {
     "advert": "ad ads adv advert adverts advertisement advertising banner promo sponsor sponsored",
-    "comments": "comment comments discussion disqus feedback replies reply respond responses",
-    "edge": "bottom colophon contentinfo copyright foot footer header legal masthead top topbar",
+    "comments": "cmt cmts comment comments discussion disqus feedback replies reply respond responses",
+    "edge": "bottom colophon contentinfo copyright foot footer ft hd header legal masthead top topbar",
     "form": "login newsletter search signup subscribe",
     "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination tags toolbar",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
@@ -34,7 +34,12 @@ _HINTS = {word: f"hint:{hint}" for hint, words in _HINT_WORDS.items() for word i
 _CONTENT = frozenset(["article", "main", "hint:content"])
 _FURNITURE = frozenset(["aside", "dialog", "footer", "form", "header", "menu", "nav", *_HINTS.values()]) - _CONTENT
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_STOCK_PHRASES = re.compile("©|all rights reserved|cookie|advertisement|sponsored|subscribe|sign up|log in|reply|comments")
+_STOCK_PHRASES = re.compile(
+    r"©|all rights reserved|uses? cookies|^(?:advertisement|sponsored|subscribe|sign up|log in|reply|(?:\d+ )?comments)\b"
+)
+
+# In the search for the core, a headline counts as much as this many characters of prose.
+_HEADLINE_CHARS = 400
 
 
 @dataclass(slots=True, eq=False)
@@ -42,11 +47,13 @@ class _Element:
     tag: str
     parent: "_Element | None"
     marks: frozenset[str]
-    depth: int = 0
+    style: str | None = None
     promise: float = 1.0
     is_link: bool = False
     is_unread: bool = False
     block: "_Element | None" = None
+    first_block: int = 0
+    n_blocks: int = 0
 
 
 @dataclass(slots=True)
@@ -85,15 +92,9 @@ class _BlockParser(HTMLParser):
             self._enter(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open[tag]:
-            return
-        while True:
-            closed, self._current = self._current, self._current.parent
-            self._open[closed.tag] -= 1
-            if closed.tag in _BLOCK_TAGS and not closed.is_unread:
-                self._end_block()
-            if closed.tag == tag:
-                return
+        still_open = self._open[tag] - 1
+        while 0 <= still_open < self._open[tag]:
+            self._leave()
 
     def handle_data(self, data: str) -> None:
         if not self._current.is_unread:
@@ -103,6 +104,8 @@ class _BlockParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        while self._current:
+            self._leave()
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._current
@@ -110,10 +113,18 @@ class _BlockParser(HTMLParser):
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_unread = parent.is_unread or is_hidden or tag in _UNREAD_TAGS
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
-        self._current = _Element(tag, parent, marks, parent.depth + 1, parent.promise * promise, is_link, is_unread)
-        self._current.block = self._current if tag in _BLOCK_TAGS else parent.block
+        element = _Element(tag, parent, marks, attributes.get("class"), parent.promise * promise, is_link, is_unread)
+        element.block, element.first_block = element if tag in _BLOCK_TAGS else parent.block, len(self.blocks)
+        self._current = element
         self._open[tag] += 1
 
+    def _leave(self) -> None:
+        element, self._current = self._current, self._current.parent
+        self._open[element.tag] -= 1
+        if element.tag in _BLOCK_TAGS and not element.is_unread:
+            self._end_block()
+        element.n_blocks = len(self.blocks) - element.first_block
+
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
         if pieces and (text := " ".join("".join(data for data, _ in pieces).split())):
@@ -143,67 +154,108 @@ def leaf_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """The names of the features that each block has.
+def is_marked_as_article(block: Block) -> bool:
+    """Whether the block lies in an ``article`` element, with no furniture between unless it is the headline."""
+    element, is_headline = block.element, block.element.block.tag == "h1"
+    while element.parent and element.tag != "article" and (is_headline or not element.marks & _FURNITURE):
+        element = element.parent
+    return element.tag == "article"
+
+
+def describe(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
+    """The names of each block's features, and how it stands to the block before.
 
     Ancestors are described relative to the page's *core*, the element with the most prose just beneath it.
-    Those that also hold the core, such as a form around the whole page, then tell nothing about a block.
+    Those that also hold the core, such as a form around the whole page, then tell nothing against a block.
+    A relation is 0 between siblings, 1 between near relatives and 2 between strangers.
+    """
+    if not blocks:
+        return [], []
+    outline = _Outline(blocks)
+    features, relations, side, relatives = [], [], "before", [None, None]
+    for block in blocks:
+        branch = outline.branch(block.element)
+        side = "after" if branch.height == 0 else side
+        zone, distance = ("core", branch.depth) if branch.height == 0 else (side, branch.height)
+        where = f"{zone}/{'furniture' if branch.marks & _FURNITURE else 'plain'}"
+        traits = _traits(block)
+        places = [where, f"{where}/{min(distance, 3)}", f"{where}/{branch.landmark}", f"{branch.landmark}/{traits[0]}"]
+        features.append([*places, *traits, *(f"{where}/{trait}" for trait in traits), *sorted(branch.marks)])
+
+        earlier, relatives = relatives, outline.containers(block)
+        relations.append(0 if earlier[0] is relatives[0] else 1 if {*earlier} & {*relatives} else 2)
+    return features, relations
+
+
+def _traits(block: Block) -> list[str]:
+    return [
+        f"tag:{block.element.block.tag}",
+        f"words:{bisect((2, 4, 8, 16, 40), block.text.count(' ') + 1)}",
+        f"links:{bisect((0.01, 0.4, 0.8), block.link_share)}",
+        f"sentence:{block.text[-1] in '.!?。'}",
+        f"stock_phrase:{len(block.text) < 200 and bool(_STOCK_PHRASES.search(block.text.lower()))}",
+    ]
+
+
+@dataclass(slots=True)
+class _Branch:
+    """An element's way down from the ancestors of the core.
+
+    ``height`` says how far above the core it leaves them, and ``landmark`` whether that is inside the nearest
+    element marked as content. ``depth`` and ``marks`` are those gathered since.
     """
-    core = _core(blocks)
-    # For an element: how far above the core its branch leaves, how deep in that branch it is, and its marks there.
-    branches: dict[_Element, tuple[int, int, frozenset[str]]] = {}
-    while core is not None:
-        branches[core], core = (len(branches), 0, frozenset()), core.parent
 
-    def branch(element: _Element) -> tuple[int, int, frozenset[str]]:
+    height: int
+    landmark: str
+    depth: int = 0
+    marks: frozenset[str] = frozenset()
+
+
+class _Outline:
+    """A page's tree without the wrappers that hold no more blocks than their one child does."""
+
+    def __init__(self, blocks: list[Block]):
+        self._outer: dict[_Element, _Element] = {}
+        prose = Counter()
+        for block in blocks:
+            worth = len(block.text) * (1 - block.link_share) + _HEADLINE_CHARS * (block.element.block.tag == "h1")
+            for container, share in zip(self.containers(block), (1.0, 0.4)):
+                prose[container] += share * worth * block.element.promise
+        self._core = max(prose, key=prose.get)
+
+        spine = [self._core]
+        while spine[-1].parent:
+            spine.append(spine[-1].parent)
+        marked = next((element for element in spine if element.marks & _CONTENT), None)
+        self._branches, height = {}, 0
+        for inner, element in zip([self._core, *spine], spine):
+            height += element.n_blocks > inner.n_blocks
+            landmark = "unmarked" if not marked else "inside" if element.n_blocks <= marked.n_blocks else "outside"
+            self._branches[element] = _Branch(height, landmark)
+
+    def containers(self, block: Block) -> list[_Element]:
+        """The nearest element that holds further blocks, and the next that holds still more."""
+        element = block.element.block
+        nearest = element if element.n_blocks > 1 else self._around(element)
+        return [nearest, self._around(nearest)]
+
+    def branch(self, element: _Element) -> _Branch:
         path = []
-        while element not in branches:
+        while element not in self._branches:
             path.append(element)
             element = element.parent
-        height, depth, marks = branches[element]
+        branch = self._branches[element]
         for element in reversed(path):
-            depth, marks = depth + (element.block is element), marks | element.marks
-            branches[element] = height, depth, marks
-        return height, depth, marks
-
-    described, side = [], "before"
-    for block in blocks:
-        height, depth, marks = branch(block.element)
-        side = "after" if height == 0 else side
-        zone = f"core:{min(depth, 3)}" if height == 0 else f"{side}:{min(height, 3)}"
-        setting = "furniture" if marks & _FURNITURE else "plain"
-        traits = [
-            f"tag:{block.element.block.tag}",
-            f"words:{bisect((2, 4, 8, 16, 40), block.text.count(' ') + 1)}",
-            f"links:{bisect((0.01, 0.4, 0.8), block.link_share)}",
-            f"sentence:{block.text[-1] in '.!?。'}",
-            f"stock_phrase:{len(block.text) < 200 and bool(_STOCK_PHRASES.search(block.text.lower()))}",
-        ]
-        where = f"{zone.partition(':')[0]}/{setting}"
-        described.append(
-            [setting, f"{zone}/{setting}", *traits, *(f"{where}/{trait}" for trait in traits), *sorted(marks)]
-        )
-    return described
-
-
-def block_relations(blocks: list[Block]) -> list[int]:
-    """How each block stands to the one before: 0 as a sibling, 1 as a near relative, 2 as a stranger."""
-
-    def relation(one: _Element, other: _Element) -> int:
-        if one.parent is other.parent:
-            return 0
-        return 1 if {one, one.parent, one.parent and one.parent.parent} & {other, other.parent} else 2
-
-    elements = [block.element.block for block in blocks]
-    return [2, *map(relation, elements, elements[1:])][: len(blocks)]
-
-
-def _core(blocks: list[Block]) -> _Element | None:
-    prose = Counter()
-    for block in blocks:
-        element = block.element.block
-        worth = (len(block.text) * (1 - block.link_share) + 200 * (element.tag == "h1")) * block.element.promise
-        for share in (1.0, 0.4):
-            element = element.parent or element
-            prose[element] += share * worth
-    return max(prose, key=prose.get, default=None)
+            is_like_core = element.style and (element.tag, element.style) == (self._core.tag, self._core.style)
+            marks = branch.marks | element.marks | ({"like_core"} if is_like_core else set())
+            depth = branch.depth + (element.n_blocks < element.parent.n_blocks)
+            branch = self._branches[element] = _Branch(branch.height, branch.landmark, depth, marks)
+        return branch
+
+    def _around(self, element: _Element) -> _Element:
+        if element not in self._outer:
+            outer = element
+            while outer.parent and outer.n_blocks <= element.n_blocks:
+                outer = outer.parent
+            self._outer[element] = outer
+        return self._outer[element]

@@ -4,8 +4,9 @@ The model is learned from labelled pages, and has a few hundred weights however
 handles each page by itself, with no shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
+from functools import partial
 from itertools import compress
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creaseline.llm.columns import column, or_empty
 from creaseline.llm.crf import Chain, ChainModel, fit_chains
-from creaseline.llm.html_blocks import block_features, block_relations, leaf_blocks
+from creaseline.llm.html_blocks import describe, is_marked_as_article, leaf_blocks
 from creaseline.llm.workers import ship_library
 
 _SEPARATOR = "\n\n"
@@ -24,6 +25,16 @@ _CHAINS = pa.schema(
 )
 
 
+def label_by_markup(pages: DataFrame, max_pages: int = 500, html_column: str = "html") -> DataFrame:
+    """Training pages that cost no hand work: up to ``max_pages`` of those with a single ``article``, chosen by hash.
+
+    They teach the corpus's own kind of text. Layouts without such markup need pages labelled in another way.
+    """
+    html = or_empty(column(html_column)).alias("html")
+    marked = pages.select(html).where(F.regexp_count("html", F.lit(r"<article[\s>]")) == 1)
+    return _with_text(marked.orderBy(F.xxhash64("html")).limit(max_pages), "html", "main_text", marked_text)
+
+
 def train_extractor(labelled: DataFrame, max_pages: int = 2000, penalty: float = 1.0) -> ChainModel:
     """Learn from pages with their ``html`` and their ``main_text``, whose blocks are separated by empty lines.
 
@@ -46,22 +57,31 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html_column: str = "h
     Scripts, styles, hidden elements and markup never count. The whole page is read however long or deeply nested
     it is. Null or empty HTML gives empty text, and rows are handled one by one.
     """
-    ship_library(pages.sparkSession)
-
-    @F.arrow_udf("string")
-    def main_texts(htmls: pa.Array) -> pa.Array:
-        return pa.array((main_text(html.as_py(), model) for html in htmls), pa.string())
-
-    return pages.withColumn("text", main_texts(F.make_valid_utf8(or_empty(column(html_column)))))
+    return _with_text(pages, html_column, "text", partial(main_text, model=model))
 
 
 def main_text(html: str | None, model: ChainModel) -> str:
     """The main text of one page."""
     blocks = leaf_blocks(html)
-    labels = model.decode(block_features(blocks), block_relations(blocks))
+    labels = model.decode(*describe(blocks))
     return _SEPARATOR.join(block.text for block in compress(blocks, labels))
 
 
+def marked_text(html: str | None) -> str:
+    """What one page's markup declares to be its article."""
+    return _SEPARATOR.join(block.text for block in filter(is_marked_as_article, leaf_blocks(html)))
+
+
+def _with_text(pages: DataFrame, html_column: str, name: str, read: Callable[[str], str]) -> DataFrame:
+    ship_library(pages.sparkSession)
+
+    @F.arrow_udf("string")
+    def texts(htmls: pa.Array) -> pa.Array:
+        return pa.array((read(html.as_py()) for html in htmls), pa.string())
+
+    return pages.withColumn(name, texts(F.make_valid_utf8(or_empty(column(html_column)))))
+
+
 def _labelled_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_pylist([_labelled_chain(**page) for page in batch.to_pylist()], _CHAINS)
@@ -74,4 +94,4 @@ def _labelled_chain(html: str, main_text: str) -> dict:
     labels = [False] * len(blocks)
     for start, _, size in SequenceMatcher(None, [block.text for block in blocks], wanted, False).get_matching_blocks():
         labels[start : start + size] = [True] * size
-    return {"features": block_features(blocks), "relations": block_relations(blocks), "labels": labels}
+    return dict(zip(_CHAINS.names, [*describe(blocks), labels]))

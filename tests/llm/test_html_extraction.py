@@ -8,7 +8,7 @@ import pytest
 
 from creaseline.llm.crf import Chain, ChainModel, fit_chains
 from creaseline.llm.html_blocks import leaf_blocks
-from creaseline.llm.html_extraction import extract_main_text, main_text, train_extractor
+from creaseline.llm.html_extraction import extract_main_text, label_by_markup, main_text, train_extractor
 from tests.compare import rows_of
 from tests.llm.support import prose, table, with_clashing_columns
 
@@ -99,6 +99,12 @@ def test_held_out_pages_are_extracted_exactly(spark, model):
     assert extract_main_text(pages, model).where("text = main_text").count() >= 196
 
 
+def test_pages_with_one_article_label_themselves(spark):
+    pages = table(spark, [*map(labelled_page, range(20)), (None, None), ("<article>a</article>" * 2, "")], LABELLED)
+    assert rows_of(label_by_markup(pages)) == sorted(map(labelled_page, range(0, 20, 2)))
+    assert label_by_markup(pages, max_pages=3).count() == 3
+
+
 def test_very_long_and_very_deep_pages_are_read_whole(model):
     blocks = [f"Paragraph number {number} of a long story." for number in range(20_000)]
     assert main_text("<div>" * 20_000 + "<article><p>" + "<p>".join(blocks), model) == "\n\n".join(blocks)
