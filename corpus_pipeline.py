@@ -12,7 +12,7 @@ from creaseline.llm.jaccard_join import drop_near_duplicates
 from creaseline.llm.pii import replace_entities
 from creaseline.llm.quality_rules import STANDARD, keep_passing
 from creaseline.llm.queries import SURROGATE_KEY, packing_plan, read_table
-from creaseline.sources.scratch import materialize, temporary_tables
+from creaseline.sources.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents, writing each result as Parquet for the next to read."""
     docs = read_table(spark, data_dir, "documents")
-    *earlier, (_, last) = STAGES
-    with temporary_tables(spark) as keep:
-        for _, stage in earlier:
-            docs = keep(stage(spark, docs, data_dir))
-        return materialize(last(spark, docs, data_dir))
+    with scratch_scope(spark) as keep_result:
+        for _, stage in STAGES:
+            with scratch_scope(spark) as keep_output:
+                docs = keep_output(stage(spark, docs, data_dir))
+        return keep_result(docs)
