@@ -25,8 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="creaseline-")
-        spark.conf.set(CHECKPOINT_DIR, folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="creaseline-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

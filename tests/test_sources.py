@@ -96,6 +96,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == chosen[1]
+
+
 def test_temporary_tables_remove_their_own_files_only(spark):
     with temporary_tables(spark) as keep:
         own, other = keep(spark.range(3)), materialize(spark.range(3))
