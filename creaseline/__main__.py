@@ -8,6 +8,7 @@ from creaseline.catalog import JOBS, STEPS
 from creaseline.plans.data_tests import run_data_tests
 from creaseline.plans.warehouse import Warehouse, describe_models
 from creaseline.session import create_session
+from creaseline.sources.readers import NamedTable
 
 
 def _build(options: argparse.Namespace) -> int:

@@ -12,7 +12,7 @@ MODEL_DESCRIPTIONS = {
     "fct_deliveries": "One row per recorded ball. Corrections and withdrawals reach it only by a full refresh.",
     "batting_scorecard": "Each batter's figures in each match. Wides count as balls faced.",
     "bowling_scorecard": "Each bowler's figures in each match. Every delivery is a ball, and every run is charged.",
-    "player_match_performance": "Each player's batting and bowling in a match. Rows can repeat, so do not sum careers here.",
+    "player_match_performance": "Each player's batting and bowling in a match. Rows can repeat; do not sum them.",
 }
 
 # A column means the same in every model that has it.

@@ -29,7 +29,8 @@ class MatchWindows:
     def __init__(self, raw: DataFrame):
         limit, self._oversized = group_limit(raw.sparkSession), None
         if raw.count() > limit:
-            found = materialize(raw.groupBy("match_id").count().where(F.col("count") > limit).select("match_id").dropna())
+            sizes = raw.groupBy("match_id").count().dropna()
+            found = materialize(sizes.where(F.col("count") > limit).select("match_id"))
             self._oversized = None if found.isEmpty() else found
 
     def gather(self, rows: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def team_elo_ratings(raw: DataFrame) -> DataFrame:
             # Stored in this order, a month's rows are found without reading those of other months.
             schedule = materialize(_with_next_month(results, join).orderBy("month_start", "team", "opponent"))
             for (month,) in sorted(schedule.select("month_start").distinct().collect()):
-                due = ratings.where(f"next_year = {month.year} AND next_month = DATE '{month}'").select("team", "rating")
-                rated = _after_month(schedule.where(f"month_start = DATE '{month}'"), due, join)
+                due = ratings.where(f"next_year = {month.year} AND next_month = DATE '{month}'")
+                played = schedule.where(f"month_start = DATE '{month}'")
+                rated = _after_month(played, due.select("team", "rating"), join)
                 rated.write.partitionBy("next_year").parquet(folder, mode="append")
                 ratings = stored.parquet(folder)
         return materialize(ratings.drop("next_month", "next_year"))

@@ -158,7 +158,8 @@ def exclude_existing_keys(rows: DataFrame, existing: DataFrame, key: Sequence[st
     offered, known = (side.selectExpr(*map(quoted, key)) for side in (rows, existing))
     both = union_all([offered.selectExpr("*", "1 AS _sign"), known.selectExpr("*", "-1 AS _sign")])
     if len(key) > 1:
-        halves = {"_high": f"shiftright({row_digest(key)}, 32)", "_low": f"({row_digest(key)} & 4294967295) - 2147483648"}
+        digest = row_digest(key)
+        halves = {"_high": f"shiftright({digest}, 32)", "_low": f"shiftright(shiftleft({digest}, 32), 32)"}
         sums = {name: f"sum(_sign * ({half}))" for name, half in halves.items()}
         groups = both.groupBy(quoted(key[0])).agg(*named(**sums, _offered="max(_sign) > 0"))
         both = sieve(both, groups.where("_offered AND (_high != 0 OR _low != 0)").select(quoted(key[0])))

@@ -12,7 +12,7 @@ from creaseline.sources.scratch import materialize, scratch_scope
 from creaseline.sources.sinks import append_new_keys, unstored
 from creaseline.sources.table import Table
 
-_LOGGED = ("lines", "rejected", "added", "skipped", "matches", "fact_rows", "mart_rows")
+_LOGGED = {name: total(name) for name in "lines rejected added skipped matches fact_rows mart_rows".split()}
 
 
 class FileBackfill:
@@ -44,11 +44,11 @@ class FileBackfill:
             models = self.warehouse.build(self.source)
             entries = [
                 lines.selectExpr("file_name", "1 AS lines"),
-                parsed.selectExpr("file_name", "int(problem IS NOT NULL) AS rejected", "int(problem IS NULL) AS skipped"),
+                parsed.select("file_name", *named(rejected="int(problem IS NOT NULL)", skipped="int(problem IS NULL)")),
                 added.selectExpr("file_name", "1 AS added", "-1 AS skipped"),
                 _reach(added, models["fct_deliveries"], models["player_match_performance"]),
             ]
-            self.log.append(union_all(entries).groupBy("file_name").agg(*named(**{name: total(name) for name in _LOGGED})))
+            self.log.append(union_all(entries).groupBy("file_name").agg(*named(**_LOGGED)))
         return self.log.read()
 
     def _add_to_source(self, deliveries: DataFrame) -> DataFrame:
@@ -69,4 +69,4 @@ def _reach(added: DataFrame, fact: DataFrame, mart: DataFrame) -> DataFrame:
     stored = union_all([fact.selectExpr("match_id", "1 AS in_fact"), mart.selectExpr("match_id", "1 AS in_mart")])
     counts = sieve(stored, matches.select("match_id")).groupBy("match_id")
     counts = counts.agg(*named(fact_rows="count(in_fact)", mart_rows="count(in_mart)"))
-    return join_shuffled(matches, counts, ["match_id"]).selectExpr("file_name", "1 AS matches", "fact_rows", "mart_rows")
+    return join_shuffled(matches, counts, ["match_id"]).selectExpr("* EXCEPT (match_id)", "1 AS matches")

@@ -48,9 +48,8 @@ def read_dates(table: Table, first: date, last: date) -> DataFrame:
     """The deliveries of matches from ``first`` to ``last``, with the filter by which Spark skips other periods."""
     layout, keys = table.commit.layout, [f"{day:%Y%m%d}" for day in (first, last)]
     periods = [layout.partition.replace("match_date_key", key) for key in keys]
-    return table.read().where(f"{layout.column} BETWEEN {' AND '.join(periods)}").where(
-        f"match_date_key BETWEEN {' AND '.join(keys)}"
-    )
+    nearby = table.read().where(f"{layout.column} BETWEEN {' AND '.join(periods)}")
+    return nearby.where(f"match_date_key BETWEEN {' AND '.join(keys)}")
 
 
 def daily_account(fact: DataFrame) -> DataFrame:
@@ -73,5 +72,6 @@ def yearly_account(stored_fact: DataFrame) -> DataFrame:
     """The rows, distinct balls and runs of each year's matches, and the number of ``files`` that hold them."""
     located = stored_fact.select("*", *named(match_year="int(match_date_key div 10000)", file="input_file_name()"))
     balls = located.groupBy("match_year", *STAGED_BALL_KEY).agg(*named(copies="count(*)", runs=total("runs_total")))
-    years = balls.groupBy("match_year").agg(*named(deliveries="sum(copies)", delivery_keys="count(*)", runs="sum(runs)"))
-    return join_null_safe(years, located.groupBy("match_year").agg(*named(files="count(DISTINCT file)")), ["match_year"])
+    totals = named(deliveries="sum(copies)", delivery_keys="count(*)", runs="sum(runs)")
+    files = located.groupBy("match_year").agg(*named(files="count(DISTINCT file)"))
+    return join_null_safe(balls.groupBy("match_year").agg(*totals), files, ["match_year"])

@@ -39,7 +39,8 @@ class MatchHistory:
         history = join_shuffled(compared, present, ["match_id"]).select(
             *matches.columns,
             "valid_from_run",
-            *named(valid_to_run=f"if(is_closed, {run}, NULL)", end_reason="if(is_closed, nvl(reason, 'removed'), NULL)"),
+            *named(valid_to_run=f"if(is_closed, {run}, NULL)"),
+            *named(end_reason="if(is_closed, nvl(reason, 'removed'), NULL)"),
         )
         self.table.replace_partitions(history, _OPEN, batch_id=run)
         return self.table.read()

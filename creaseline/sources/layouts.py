@@ -36,7 +36,7 @@ class Layout:
 
     @property
     def invariant(self) -> str:
-        """What every stored row satisfies. Told this, Spark also prunes by a given date or match, not only by period."""
+        """What every stored row satisfies. Told this, Spark also prunes by a given date or match."""
         return f"{self.column} = {self._value}"
 
     def arrange(self, rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ class PatchedTable:
 
     A patch holds the new rows and one marker for each group that it replaces. Reading drops the rows that a
     later marker outdates. So a change writes its own groups and nothing else, and merges keep the patches few.
-    The table's partitions must depend on the key alone.
+    The table's partitions must depend on the key alone. Nulls in a key equal each other.
     """
 
     def __init__(self, table: Table, key: Sequence[str]):
@@ -39,7 +39,7 @@ class PatchedTable:
         self.table.replace(self._stamped(rows, is_marker=False))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, batch_id: int | None = None) -> None:
-        """Let ``rows`` be all the rows of the ``groups``, some of which may have none left. Nulls in a key are equal."""
+        """Let ``rows`` be all the rows of the ``groups``, some of which may have none left."""
         stamped = self._stamped(rows, is_marker=False)
         if not self.table.commit.entries:
             self.table.append(stamped, BATCH, batch_id)

@@ -97,11 +97,12 @@ class Table:
         if not self.commit.entries:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
             return f"SELECT *{f', {layout.part}' if layout else ''} FROM (SELECT {', '.join(nulls)}) WHERE false"
-        files = "parquet." + quoted(self.files.root + "/{" + ",".join(entry.path for entry in self.commit.entries) + "}")
+        paths = ",".join(entry.path for entry in self.commit.entries)
+        files = "parquet." + quoted(f"{self.files.root}/{{{paths}}}")
         if not layout:
             return f"SELECT * FROM {files}"
-        base = literal(f"{self.files.root}/data")
-        return f"SELECT {listed([*schema.names, layout.column])} FROM {files} WITH (basePath = {base}) WHERE {layout.invariant}"
+        columns, base = listed([*schema.names, layout.column]), literal(f"{self.files.root}/data")
+        return f"SELECT {columns} FROM {files} WITH (basePath = {base}) WHERE {layout.invariant}"
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions in which these rows are, or would be, stored."""
@@ -124,7 +125,7 @@ class Table:
             self.rewrite(self.commit.entries, self.arranged(rows), origin, batch_id)
 
     def rewrite(self, kept: Sequence[Entry], rows: DataFrame, origin: str, batch_id: int | None = None) -> None:
-        """Let the table be the ``kept`` entries and these rows, which are written as they are partitioned and sorted."""
+        """Let the table be the ``kept`` entries and these rows, written by the tasks that hold them."""
         stored = StructType.fromJson(self.commit.schema) if self.exists() else rows.schema
         if stored.simpleString() != rows.schema.simpleString():
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")

@@ -23,12 +23,7 @@ def compact(table: Table, target_bytes: int = TARGET_BYTES) -> None:
     """
     for origin in sorted({entry.origin for entry in table.commit.entries}):
         while bins := _bins(table, origin, target_bytes):
-            merged = {file: number for number, files in enumerate(bins) for file in files}
-            names = ["/".join(file.path.split("/")[-2:]) for file in merged]
-            numbers = table.spark.createDataFrame(pa.table({"_file": names, "_bin": pa.array(merged.values(), pa.int32())}))
-            rows = table.read_entries(list(merged)).withColumn("_file", F.substring_index(F.input_file_name(), "/", -2))
-            dealt = rows.join(F.broadcast(numbers), "_file").repartitionById(len(bins), "_bin")
-            table.rewrite(_without(table, merged), dealt.drop("_file", "_bin"), origin)
+            _merge(table, bins, origin)
 
 
 def merge_recent(table: Table, origin: str) -> None:
@@ -81,6 +76,15 @@ def _bins(table: Table, origin: str, target_bytes: int) -> list[list[Entry]]:
     return [files for files in bins if len(files) > 1]
 
 
+def _merge(table: Table, bins: list[list[Entry]], origin: str) -> None:
+    numbers = {file: number for number, files in enumerate(bins) for file in files}
+    names = ["/".join(file.path.split("/")[-2:]) for file in numbers]
+    plan = table.spark.createDataFrame(pa.table({"_file": names, "_bin": pa.array(numbers.values(), pa.int32())}))
+    rows = table.read_entries(list(numbers)).withColumn("_file", F.substring_index(F.input_file_name(), "/", -2))
+    dealt = rows.join(F.broadcast(plan), "_file", "left").repartitionById(len(bins), "_bin")
+    table.rewrite(_without(table, numbers), dealt.drop("_file", "_bin"), origin)
+
+
 def _without(table: Table, files: Iterable[Entry]) -> list[Entry]:
     """The table's entries less these files. A folder that loses some is replaced by its other files."""
     gone = set(files)

@@ -85,8 +85,8 @@ class GroupSummary(StreamJob):
             self.output.replace(self.summarise(self.messages.read()))
             return
         with cached(distinct_rows(batch, self.group)) as groups:
-            messages = join_few(self.messages.read(self.messages.partitions_of(groups)), groups, self.group, "left_semi")
-            self.output.replace_groups(self.summarise(messages), groups)
+            nearby = self.messages.read(self.messages.partitions_of(groups))
+            self.output.replace_groups(self.summarise(join_few(nearby, groups, self.group, "left_semi")), groups)
 
 
 def log(table: Table, rows: DataFrame, batch_id: int) -> None:

@@ -219,7 +219,8 @@ def warehouse_file_backfill(data_dir: str) -> pa.Table:
     for file, count in lines:
         matches = {row.get("match_id") for row in added if row["file_name"] == file} - {None}
         stored = (sum(rows.get(match, 0) for match in matches) for rows in sizes)
-        log.append((file, count, *(fates[file, fate] for fate in ("rejected", "added", "skipped")), len(matches), *stored))
+        own_fates = (fates[file, fate] for fate in ("rejected", "added", "skipped"))
+        log.append((file, count, *own_fates, len(matches), *stored))
     counts = dict.fromkeys(["lines", "rejected", "added", "skipped", "matches", "fact_rows", "mart_rows"], pa.int64())
     return table(log, file_name=pa.string(), **counts)
 

@@ -81,7 +81,7 @@ def test_an_oversized_innings_is_spread_over_tasks(spark):
 
 def test_a_wild_delivery_number_leaves_all_matches_with_plain_windows(spark):
     rows = session_with(spark, {GROUP_ROWS: "100"}).range(600)
-    balls = rows.selectExpr("id % 10 AS match_id", "1 AS innings", "id AS over_number", "if(id = 0, 9999, 1) AS delivery_number")
+    balls = rows.selectExpr("id % 10", "1", "id", "if(id = 0, 9999, 1)").toDF(*INNINGS_KEY, *ORDER_IN_INNINGS)
     assert not MatchWindows(balls).running(balls, INNINGS_KEY, ORDER_IN_INNINGS, nth="1").inputFiles()
 
 

@@ -69,7 +69,8 @@ def test_job_copes_with_empty_tables(result, name, data_dir):
 def test_compaction_leaves_fewer_files_and_the_same_rows(result, data_dir):
     assert_same(result.drop(["files_before", "files_after"]), run_sql(data_dir, specs.statement("yearly_deliveries")))
     files = rows_of(result, "files_after", "files_before")
-    assert all(1 <= after <= min(before, 12) for after, before in files) and any(after < before for after, before in files)
+    assert all(1 <= after <= min(before, 12) for after, before in files)
+    assert any(after < before for after, before in files)
 
 
 @pytest.mark.parametrize("folder", ["awkward"])

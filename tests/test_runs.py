@@ -121,7 +121,8 @@ def test_a_backfill_that_fails_before_its_log_or_is_repeated_counts_once(spark,
 def test_history_closes_changed_and_removed_versions_and_reopens_returning_ones(spark, tmp_path):
     runs = {1: [(1, "A"), (1, "A"), (2, None), (None, "A")], 2: [(1, "A"), (1, "B")], 3: [(1, "B"), (2, None)]}
     for run in (1, 2, 2, 3, 3):
-        history = MatchHistory(spark, str(tmp_path)).record(values(spark, "match_id int, winner string", runs[run]), run)
+        matches = values(spark, "match_id int, winner string", runs[run])
+        history = MatchHistory(spark, str(tmp_path)).record(matches, run)
     assert rows_of(history) == [
         (1, "A", 1, 3, "changed"),
         (1, "B", 2, None, None),
@@ -145,11 +146,14 @@ def test_an_unusable_source_fails_before_anything_is_written(spark, tmp_path):
 
 def test_command_line_builds_and_reports_failed_tests(spark, tmp_path):
     source, target = write_file(tmp_path / "raw.parquet", short_match()), str(tmp_path / "warehouse")
-    assert main(["build", source, target, "--database", "cricket"]) == 0
+    spark.catalog.createTable("default.listed_source", source)
+    assert main(["build", "default.listed_source", target, "--table", "--database", "cricket"]) == 0
+    assert main(["compact", target]) == 0
     assert main(["test", target]) == 0
 
     elsewhere = spark.newSession()
     assert elsewhere.table("cricket.player_match_performance").count() == 4
+    assert elsewhere.table("cricket.stage_deliveries").count() == 11
     assert set(Warehouse(elsewhere, target).open()) == set(MATERIALIZATIONS) - {"stage_deliveries"}
     assert rows_of(elsewhere.sql("SELECT sum(total_runs) AS runs FROM batting_scorecard")) == [(15,)]
 

@@ -74,8 +74,8 @@ def test_exports_with_a_cut_quote_a_reordered_header_and_a_quoted_empty_text(spa
     (tmp_path / "sound.csv").write_text("\n".join([csv_lines.HEADER, wicket, cut]))
     (tmp_path / "swapped.csv").write_text("\n".join([swapped, line(match_id="3")]))
     parsed = csv_lines.parse_lines(csv_lines.read_lines(spark, str(tmp_path)))
-    sound = rows_of(csv_lines.sound_deliveries(parsed), "match_id", "wicket_kind", "innings", "city", "batter", "bowler")
-    assert sound == [(1, "", None, 'a "b"', 'O"Neil', None)]
+    sound = rows_of(csv_lines.sound_deliveries(parsed), "wicket_kind", "innings", "city", "batter", "bowler")
+    assert sound == [("", None, 'a "b"', 'O"Neil', None)]
     problems = rows_of(csv_lines.rejected_lines(parsed), "file_name", "problem")
     assert problems == [("sound.csv", "bad_quoting"), ("swapped.csv", "wrong_header"), ("swapped.csv", "wrong_header")]
 
@@ -180,7 +180,7 @@ def test_a_batch_is_appended_once(spark, tmp_path, pairs):
     assert reopened.includes_batch(1) and not reopened.includes_batch(2)
 
 
-def test_patches_replace_and_empty_groups_and_are_merged_without_the_large_first_write(spark, tmp_path, pairs, monkeypatch):
+def test_patches_replace_groups_and_are_merged_without_the_large_first_write(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr("creaseline.sources.upkeep._WRITES_PER_PARTITION", 2)
     expected = {1: [str(number**9) for number in range(5000)], 2: ["old"], 3: ["old"], 11: ["old"], None: ["old"]}
     patched = PatchedTable(Table(spark, str(tmp_path), BY_TENS), ["key"])

@@ -66,7 +66,10 @@ WHOLE_RESULTS = {
     "stream_live_scores": [(1, 1, 5, 1, 2, 0, 3)],
     "stream_batting_scorecard": [(1, 1, "A1", 4, 2, 1, 0, 1, 200.0, None), (1, 1, "A3", 0, 1, 0, 0, 0, 0.0, None)],
     "stream_feed_freshness": [(at("10:00:00"), 3, 1, 0, 0, 5.0), (at("11:00:00"), 1, 0, 0, 1, 3300.0)],
-    "stream_play_sessions": [(1, at("10:00:00"), at("10:10:00"), 3, 1, 1), (1, at("10:20:01"), at("10:20:01"), 1, 1, 1)],
+    "stream_play_sessions": [
+        (1, at("10:00:00"), at("10:10:00"), 3, 1, 1),
+        (1, at("10:20:01"), at("10:20:01"), 1, 1, 1),
+    ],
     "stream_review_match": [
         (1, 2, 1, None, None, "B1", None),
         (1, 3, 1, None, None, "B1", "lbw"),
