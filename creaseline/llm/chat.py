@@ -39,8 +39,8 @@ class PartVisitor:
             "document": self.document_tokens,
         }
         cases = [
-            F.when(part.type == kind, _flat(F.lit(f"<|{kind}|>"), part.type, part.uri, self._at_least_one(tokens(part))))
-            for kind, tokens in measures.items()
+            F.when(part.type == kind, _flat(F.lit(f"<|{kind}|>"), part.type, part.uri, self._or_default(size(part))))
+            for kind, size in measures.items()
         ]
         return F.coalesce(*cases, _markup(escape(part.text)))
 
@@ -56,7 +56,7 @@ class PartVisitor:
         """A fixed number for each page."""
         return part.pages.cast("long") * self.tokens_per_page
 
-    def _at_least_one(self, tokens: Column) -> Column:
+    def _or_default(self, tokens: Column) -> Column:
         return F.greatest(F.coalesce(tokens, F.lit(self.default_tokens)), F.lit(1))
 
 
@@ -104,7 +104,8 @@ def format_conversations(
         F.coalesce("parts", F.array()).alias("parts"),
     )
     conversation = Window.partitionBy("conv_id", "example")
-    numbered = given.withColumn("nth", F.row_number().over(conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts")))
+    by_turn = conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts")
+    numbered = given.withColumn("nth", F.row_number().over(by_turn))
 
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(_LINE_BREAK_IN_ROLE))
     opening, closing = _markup(F.concat(F.lit(TURN_START), role, F.lit("\n"))), _markup(F.lit(TURN_END))

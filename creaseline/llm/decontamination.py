@@ -91,7 +91,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
     """The ``matches`` of each document that has any."""
     ship_library(texts.sparkSession)
     items = keyed(benchmark, "item_id", "text").select("id", "text").distinct()
-    n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1) / matching.block_bytes)
+    size = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
+    n_blocks = math.ceil(size / matching.block_bytes)
     block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))
     with temporary_tables(texts.sparkSession) as keep:
         indexes = (_Benchmark(items.where(block == number).toArrow(), matching) for number in range(n_blocks))

@@ -9,15 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creaseline.llm.columns import let
-
 GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): (
         "Alice Amelia Anna Barbara Camille Carmen Claire Claudia Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane "
-        "Jennifer Jessica Julia Karen Laura Linda Lucia Maria Marie Mary Monika Olivia Patricia Priya Sarah Sophie Susan"
+        "Jennifer Jessica Julia Karen Laura Linda Lucia Maria Marie Mary Monika Olivia Patricia Priya "
+        "Sarah Sophie Susan"
     ).split(),
     ("latin", "male"): (
         "Ahmed Andrew Antonio Carlos Charles Daniel David Edward Henry Jacques James Javier John Joseph Juan Klaus "
@@ -64,7 +63,7 @@ IDENTIFIERS = (
     ),
     Identifier("secret", r"(?=[A-Fa-f]{0,127}\d)(?=\d{0,127}[A-Fa-f])\p{XDigit}{32,128}+"),
     Identifier("iban", r"\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?", "[A-Z]{2}", " "),
-    Identifier("card", r"(?<![\d][.,]\d)(?:\d{12,18}+|\d{3}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{3}[ -]\d{6}[ -]\d{5})", "[2-9]", " -"),
+    Identifier("card", r"(?<!\d[.,]\d)(?:\d{12,18}+|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})", "[1-9]", " -"),
     Identifier("social_security", r"\d{3}-\d\d-\d{4}", separators="-"),
     Identifier("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Identifier("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", r"(?:\+1[ .-]?)?", " ().-"),
@@ -74,7 +73,8 @@ IDENTIFIERS = (
 
 def mention_pattern(text: Column) -> Column:
     """The regular expression that finds this text's mentions: all identifiers, and the words of its persons' names."""
-    persons = F.transform(F.regexp_extract_all(text, F.lit(_PERSON), 0), lambda one: F.regexp_replace(one, f"^{_TITLE}", ""))
+    found = F.regexp_extract_all(text, F.lit(_PERSON), 0)
+    persons = F.transform(found, lambda person: F.regexp_replace(person, f"^{_TITLE}", ""))
     names = F.array_distinct(F.regexp_extract_all(F.array_join(persons, " "), F.lit(_NAME_WORD), 0))
     identifiers = "|".join(f"(?:{identifier.lead}){identifier.body}" for identifier in IDENTIFIERS)
     either = F.concat_ws("|", F.lit(identifiers), F.sort_array(names, asc=False))
@@ -93,7 +93,7 @@ def parse_mention(mention: Column) -> Column:
     def as_identifier(identifier: Identifier) -> Column:
         whole = rf"\A({identifier.lead}){identifier.body}\z"
         lead = F.regexp_extract(mention, whole, 1)
-        return F.when(mention.rlike(whole), let(lead, lambda it: parsed(F.lit(identifier.kind), it, identifier.separators)))
+        return F.when(mention.rlike(whole), parsed(F.lit(identifier.kind), lead, identifier.separators))
 
     name_kind = F.when(mention.isin(_ALL_GIVEN_NAMES), GIVEN_NAME).otherwise(FAMILY_NAME)
     return F.coalesce(*map(as_identifier, IDENTIFIERS), parsed(name_kind, F.lit(""), ""))

@@ -35,7 +35,8 @@ _CONTENT = frozenset(["article", "main", "hint:content"])
 _FURNITURE = frozenset(["aside", "dialog", "footer", "form", "header", "menu", "nav", *_HINTS.values()]) - _CONTENT
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _STOCK_PHRASES = re.compile(
-    r"©|all rights reserved|uses? cookies|^(?:advertisement|sponsored|subscribe|sign up|log in|reply|(?:\d+ )?comments)\b"
+    r"©|all rights reserved|uses? cookies"
+    r"|^(?:advertisement|sponsored|subscribe|sign up|log in|reply|(?:\d+ )?comments)\b"
 )
 
 # In the search for the core, a headline counts as much as this many characters of prose.

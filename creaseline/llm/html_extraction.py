@@ -38,11 +38,11 @@ def label_by_markup(pages: DataFrame, max_pages: int = 500, html_column: str = "
 def train_extractor(labelled: DataFrame, max_pages: int = 2000, penalty: float = 1.0) -> ChainModel:
     """Learn from pages with their ``html`` and their ``main_text``, whose blocks are separated by empty lines.
 
-    At most ``max_pages`` distinct pages, chosen by hash, are parsed on the executors and fitted in one place.
+    At most ``max_pages`` pages, chosen by hash, are parsed on the executors and fitted in one place.
     Pages whose main text is null are unlabelled and left out. A model that saw no page extracts nothing.
     """
     ship_library(labelled.sparkSession)
-    pages = labelled.where("main_text IS NOT NULL").select(or_empty(F.col("html")).alias("html"), "main_text").distinct()
+    pages = labelled.where("main_text IS NOT NULL").select(or_empty(F.col("html")).alias("html"), "main_text")
     sample = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
     chains = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism).mapInArrow(
         _labelled_chains, "features array<array<string>>, relations array<int>, labels array<boolean>"

@@ -163,7 +163,8 @@ def _measurements(text_column: str) -> Column:
             "n_echo_words": _echo_words(parts.words),
         }
         has_stop_word = F.exists(parts.words, lambda word: F.lower(word).isin(_STOP_WORDS))
-        return F.struct(*(n.cast("long").alias(name) for name, n in counts.items()), has_stop_word.alias("has_stop_word"))
+        fields = (count.cast("long").alias(name) for name, count in counts.items())
+        return F.struct(*fields, has_stop_word.alias("has_stop_word"))
 
     return F.inline(F.transform(F.array(F.struct(words_of(text).alias("words"), lines.alias("lines"))), measure))
 

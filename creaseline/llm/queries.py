@@ -21,7 +21,12 @@ from creaseline.sources.scratch import materialize
 SURROGATE_KEY = "spark.creaseline.surrogateSecret"
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
-URL_RULES = [(BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/")]
+URL_RULES = [
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -41,7 +41,9 @@ def assign_shards(
         "bytes_through - size AS bytes_before",
         f"int(CAST(2 * bytes_through - size AS DECIMAL(20)) * {n_shards} div (2 * totals.bytes_through)) AS shard",
     )
-    starts = placed.groupBy("shard").agg(F.min("rows_through").alias("first_row"), F.min("bytes_before").alias("first_byte"))
+    starts = placed.groupBy("shard").agg(
+        F.min("rows_through").alias("first_row"), F.min("bytes_before").alias("first_byte")
+    )
     return unpack_row(
         placed.join(F.broadcast(starts), "shard"),
         size=F.col("size"),

@@ -106,8 +106,8 @@ def _redraw(value: Column, kept_at_end: Column, kind: Column, seed: Column) -> C
 
 def _redraw_octets(address: Column, seed: Column) -> Column:
     def other(octet: Column, position: Column) -> Column:
-        digits = F.length(octet)
-        return F.element_at(F.lit([1, 10, 100]), digits) + _pick(seed, position, F.element_at(F.lit([9, 90, 155]), digits))
+        lowest, choices = (F.element_at(F.lit(table), F.length(octet)) for table in ([1, 10, 100], [9, 90, 155]))
+        return lowest + _pick(seed, position, choices)
 
     return F.array_join(F.transform(F.split(address, r"\."), other).cast("array<string>"), ".")
 
@@ -122,7 +122,8 @@ def _luhn_sum(digits: Column) -> Column:
 def _with_card_check(digits: Column, original: Column) -> Column:
     """Set the last digit so that the Luhn sum ends as the original's does."""
     front = F.left(digits, F.length(digits) - 1)
-    return F.concat(front, F.pmod(_luhn_sum(original) - _luhn_sum(F.concat(front, F.lit("0"))), F.lit(10)).cast("string"))
+    check = F.pmod(_luhn_sum(original) - _luhn_sum(F.concat(front, F.lit("0"))), F.lit(10))
+    return F.concat(front, check.cast("string"))
 
 
 def _with_account_check(account: Column, original: Column) -> Column:

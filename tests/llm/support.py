@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "two words", "non\xa0breaking\u2003space stays\x1fput", "😀 é 字 \x00 end"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "two words", "no\xa0break\u2003here or\x1fhere", "😀 é 字 \x00 end"]
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = "id row text_hash count size digest block kind value matches changes partition stream odd.name".split()

@@ -32,7 +32,7 @@ def test_parts_become_ordered_placeholders_with_their_tokens(spark):
         {"type": "audio", "uri": "b.wav", "seconds": 2.01},
         {"type": "document", "uri": "c.pdf", "pages": 3},
     ]
-    answer = [{"type": "text", "text": "Like 😀"}, {"type": "image", "uri": "d.png"}, {"type": "note", "text": "!"}, None]
+    answer = [{"text": "Like 😀"}, {"type": "image", "uri": "d.png"}, {"type": "note", "text": "!"}, None]
     turns = typed_turns(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)])
     formatted = format_conversations(turns, PartVisitor(tokens_per_page=100))
     found = formatted.first()
@@ -41,7 +41,8 @@ def test_parts_become_ordered_placeholders_with_their_tokens(spark):
         "<|im_start|>user\n<|image|>Compare <\\|image|> with<|audio|><|document|><|im_end|>\n"
         "<|im_start|>assistant\nLike 😀<|image|>!<|im_end|>\n"
     )
-    assert [(one.uri, one.tokens) for one in found.attachments] == [("a.png", 6), ("b.wav", 51), ("c.pdf", 300), ("d.png", 256)]
+    attached = [(one.uri, one.tokens) for one in found.attachments]
+    assert attached == [("a.png", 6), ("b.wav", 51), ("c.pdf", 300), ("d.png", 256)]
     assert all(found.formatted[one.start :].startswith(f"<|{one.type}|>") for one in found.attachments)
     assert found.attachment_tokens == 613
     assert [found.formatted[start : start + length] for start, length in found.loss_spans] == ["Like 😀", "!", ""]
@@ -90,7 +91,8 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
 
 
 def test_a_long_conversation_can_be_split_into_examples(spark):
-    formatted = format_conversations(plain_turns(spark, [(1, turn, "user", "hi") for turn in range(25)]), turns_per_example=10)
+    turns = plain_turns(spark, [(1, turn, "user", "hi") for turn in range(25)])
+    formatted = format_conversations(turns, turns_per_example=10)
     assert rows_of(formatted, "example", "n_turns") == [(0, 10), (1, 10), (2, 5)]
 
 

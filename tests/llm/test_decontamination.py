@@ -72,16 +72,18 @@ def test_with_the_widest_radius_matches_equal_brute_force(spark):
 
 
 def test_lightly_edited_items_are_found_and_the_shared_opening_alone_is_not(spark):
-    planted = [prose(seed, 80) + edited(ITEMS[seed % 15 + 5], seed, 1) + prose(seed + 500, 80) for seed in range(100, 300)]
+    planted = [prose(n, 80) + edited(ITEMS[n % 15 + 5], n, 1) + prose(n + 500, 80) for n in range(100, 300)]
     clean = [prose(seed, 80) + ITEMS[0][:6] + prose(seed + 500, 80) for seed in range(300, 400)]
-    flagged = flag_contaminated(documents(spark, map(" ".join, planted + clean)), benchmark(spark, map(" ".join, ITEMS)))
+    docs = documents(spark, map(" ".join, planted + clean))
+    flagged = flag_contaminated(docs, benchmark(spark, map(" ".join, ITEMS)))
     flags = [flag for _, flag in rows_of(flagged, "doc_id", "contaminated")]
     assert sum(flags[:200]) >= 196 and not any(flags[200:])
 
 
 @pytest.mark.parametrize("block_bytes", [8 << 20, 3000])
 def test_verbatim_items_are_found_anywhere_in_any_case_and_punctuation(spark, block_bytes):
-    texts = [" ".join(prose(99, 600_000) + ITEMS[3]), "“" + "!,\n".join(ITEMS[7]).upper() + "”", "前言下列哪一项是正确的结束"]
+    shouted = "“" + "!,\n".join(ITEMS[7]).upper() + "”"
+    texts = [" ".join(prose(99, 600_000) + ITEMS[3]), shouted, "前言下列哪一项是正确的结束"]
     items = benchmark(spark, [*map(" ".join, ITEMS), "下列哪一项是正确的"])
     flagged = flag_contaminated(documents(spark, texts), items, Matching(block_bytes=block_bytes)).orderBy("doc_id")
     found = [[tuple(match) for match in row.matches] for row in flagged.collect()]
@@ -104,5 +106,6 @@ def test_empty_tables(spark):
 
 def test_supplied_documents(spark, corpus_dir):
     items = [row["text"] for row in supplied(corpus_dir, "benchmark")]
-    expected = [(row["doc_id"], any(item in row["text"] for item in items)) for row in supplied(corpus_dir, "documents")]
+    docs = supplied(corpus_dir, "documents")
+    expected = [(row["doc_id"], any(item in row["text"] for item in items)) for row in docs]
     assert rows_of(queries.benchmark_contamination(spark, corpus_dir), "doc_id", "contaminated") == sorted(expected)

@@ -54,7 +54,7 @@ def score(model: ChainModel, chain: Chain, labels) -> float:
 def random_chains(count: int) -> list[Chain]:
     chooser = random.Random(1)
     return [
-        Chain([chooser.sample("abcde", 2) for _ in range(n)], chooser.choices([0, 1], k=n), chooser.choices([0, 1], k=n))
+        Chain([chooser.sample("abcde", 2) for _ in range(n)], *(chooser.choices([0, 1], k=n) for _ in range(2)))
         for n in chooser.choices(range(7), k=count)
     ]
 

@@ -1,11 +1,10 @@
-import hashlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from creaseline.llm import queries
 from creaseline.llm.columns import keyed
@@ -73,7 +72,7 @@ def repetitive_texts() -> list[str | None]:
 @pytest.mark.parametrize(("window", "shard_words"), [(35, 400_000), (35, 700), (8, 300), (1, 2000)])
 def test_removal_equals_brute_force(spark, window, shard_words):
     texts = repetitive_texts()
-    found = remove_repeated_passages(documents(spark, texts), window, shard_words=shard_words).orderBy("doc_id").collect()
+    found = sorted(remove_repeated_passages(documents(spark, texts), window, shard_words=shard_words).collect())
     expected = kept_words(texts, window)
     assert [words(row.kept_text) for row in found] == expected
     assert [row.n_words for row in found] == [len(words(text)) for text in texts]
@@ -97,8 +96,8 @@ def test_a_line_in_every_document_does_not_fill_one_route(spark):
     ship_library(spark)
     texts = [" ".join(prose(seed // 2 + 9, 40) + prose(1, 26) + prose(seed // 2 + 999, 40)) for seed in range(600)]
     passages = routed_passages(keyed(documents(spark, texts), "doc_id", "text").drop("row"), 35, 2000, materialize)
-    volumes = passages.select("route", "passage", "n_words").distinct().groupBy("route").agg(F.sum("n_words").alias("n"))
-    assert volumes.agg(F.max("n")).first()[0] <= 2000
+    volumes = passages.select("route", "passage", "n_words").distinct().groupBy("route").sum("n_words")
+    assert max(n_words for _, n_words in volumes.collect()) <= 2000
 
 
 def test_a_repeat_at_the_end_of_a_very_long_text(spark):
@@ -114,7 +113,7 @@ def test_empty_table(spark):
 def test_supplied_documents_equal_brute_force(spark, corpus_dir):
     rows = supplied(corpus_dir, "documents")
     expected = [
-        (row["doc_id"], (n := len(words(row["text"]))), n - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        (row["doc_id"], (n := len(words(row["text"]))), n - len(kept), sha256(" ".join(kept).encode()).hexdigest())
         for row, kept in zip(rows, kept_words([row["text"] for row in rows], 35))
     ]
     assert rows_of(queries.substring_dedup(spark, corpus_dir)) == sorted(expected)

@@ -32,7 +32,8 @@ def test_deeply_nested_rules_equal_brute_force(either_spark):
 
     rules = [(chooser.choice([ALLOW, BLOCK]), *place()) for _ in range(400)]
     places = [place() for _ in range(1500)]
-    judged = judge_urls(pages(either_spark, (f"http://{host}{path}" for host, path in places)), rule_table(either_spark, rules))
+    urls = [f"http://{host}{path}" for host, path in places]
+    judged = judge_urls(pages(either_spark, urls), rule_table(either_spark, rules))
     expected = [(number, *found, *best_rule(*found, rules)) for number, found in enumerate(places)]
     assert rows_of(judged, "page_id", "host", "path", "rule", "verdict") == expected
 
@@ -55,8 +56,8 @@ def test_hand_worked_urls(spark):
 
 def test_odd_rules_repeated_rows_and_clashing_columns(spark):
     rules = [(ALLOW, "A.com", None), (BLOCK, "a.com", ""), (None, "b.com", "/"), (BLOCK, None, "/"), (BLOCK, "", "")]
-    given = table(spark, [(None, "x://a.com"), (1, "x://b.com/"), (1, "x://b.com/"), (2, "x:///")], "page_id long, url string")
-    given = with_clashing_columns(given).withColumn("host", F.lit(7))
+    rows = [(None, "x://a.com"), (1, "x://b.com/"), (1, "x://b.com/"), (2, "x:///")]
+    given = with_clashing_columns(table(spark, rows, "page_id long, url string")).withColumn("host", F.lit(7))
     judged = judge_urls(given, table(spark, rules, "verdict string, host string, path string"))
     assert judged.columns == [*given.columns, "path", "rule", "verdict"]
     assert rows_of(judged, "page_id", "host", "verdict") == [
