@@ -63,7 +63,7 @@ IDENTIFIERS = (
     ),
     Identifier("secret", r"(?=[A-Fa-f]{0,127}\d)(?=\d{0,127}[A-Fa-f])\p{XDigit}{32,128}+"),
     Identifier("iban", r"\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?", "[A-Z]{2}", " "),
-    Identifier("card", r"(?<!\d[.,]\d)(?:\d{12,18}+|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})", "[1-9]", " -"),
+    Identifier("card", r"(?<!\d[.,]\d)(?:\d{12,18}+|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})", r"\d", " -"),
     Identifier("social_security", r"\d{3}-\d\d-\d{4}", separators="-"),
     Identifier("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Identifier("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", r"(?:\+1[ .-]?)?", " ().-"),
