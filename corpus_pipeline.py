@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but the last
-return documents with the columns they were given.
+return documents with the columns they were given. To run them all::
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <new output folder>
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from creaseline.llm.jaccard_join import drop_near_duplicates
 from creaseline.llm.pii import replace_entities
 from creaseline.llm.quality_rules import STANDARD, keep_passing
 from creaseline.llm.queries import SURROGATE_KEY, packing_plan, read_table
+from creaseline.session import create_session
 from creaseline.sources.scratch import scratch_scope
 
 
@@ -60,3 +65,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             with scratch_scope(spark) as keep_output:
                 docs = keep_output(stage(spark, docs, data_dir))
         return keep_result(docs)
+
+
+if __name__ == "__main__":
+    source, output = sys.argv[1:]
+    run(create_session(), source).write.parquet(output)
