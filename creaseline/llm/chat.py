@@ -91,6 +91,7 @@ def format_conversations(
 
     Turns go by number with nulls last, then by role and parts; repeated rows are repeated turns. Null role, parts
     and text are empty, a part of unknown type is text, and rows without ``conv_id`` are one conversation.
+    No text is cut, other columns are ignored, and an empty table gives no rows.
 
     A result row must fit in a task. Where a conversation might not, ``turns_per_example`` splits all of them at
     multiples of that turn number into rows that are formatted apart and told apart by ``example``, otherwise 0.

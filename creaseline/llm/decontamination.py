@@ -64,6 +64,7 @@ def flag_contaminated(
 
     Null or empty text is clean, and an item shorter than a shingle matches nothing. A document shorter than an
     item is compared whole. Rows are judged one by one, whatever their ids; of tied windows the first is reported.
+    Texts of any length are read whole, and other columns are ignored. Without items, every row is clean.
     """
     texts = keyed(docs, id_column, text_column)
     joined = join_sieved(texts.select(*DOCUMENT_KEY), _matches(texts, benchmark, matching), DOCUMENT_KEY, "left")

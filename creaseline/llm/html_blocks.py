@@ -13,6 +13,7 @@ _BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+_STYLING_TAGS = frozenset("b code em font i mark small span strong sub sup u".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -94,7 +95,7 @@ class _BlockParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         still_open = self._open[tag] - 1
-        while 0 <= still_open < self._open[tag]:
+        while 0 <= still_open < self._open[tag] and not (tag in _STYLING_TAGS and self._current.tag in _BLOCK_TAGS):
             self._leave()
 
     def handle_data(self, data: str) -> None:

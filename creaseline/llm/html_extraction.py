@@ -55,7 +55,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html_column: str = "h
     """Add ``text``: the blocks that the model takes for the article, in page order, separated by empty lines.
 
     Scripts, styles, hidden elements and markup never count. The whole page is read however long or deeply nested
-    it is. Null or empty HTML gives empty text, and rows are handled one by one.
+    it is. Null or empty HTML gives empty text, and rows are handled one by one, repeated ones too.
+    An input column ``text`` is replaced, and an empty table gives no rows.
     """
     return _with_text(pages, html_column, "text", partial(main_text, model=model))
 

@@ -72,6 +72,7 @@ def pack_pieces(
     The ``key`` columns deal the pieces out and break ties, so the result does not depend on how the input is
     partitioned. Rows with null or repeated keys are packed like any others, and a null length takes no room.
     A piece longer than ``max_tokens`` is an error; :func:`creaseline.llm.tokens.tokenize_pieces` makes none.
+    Input columns with one of the two names are replaced, and an empty table gives no rows.
     """
     if max_tokens < 1 or open_bins < 1:
         raise ValueError("max_tokens and open_bins must be positive")

@@ -35,7 +35,8 @@ def replace_entities(
     found, which nobody can work out who does not know them all.
 
     A text without mentions, null and empty ones included, is returned as it is. Texts of any length are read
-    whole. Ids play no part, and repeated rows are all rewritten alike.
+    whole. Ids play no part, and repeated rows are all rewritten alike. Other columns stay as they are, unless
+    one is named like ``kinds_column``. An empty table gives no rows.
     """
     texts = keyed(docs, id_column, text_column)
     with temporary_tables(docs.sparkSession) as keep:

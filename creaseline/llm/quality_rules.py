@@ -86,11 +86,9 @@ def build_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str =
       before) and ``has_stop_word``.
 
     Null and empty text measure 0 throughout, and so have too few words. Rows are judged one by one, whatever
-    their ids.
+    their ids. Other columns are ignored, and an empty table gives an empty ledger.
     """
-    return _judged(docs.select(column(id_column).alias("id"), _measurements(text_column))).withColumnRenamed(
-        "id", id_column
-    )
+    return _judged(docs.select(column(id_column), _measurements(text_column)))
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:

@@ -27,6 +27,7 @@ def assign_shards(
     ``size`` defaults to :func:`text_size`, and counts as 1 where it is null or less. Rows go by the ``order``
     columns with nulls first, and ties by a hash of the whole row; repeated rows get a slot each. No row is cut,
     so a shard stays empty if there are fewer rows than shards, or if one row spans its whole share.
+    Input columns with one of the four names are replaced, and an empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")

@@ -37,8 +37,8 @@ def remove_repeated_passages(
     each kept word is still followed by its own white space.
 
     Null text is empty, and a text shorter than the window stays whole. Ids play no part: repeated rows are
-    copies like any others. Texts of any length are read whole. ``shard_words`` is the usual size of one index,
-    and does not affect the result.
+    copies like any others. Texts of any length are read whole, other columns are ignored, and an empty table
+    gives no rows. ``shard_words`` is the usual size of one index, and does not affect the result.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -34,11 +34,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     """Add each URL's ``host`` and ``path``, the ``rule`` that fits best (host and path, or null) and the ``verdict``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z in lower case, and the path from there
-    to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Repeated rows are all judged.
+    to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Repeated rows are all judged,
+    URLs of any length are read whole, and input columns with one of the four names are replaced.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the URL's path starts
     with its own, which may be empty or null. The longest rule wins, then the longer host, then blocking. A rule
     without host is ignored, any verdict but ``allow`` blocks, and a URL that no rule fits gets the ``default``.
+    Either table may be empty.
     """
     url = or_empty(column(url_column))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))

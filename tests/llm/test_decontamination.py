@@ -23,6 +23,7 @@ def shingles(text: list[str]) -> list[tuple]:
 
 
 def best_similarities(texts: list[list[str]], items: list[list[str]]) -> dict[tuple[int, int], float]:
+    """Tries every window for each text and item, unless the whole text has less than half of the item."""
     holders = Counter(shingle for item in items for shingle in set(shingles(item)))
 
     def weight(bag: Counter) -> int:
@@ -32,6 +33,8 @@ def best_similarities(texts: list[list[str]], items: list[list[str]]) -> dict[tu
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
             bag = Counter(shingles(item))
+            if 2 * weight(bag & Counter(shingles(text))) < weight(bag):
+                continue
             windows = (Counter(shingles(text[at : at + len(item)])) for at in range(max(len(text) - len(item), 0) + 1))
             best[doc_id, item_id] = max(weight(bag & window) / weight(bag | window) for window in windows)
     return best

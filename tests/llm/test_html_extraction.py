@@ -84,6 +84,7 @@ def test_training_reaches_the_optimum_of_the_likelihood_summed_by_brute_force():
     ("html", "texts"),
     [
         ("<p>a <b>b</b>c\n\t d &amp;lt; &#233;&copy;</p>", ["a bc d &lt; é©"]),
+        ("<b><div><p>one </b>block</p></div>", ["one block"]),
         ("<p><b>one<br><p>two<br>lines<br> <br>three", ["one", "two lines", "three"]),
         ('<title>t</title><script>var p="</p>"</script><style>p{}</style><!-- <p>no --><p>yes', ["yes"]),
         ('<p hidden>no<p style="display: none">no<p>a<svg><text>no</text></svg><button>no</button>b', ["ab"]),
