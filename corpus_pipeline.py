@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but the last
-return documents with the columns they were given. To run them all::
+return documents with the columns they were given, whatever those are called. Each reads texts of any length whole,
+and turns an empty table into an empty one. To run them all::
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <new output folder>
 """
