@@ -50,7 +50,7 @@ class Files:
             raise FileExistsError(f"{self.root}/{name} was written by someone else")
 
     def remove(self, name: str) -> None:
-        """Delete a folder with its content. Only for folders that the caller itself just made."""
+        """Delete a folder with its content. Only for what this process itself has made."""
         self._system.delete(self._path(name), True)
 
     def _path(self, name: str):
