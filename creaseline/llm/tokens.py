@@ -1,5 +1,6 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from creaseline.llm.columns import keyed
-from creaseline.llm.words import Words, as_binary, bounds_of, owners, portions, ranges, small_batches
+from creaseline.llm.words import Words, as_binary, as_lists, bounds_of, owners, portions, ranges, small_batches
 from creaseline.llm.workers import ship_library
 
-_BATCH_BYTES = 8 << 20
-_ENCODED_BYTES = 64 << 10
-_REMEMBERED_BYTES = 32 << 20
+_ENCODED_BYTES = 16 << 10
+_REMEMBERED_BYTES = 24 << 20
+_SAMPLE_TEXT = "It's a Test,  isn't it?\n\tYes: No. 12 (Été)."
 
 
 def tokenize_pieces(
@@ -33,19 +34,25 @@ def tokenize_pieces(
 
     Returns the id, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and ``token_ids``
     (little-endian unsigned 32-bit integers). Null or empty text is the end id alone. Every row is tokenized whole,
-    whether or not its id is null or repeated.
+    whether or not its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file, which only the submitting machine needs. ``by_word`` encodes
-    each distinct word once. That is many times faster, and gives the same ids if the tokenizer drops white space.
+    each distinct word once, which is many times faster. It gives the same ids with a tokenizer that drops white
+    space, lower-cases, and parts letters from punctuation; one that is seen to do otherwise is refused.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
     ship_library(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    content = Path(tokenizer_file).read_text(encoding="utf-8")
+    if by_word and not _Encoder(content).goes_by_word():
+        raise ValueError(f"{tokenizer_file} cannot be applied word by word")
+    definition = docs.sparkSession.sparkContext.broadcast(content)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and further threads would only take time from other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = _encoder(definition.value)
-        for batch in small_batches(batches, _BATCH_BYTES):
+        for batch in small_batches(batches):
             ids, counts = (encoder.encode_by_word if by_word else encoder.encode)(batch["text"])
             yield _cut(batch["id"], np.insert(ids, bounds_of(counts)[1:], end_id), counts + 1, max_tokens)
 
@@ -69,16 +76,25 @@ def _cut(doc_ids: pa.Array, token_ids: np.ndarray, counts: np.ndarray, max_token
     )
 
 
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their closing punctuation, so that fewer are distinct."""
+    apart = pc.replace_substring_regex(pc.ascii_lower(words), "[.,;:!?]+$", r" \0")
+    return pc.if_else(pc.match_substring_regex(words, r"^\pL+[.,;:!?]*$"), apart, words)
+
+
 class _Encoder:
     """A tokenizer with a bounded memory of the words that it has encoded.
 
-    Both methods return the ids of all texts, one text after the other, and how many each text has.
+    Both ways to encode return the ids of all texts, one text after the other, and how many each text has.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        ends = [number for token, number in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
+        self._word_ends = np.array(ends, np.uint32)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,11 +106,15 @@ class _Encoder:
         return np.concatenate(ids), np.array(counts, np.int64)
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
+        words = Words(texts).respelt(_simplified)
         entry = self._entries(words.vocabulary.cast(pa.string()))
         starts, counts = bounds_of(self._counts)[entry][words.codes], self._counts[entry][words.codes]
         return self._ids[ranges(starts, counts)], np.diff(bounds_of(counts)[words.bounds])
 
+    def goes_by_word(self) -> bool:
+        sample = pa.array([_SAMPLE_TEXT])
+        return np.array_equal(self.encode(sample)[0], self.encode_by_word(sample)[0])
+
     def _entries(self, vocabulary: pa.Array) -> np.ndarray:
         """Where each of these distinct words is remembered, after adding those that are new."""
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
@@ -102,14 +122,21 @@ class _Encoder:
         places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         entry = np.full(len(vocabulary), -1)
         entry[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = np.flatnonzero(entry < 0)
-        entry[new] = len(self._words) + np.arange(len(new))
-
-        ids, counts = self.encode(vocabulary.take(new))
-        self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
-        self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
+        is_plain = pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
+        for encode, suits in [(self._encode_together, is_plain), (self.encode, ~is_plain)]:
+            new = np.flatnonzero((entry < 0) & suits)
+            entry[new] = len(self._words) + np.arange(len(new))
+            ids, counts = encode(vocabulary.take(new))
+            self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
+            self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
         return entry
 
+    def _encode_together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words as one text, which is cheaper, if the tokens that end a word then tell them apart."""
+        ids, _ = self.encode(pc.binary_join(as_lists(words, np.bincount(np.arange(len(words)) // 100)), " "))
+        ends = np.flatnonzero(np.isin(ids, self._word_ends, kind="table"))
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self.encode(words)
+
     def _forget(self) -> None:
         self._words, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
 

@@ -56,11 +56,17 @@ def test_an_oversized_piece_is_refused():
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, tokenizer_dir, name, by_word):
-    texts = [*ODD_TEXTS, "It's e\u0301 \u0301x ΟΔΟΣ 12,5<|endoftext|>\u0085x", " ".join(prose(1, 30_000)), "a " * 63, "a " * 64]
+    tricky = "It's e\u0301 \u0301x ΟΔΟΣ. İx, Why?! 12,5<|endoftext|>\u0085x <|ENDOFTEXT|> a'S."
+    texts = [*ODD_TEXTS, tricky, " ".join(prose(1, 30_000)), "a " * 63, "a " * 64]
     pieces = tokenize_pieces(documents(spark, texts), str(tokenizer_dir / name), max_tokens=64, by_word=by_word)
     assert rows_of(pieces) == expected_pieces(tokenizer_dir / name, enumerate(texts), 64)
 
 
+def test_a_tokenizer_that_keeps_white_space_cannot_go_by_word(spark, tokenizer_dir):
+    with pytest.raises(ValueError, match="word by word"):
+        tokenize_pieces(documents(spark, []), str(tokenizer_dir / "byte_bpe_50k.json"), by_word=True)
+
+
 def test_sequences_give_back_every_piece(spark, tokenizer_dir):
     rows = [(seed % 40 or None, " ".join(prose(seed % 50, seed % 50))) for seed in range(240)]
     docs = with_clashing_columns(with_ids(spark, rows))
