@@ -74,7 +74,7 @@ def enrich_with_dimensions(performances: DataFrame, matches: DataFrame, dimensio
         .join(context, "match_id", "left")
         .transform(lookup_opponent, dimensions.teams)
     )
-    return join_null_safe(join(performances, dimensions.players, ["player_id"]), sides, side).select(
+    return join_null_safe(join(_on_all_cores(performances), dimensions.players, ["player_id"]), sides, side).select(
         "*",
         *named(
             match_date=date,
@@ -92,5 +92,11 @@ def lookup_opponent(described: DataFrame, teams: DataFrame) -> DataFrame:
     return _with_team_name(opposed, teams, "opponent_team")
 
 
+def _on_all_cores(stored: DataFrame) -> DataFrame:
+    """Spellings and versions can multiply a small file's rows a thousandfold, which one task should not do alone."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if len(stored.inputFiles()) < cores else stored
+
+
 def _with_team_name(rows: DataFrame, teams: DataFrame, role: str) -> DataFrame:
     return rows.join(teams.selectExpr(f"team_id AS {role}_id", f"team_name AS {role}_name"), f"{role}_id", "left")
