@@ -17,6 +17,7 @@ from creaseline.llm.columns import column, or_empty
 from creaseline.llm.crf import Chain, ChainModel, fit_chains
 from creaseline.llm.html_blocks import describe, is_marked_as_article, leaf_blocks
 from creaseline.llm.workers import ship_library
+from creaseline.sources.scratch import materialize
 
 _SEPARATOR = "\n\n"
 _N_RELATIONS = 3
@@ -32,7 +33,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 500, html_column: str = "
     """
     html = or_empty(column(html_column)).alias("html")
     marked = pages.select(html).where(F.regexp_count("html", F.lit(r"<article[\s>]")) == 1)
-    return _with_text(marked.orderBy(F.xxhash64("html")).limit(max_pages), "html", "main_text", marked_text)
+    return _with_text(_sample(marked, max_pages), "html", "main_text", marked_text)
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = 2000, penalty: float = 1.0) -> ChainModel:
@@ -43,8 +44,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2000, penalty: float =
     """
     ship_library(labelled.sparkSession)
     pages = labelled.where("main_text IS NOT NULL").select(or_empty(F.col("html")).alias("html"), "main_text")
-    sample = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
-    chains = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+    sample = _sample(pages, max_pages).repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    chains = sample.mapInArrow(
         _labelled_chains, "features array<array<string>>, relations array<int>, labels array<boolean>"
     )
     in_order = sorted(tuple(chain.values()) for chain in chains.toArrow().to_pylist())
@@ -73,6 +74,11 @@ def marked_text(html: str | None) -> str:
     return _SEPARATOR.join(block.text for block in filter(is_marked_as_article, leaf_blocks(html)))
 
 
+def _sample(pages: DataFrame, size: int) -> DataFrame:
+    """The pages with the smallest hashes. Stored at once, they are a top-k per task and not a sort of all pages."""
+    return materialize(pages.orderBy(F.xxhash64(*pages.columns)).limit(size))
+
+
 def _with_text(pages: DataFrame, html_column: str, name: str, read: Callable[[str], str]) -> DataFrame:
     ship_library(pages.sparkSession)
 
