@@ -14,6 +14,7 @@ copies in linear work; after that only pairs from different components are looke
 unless its two documents are connected already. Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ from creaseline.llm.shingles import shingle_sets
 from creaseline.operators.components import connected_components, with_component
 from creaseline.operators.joins import join_for, join_sieved, never_broadcast, sieve
 from creaseline.operators.reshape import union_all
-from creaseline.sources.scratch import Keep, materialize, temporary_tables
+from creaseline.sources.scratch import materialize, scratch_scope
 
 # A bucket with more documents than this gets a leader.
 _CROWD = 8
@@ -51,18 +52,15 @@ def similarity_components(
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = keyed(docs, id_column, text_column).select("id", "text")
-    with temporary_tables(docs.sparkSession) as keep:
-        sets = keep(shingle_sets(texts, shingle_words, ratio, block_bytes))
+    with scratch_scope(docs.sparkSession) as result:
+        sets = materialize(shingle_sets(texts, shingle_words, ratio, block_bytes))
         linkable = sets.where("digest IS NOT NULL AND id IS NOT NULL")
-        originals = keep(linkable.groupBy("digest").agg(F.min("id").alias("original")))
-        paired = keep(join_for(sets)(linkable.select("id", "digest"), originals, ["digest"]))
-        copies = paired.where("id != original")
-        distinct = linkable.join(never_broadcast(copies), ["id", "digest"], "left_anti")
-        links = _Join(keep(distinct.drop("digest")), ratio, keep).spanning_links()
-        components = connected_components(links.unionByName(copies.selectExpr("id AS a", "original AS b")))
-        labelled = with_component(sets.select("id", "size"), "id", components, "component_id")
-        named = labelled.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id")
-        return materialize(named)
+        originals = linkable.groupBy("digest").agg(F.min("id").alias("a"), F.count("*").alias("count"))
+        paired = join_for(sets)(linkable.select("id", "digest"), originals.where("count > 1"), ["digest"], "inner")
+        copies = materialize(paired.where("id != a"))
+        links = _Join(linkable, copies, ratio).spanning_links().unionByName(copies.selectExpr("a", "id AS b"))
+        labelled = with_component(sets.select("id", "size"), "id", connected_components(links), "component_id")
+        return result(labelled.toDF(id_column, "n_shingles", "component_id"))
 
 
 def drop_near_duplicates(
@@ -90,55 +88,58 @@ def drop_near_duplicates(
 
 
 class _Join:
-    """The self-join of stored, distinct ``sets``.
+    """The self-join of stored ``sets``, leaving out the ``copies`` among them.
 
     A *posting* puts a set into the bucket of one of its rarest shingles. Its ``rest`` counts the set's shingles
     from that one on, which bounds the overlap with any set that it first meets there.
     """
 
-    def __init__(self, sets: DataFrame, threshold: Fraction, keep: Keep):
-        self._sets, self._threshold, self._keep = sets, threshold, keep
-        listed = sets.select("id", "size", F.size("shared").alias("n_shared"), "rarest")
+    def __init__(self, sets: DataFrame, copies: DataFrame, threshold: Fraction):
+        self._sets, self._threshold = sets, threshold
+        listed = sets.drop("shared").join(never_broadcast(copies), ["id", "digest"], "left_anti").distinct()
         placed = listed.select("id", "size", "n_shared", F.posexplode("rarest").alias("place", "shingle"))
-        self._postings = keep(placed.selectExpr("shingle", "id", "size", "n_shared - place AS rest"))
+        self._postings = materialize(placed.selectExpr("shingle", "id", "size", "n_shared - place AS rest"))
         self._join = join_for(self._postings)
 
     def spanning_links(self) -> DataFrame:
         """Links (``a``, ``b``) that connect exactly what all links would."""
-        families = connected_components(self._links_to_leaders())
-        links = self._verified(self._pairs_between(families))
-        return links.unionByName(families.selectExpr("node AS a", "component AS b"))
+        if not (to_leaders := list(self._links_to_leaders())):
+            return self._verified(self._pairs_between(self._postings.withColumn("component", F.col("id"))))
+        families = connected_components(union_all(to_leaders))
+        labelled = materialize(with_component(self._postings, "id", families, "component"))
+        return self._verified(self._pairs_between(labelled)).union(families.select("node", "component"))
 
-    def _links_to_leaders(self) -> DataFrame:
-        """Compare each crowded bucket with its most typical set, and repeat with the sets left while that pays."""
-        waiting, found = self._postings, [self._postings.selectExpr("id AS a", "id AS b").limit(0)]
+    def _links_to_leaders(self) -> Iterator[DataFrame]:
+        """Compare each crowded bucket with its most typical set, and repeat with the sets that stay unlinked.
+
+        That is worth doing while the crowds hold more pairs than there are postings, and leaders find followers.
+        """
+        waiting, n_postings = self._postings, self._postings.count()
         while True:
             typical = F.expr("max_by(struct(id, size, rest), struct(rest / size, id))")
             buckets = waiting.groupBy("shingle").agg(typical.alias("other"), F.count("*").alias("count"))
-            leaders = self._keep(buckets.where(F.col("count") > _CROWD))
-            leader_ids = leaders.select("other.id").distinct()
-            if not (n_leaders := leader_ids.count()):
-                break
-            met = self._join(waiting, leaders, ["shingle"], "inner").where(self._may_overlap())
-            found.append(self._verified(met.where("id != other.id")))
-            if found[-1].count() < n_leaders * _CROWD:
-                break
-            settled = found[-1].select(F.explode(F.array("a", "b")).alias("id")).union(leader_ids)
-            waiting = self._keep(waiting.join(never_broadcast(settled.distinct()), "id", "left_anti"))
-        return union_all(found)
-
-    def _pairs_between(self, components: DataFrame) -> DataFrame:
-        """The candidates whose two sets lie in different components.
+            crowds = materialize(buckets.where(F.col("count") > _CROWD))
+            n_leaders, n_pairs = crowds.selectExpr("count(DISTINCT other.id)", "sum(count / 2 * count)").first()
+            if not n_leaders or n_pairs <= n_postings:
+                return
+            met = materialize(self._join(waiting, crowds, ["shingle"], "inner").where("id != other.id"))
+            yield (links := self._verified(met.where(self._may_overlap())))
+            if links.count() < n_leaders:
+                return
+            settled = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+            waiting = met.select(*waiting.columns).join(never_broadcast(settled), "id", "left_anti")
+
+    def _pairs_between(self, postings: DataFrame) -> DataFrame:
+        """The candidates whose two sets differ in the ``component`` of their postings.
 
         One of the two is outside its bucket's main component. It meets the bucket's distinct (size, rest)
         first, and then only the sets behind those that leave room for enough overlap.
         """
-        postings = self._keep(with_component(self._postings, "id", components, "component"))
         buckets = postings.groupBy("shingle").agg(
             F.expr("max_by(component, struct(rest / size, id))").alias("main"),
             (F.min("component") != F.max("component")).alias("is_mixed"),
         )
-        mixed = self._keep(self._join(postings, self._keep(buckets.where("is_mixed")), ["shingle"], "inner"))
+        mixed = materialize(self._join(postings, buckets.where("is_mixed"), ["shingle"], "inner"))
         partners = mixed.selectExpr("shingle", "struct(size, rest) AS other", "id AS partner", "component AS theirs")
         shapes = partners.select("shingle", "other").distinct()
         probes = self._join(mixed.where("component != main"), shapes, ["shingle"], "inner").where(self._may_overlap())
@@ -147,32 +148,29 @@ class _Join:
 
     def _verified(self, met: DataFrame) -> DataFrame:
         """The pairs (``id``, ``other.id``) that pass under the two hash orders too, and then prove similar."""
-        pairs = self._keep(met.selectExpr("least(id, other.id) AS a", "greatest(id, other.id) AS b").distinct())
-        needed = self._least_overlap(F.col("of_a.size"), F.col("of_b.size"))
+        pairs = materialize(met.selectExpr("least(id, other.id) AS a", "greatest(id, other.id) AS b").distinct())
+        involved = sieve(self._sets, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+        involved = materialize(involved.select("id", "size", "shared", F.size("rarest").alias("n_prefix")).distinct())
+        join, needed = join_for(pairs), self._least_overlap(F.col("of_a.size"), F.col("of_b.size"))
+
+        def with_sets(some: DataFrame, *fields: str) -> DataFrame:
+            details = never_broadcast(involved.selectExpr("id", f"struct(size, {', '.join(fields)})"))
+            return join(join(some, details.toDF("a", "of_a"), ["a"]), details.toDF("b", "of_b"), ["b"])
 
         def prefix(side: str, order: str) -> Column:
             return F.slice(F.col(side)[order], 1, F.greatest(F.col(side)["n_shared"] - needed + 1, F.lit(0)))
 
-        ends = [
+        candidates = with_sets(
+            pairs,
             "size(shared) AS n_shared",
-            "slice(shared, 1, size(rarest)) AS ascending",
-            "slice(reverse(shared), 1, size(rarest)) AS descending",
-        ]
-        candidates = self._with_sets(pairs, *ends)
+            "slice(shared, 1, n_prefix) AS ascending",
+            "slice(reverse(shared), 1, n_prefix) AS descending",
+        )
         for order in ("ascending", "descending"):
             candidates = candidates.where(F.arrays_overlap(prefix("of_a", order), prefix("of_b", order)))
-        whole = self._with_sets(self._keep(candidates.select("a", "b")), "shared")
+        whole = with_sets(materialize(candidates.select("a", "b")), "shared")
         overlap = F.size(F.array_intersect("of_a.shared", "of_b.shared"))
-        return self._keep(whole.where(overlap >= needed).select("a", "b"))
-
-    def _with_sets(self, pairs: DataFrame, *fields: str) -> DataFrame:
-        """Add the structs ``of_a`` and ``of_b`` to stored pairs, each with its set's size and the given fields."""
-        joined, join = pairs, join_for(pairs)
-        for side in "ab":
-            wanted = sieve(self._sets.withColumnRenamed("id", side), pairs.select(side))
-            details = wanted.selectExpr(side, f"struct(size, {', '.join(fields)}) AS of_{side}")
-            joined = join(joined, never_broadcast(details), [side], "inner")
-        return joined
+        return materialize(whole.where(overlap >= needed).select("a", "b"))
 
     def _may_overlap(self) -> Column:
         return F.least("rest", "other.rest") >= self._least_overlap(F.col("size"), F.col("other.size"))

@@ -22,13 +22,13 @@ from creaseline.llm.workers import ship_library
 
 _BLOCKS_PER_TASK = 4
 _ROW_BYTES = 32
-_SETS = "id long, size long, digest binary, shared array<long>, rarest array<long>"
+_SETS = "id long, size long, digest binary, n_shared long, shared array<long>, rarest array<long>"
 
 
 def shingle_sets(texts: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
     """For each row (``id``, ``text``), the ``size`` of its set and what is needed to compare it with others.
 
-    * ``shared``: the 64-bit hashes of its shingles in hash order, less those that no other row has.
+    * ``shared``: in hash order, the 64-bit hashes of those ``n_shared`` shingles that another row has too.
     * ``rarest``: the first of them in the order from rare to common, just enough to meet any similar set.
     * ``digest``: the same for equal sets.
 
@@ -113,6 +113,7 @@ def _describe_sets(block: pa.Table, replies: pa.Table, width: int, threshold: Fr
             "id": block["id"],
             "size": sizes,
             "digest": pa.array(digests, pa.binary()),
+            "n_shared": n_shared,
             "shared": as_lists(shared, n_shared),
             "rarest": as_lists(rarest, n_rarest),
         }
