@@ -29,6 +29,7 @@ from creaseline.sources.scratch import materialize, scratch_scope
 
 # A bucket with more documents than this gets a leader.
 _CROWD = 8
+_BLOCK_BYTES = 4 << 20
 
 
 def similarity_components(
@@ -37,7 +38,7 @@ def similarity_components(
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_bytes: int = 4 << 20,
+    block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """For each row: its id, ``n_shingles``, and ``component_id``, the smallest id that links lead to from it.
 
@@ -45,22 +46,32 @@ def similarity_components(
     is one shingle. Two documents link if intersection over union is at least ``threshold``, in exact arithmetic.
 
     A text without words links with nothing. Neither does a row without id, whose component is null. Rows that
-    share an id are one node, linked wherever one of their texts is. Texts of any length are read whole.
+    share an id are one node, linked wherever one of their texts is. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
+
     ``block_bytes`` is the text that a task counts at once, and does not affect the result.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    texts = keyed(docs, id_column, text_column).select("id", "text")
-    with scratch_scope(docs.sparkSession) as result:
-        sets = materialize(shingle_sets(texts, shingle_words, ratio, block_bytes))
-        linkable = sets.where("digest IS NOT NULL AND id IS NOT NULL")
-        originals = linkable.groupBy("digest").agg(F.min("id").alias("a"), F.count("*").alias("count"))
-        paired = join_for(sets)(linkable.select("id", "digest"), originals.where("count > 1"), ["digest"], "inner")
-        copies = materialize(paired.where("id != a"))
-        links = _Join(linkable, copies, ratio).spanning_links().unionByName(copies.selectExpr("a", "id AS b"))
+    texts = keyed(docs, id_column, text_column)
+    with scratch_scope(docs.sparkSession) as keep_result:
+        sets, links = _sets_and_links(texts, shingle_words, threshold, block_bytes)
         labelled = with_component(sets.select("id", "size"), "id", connected_components(links), "component_id")
-        return result(labelled.toDF(id_column, "n_shingles", "component_id"))
+        return keep_result(labelled.toDF(id_column, "n_shingles", "component_id"))
+
+
+def similarity_links(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The evidence for the :func:`similarity_components`: linked ids ``a`` < ``b`` with their exact ``similarity``.
+
+    These connect each component. Further links between documents that they connect already may be left out.
+    """
+    with scratch_scope(docs.sparkSession) as keep_result:
+        _, links = _sets_and_links(keyed(docs, id_column, text_column), shingle_words, threshold, _BLOCK_BYTES)
+        return keep_result(links.distinct())
 
 
 def drop_near_duplicates(
@@ -87,6 +98,18 @@ def drop_near_duplicates(
     return unpack_row(kept)
 
 
+def _sets_and_links(texts: DataFrame, width: int, threshold: float, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
+    ratio = Fraction(threshold).limit_denominator(10_000)
+    sets = materialize(shingle_sets(texts.select("id", "text"), width, ratio, block_bytes))
+    linkable = sets.where("digest IS NOT NULL AND id IS NOT NULL")
+    originals = linkable.groupBy("digest").agg(F.min("id").alias("a"), F.count("*").alias("count"))
+    paired = join_for(sets)(linkable.select("id", "digest"), originals.where("count > 1"), ["digest"], "inner")
+    copies = materialize(paired.where("id != a"))
+    return sets, _Join(linkable, copies, ratio).spanning_links().union(copies.selectExpr("a", "id", "1D"))
+
+
 class _Join:
     """The self-join of stored ``sets``, leaving out the ``copies`` among them.
 
@@ -102,12 +125,12 @@ class _Join:
         self._join = join_for(self._postings)
 
     def spanning_links(self) -> DataFrame:
-        """Links (``a``, ``b``) that connect exactly what all links would."""
+        """Links (``a``, ``b``, ``similarity``) that connect exactly what all links would."""
         if not (to_leaders := list(self._links_to_leaders())):
             return self._verified(self._pairs_between(self._postings.withColumn("component", F.col("id"))))
         families = connected_components(union_all(to_leaders))
         labelled = materialize(with_component(self._postings, "id", families, "component"))
-        return self._verified(self._pairs_between(labelled)).union(families.select("node", "component"))
+        return union_all([*to_leaders, self._verified(self._pairs_between(labelled))])
 
     def _links_to_leaders(self) -> Iterator[DataFrame]:
         """Compare each crowded bucket with its most typical set, and repeat with the sets that stay unlinked.
@@ -170,7 +193,8 @@ class _Join:
             candidates = candidates.where(F.arrays_overlap(prefix("of_a", order), prefix("of_b", order)))
         whole = with_sets(materialize(candidates.select("a", "b")), "shared")
         overlap = F.size(F.array_intersect("of_a.shared", "of_b.shared"))
-        return materialize(whole.where(overlap >= needed).select("a", "b"))
+        similarity = overlap / (F.col("of_a.size") + F.col("of_b.size") - overlap)
+        return materialize(whole.where(overlap >= needed).select("a", "b", similarity.alias("similarity")))
 
     def _may_overlap(self) -> Column:
         return F.least("rest", "other.rest") >= self._least_overlap(F.col("size"), F.col("other.size"))

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from creaseline.llm import jaccard_join, queries
-from creaseline.llm.jaccard_join import drop_near_duplicates, similarity_components
+from creaseline.llm.jaccard_join import drop_near_duplicates, similarity_components, similarity_links
 from tests.compare import rows_of
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, supplied, with_clashing_columns, with_ids, words
 
@@ -59,6 +59,11 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
     assert rows_of(found) == [(0, 10, 0), (1, 9, 0), (2, 9, 2), (3, 8, 3)]
 
 
+def test_links_carry_their_exact_similarity(spark):
+    texts = ["a b c d", "d c b a", "a b c d e", "b c d e", "x"]
+    assert rows_of(similarity_links(documents(spark, texts), 1, 0.8)) == [(0, 1, 1.0), (0, 2, 0.8), (2, 3, 0.8)]
+
+
 def test_a_large_family_is_linked_without_comparing_all_its_pairs(spark, monkeypatch):
     verify, compared = jaccard_join._Join._verified, []
 
