@@ -75,8 +75,9 @@ def marked_text(html: str | None) -> str:
 
 
 def _sample(pages: DataFrame, size: int) -> DataFrame:
-    """The pages with the smallest hashes. Stored at once, they are a top-k per task and not a sort of all pages."""
-    return materialize(pages.orderBy(F.xxhash64(*pages.columns)).limit(size))
+    """Up to so many distinct pages. Only a few times that number draw a low enough lot to leave their task."""
+    lot = F.pmod(F.xxhash64(*pages.columns), F.lit(max(pages.count(), 1)))
+    return materialize(pages.where(lot < 4 * size).distinct().orderBy(lot, *pages.columns).limit(size))
 
 
 def _with_text(pages: DataFrame, html_column: str, name: str, read: Callable[[str], str]) -> DataFrame:
