@@ -25,19 +25,22 @@ from creaseline.llm.words import Words, bounds_of, changes, owners, portions, ra
 from creaseline.llm.workers import ship_library
 from creaseline.operators.joins import join_sieved
 from creaseline.operators.reshape import union_all
-from creaseline.sources.scratch import materialize, temporary_tables
+from creaseline.sources.scratch import Keep, materialize, temporary_tables
 
 _MATCHES = "id long, text_hash long, item_id long, first_word long, n_words long, similarity double"
 _ITEM_BYTES = 256
 _VALUES_AT_ONCE = 1 << 19
 
+# A shingle that at most one in so many items has gets the full weight.
+_RARE = 4096
+
 
 @dataclass(frozen=True)
 class Matching:
     """When a window counts as an item.
 
     ``block_bytes`` bounds the part of the benchmark that is indexed and broadcast at once; each part takes one
-    pass over the documents and weighs its shingles by its own items.
+    pass over the documents. Shingles are weighed by the whole benchmark, so it does not affect the result.
     """
 
     shingle_words: int = 3
@@ -91,13 +94,13 @@ def drop_contaminated(
 def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The ``matches`` of each document that has any."""
     ship_library(texts.sparkSession)
-    items = keyed(benchmark, "item_id", "text").select("id", "text").distinct()
-    size = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
-    n_blocks = math.ceil(size / matching.block_bytes)
-    block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))
     with temporary_tables(texts.sparkSession) as keep:
-        indexes = (_Benchmark(items.where(block == number).toArrow(), matching) for number in range(n_blocks))
-        found = union_all(keep(_search(texts, index)) for index in indexes)
+        items = keep(keyed(benchmark, "item_id", "text").select("id", "text").distinct())
+        size = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
+        n_blocks, weights = math.ceil(size / matching.block_bytes), _Weights(items, matching.shingle_words, keep)
+        block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))
+        blocks = (items.where(block == number).toArrow() for number in range(n_blocks))
+        found = union_all(keep(_search(texts, _Benchmark(some, weights, matching))) for some in blocks)
         match = F.struct("item_id", "first_word", "n_words", "similarity")
         return materialize(found.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(match)).alias("matches")))
 
@@ -124,23 +127,55 @@ def _plain(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.replace_substring(letters, "ß", "ss"), r"(\p{Han})", r" \1 ")
 
 
+class _Weights:
+    """What each shingle weighs, by how many items of the whole benchmark have it.
+
+    Spark counts them, and only the ``common`` shingles are fetched. Each is in more than one of ``_RARE`` items,
+    so there are fewer of them than ``_RARE`` items of average length have, however large the benchmark is.
+    """
+
+    def __init__(self, items: DataFrame, width: int, keep: Keep):
+        def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """The null shingle counts the items that have any."""
+            for batch in small_batches(batches):
+                hashes, counts = _shingles(batch["text"], width)
+                shingles, codes = np.unique(hashes.view(np.int64), return_inverse=True)
+                holders = np.bincount(np.unique(owners(counts) << 32 | codes) & 0xFFFFFFFF)
+                yield pa.record_batch({"shingle": shingles, "holders": holders})
+                yield pa.record_batch({"shingle": pa.nulls(1, pa.int64()), "holders": [np.count_nonzero(counts)]})
+
+        partial = items.select("text").mapInArrow(count_holders, "shingle long, holders long")
+        counted = partial.groupBy("shingle").agg(F.sum("holders").alias("holders"))
+        repeated = keep(counted.where("holders > 1"))
+        self._n_items = repeated.agg(F.max("holders")).first()[0] or 1
+        common = repeated.dropna().where(F.col("holders") * _RARE > self._n_items).toArrow()
+        self.common, order = np.unique(common["shingle"].to_numpy().view(np.uint64), return_index=True)
+        self._holders = common["holders"].to_numpy()[order]
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """The weights of sorted shingles that include the common ones, followed by that of any other."""
+        holders = np.ones(len(shingles) + 1, np.int64)
+        holders[np.searchsorted(shingles, self.common)] = self._holders
+        return np.ceil(16 * np.log2(1 + np.minimum(self._n_items / holders, _RARE))).astype(np.int64)
+
+
 class _Benchmark:
     """One block of items: their weighted shingles, and their fingerprints indexed by length."""
 
-    def __init__(self, items: pa.Table, matching: Matching):
+    def __init__(self, items: pa.Table, weights: _Weights, matching: Matching):
         self._matching = matching
         hashes, counts = _shingles(items["text"], matching.shingle_words)
         self._ids, counts = items["id"].combine_chunks().filter(counts > 0), counts[counts > 0]
         self._lengths = np.unique(counts)
 
-        # Shingles are numbered in hash order, and one further number stands for all that no item has.
-        self._known, codes = np.unique(hashes, return_inverse=True)
+        # The block's shingles and the common ones are numbered in hash order. One more number stands for all others.
+        self._known = np.union1d(hashes, weights.common)
+        codes = np.searchsorted(self._known, hashes)
         self._unknown = len(self._known)
         self._maybe_known = np.zeros(1 << (16 * self._unknown).bit_length(), bool)
         self._maybe_known[self._slots(self._known)] = True
         self._uses, self._use_counts = np.unique(owners(counts) << 32 | codes, return_counts=True)
-        n_items = np.append(np.bincount(self._uses & 0xFFFFFFFF), 1)
-        self._weights = np.ceil(16 * np.log2(1 + len(counts) / n_items)).astype(np.int64)
+        self._weights = weights.of(self._known)
 
         bounds = bounds_of(counts)
         self._item_weights = np.diff(bounds_of(self._weights[codes])[bounds])

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from creaseline.llm import queries
+from creaseline.llm import decontamination, queries
 from creaseline.llm.decontamination import Matching, drop_contaminated, flag_contaminated
 from creaseline.llm.simhash import HammingIndex, fingerprints
 from tests.compare import rows_of
@@ -22,12 +22,13 @@ def shingles(text: list[str]) -> list[tuple]:
     return list(zip(text, text[1:], text[2:]))
 
 
-def best_similarities(texts: list[list[str]], items: list[list[str]]) -> dict[tuple[int, int], float]:
+def best_similarities(texts: list[list[str]], items: list[list[str]], rare: int) -> dict[tuple[int, int], float]:
     """Tries every window for each text and item, unless the whole text has less than half of the item."""
     holders = Counter(shingle for item in items for shingle in set(shingles(item)))
 
     def weight(bag: Counter) -> int:
-        return sum(n * math.ceil(16 * math.log2(1 + len(items) / max(holders[one], 1))) for one, n in bag.items())
+        rarities = (min(len(items) / max(holders[shingle], 1), rare) for shingle in bag.elements())
+        return sum(math.ceil(16 * math.log2(1 + rarity)) for rarity in rarities)
 
     best = {}
     for doc_id, text in enumerate(texts):
@@ -65,12 +66,14 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     assert sorted(found) == list(zip(*np.nonzero(near)))
 
 
-def test_with_the_widest_radius_matches_equal_brute_force(spark):
+@pytest.mark.parametrize(("block_bytes", "rare"), [(8 << 20, 4096), (3000, 4096), (3000, 8)])
+def test_with_the_widest_radius_matches_equal_brute_force(spark, monkeypatch, block_bytes, rare):
+    monkeypatch.setattr(decontamination, "_RARE", rare)
     texts = [prose(seed, seed % 4 * 6) + edited(ITEMS[seed % 20], seed, seed % 7) for seed in range(100, 150)]
-    items = benchmark(spark, map(" ".join, ITEMS))
-    flagged = flag_contaminated(documents(spark, map(" ".join, texts)), items, Matching(radius=64)).collect()
+    items, matching = benchmark(spark, map(" ".join, ITEMS)), Matching(radius=64, block_bytes=block_bytes)
+    flagged = flag_contaminated(documents(spark, map(" ".join, texts)), items, matching).collect()
     found = {(row.doc_id, match.item_id): match.similarity for row in flagged for match in row.matches}
-    expected = {pair: value for pair, value in best_similarities(texts, ITEMS).items() if value >= 0.5}
+    expected = {pair: value for pair, value in best_similarities(texts, ITEMS, rare).items() if value >= 0.5}
     assert 20 < len(expected) < 50 and found == pytest.approx(expected)
 
 
