@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from creaseline.llm.columns import column, unpack_row, whole_row
+from creaseline.llm.lots import spread_lots
 from creaseline.llm.workers import ship_library
 from creaseline.sources.scratch import materialize
 
@@ -70,7 +71,8 @@ def pack_pieces(
     """Add a ``sequence_id`` and a gapless ``offset`` to every piece, by its ``length``; other columns ride along.
 
     The ``key`` columns deal the pieces out and break ties, so the result does not depend on how the input is
-    partitioned. Rows with null or repeated keys are packed like any others, and a null length takes no room.
+    partitioned, unless one key has more pieces than a stream takes: those are dealt by where they lie.
+    Rows with null or repeated keys are packed like any others, and a null length takes no room.
     A piece longer than ``max_tokens`` is an error; :func:`creaseline.llm.tokens.tokenize_pieces` makes none.
     Input columns with one of the two names are replaced, and an empty table gives no rows.
     """
@@ -80,9 +82,11 @@ def pack_pieces(
     length = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length")
     stored = materialize(pieces.select(F.xxhash64(*map(column, key)).alias("lot"), length, whole_row(pieces)))
     n_waves = max(math.ceil(stored.where(F.col("length") < max_tokens).count() / open_bins), 1)
-    n_streams = max(math.ceil(stored.count() / (open_bins * _WAVES_PER_STREAM)), 1)
+    stream_length = open_bins * _WAVES_PER_STREAM
+    dealt, n_pieces = spread_lots(stored, F.lit(1), stream_length)
+    n_streams = max(math.ceil(n_pieces / stream_length), 1)
     arriving = (
-        stored.withColumn("stream", F.pmod("lot", F.lit(n_streams)).cast("int"))
+        dealt.withColumn("stream", F.pmod("lot", F.lit(n_streams)).cast("int"))
         .repartitionById(n_streams, "stream")
         .sortWithinPartitions(
             "stream", F.pmod(F.xxhash64("lot"), F.lit(math.ceil(n_waves / n_streams))), F.desc("length"), "lot"

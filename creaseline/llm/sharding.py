@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.llm.columns import column, or_empty, unpack_row, whole_row
+from creaseline.llm.lots import spread_lots
 from creaseline.llm.prefix_sums import with_prefix_sums
+from creaseline.session import group_limit
 
 
 def text_size(text_column: str = "text") -> Column:
@@ -35,8 +37,9 @@ def assign_shards(
         F.struct(*map(column, order)).alias("rank"),
         F.greatest((text_size() if size is None else size).cast("long"), F.lit(1)).alias("size"),
         whole_row(rows),
-    ).withColumn("tie", F.xxhash64(F.col("row").cast("string")))
-    summed = with_prefix_sums(sized, ["rank", "tie"], {"bytes_through": F.col("size"), "rows_through": F.lit(1)})
+    ).withColumn("lot", F.xxhash64(F.col("row").cast("string")))
+    dealt, _ = spread_lots(sized, F.lit(1), group_limit(rows.sparkSession))
+    summed = with_prefix_sums(dealt, ["rank", "lot"], {"bytes_through": F.col("size"), "rows_through": F.lit(1)})
     placed = summed.selectExpr(
         "*",
         "bytes_through - size AS bytes_before",

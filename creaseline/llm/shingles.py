@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.llm.lots import spread_lots
 from creaseline.llm.words import Words, as_binary, as_lists, bounds_of, changes, owners, ranges
 from creaseline.llm.workers import ship_library
 
@@ -36,11 +37,12 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction, block_bytes:
     """
     spark = texts.sparkSession
     ship_library(spark)
-    size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    n_blocks = math.ceil(size / block_bytes)
+    drawn = texts.withColumn("lot", F.xxhash64("id", "text"))
+    dealt, size = spread_lots(drawn, F.octet_length("text") + _ROW_BYTES, block_bytes)
+    n_blocks = max(math.ceil(size / block_bytes), 1)
     n_tasks = max(math.ceil(n_blocks / _BLOCKS_PER_TASK), min(n_blocks, 2 * spark.sparkContext.defaultParallelism))
-    block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))
-    blocks = texts.select(block.alias("block"), "id", "text").repartition(n_tasks, "block").groupBy("block")
+    block = F.pmod("lot", F.lit(n_blocks))
+    blocks = dealt.select(block.alias("block"), "id", "text").repartition(n_tasks, "block").groupBy("block")
 
     requests = blocks.applyInArrow(
         lambda rows: _request_counts(rows, width, n_tasks), "block long, range long, keys binary, counts binary"

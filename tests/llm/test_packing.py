@@ -67,6 +67,12 @@ def test_a_tokenizer_that_keeps_white_space_cannot_go_by_word(spark, tokenizer_d
         tokenize_pieces(documents(spark, []), str(tokenizer_dir / "byte_bpe_50k.json"), by_word=True)
 
 
+def test_pieces_with_one_key_are_shared_between_packers(spark):
+    pieces = table(spark, [(None, 0, 1)] * 160, "doc_id long, piece int, length long")
+    packed = pack_pieces(pieces, max_tokens=200, open_bins=10)
+    assert packed.count() == 160 and count_sound_sequences(packed, 200) == 4
+
+
 def test_sequences_give_back_every_piece(spark, tokenizer_dir):
     rows = [(seed % 40 or None, " ".join(prose(seed % 50, seed % 50))) for seed in range(240)]
     docs = with_clashing_columns(with_ids(spark, rows))

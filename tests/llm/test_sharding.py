@@ -24,8 +24,8 @@ def test_shards_are_contiguous_and_within_one_row_of_their_target(either_spark):
     assert all(abs(sizes[shard] - sizes.total() / 7) < 201 for shard in range(7))
 
 
-def test_repeated_and_null_ids_get_a_slot_each(spark):
-    docs = with_clashing_columns(with_ids(spark, [(1, "abc")] * 6 + [(None, "abc")] * 2))
+def test_repeated_and_null_ids_get_a_slot_each(either_spark):
+    docs = with_clashing_columns(with_ids(either_spark, [(1, "abc")] * 6 + [(None, "abc")] * 2))
     found = rows_of(assign_shards(docs, 2), "shard", "slot", "doc_id", "size")
     assert found == [(nth // 4, nth % 4, None if nth < 2 else 1, 4) for nth in range(8)]
 
