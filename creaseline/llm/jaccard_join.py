@@ -9,9 +9,9 @@ shingles that only one document has, which can match nothing, and go on
 2. by ascending hash;
 3. by descending hash.
 
-Equal sets are joined once. A crowded bucket is first compared with one leader, which links a family of near
-copies in linear work; after that only pairs from different components are looked at. No candidate is skipped
-unless its two documents are connected already. Shingles are compared by 64-bit hashes.
+Equal sets are joined once. Where only components are wanted, a crowded bucket is first compared with one leader,
+which links a family of near copies in linear work; after that only pairs from different components are looked at.
+No candidate is skipped unless its two documents are connected already. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -53,8 +53,7 @@ def similarity_components(
     """
     texts = keyed(docs, id_column, text_column)
     with scratch_scope(docs.sparkSession) as keep_result:
-        sets, links = _sets_and_links(texts, shingle_words, threshold, block_bytes)
-        labelled = with_component(sets.select("id", "size"), "id", connected_components(links), "component_id")
+        labelled = _Join(texts, shingle_words, threshold, block_bytes).components()
         return keep_result(labelled.toDF(id_column, "n_shingles", "component_id"))
 
 
@@ -65,13 +64,15 @@ def similarity_links(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The evidence for the :func:`similarity_components`: linked ids ``a`` < ``b`` with their exact ``similarity``.
+    """The whole join behind :func:`similarity_components`: linked ids ``a`` < ``b`` with their exact ``similarity``.
 
-    These connect each component. Further links between documents that they connect already may be left out.
+    Documents with equal sets are represented by their smallest id, to which each of the others links with
+    similarity 1. Every link between two representatives is returned, so a family of near copies gives a row for
+    each of its similar pairs. Odd rows are treated as for the components, and an empty table gives no rows.
     """
+    texts = keyed(docs, id_column, text_column)
     with scratch_scope(docs.sparkSession) as keep_result:
-        _, links = _sets_and_links(keyed(docs, id_column, text_column), shingle_words, threshold, _BLOCK_BYTES)
-        return keep_result(links.distinct())
+        return keep_result(_Join(texts, shingle_words, threshold, _BLOCK_BYTES).links())
 
 
 def drop_near_duplicates(
@@ -98,36 +99,48 @@ def drop_near_duplicates(
     return unpack_row(kept)
 
 
-def _sets_and_links(texts: DataFrame, width: int, threshold: float, block_bytes: int) -> tuple[DataFrame, DataFrame]:
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    sets = materialize(shingle_sets(texts.select("id", "text"), width, ratio, block_bytes))
-    linkable = sets.where("digest IS NOT NULL AND id IS NOT NULL")
-    originals = linkable.groupBy("digest").agg(F.min("id").alias("a"), F.count("*").alias("count"))
-    paired = join_for(sets)(linkable.select("id", "digest"), originals.where("count > 1"), ["digest"], "inner")
-    copies = materialize(paired.where("id != a"))
-    return sets, _Join(linkable, copies, ratio).spanning_links().union(copies.selectExpr("a", "id", "1D"))
-
-
 class _Join:
-    """The self-join of stored ``sets``, leaving out the ``copies`` among them.
+    """The self-join of the texts' sets, in which one of several equal sets stands for its copies.
 
     A *posting* puts a set into the bucket of one of its rarest shingles. Its ``rest`` counts the set's shingles
     from that one on, which bounds the overlap with any set that it first meets there.
     """
 
-    def __init__(self, sets: DataFrame, copies: DataFrame, threshold: Fraction):
-        self._sets, self._threshold = sets, threshold
-        listed = sets.drop("shared").join(never_broadcast(copies), ["id", "digest"], "left_anti").distinct()
-        placed = listed.select("id", "size", "n_shared", F.posexplode("rarest").alias("place", "shingle"))
+    def __init__(self, texts: DataFrame, width: int, threshold: float, block_bytes: int):
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
+        self._threshold = Fraction(threshold).limit_denominator(10_000)
+        self._rows = materialize(shingle_sets(texts.select("id", "text"), width, self._threshold, block_bytes))
+        self._sets = self._rows.where("digest IS NOT NULL AND id IS NOT NULL")
+        self._join_rows = join = join_for(self._rows)
+
+        originals = self._sets.groupBy("digest").agg(F.min("id").alias("a"), F.max("id").alias("last"))
+        paired = join(self._sets.select("id", "digest"), originals.where("a < last"), ["digest"], "inner")
+        self._copies = materialize(paired.where("id != a").distinct())
+        listed = join(self._sets.drop("shared"), never_broadcast(self._copies), ["id", "digest"], "left_anti")
+        placed = listed.distinct().select("id", "size", "n_shared", F.posexplode("rarest").alias("place", "shingle"))
         self._postings = materialize(placed.selectExpr("shingle", "id", "size", "n_shared - place AS rest"))
         self._join = join_for(self._postings)
 
-    def spanning_links(self) -> DataFrame:
-        """Links (``a``, ``b``, ``similarity``) that connect exactly what all links would."""
+    def components(self) -> DataFrame:
+        """Each row's ``id``, the ``size`` of its set and its ``component``."""
+        components = connected_components(self._with_copies(self._spanning_links()))
+        return with_component(self._rows.select("id", "size"), "id", components, "component", self._join_rows)
+
+    def links(self) -> DataFrame:
+        """All links (``a``, ``b``, ``similarity``) between different sets, and one to each copy."""
+        return self._with_copies(self._all_links()).distinct()
+
+    def _with_copies(self, links: DataFrame) -> DataFrame:
+        return links.union(self._copies.selectExpr("a", "id", "1D"))
+
+    def _all_links(self) -> DataFrame:
+        return self._verified(self._pairs_between(self._postings.withColumn("component", F.col("id"))))
+
+    def _spanning_links(self) -> DataFrame:
+        """Links that connect exactly what all links would."""
         if not (to_leaders := list(self._links_to_leaders())):
-            return self._verified(self._pairs_between(self._postings.withColumn("component", F.col("id"))))
+            return self._all_links()
         families = connected_components(union_all(to_leaders))
         labelled = materialize(with_component(self._postings, "id", families, "component"))
         return union_all([*to_leaders, self._verified(self._pairs_between(labelled))])

@@ -64,6 +64,24 @@ def test_links_carry_their_exact_similarity(spark):
     assert rows_of(similarity_links(documents(spark, texts), 1, 0.8)) == [(0, 1, 1.0), (0, 2, 0.8), (2, 3, 0.8)]
 
 
+def test_no_link_between_different_sets_is_left_out(spark):
+    texts = [edited(prose(1, 90), seed, seed % 4) for seed in range(200, 260)]
+    sets = [frozenset(zip(text, text[1:], text[2:])) for text in texts]
+    copies = [(sets.index(own), doc_id, 1.0) for doc_id, own in enumerate(sets) if sets.index(own) < doc_id]
+    pairs = combinations(sorted(set(map(sets.index, sets))), 2)
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    links = [link for link in scored if link[2] >= 0.8]
+    assert copies and len(texts) < len(links) < len(scored)
+    assert rows_of(similarity_links(documents(spark, map(" ".join, texts)), 3, 0.8)) == sorted(copies + links)
+
+
+def test_a_row_repeated_beyond_a_block_keeps_all_its_repeats(spark):
+    text, other = " ".join(prose(1, 80)), " ".join(prose(2, 80))
+    docs = with_ids(spark, [(1, text + " more"), *[(2, text)] * 200, (3, other), *[(None, other)] * 100])
+    expected = [(1, 77, 1), *[(2, 76, 1)] * 200, (3, 76, 3), *[(None, 76, None)] * 100]
+    assert rows_of(similarity_components(docs, block_bytes=8000)) == expected
+
+
 def test_a_large_family_is_linked_without_comparing_all_its_pairs(spark, monkeypatch):
     verify, compared = jaccard_join._Join._verified, []
 
