@@ -39,6 +39,10 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Adaptive execution describes the whole plan to its listeners again after every stage.
+            "spark.sql.ui.explainMode": "simple",
+            # Each sort and aggregate clears a page before its first row. This size still lets a task use 32 GB.
+            "spark.buffer.pageSize": "4m",
             **TUNING,
             **(settings or {}),
         }

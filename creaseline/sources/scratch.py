@@ -98,5 +98,5 @@ def _keep_for_good(rows: DataFrame) -> DataFrame:
 
 
 def _round_trip(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
