@@ -11,7 +11,7 @@ from creaseline.functions.expressions import add_up, listed, named, quoted
 from creaseline.functions.keys import row_digest
 from creaseline.operators.reshape import union_all
 from creaseline.session import broadcast_limit, group_limit
-from creaseline.sources.scratch import materialize
+from creaseline.sources.scratch import Keep, materialize
 
 LeftJoin = Literal["inner", "left", "left_semi", "left_anti"]
 # Called with the rows, the other side, the key and optionally the kind of join.
@@ -78,18 +78,38 @@ def join_salted(
     under a hundred-thousandth of the rows, and is joined unsalted. A caller that has counted the rows
     already passes ``counts``, with the key and a column ``count``.
     """
-    counts = rows.groupBy(*map(quoted, key)).count() if counts is None else counts
-    shares = counts.selectExpr(*map(quoted, key), f"ceil(count / {group_limit(rows.sparkSession)}) AS _shares")
-    hot = materialize(shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(_HOT_KEYS))
+    hot = _hot_keys(rows.groupBy(*map(quoted, key)).count() if counts is None else counts, key)
     if hot.isEmpty():
         return join_shuffled(rows, other, key, how)
+    return join_shuffled(_dealt(rows, hot, key), _copied(other, hot, key), [*key, "_salt"], how).drop("_salt")
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return join_null_safe(side, F.broadcast(hot), key).select("*", *named(_salt=salt)).drop("_shares")
 
-    dealt = salted(_numbered(rows), "pmod(xxhash64(_number), nvl(_shares, 1))").drop("_number")
-    copied = salted(other, "explode(sequence(0, nvl(_shares, 1) - 1))")
-    return join_shuffled(dealt, copied, [*key, "_salt"], how).drop("_salt")
+def joining_with(stored: DataFrame, key: Sequence[str], keep: Keep) -> Callable[[DataFrame], DataFrame]:
+    """The inner join with a stored table, for a loop that joins it often. Its hot keys are salted once for all."""
+    if stored.count() > group_limit(stored.sparkSession):
+        hot = _hot_keys(stored.groupBy(*map(quoted, key)).count(), key, keep)
+        if not hot.isEmpty():
+            dealt = keep(_dealt(stored, hot, key))
+            return lambda other: _copied(other, hot, key).join(dealt, [*key, "_salt"]).drop("_salt")
+    return lambda other: other.join(stored, list(key))
+
+
+def _hot_keys(counts: DataFrame, key: Sequence[str], keep: Keep = materialize) -> DataFrame:
+    """The keys with too many rows for a task, and the number of ``_shares`` into which each is split."""
+    shares = counts.selectExpr(*map(quoted, key), f"ceil(count / {group_limit(counts.sparkSession)}) AS _shares")
+    return keep(shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(_HOT_KEYS))
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
+    return _salted(_numbered(rows), hot, key, "pmod(xxhash64(_number), nvl(_shares, 1))").drop("_number")
+
+
+def _copied(other: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
+    return _salted(other, hot, key, "explode(sequence(0, nvl(_shares, 1) - 1))")
+
+
+def _salted(side: DataFrame, hot: DataFrame, key: Sequence[str], salt: str) -> DataFrame:
+    return join_null_safe(side, F.broadcast(hot), key).select("*", *named(_salt=salt)).drop("_shares")
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

@@ -4,14 +4,13 @@ Matrix and vectors stay distributed throughout. Only a handful of inner products
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import double, named, total
-from creaseline.operators.joins import join_null_safe
+from creaseline.operators.joins import join_for, joining_with
 from creaseline.operators.reshape import union_all, unpivot_groups
 from creaseline.sources.scratch import materialize, temporary_tables
 
@@ -30,11 +29,11 @@ def solve_fixed_point(matrix: DataFrame, constants: DataFrame, tolerance: float)
     those products that leaves the least residual: about half the joins of plain iteration.
     """
     with temporary_tables(matrix.sparkSession) as keep:
-        edges = keep(_with_loops(matrix, constants))
+        with_edges = joining_with(keep(_with_loops(matrix, constants)), ["source", "for_newest"], keep)
         state = constants.select("node", *named(residual="value", solution="0D", correction="0D", effect="0D"))
         steps = _STEPS_PER_CYCLE
         for _ in range(_MAX_CYCLES):
-            state, before, after = _corrected(keep(_with_powers(state, edges, steps)), steps)
+            state, before, after = _corrected(keep(_with_powers(state, with_edges, steps)), steps)
             if after <= tolerance:
                 return materialize(state.selectExpr("node", "solution AS value"))
             steps = _steps_still_needed(steps, before, after, tolerance)
@@ -47,7 +46,7 @@ def _with_loops(matrix: DataFrame, nodes: DataFrame) -> DataFrame:
     return union_all([matrix.selectExpr("*", "true AS for_newest"), loops])
 
 
-def _with_powers(state: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
+def _with_powers(state: DataFrame, with_edges: Callable[[DataFrame], DataFrame], steps: int) -> DataFrame:
     """The state with ``power_0`` to ``power_<steps>``: its residual multiplied by M that many times.
 
     Meanwhile each value is a row with an ``age``. A step makes a new value of age 0 and ages the
@@ -55,10 +54,10 @@ def _with_powers(state: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     """
     carried = ["solution", "correction", "effect"]
     aged = state.selectExpr("node", f"posexplode(array(residual, {', '.join(carried)})) AS (age, value)")
-    along_edges = F.expr("node = source AND (age = 0) = for_newest")
     destination = named(node="target", age="if(weight IS NULL, age + 1, 0)")
     for _ in range(steps):
-        aged = aged.join(edges, along_edges).groupBy(destination).agg(*named(value="sum(value * nvl(weight, 1))"))
+        moving = with_edges(aged.selectExpr("node AS source", "age = 0 AS for_newest", "age", "value"))
+        aged = moving.groupBy(destination).agg(*named(value="sum(value * nvl(weight, 1))"))
     oldest_last = [*(f"power_{step}" for step in range(steps, -1, -1)), *carried]
     return aged.groupBy("node").agg(
         *named(**{column: f"sum(if(age = {age}, value, 0))" for age, column in enumerate(oldest_last)})
@@ -122,7 +121,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     shared. That only scales all scores, so it is left out of the system and made up for at the end.
     """
     outgoing = links.groupBy("source").agg(*named(outgoing="sum(weight)"))
-    shares = join_null_safe(links, outgoing, ["source"]).select(
+    shares = join_for(links)(links, outgoing, ["source"]).select(
         "source", "target", *named(weight=f"{double(damping)} * weight / outgoing")
     )
     unscaled = solve_fixed_point(shares, nodes.select("node", *named(value=double(1 - damping))), tolerance)
@@ -142,8 +141,9 @@ def ridge_effects(pairs: DataFrame, penalty: float, tolerance: float = 1e-6) ->
     # Nodes are numbered to make each step narrow. The numbers are stored before anything uses them.
     described = named(scale=f"sqrt(observations + {penalty})", number="monotonically_increasing_id()")
     nodes = materialize(links.groupBy(*named(node="source")).agg(*totals).select("*", *described))
+    join = join_for(links)
     for end in ("source", "target"):
-        links = links.join(nodes.selectExpr(f"node AS {end}", f"struct(number, scale) AS {end}_node"), end, "left")
+        links = join(links, nodes.selectExpr(f"node AS {end}", f"struct(number, scale) AS {end}_node"), [end])
     # Scaling both ends by the root of the diagonal keeps the normal equations symmetric.
     matrix = links.select(
         *named(source="source_node.number", target="target_node.number"),

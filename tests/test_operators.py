@@ -9,17 +9,25 @@ import pytest
 from creaseline.operators import lookup
 from creaseline.operators.checks import check_not_null, check_unique
 from creaseline.operators.components import connected_components
-from creaseline.operators.joins import exclude_existing_keys, fit_broadcast, join_few, join_null_safe, sieve
+from creaseline.operators.joins import (
+    exclude_existing_keys,
+    fit_broadcast,
+    join_few,
+    join_null_safe,
+    joining_with,
+    sieve,
+)
 from creaseline.operators.linear import pagerank, ridge_effects
 from creaseline.operators.memberships import communities, distances_from, propagate_labels, settled_labels
 from creaseline.operators.neighbours import nearest_neighbours
 from creaseline.operators.ordering import scan_in_order
 from creaseline.operators.spelling import within_one_edit
-from creaseline.session import BROADCAST_BYTES
+from creaseline.session import BROADCAST_BYTES, GROUP_ROWS
+from creaseline.sources.scratch import materialize
 from tests import brute_force
 from tests.builders import values
 from tests.compare import assert_same, rows_of
-from tests.conftest import session_with
+from tests.conftest import AS_IF_HUGE, session_with
 
 MEMBERSHIPS = "member string, grouping int"
 
@@ -129,6 +137,15 @@ def test_new_keys_are_found_even_where_a_group_keeps_its_size(either_spark):
     assert rows_of(exclude_existing_keys(rows, existing, rows.columns)) == [(1, 3), (2, 5), (2, 5), (5, 1), (None, 3)]
 
 
+def test_a_repeated_join_spreads_the_edges_of_a_hub(spark):
+    session = session_with(spark, AS_IF_HUGE | {GROUP_ROWS: "20"})
+    edges = session.range(900).selectExpr("if(id < 600, 0, id) AS source", "id AS target")
+    joined = joining_with(edges, ["source"], materialize)(session.range(800).toDF("source"))
+    found = rows_of(joined.selectExpr("target", "source", "spark_partition_id() AS task"))
+    assert [row[:2] for row in found] == [(target, target * (target >= 600)) for target in range(800)]
+    assert len({task for _, source, task in found if source == 0}) == 3
+
+
 def test_pagerank_with_a_hub_a_long_cycle_and_dead_ends(spark):
     cycle = [(*step, 1) for step in pairwise([*range(400, 440), 400])]
     links = [*((leaf, 0, 1) for leaf in range(1, 400)), (0, 400, 3), (0, 440, 1), *cycle]
