@@ -1,11 +1,10 @@
 """Finding benchmark items inside training documents, also where they were lightly edited.
 
-Every window of a document that is as long as some item gets a SimHash fingerprint. A multi-index returns all
-items of that length whose fingerprint lies within a Hamming radius, and the exact weighted Jaccard similarity of
-their shingles decides. A shingle weighs less the more items have it, so a shared question template counts for
-little. Windows with too few benchmark shingles to reach the threshold with any item are not fingerprinted.
+An item is compared with the windows of a document that are as long as itself, and the exact weighted Jaccard
+similarity of their shingles decides. A shingle weighs less the more items have it, so a shared question template
+counts for little. An index from shingles to items rules out only the windows that share too little with an item
+to reach the threshold, so no match is missed.
 
-A verbatim item is always found. An edited one is missed only if all its windows fall outside the radius.
 Documents are never shuffled: the benchmark goes to them, in blocks of bounded size.
 """
 
@@ -41,15 +40,18 @@ class Matching:
 
     ``block_bytes`` bounds the part of the benchmark that is indexed and broadcast at once; each part takes one
     pass over the documents. Shingles are weighed by the whole benchmark, so it does not affect the result.
+
+    A ``radius`` asks for an approximate search instead, which compares only windows whose SimHash fingerprint lies
+    within so many bits of an item's. Any radius below 64 can miss edited items.
     """
 
     shingle_words: int = 3
-    radius: int = 17
+    radius: int | None = None
     threshold: float = 0.5
     block_bytes: int = 8 << 20
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 <= self.radius <= BITS or not 0 < self.threshold <= 1:
+        if self.shingle_words < 1 or not 0 <= (self.radius or 0) <= BITS or not 0 < self.threshold <= 1:
             raise ValueError(f"Unusable settings: {self}")
 
 
@@ -160,7 +162,7 @@ class _Weights:
 
 
 class _Benchmark:
-    """One block of items: their weighted shingles, and their fingerprints indexed by length."""
+    """One block of items: their weighted shingles, indexed to find the windows that may match them."""
 
     def __init__(self, items: pa.Table, weights: _Weights, matching: Matching):
         self._matching = matching
@@ -179,8 +181,25 @@ class _Benchmark:
 
         bounds = bounds_of(counts)
         self._item_weights = np.diff(bounds_of(self._weights[codes])[bounds])
-        prints = fingerprints(hashes, self._weights[codes], bounds[:-1], bounds[1:])
-        self._index = HammingIndex(prints, counts, matching.radius)
+        self._item_lengths = counts
+        self._least_shared = np.floor(matching.threshold * self._item_weights).astype(np.int64)
+        self._listed, self._unlisted_weights = self._list_shingles()
+        if matching.radius is not None:
+            prints = fingerprints(hashes, self._weights[codes], bounds[:-1], bounds[1:])
+            self._index = HammingIndex(prints, counts, matching.radius)
+
+    def _list_shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted (shingle, item) pairs by which items are looked up, and each item's weight outside them.
+
+        An item's commonest shingles are left out, up to half the weight that a match must share with it. So a
+        stock phrase does not call up every item that has it, and each match still has listed shingles.
+        """
+        item, code = self._uses >> 32, self._uses & 0xFFFFFFFF
+        order = np.lexsort((self._weights[code], item))
+        code, weights = code[order], (self._weights[code] * self._use_counts)[order]
+        running = bounds_of(weights)
+        listed = 2 * (running[1:] - running[np.searchsorted(item, item)]) > self._least_shared[item]
+        return np.sort((code << 32 | item)[listed]), np.bincount(item, weights * ~listed)
 
     def best_matches(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The most similar window of each document and item that reach the threshold."""
@@ -200,14 +219,60 @@ class _Benchmark:
 
     def _verified_windows(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         codes, rows = self._codes(hashes), owners(counts)
+        is_exact = self._matching.radius is None
+        candidates = self._sharing_windows(codes, counts) if is_exact else self._near_windows(hashes, codes, counts)
+        for items, starts, stops in candidates:
+            for some in portions(stops - starts, _VALUES_AT_ONCE):
+                item, start, stop = items[some], starts[some], stops[some]
+                similarity = self._similarity(codes, start, stop, item)
+                good = similarity >= self._matching.threshold
+                yield _best(rows[start[good]], item[good], start[good], stop[good], similarity[good])
+
+    def _hits(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """The sorted (item, place) pairs where a text has a shingle listed for the item, some whole items at a time."""
+        places = np.flatnonzero(codes != self._unknown)
+        places = places[np.argsort(codes[places])]
+        present, first_place, n_places = np.unique(codes[places], return_index=True, return_counts=True)
+        first_item = np.searchsorted(self._listed, present << 32)
+        n_items = np.searchsorted(self._listed, (present + 1) << 32) - first_item
+        pairs = np.sort((self._listed[ranges(first_item, n_items)] & 0xFFFFFFFF) << 32 | owners(n_items))
+        item, shingle = pairs >> 32, pairs & 0xFFFFFFFF
+        bounds = bounds_of(np.unique(item, return_counts=True)[1])
+        firsts, sizes = first_place[shingle], n_places[shingle]
+        for some in portions(np.diff(bounds_of(sizes)[bounds]), _VALUES_AT_ONCE):
+            own = slice(bounds[some.start], bounds[some.stop])
+            yield np.sort(np.repeat(item[own], sizes[own]) << 32 | places[ranges(firsts[own], sizes[own])])
+
+    def _sharing_windows(self, codes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each item with the start and stop of every window that may share enough weight with it to match."""
+        rows, bounds = owners(counts), bounds_of(counts)
+        for hits in self._hits(codes):
+            item, place = hits >> 32, hits & 0xFFFFFFFF
+            length = np.minimum(self._item_lengths[item], counts[rows[place]])
+
+            # A window is listed under its first hit, and must reach the hit that brings their weight up to enough.
+            running = bounds_of(self._weights[codes[place]])
+            enough = running[:-1] + self._least_shared[item] - self._unlisted_weights[item]
+            last = np.maximum(np.searchsorted(running, enough) - 1, np.arange(len(hits)))
+            reach = np.append(hits, np.iinfo(np.int64).max)[last] - (item << 32)
+            previous = np.append(-1, hits[:-1]) - (item << 32)
+            earliest = np.maximum.reduce([reach - length + 1, previous + 1, bounds[rows[place]]])
+            latest = np.minimum(place, bounds[rows[place] + 1] - length)
+
+            leads = np.flatnonzero(earliest <= latest)
+            n_windows = latest[leads] - earliest[leads] + 1
+            for some in portions(n_windows, _VALUES_AT_ONCE):
+                lead, starts = np.repeat(leads[some], n_windows[some]), ranges(earliest[leads[some]], n_windows[some])
+                yield item[lead], starts, starts + length[lead]
+
+    def _near_windows(
+        self, hashes: np.ndarray, codes: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each item with the start and stop of every possible window whose fingerprint lies within the radius."""
         for starts, stops, lengths in self._possible_windows(codes, counts):
             prints = fingerprints(hashes, self._weights[codes], starts, stops)
             for windows, items in self._index.neighbours(prints, lengths):
-                for some in portions(lengths[windows], _VALUES_AT_ONCE):
-                    item, start, stop = items[some], starts[windows[some]], stops[windows[some]]
-                    similarity = self._similarity(codes, start, stop, item)
-                    good = similarity >= self._matching.threshold
-                    yield _best(rows[start[good]], item[good], start[good], stop[good], similarity[good])
+                yield items, starts[windows], stops[windows]
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) & len(self._maybe_known) - 1

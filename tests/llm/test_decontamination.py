@@ -77,6 +77,30 @@ def test_with_the_widest_radius_matches_equal_brute_force(spark, monkeypatch, bl
     assert 20 < len(expected) < 50 and found == pytest.approx(expected)
 
 
+def similarities(spark, texts: list[list[str]], items: list[list[str]], matching=Matching()) -> dict:
+    docs, listed = documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items))
+    flagged = flag_contaminated(docs, listed, matching).collect()
+    return {(row.doc_id, match.item_id): match.similarity for row in flagged for match in row.matches}
+
+
+def texts_with_several_edits() -> tuple[list[list[str]], list[list[str]]]:
+    """Made-up items of 12 to 60 words, corrupted for the test in one word of ten, and half of them once more."""
+    texts, items = [], [ITEMS[0][:6] + prose(seed, 6 + 2 * seed) for seed in range(25)]
+    for n in range(100, 1100):
+        changed = ["other" if (at + n // 25) % 10 == 0 else word for at, word in enumerate(items[n % 25])]
+        texts.append(prose(n, n % 3 * 20) + edited(changed, n, int(n < 600)) + prose(n + 500, n % 4 * 10))
+    return texts, items
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=3000), Matching(threshold=0.6)])
+def test_by_default_items_with_several_edits_match_as_by_brute_force(spark, matching):
+    texts, items = texts_with_several_edits()
+    best = best_similarities(texts, items, 4096)
+    expected = {pair: value for pair, value in best.items() if value >= matching.threshold}
+    assert 10 < len(expected) < len(texts)
+    assert similarities(spark, texts, items, matching) == pytest.approx(expected)
+
+
 def test_lightly_edited_items_are_found_and_the_shared_opening_alone_is_not(spark):
     planted = [prose(n, 80) + edited(ITEMS[n % 15 + 5], n, 1) + prose(n + 500, 80) for n in range(100, 300)]
     clean = [prose(seed, 80) + ITEMS[0][:6] + prose(seed + 500, 80) for seed in range(300, 400)]
