@@ -1,9 +1,9 @@
-"""Finding benchmark items inside training documents, also where they were lightly edited.
+"""Finding benchmark items inside training documents, also where they were lightly edited or quoted in part.
 
 An item is compared with the windows of a document that are as long as itself, and the exact weighted Jaccard
 similarity of their shingles decides. A shingle weighs less the more items have it, so a shared question template
-counts for little. An index from shingles to items rules out only the windows that share too little with an item
-to reach the threshold, so no match is missed.
+counts for little. A window that holds a long quote of the item matches too, however much of the item is absent.
+An index from shingles to items rules out only the windows that share too little for either, so no match is missed.
 
 Documents are never shuffled: the benchmark goes to them, in blocks of bounded size.
 """
@@ -36,22 +36,27 @@ _RARE = 4096
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window counts as an item.
+    """When a window counts as an item: its similarity reaches the ``threshold``, or it holds a quote.
+
+    A quote is an unbroken run of the item's shingles that weighs as much as ``quote_words`` words which no other
+    item has. Wording that several items share must therefore run longer.
 
     ``block_bytes`` bounds the part of the benchmark that is indexed and broadcast at once; each part takes one
     pass over the documents. Shingles are weighed by the whole benchmark, so it does not affect the result.
 
     A ``radius`` asks for an approximate search instead, which compares only windows whose SimHash fingerprint lies
-    within so many bits of an item's. Any radius below 64 can miss edited items.
+    within so many bits of an item's. It does not look for quotes, and below 64 bits it can miss edited items.
     """
 
     shingle_words: int = 3
     radius: int | None = None
     threshold: float = 0.5
     block_bytes: int = 8 << 20
+    quote_words: int = 20
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 <= (self.radius or 0) <= BITS or not 0 < self.threshold <= 1:
+        shortest = min(self.shingle_words, self.quote_words)
+        if shortest < 1 or not 0 <= (self.radius or 0) <= BITS or not 0 < self.threshold <= 1:
             raise ValueError(f"Unusable settings: {self}")
 
 
@@ -66,6 +71,7 @@ def flag_contaminated(
 
     ``benchmark`` has ``item_id`` and ``text``. A match is an item with its best window: ``first_word``, ``n_words``
     and ``similarity``. Words here are runs of letters and digits in lower case, and single Han characters.
+    The similarity of a window that matches by a quote may be below the threshold.
 
     Null or empty text is clean, and an item shorter than a shingle matches nothing. A document shorter than an
     item is compared whole. Rows are judged one by one, whatever their ids; of tied windows the first is reported.
@@ -182,7 +188,8 @@ class _Benchmark:
         bounds = bounds_of(counts)
         self._item_weights = np.diff(bounds_of(self._weights[codes])[bounds])
         self._item_lengths = counts
-        self._least_shared = np.floor(matching.threshold * self._item_weights).astype(np.int64)
+        self._quote_weight = max(matching.quote_words - matching.shingle_words + 1, 1) * self._weights[self._unknown]
+        self._least_shared = np.minimum(matching.threshold * self._item_weights, self._quote_weight).astype(np.int64)
         self._listed, self._unlisted_weights = self._list_shingles()
         if matching.radius is not None:
             prints = fingerprints(hashes, self._weights[codes], bounds[:-1], bounds[1:])
@@ -202,7 +209,7 @@ class _Benchmark:
         return np.sort((code << 32 | item)[listed]), np.bincount(item, weights * ~listed)
 
     def best_matches(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The most similar window of each document and item that reach the threshold."""
+        """The most similar of the matching windows of each document and item."""
         hashes, counts = _shingles(batch["text"], self._matching.shingle_words)
         if not len(self._ids) or not (found := list(self._verified_windows(hashes, counts))):
             return
@@ -224,8 +231,11 @@ class _Benchmark:
         for items, starts, stops in candidates:
             for some in portions(stops - starts, _VALUES_AT_ONCE):
                 item, start, stop = items[some], starts[some], stops[some]
-                similarity = self._similarity(codes, start, stop, item)
+                shared, weight = self._overlap(codes, start, stop, item)
+                similarity = shared / (weight + self._item_weights[item] - shared)
                 good = similarity >= self._matching.threshold
+                if is_exact and (maybe := ~good & (shared >= self._quote_weight)).any():
+                    good[maybe] = self._holds_quote(codes, start[maybe], stop[maybe], item[maybe])
                 yield _best(rows[start[good]], item[good], start[good], stop[good], similarity[good])
 
     def _hits(self, codes: np.ndarray) -> Iterator[np.ndarray]:
@@ -302,16 +312,30 @@ class _Benchmark:
             possible = fits & (surplus[stops] >= surplus[starts])
             yield starts[possible], stops[possible], lengths[possible]
 
-    def _similarity(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Weighted Jaccard similarity of each window and its item, as bags of shingles."""
+    def _holds_quote(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Whether each window has an unbroken run of its item's shingles that weighs enough for a quote."""
+        window, place = owners(stops - starts), ranges(starts, stops - starts)
+        in_item = self._times_used(items[window], codes[place]) > 0
+        window, place = window[in_item], place[in_item]
+        runs = changes(window, place - np.arange(len(place)))
+        run_stops = place[runs] + np.diff(runs, append=len(place))
+        shared, _ = self._overlap(codes, place[runs], run_stops, items[window[runs]])
+        return np.bincount(window[runs], shared >= self._quote_weight, len(items)) > 0
+
+    def _overlap(
+        self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray, items: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The weight that each window shares with its item, as bags of shingles, and the window's whole weight."""
         lengths = stops - starts
         uses, counts = np.unique(owners(lengths) << 32 | codes[ranges(starts, lengths)], return_counts=True)
         pair, code = uses >> 32, uses & 0xFFFFFFFF
-        wanted = items[pair].astype(np.int64) << 32 | code
+        in_both = np.minimum(counts, self._times_used(items[pair], code))
+        return np.bincount(pair, in_both * self._weights[code]), np.bincount(pair, counts * self._weights[code])
+
+    def _times_used(self, items: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        wanted = items.astype(np.int64) << 32 | codes
         place = np.minimum(np.searchsorted(self._uses, wanted), len(self._uses) - 1)
-        in_both = np.minimum(counts, self._use_counts[place]) * (self._uses[place] == wanted)
-        common = np.bincount(pair, in_both * self._weights[code])
-        return common / (np.bincount(pair, counts * self._weights[code]) + self._item_weights[items] - common)
+        return self._use_counts[place] * (self._uses[place] == wanted)
 
 
 def _best(

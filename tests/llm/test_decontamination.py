@@ -101,6 +101,23 @@ def test_by_default_items_with_several_edits_match_as_by_brute_force(spark, matc
     assert similarities(spark, texts, items, matching) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("block_bytes", [8 << 20, 3000])
+def test_long_quotes_are_found_however_little_of_the_item_they_are(spark, block_bytes):
+    items = [prose(1, 59), prose(2, 600)]
+    quotes = [(item, at, length) for item in (0, 1) for at in (0, 7, 20) for length in (19, 20, 39)]
+    texts = [prose(3, 100) + items[item][at : at + length] + prose(4, 100 * at) for item, at, length in quotes]
+    found = similarities(spark, texts, items, Matching(block_bytes=block_bytes))
+    assert set(found) == {(doc_id, item) for doc_id, (item, _, length) in enumerate(quotes) if length >= 20}
+    assert found[quotes.index((0, 7, 39)), 0] == pytest.approx(37 / 77)
+
+
+def test_a_template_scattered_phrases_and_one_repeated_phrase_are_no_quotes(spark):
+    template = prose(50, 30)
+    items = [template + prose(seed, 100) + ["ha"] * 3 for seed in range(20)]
+    parts = [template, items[0][30:45] + ["other"] + items[0][46:61], ["ha"] * 60]
+    assert similarities(spark, [prose(60, 200) + part + prose(61, 200) for part in parts], items) == {}
+
+
 def test_lightly_edited_items_are_found_and_the_shared_opening_alone_is_not(spark):
     planted = [prose(n, 80) + edited(ITEMS[n % 15 + 5], n, 1) + prose(n + 500, 80) for n in range(100, 300)]
     clean = [prose(seed, 80) + ITEMS[0][:6] + prose(seed + 500, 80) for seed in range(300, 400)]
