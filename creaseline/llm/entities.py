@@ -37,6 +37,7 @@ _TITLE = rf"(?:{'|'.join(_TITLES)})\.? "
 _PERSON = rf"(?=\p{{Lu}}){_WORD_START}(?:{_TITLE}{_NAME_WORD}(?: {_NAME_WORD})?|{_FULL_NAME}){_WORD_END}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secret)[_-]?key)"
+_DIGIT_AHEAD = r"(?= {0,3}[^\s\d]*+\d)"
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,13 @@ class Identifier:
 # Where several fit, the first counts.
 IDENTIFIERS = (
     Identifier("email", r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"),
-    Identifier("access_key", r"[A-Za-z0-9_-]{15,255}[A-Za-z0-9]", r"AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|sk[-_]"),
+    Identifier("access_key", r"[A-Za-z0-9_-]{15,}[A-Za-z0-9]", r"AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|sk[-_]"),
     Identifier(
         "secret",
-        r"[^\s\"',;<>]{5,255}[\p{L}\p{N}]",
-        _SECRET_LABEL + r"[\"']? {0,3}(?:=|:(?= {0,3}\S{0,255}\d)) {0,3}[\"']?",
+        r"[^\s\"',;<>]{5,}[\p{L}\p{N}]",
+        _SECRET_LABEL + r"[\"']? {0,3}(?:=|:" + _DIGIT_AHEAD + r") {0,3}[\"']?",
     ),
-    Identifier("secret", r"(?=[A-Fa-f]{0,127}\d)(?=\d{0,127}[A-Fa-f])\p{XDigit}{32,128}+"),
+    Identifier("secret", r"(?=[A-Fa-f]*+\d)(?=\d*+[A-Fa-f])\p{XDigit}{32,}+"),
     Identifier("iban", r"\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?", "[A-Z]{2}", " "),
     Identifier("card", r"(?<!\d[.,]\d)(?:\d{12,18}+|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})", r"\d", " -"),
     Identifier("social_security", r"\d{3}-\d\d-\d{4}", separators="-"),
@@ -91,7 +92,8 @@ def parse_mention(mention: Column) -> Column:
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     def as_identifier(identifier: Identifier) -> Column:
-        whole = rf"\A({identifier.lead}){identifier.body}\z"
+        # The digit that told a secret from prose may lie beyond the mention.
+        whole = rf"\A({identifier.lead.replace(_DIGIT_AHEAD, '')}){identifier.body}\z"
         lead = F.regexp_extract(mention, whole, 1)
         return F.when(mention.rlike(whole), parsed(F.lit(identifier.kind), lead, identifier.separators))
 

@@ -68,9 +68,11 @@ def given_name_surrogate(value: Column, key: str) -> Column:
 def write_like(mention: Column, surrogate: Column) -> Column:
     """The surrogate with the lead, separators and capitals of a parsed mention."""
 
+    def in_case_of(character: Column, drawn: Column) -> Column:
+        return F.when(character != F.lower(character), F.upper(drawn)).otherwise(drawn)
+
     def take(state: Column, character: Column) -> Column:
-        drawn = F.left(state.rest, F.lit(1))
-        cased = F.when(character == F.lower(character), drawn).otherwise(F.upper(drawn))
+        cased = in_case_of(character, F.left(state.rest, F.lit(1)))
         is_separator = F.contains(mention.separators, character)
         return F.struct(
             F.concat(state.done, F.when(is_separator, character).otherwise(cased)).alias("done"),
@@ -78,7 +80,11 @@ def write_like(mention: Column, surrogate: Column) -> Column:
         )
 
     start = F.struct(mention.lead.alias("done"), surrogate.alias("rest"))
-    return F.aggregate(_characters(mention.body), start, take, lambda state: F.concat(state.done, state.rest))
+    separated = F.aggregate(_characters(mention.body), start, take, lambda state: F.concat(state.done, state.rest))
+
+    # That fold copies the text at every step. Credentials can be of any length, but have no separators to skip.
+    paired = F.array_join(F.zip_with(_characters(mention.body), _characters(surrogate), in_case_of), "")
+    return F.when(mention.separators == "", F.concat(mention.lead, paired)).otherwise(separated)
 
 
 def _characters(text: Column) -> Column:
