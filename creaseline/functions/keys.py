@@ -1,6 +1,6 @@
-"""Hashed keys and row digests."""
+"""Hashed keys, packed keys and row digests."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from creaseline.functions.expressions import quoted
 
@@ -34,3 +34,19 @@ def row_digest(columns: Iterable[str]) -> str:
     """
     names = list(map(quoted, columns))
     return f"xxhash64({', '.join(names)}, array({', '.join(f'{name} IS NULL' for name in names)}))"
+
+
+def key_word(key: Sequence[str]) -> dict[str, str]:
+    """The parts, by name, of the word that a key shares with up to 63 neighbours.
+
+    The key's last two columns are integers, such as an over and a ball, and a word covers eight by eight of their
+    values. Word and :func:`key_bit` together tell any two keys apart, also those with nulls or negative numbers.
+    """
+    parts = [*map(quoted, key[:-2]), *(f"shiftright({quoted(column)}, 3)" for column in key[-2:])]
+    return {f"_word_{number}": part for number, part in enumerate(parts)}
+
+
+def key_bit(key: Sequence[str]) -> str:
+    """The bit that stands for a key within its :func:`key_word`."""
+    high, low = (f"(nvl({quoted(column)}, 0) & 7)" for column in key[-2:])
+    return f"shiftleft(1L, int({high} * 8 + {low}))"

@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creaseline.operators.joins import fit_broadcast, join_few, join_salted, sieve
+from creaseline.operators.joins import join_few
+from creaseline.operators.key_sets import without_keys
 from creaseline.sources.readers import read_deliveries, read_input
 from creaseline.sources.schemas import BALL_KEY
-from creaseline.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -24,15 +23,8 @@ class Extract:
         The extract's rows replace earlier rows of their ball key, and withdrawn matches are gone.
         A row with a null in its key replaces nothing and is never replaced.
         """
-        resent, withdrawn = self.deliveries.select(*BALL_KEY).dropna(), self.withdrawals.select("match_id").dropna()
-        if all(fit_broadcast(resent, withdrawn)):
-            remaining = source.join(F.broadcast(resent), list(BALL_KEY), "left_anti")
-            return remaining.unionByName(self.deliveries).join(F.broadcast(withdrawn), "match_id", "left_anti")
-        # A run scans its source several times, so shuffle only the matches concerned, and only once.
-        matches = materialize(self.match_ids().dropna().distinct())
-        remaining = join_salted(sieve(source, matches), resent.distinct(), BALL_KEY, "left_anti")
-        changed = join_few(remaining.unionByName(self.deliveries), withdrawn, ["match_id"], "left_anti")
-        return sieve(source, matches, invert=True).unionByName(materialize(changed))
+        merged = without_keys(source, self.deliveries, BALL_KEY).unionByName(self.deliveries)
+        return join_few(merged, self.withdrawals.select("match_id").dropna(), ["match_id"], "left_anti")
 
     def match_ids(self) -> DataFrame:
         """The matches that the extract names, with repeats."""
