@@ -17,6 +17,7 @@ from tests.volumes import shuffled_columns, watch_scratch
 BALLS = "match_id bigint, innings int, over_number int, delivery_number int, note string"
 LOADS = [
     "match_history_snapshot",
+    "orphaned_fact_keys",
 ]
 
 
