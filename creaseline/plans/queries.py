@@ -168,6 +168,7 @@ def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team dimension after two loads that each replace it."""
     table = Table(spark, new_folder(spark, "dim_teams"))

@@ -18,6 +18,7 @@ BALLS = "match_id bigint, innings int, over_number int, delivery_number int, not
 LOADS = [
     "match_history_snapshot",
     "orphaned_fact_keys",
+    "write_table",
 ]
 
 
