@@ -19,6 +19,7 @@ LOADS = [
     "match_history_snapshot",
     "orphaned_fact_keys",
     "write_table",
+    "append_new_keys",
 ]
 
 
