@@ -20,6 +20,7 @@ LOADS = [
     "orphaned_fact_keys",
     "write_table",
     "append_new_keys",
+    "dim_events_incremental",
 ]
 
 
