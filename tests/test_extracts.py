@@ -21,6 +21,7 @@ LOADS = [
     "write_table",
     "append_new_keys",
     "dim_events_incremental",
+    "fct_date_incremental",
 ]
 
 
