@@ -22,6 +22,7 @@ LOADS = [
     "append_new_keys",
     "dim_events_incremental",
     "fct_date_incremental",
+    "mart_partial_refresh",
 ]
 
 
