@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creaseline.functions.dates import slot_number
+from creaseline.models.facts import DELIVERY_KEY
 
 # The partition of rows whose partition expression is null, and of every row of a plain table.
 DEFAULT_PARTITION = -(2**31)
@@ -22,12 +24,17 @@ class Layout:
     ``partition`` is an integer expression with a modest number of values, such as a month, and is stored
     as the partition ``column``. Rows with the same value of ``split_by`` go to one file unless they are too
     many for a task, and each file is sorted by the ``cluster_by`` columns.
+
+    ``derived`` pairs columns with the expressions over other columns that they always equal. They are computed
+    after a shuffle instead of being carried through it. ``compression`` is the files' codec, if not the session's.
     """
 
     partition: str
     column: str = "part"
     cluster_by: Sequence[str] = ()
     split_by: str = "0"
+    derived: Sequence[tuple[str, str]] = ()
+    compression: str | None = None
 
     @property
     def part(self) -> str:
@@ -42,7 +49,11 @@ class Layout:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of a file together."""
         dealt = rows.selectExpr("*", self.part, f"{self.split_by} AS _split").hint("rebalance", self.column, "_split")
-        return dealt.drop(self.column, "_split")
+        return self.derive(dealt.drop(self.column, "_split"))
+
+    def derive(self, rows: DataFrame) -> DataFrame:
+        """Compute the ``derived`` columns anew, so that Spark leaves them out of all earlier steps."""
+        return rows.withColumns({name: F.expr(value) for name, value in self.derived if name in rows.columns})
 
     @property
     def _value(self) -> str:
@@ -52,12 +63,14 @@ class Layout:
 def by_match_date(period: str = "month") -> Layout:
     """Fact rows by ``match_day``, ``match_month`` or ``match_year``: the number yyyyMMdd, yyyyMM or yyyy.
 
-    The balls of one match and batting team lie together, in playing order.
+    The balls of one match and batting team lie together, in playing order. The hashed key makes up most of
+    the fact's bytes, so it is not shuffled, and is stored with a codec that can shorten hex digits.
     """
     if period not in _KEYS_PER_PERIOD:
         raise ValueError(f"period must be one of {sorted(_KEYS_PER_PERIOD)}, not {period!r}")
     partition = f"match_date_key div {_KEYS_PER_PERIOD[period]}"
-    return Layout(partition, f"match_{period}", _PLAYING_ORDER, split_by="match_id div 4096")
+    derived = (("delivery_key", DELIVERY_KEY),)
+    return Layout(partition, f"match_{period}", _PLAYING_ORDER, "match_id div 4096", derived, compression="zstd")
 
 
 def by_match_block(matches: int = 1024, partitions: int = 4096, files: int = 1) -> Layout:

@@ -23,6 +23,7 @@ LOADS = [
     "dim_events_incremental",
     "fct_date_incremental",
     "mart_partial_refresh",
+    "warehouse_full_refresh",
 ]
 
 
