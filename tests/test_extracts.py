@@ -24,6 +24,7 @@ LOADS = [
     "fct_date_incremental",
     "mart_partial_refresh",
     "warehouse_full_refresh",
+    "warehouse_catalog_publish",
 ]
 
 
