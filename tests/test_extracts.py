@@ -25,6 +25,7 @@ LOADS = [
     "mart_partial_refresh",
     "warehouse_full_refresh",
     "warehouse_catalog_publish",
+    "warehouse_restart",
 ]
 
 
