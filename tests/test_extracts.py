@@ -26,6 +26,7 @@ LOADS = [
     "warehouse_full_refresh",
     "warehouse_catalog_publish",
     "warehouse_restart",
+    "fact_drift_report",
 ]
 
 
