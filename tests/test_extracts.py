@@ -27,6 +27,7 @@ LOADS = [
     "warehouse_catalog_publish",
     "warehouse_restart",
     "fact_drift_report",
+    "warehouse_incremental_run",
 ]
 
 
