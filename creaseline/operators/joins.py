@@ -5,10 +5,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType, TimestampType
 
 from creaseline.functions.expressions import add_up, listed, named, quoted
-from creaseline.functions.keys import row_digest
+from creaseline.functions.keys import key_bit, key_word, row_digest
 from creaseline.operators.reshape import union_all
 from creaseline.session import broadcast_limit, group_limit
 from creaseline.sources.scratch import Keep, materialize
@@ -153,14 +153,24 @@ def sieve(rows: DataFrame, keys: DataFrame, invert: bool = False) -> DataFrame:
 def join_few(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin) -> DataFrame:
     """A null-safe join in which few of many rows find a partner, so that the rest need no shuffle.
 
-    ``other`` is broadcast if it measures small. Otherwise only the rows that pass its :func:`sieve`
-    are shuffled. It is read several times and should be stored.
+    ``other`` is broadcast if it measures small, or if only its integer keys matter and they do when packed.
+    Otherwise only the rows that pass its :func:`sieve` are shuffled. It is read several times and should be stored.
     """
     if all(fit_broadcast(other)):
         return join_null_safe(rows, F.broadcast(other), key, how)
+    if how in ("left_semi", "left_anti") and _is_packable(rows, key) and _is_packable(other, key):
+        word, bit = key_word(key), key_bit(key)
+        packed = materialize(other.groupBy(*named(**word)).agg(*named(_bits=f"bit_or({bit})")))
+        if all(fit_broadcast(packed)):
+            same_word = " AND ".join(f"{part} <=> {name}" for name, part in word.items())
+            return rows.join(F.broadcast(packed), F.expr(f"{same_word} AND (_bits & {bit}) != 0"), how)
     return join_sieved(rows, other, key, how)
 
 
+def _is_packable(side: DataFrame, key: Sequence[str]) -> bool:
+    return len(key) > 1 and all(isinstance(side.schema[column].dataType, IntegralType) for column in key[-2:])
+
+
 def join_sieved(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin) -> DataFrame:
     """A null-safe, salted join that shuffles only the rows that pass the :func:`sieve` of the stored ``other``."""
     keys = other.selectExpr(*map(quoted, key))
