@@ -81,8 +81,9 @@ def _merge(table: Table, bins: list[list[Entry]], origin: str) -> None:
     names = ["/".join(file.path.split("/")[-2:]) for file in numbers]
     plan = table.spark.createDataFrame(pa.table({"_file": names, "_bin": pa.array(numbers.values(), pa.int32())}))
     rows = table.read_entries(list(numbers)).withColumn("_file", F.substring_index(F.input_file_name(), "/", -2))
-    dealt = rows.join(F.broadcast(plan), "_file", "left").repartitionById(len(bins), "_bin")
-    table.rewrite(_without(table, numbers), dealt.drop("_file", "_bin"), origin)
+    dealt = rows.join(F.broadcast(plan), "_file", "left").repartitionById(len(bins), "_bin").drop("_file", "_bin")
+    layout = table.commit.layout
+    table.rewrite(_without(table, numbers), layout.derive(dealt) if layout else dealt, origin)
 
 
 def _without(table: Table, files: Iterable[Entry]) -> list[Entry]:

@@ -29,6 +29,7 @@ LOADS = [
     "fact_drift_report",
     "warehouse_incremental_run",
     "fct_deliveries_incremental",
+    "fct_compaction",
 ]
 
 

@@ -3,6 +3,7 @@
 from creaseline.models.star import Star
 from creaseline.sources.layouts import MATCH_MONTHS
 from creaseline.sources.table import Table
+from creaseline.sources.upkeep import compact
 from tests.builders import frame, short_match
 from tests.compare import assert_same
 from tests.volumes import shuffled_columns
@@ -15,3 +16,20 @@ def test_storing_the_fact_hashes_keys_after_the_shuffle(spark, tmp_path):
     assert shuffled_columns(reopened.arranged(fact)) & {"delivery_key", "runs_total"} == {"runs_total"}
     assert all(file.endswith(".zstd.parquet") for file in reopened.read().inputFiles())
     assert_same(reopened.read(), fact)
+
+
+def test_compacting_the_fact_hashes_keys_after_the_shuffle(spark, tmp_path, monkeypatch):
+    fact = Star.of(frame(spark.newSession(), short_match())).fact
+    table = Table(fact.sparkSession, str(tmp_path), MATCH_MONTHS)
+    for innings in (1, 2):
+        table.append(fact.where(f"innings = {innings}"))
+    shuffled, rewrite = set(), table.rewrite
+
+    def noting(kept, rows, origin):
+        shuffled.update(shuffled_columns(rows))
+        rewrite(kept, rows, origin)
+
+    monkeypatch.setattr(table, "rewrite", noting)
+    compact(table)
+    assert shuffled & {"delivery_key", "runs_total"} == {"runs_total"}
+    assert_same(table.read(), fact)
