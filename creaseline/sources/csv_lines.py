@@ -11,6 +11,8 @@ from creaseline.sources.schemas import DELIVERIES
 HEADER = ",".join(DELIVERIES.names)
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+# In a line without quotes every comma ends a field, so it is spared the costly pattern.
+_HAS_QUOTE = """contains(line_text, '"')"""
 _TYPED_FIELDS = [field for field in DELIVERIES if field.dataType != StringType()]
 
 
@@ -32,7 +34,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is_first = F.col("line_number") == 1 if "line_number" in lines.columns else F.lit(True)
     headed = lines.where(is_first & is_header).selectExpr("file_name", "true AS has_header").distinct()
 
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    written = F.when(F.expr(_HAS_QUOTE), by_pattern).otherwise(F.split(line, ","))
     unquoted = F.expr("""transform(written, text -> CASE WHEN startswith(text, '"')
         THEN replace(substr(text, 2, length(text) - 2), '""', '"') WHEN text != '' THEN text END)""")
     # A generator keeps the optimizer from copying the parser into each expression that reads a field.
@@ -47,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     problem = f"""
         CASE WHEN has_header IS NULL THEN 'wrong_header'
              WHEN trim(line_text) = '' THEN 'empty_line'
-             WHEN line_text NOT RLIKE {literal(rf"^{_FIELD}(?:,{_FIELD})*+\z")} THEN 'bad_quoting'
+             WHEN {_HAS_QUOTE} AND line_text NOT RLIKE {literal(rf"^{_FIELD}(?:,{_FIELD})*+\z")} THEN 'bad_quoting'
              WHEN size(fields) != {len(DELIVERIES)} THEN 'wrong_field_count'
              ELSE 'bad_value:' || nullif(concat_ws(',', {unreadable}), '') END"""
     delivery = ", ".join(f"{_typed(field)} AS {field.name}" for field in DELIVERIES)
