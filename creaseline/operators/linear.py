@@ -5,17 +5,20 @@ Matrix and vectors stay distributed throughout. Only a handful of inner products
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import double, named, total
-from creaseline.operators.joins import join_for, joining_with
-from creaseline.operators.reshape import union_all, unpivot_groups
-from creaseline.sources.scratch import materialize, temporary_tables
+from creaseline.operators.joins import fit_broadcast, join_for, joining_with
+from creaseline.operators.reshape import filter_not_null, union_all, unpivot_groups
+from creaseline.sources.scratch import Keep, materialize, temporary_tables
 
 _STEPS_PER_CYCLE = 10
 _MAX_CYCLES = 200
+_CARRIED = ["solution", "correction", "effect"]
 
 
 def solve_fixed_point(matrix: DataFrame, constants: DataFrame, tolerance: float) -> DataFrame:
@@ -29,36 +32,61 @@ def solve_fixed_point(matrix: DataFrame, constants: DataFrame, tolerance: float)
     those products that leaves the least residual: about half the joins of plain iteration.
     """
     with temporary_tables(matrix.sparkSession) as keep:
-        with_edges = joining_with(keep(_with_loops(matrix, constants)), ["source", "for_newest"], keep)
+        constants = keep(constants)
+        with_powers = _multiplying_by(matrix, constants, keep)
         state = constants.select("node", *named(residual="value", solution="0D", correction="0D", effect="0D"))
         steps = _STEPS_PER_CYCLE
         for _ in range(_MAX_CYCLES):
-            state, before, after = _corrected(keep(_with_powers(state, with_edges, steps)), steps)
+            state, before, after = _corrected(keep(with_powers(state, steps)), steps)
             if after <= tolerance:
                 return materialize(state.selectExpr("node", "solution AS value"))
             steps = _steps_still_needed(steps, before, after, tolerance)
     raise ArithmeticError(f"The residual is still {after:g} after {_MAX_CYCLES} cycles")
 
 
+def _multiplying_by(matrix: DataFrame, vector: DataFrame, keep: Keep) -> Callable[[DataFrame, int], DataFrame]:
+    """Store the matrix as suits the size of a vector, and return the function that adds powers to a state."""
+    if all(fit_broadcast(vector)):
+        edges = keep(matrix.hint("rebalance", "target").sortWithinPartitions("target"))
+        return partial(_with_broadcast_powers, edges)
+    return partial(_with_powers, joining_with(keep(_with_loops(matrix, vector)), ["source", "for_newest"], keep))
+
+
+def _with_broadcast_powers(edges: DataFrame, state: DataFrame, steps: int) -> DataFrame:
+    """The same as :func:`_with_powers`, for a vector that can be sent to ``edges`` stored in order of target.
+
+    The edges stay where they are and are summed there, so a step shuffles about one row per node.
+    """
+    # The joins would add this filter to some uses of a power only, and Spark would then compute it twice.
+    edges = filter_not_null(edges, ["source", "target"])
+    power = state.selectExpr("node", "residual AS value")
+    parts = [state.selectExpr("node", "residual AS power_0", *_CARRIED)]
+    for step in range(1, steps + 1):
+        moving = edges.join(F.broadcast(power.toDF("source", "value")), "source")
+        power = moving.groupBy(*named(node="target")).agg(*named(value="sum(value * weight)"))
+        parts.append(power.toDF("node", f"power_{step}"))
+    stacked = union_all(parts)
+    return stacked.groupBy("node").agg(*named(**{column: total(column) for column in stacked.columns[1:]}))
+
+
 def _with_loops(matrix: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges that a node's newest value follows, and weightless loops that preserve all its values."""
     loops = nodes.selectExpr("node AS source", "node AS target", "explode(array(true, false)) AS for_newest")
     return union_all([matrix.selectExpr("*", "true AS for_newest"), loops])
 
 
-def _with_powers(state: DataFrame, with_edges: Callable[[DataFrame], DataFrame], steps: int) -> DataFrame:
+def _with_powers(with_edges: Callable[[DataFrame], DataFrame], state: DataFrame, steps: int) -> DataFrame:
     """The state with ``power_0`` to ``power_<steps>``: its residual multiplied by M that many times.
 
     Meanwhile each value is a row with an ``age``. A step makes a new value of age 0 and ages the
     rest, so all steps are the same narrow join and sum.
     """
-    carried = ["solution", "correction", "effect"]
-    aged = state.selectExpr("node", f"posexplode(array(residual, {', '.join(carried)})) AS (age, value)")
+    aged = state.selectExpr("node", f"posexplode(array(residual, {', '.join(_CARRIED)})) AS (age, value)")
     destination = named(node="target", age="if(weight IS NULL, age + 1, 0)")
     for _ in range(steps):
         moving = with_edges(aged.selectExpr("node AS source", "age = 0 AS for_newest", "age", "value"))
         aged = moving.groupBy(destination).agg(*named(value="sum(value * nvl(weight, 1))"))
-    oldest_last = [*(f"power_{step}" for step in range(steps, -1, -1)), *carried]
+    oldest_last = [*(f"power_{step}" for step in range(steps, -1, -1)), *_CARRIED]
     return aged.groupBy("node").agg(
         *named(**{column: f"sum(if(age = {age}, value, 0))" for age, column in enumerate(oldest_last)})
     )
