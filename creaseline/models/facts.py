@@ -23,7 +23,8 @@ from creaseline.sources.schemas import EXTRAS_COLUMNS, REVIEW_COLUMNS, RUN_COLUM
 # integers and leave the hash unread.
 DELIVERY_KEY = surrogate_key(*STAGED_BALL_KEY)
 
-_CONTEXT = ["event_id", f"{MATCH_DATE_KEY} AS match_date_key", "venue_id", "batting_team_id", "bowling_team_id"]
+_OWN_KEYS = [f"{DELIVERY_KEY} AS delivery_key", f"{MATCH_DATE_KEY} AS match_date_key"]
+_CONTEXT = ["event_id", "match_date_key", "venue_id", "batting_team_id", "bowling_team_id"]
 _MEASURES = [*RUN_COLUMNS, *EXTRAS_COLUMNS, "target_remaining", "balls_remaining"]
 _FLAGS = ["is_powerplay", f"{IS_WICKET} AS is_wicket", "is_super_over", "is_review_umpires_call"]
 
@@ -31,21 +32,25 @@ _FLAGS = ["is_powerplay", f"{IS_WICKET} AS is_wicket", "is_super_over", "is_revi
 def fct_deliveries(staged: DataFrame, dimensions: Dimensions, resolution: Resolution = "unique") -> DataFrame:
     """Every staged row, repeats and null keys too, with its keys, measures, flags and review."""
     lookups = _context_lookups(dimensions.events, dimensions.venues, dimensions.teams)
-    return _keyed(staged, [*lookups, player_lookup(dimensions.players, resolution)], list(PLAYER_ROLES))
+    # Spark puts off an expression until its value is used, and so computes it for each repeat of a ball.
+    # A generator has it computed once, though also for readers that do not need it.
+    own_keys = [f"stack(1, {DELIVERY_KEY}, {MATCH_DATE_KEY}) AS (delivery_key, match_date_key)"]
+    balls = staged.selectExpr("*", *(own_keys if resolution == "all" else _OWN_KEYS))
+    return _keyed(balls, [*lookups, player_lookup(dimensions.players, resolution)], list(PLAYER_ROLES))
 
 
 def fact_without_players(staged: DataFrame, events: DataFrame, venues: DataFrame, teams: DataFrame) -> DataFrame:
     """The same rows without the six player ids, and so without the need to read any roster."""
-    return _keyed(staged, _context_lookups(events, venues, teams), [])
+    return _keyed(staged.selectExpr("*", *_OWN_KEYS), _context_lookups(events, venues, teams), [])
 
 
 def _context_lookups(events: DataFrame, venues: DataFrame, teams: DataFrame) -> list[Lookup]:
     return [event_lookup(events), venue_lookup(venues), innings_team_lookup(teams)]
 
 
-def _keyed(staged: DataFrame, lookups: list[Lookup], player_ids: list[str]) -> DataFrame:
-    return attach_ids(staged, lookups, locality="match_id").selectExpr(
-        f"{DELIVERY_KEY} AS delivery_key",
+def _keyed(balls: DataFrame, lookups: list[Lookup], player_ids: list[str]) -> DataFrame:
+    return attach_ids(balls, lookups, locality="match_id").selectExpr(
+        "delivery_key",
         "match_id",
         *_CONTEXT,
         *player_ids,
