@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import named, quoted
 from creaseline.functions.keys import key_bit, key_word
-from creaseline.operators.joins import fit_broadcast, join_sieved, never_broadcast
+from creaseline.operators.checks import repeated_keys
+from creaseline.operators.joins import fit_broadcast, join_sieved, never_broadcast, sieve
 from creaseline.operators.reshape import filter_not_null
 from creaseline.sources.scratch import materialize
 
@@ -34,5 +35,13 @@ def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return join_sieved(rows, materialize(keys.selectExpr(*map(quoted, key))), key, "left_anti")
 
 
+def repeated_integer_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The :func:`repeated_keys`, counting single keys only in the words that have more rows than bits set."""
+    word = key_word(key)
+    keys = filter_not_null(rows, key).select(*map(quoted, key), *named(**word))
+    words = keys.groupBy(*word).agg(*named(_surplus=f"count(*) - bit_count(bit_or({key_bit(key)}))"))
+    return repeated_keys(sieve(keys, words.where("_surplus > 0").drop("_surplus")), key)
+
+
 def _packed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return filter_not_null(rows, key).groupBy(*named(**key_word(key))).agg(*named(_bits=f"bit_or({key_bit(key)})"))

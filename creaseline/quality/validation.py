@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from creaseline.functions.dates import safe_date
 from creaseline.functions.expressions import add_up, all_present, literal
-from creaseline.operators.checks import repeated_keys
 from creaseline.operators.joins import join_few
+from creaseline.operators.key_sets import repeated_integer_keys
+from creaseline.operators.reshape import distinct_rows
 from creaseline.session import concurrently
 from creaseline.sources.schemas import BALL_KEY, EXTRAS_COLUMNS, RUN_COLUMNS
 from creaseline.sources.scratch import materialize
@@ -38,18 +39,28 @@ class Validated(NamedTuple):
 
 def with_reasons(raw: DataFrame) -> DataFrame:
     """Add ``reasons``: the rules that a row fails, separated by commas, and empty if it is sound."""
-    repeated = materialize(repeated_keys(raw, BALL_KEY)).selectExpr("*", "true AS _is_repeated")
+    return _judged(raw, materialize(repeated_integer_keys(raw, BALL_KEY)))
+
+
+def _judged(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    flagged = join_few(rows, repeated.selectExpr("*", "true AS _is_repeated"), BALL_KEY, "left")
     failed = ", ".join(f"if({condition}, {literal(reason)}, NULL)" for reason, condition in RULES.items())
-    return join_few(raw, repeated, BALL_KEY, "left").selectExpr(*raw.columns, f"concat_ws(',', {failed}) AS reasons")
+    return flagged.selectExpr(*rows.columns, f"concat_ws(',', {failed}) AS reasons")
 
 
 def validate_deliveries(raw: DataFrame, target: str) -> Validated:
-    """Store sound rows unchanged under ``target``/accepted, and the rest with their reasons under quarantine."""
-    spark, judged = raw.sparkSession, with_reasons(raw)
+    """Store sound rows unchanged under ``target``/accepted, and the rest with their reasons under quarantine.
+
+    Rows that share a key all fail, as repeats or for a null in it, so the key alone tells where a row belongs.
+    The failing keys are found from the few columns that the rules read, and only their rows are judged whole.
+    """
+    spark, repeated = raw.sparkSession, materialize(repeated_integer_keys(raw, BALL_KEY))
+    failing = materialize(distinct_rows(_judged(raw, repeated).where("reasons != ''"), BALL_KEY))
+    accepted, rest = (join_few(raw, failing, BALL_KEY, how) for how in ("left_anti", "left_semi"))
     return Validated(
         *concurrently(
             spark,
-            lambda: write_table(judged.where("reasons = ''").drop("reasons"), Table(spark, f"{target}/accepted")),
-            lambda: write_table(judged.where("reasons != ''"), Table(spark, f"{target}/quarantine")),
+            lambda: write_table(accepted, Table(spark, f"{target}/accepted")),
+            lambda: write_table(_judged(rest, repeated), Table(spark, f"{target}/quarantine")),
         )
     )
