@@ -36,6 +36,12 @@ def fit_broadcast(*sides: DataFrame) -> list[bool]:
     return [(size or 0) <= limit for size in measured]
 
 
+def fits_tasks(side: DataFrame) -> bool:
+    """Whether a shuffle partition's share of a side with unique keys measures no more than a broadcast may."""
+    spark, size = side.sparkSession, side.selectExpr(f"sum({_row_bytes(side)})").first()[0]
+    return (size or 0) <= broadcast_limit(spark) * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _row_bytes(rows: DataFrame) -> str:
     variable = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
     fixed = _ROW_BYTES + _FIELD_BYTES * len(rows.columns)
@@ -63,25 +69,35 @@ def join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: s
     return rows.join(other.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
-def join_shuffled(rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin = "left") -> DataFrame:
-    """A null-safe shuffle join, for ``rows`` that are known to have no hot key."""
-    return join_null_safe(rows, never_broadcast(other), key, how)
+def join_shuffled(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin = "left", hashed: bool = False
+) -> DataFrame:
+    """A null-safe shuffle join, for ``rows`` that are known to have no hot key.
+
+    If ``other`` :func:`fits_tasks`, it can be ``hashed`` in memory. Then ``rows`` are not sorted and so never spill.
+    """
+    return join_null_safe(rows, other.hint("shuffle_hash") if hashed else never_broadcast(other), key, how)
 
 
 def join_salted(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], how: LeftJoin = "left", counts: DataFrame | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    how: LeftJoin = "left",
+    counts: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """A null-safe shuffle join that counts the keys of ``rows`` first and deals each hot one over many tasks.
 
     Adaptive execution finds hot keys by their bytes, and copies of one row compress to almost none.
     The list of hot keys is broadcast, so it holds the ``_HOT_KEYS`` heaviest only. Any further one has
     under a hundred-thousandth of the rows, and is joined unsalted. A caller that has counted the rows
-    already passes ``counts``, with the key and a column ``count``.
+    already passes ``counts``, with the key and a column ``count``. ``hashed`` is as for :func:`join_shuffled`.
     """
     hot = _hot_keys(rows.groupBy(*map(quoted, key)).count() if counts is None else counts, key)
     if hot.isEmpty():
-        return join_shuffled(rows, other, key, how)
-    return join_shuffled(_dealt(rows, hot, key), _copied(other, hot, key), [*key, "_salt"], how).drop("_salt")
+        return join_shuffled(rows, other, key, how, hashed)
+    return join_shuffled(_dealt(rows, hot, key), _copied(other, hot, key), [*key, "_salt"], how, hashed).drop("_salt")
 
 
 def joining_with(stored: DataFrame, key: Sequence[str], keep: Keep) -> Callable[[DataFrame], DataFrame]:

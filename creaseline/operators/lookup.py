@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.expressions import named, quoted
-from creaseline.operators.joins import fit_broadcast, join_few, join_for, join_salted
+from creaseline.operators.joins import fit_broadcast, fits_tasks, join_few, join_for, join_salted
 from creaseline.operators.reshape import union_all
 from creaseline.sources.scratch import materialize
 
@@ -65,12 +65,12 @@ def _join_by_page(rows: DataFrame, lookups: Sequence[Lookup], locality: str) ->
     asked = materialize(paged.selectExpr("_page", f"explode(array({all_keys})) AS key").groupBy("_page", "key").count())
     page_rows = asked.groupBy("_page").agg(*named(count=f"sum(count) div {len(keys)}"))
     wanted = asked.where("key IS NOT NULL")
-    directory = (
+    directory = materialize(
         join_for(asked)(wanted, members.groupBy("key").agg(*named(ids="collect_list(id)")), ["key"], "inner")
         .groupBy("_page")
         .agg(*named(_ids="map_from_entries(collect_list(struct(key, ids)))"))
     )
-    found = join_salted(paged, directory, ["_page"], counts=page_rows).selectExpr(
+    found = join_salted(paged, directory, ["_page"], counts=page_rows, hashed=fits_tasks(directory)).selectExpr(
         *map(quoted, rows.columns), *(f"try_element_at(_ids, {key}) AS {role}" for role, key in keys.items())
     )
     for role in keys:

@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from creaseline.sources import scratch
 
@@ -15,7 +15,16 @@ def formatted_plan(rows: DataFrame) -> str:
 
 def shuffled_columns(rows: DataFrame) -> set[str]:
     """The names of the columns that go through any shuffle on the way to these rows."""
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", formatted_plan(rows))
+    return _inputs_of("Exchange", rows)
+
+
+def sorted_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that any sort holds, and so may spill, on the way to these rows."""
+    return _inputs_of("Sort", rows)
+
+
+def _inputs_of(step: str, rows: DataFrame) -> set[str]:
+    inputs = re.findall(rf"\) {step}\nInput \[\d+\]: \[(.*)\]", formatted_plan(rows))
     return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
 
 
@@ -30,3 +39,16 @@ def watch_scratch(session: SparkSession, monkeypatch: pytest.MonkeyPatch) -> lis
 
     monkeypatch.setattr(scratch, "_round_trip", noting)
     return stored
+
+
+def watch_writes(session: SparkSession, monkeypatch: pytest.MonkeyPatch, table: str) -> list[DataFrame]:
+    """A list that gains the rows of each write that this session makes to a table of that name."""
+    written, usual = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
+        if writer._df.sparkSession is session and f"/{table}/data/" in path:
+            written.append(writer._df)
+        usual(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return written
