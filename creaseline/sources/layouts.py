@@ -26,7 +26,7 @@ class Layout:
     many for a task, and each file is sorted by the ``cluster_by`` columns.
 
     ``derived`` pairs columns with the expressions over other columns that they always equal. They are computed
-    after a shuffle instead of being carried through it. ``compression`` is the files' codec, if not the session's.
+    last, so no shuffle or sort carries them. ``compression`` is the files' codec, if not the session's.
     """
 
     partition: str

@@ -159,7 +159,8 @@ class Table:
             rows.write.parquet(f"{self.path}/{name}")
             return [Entry(name, DEFAULT_PARTITION, origin)]
         in_order = rows.selectExpr("*", layout.part).sortWithinPartitions(layout.column, *layout.cluster_by)
-        in_order.write.partitionBy(layout.column).parquet(f"{self.path}/{name}", compression=layout.compression)
+        writer = layout.derive(in_order).write.partitionBy(layout.column)
+        writer.parquet(f"{self.path}/{name}", compression=layout.compression)
         parts = [entry for entry in self.files.names_in(name) if entry.startswith(f"{layout.column}=")]
         return [Entry(f"{name}/{part}", int(part.partition("=")[2]), origin) for part in parts]
 

@@ -1,12 +1,15 @@
-"""The fact's hashed key, its largest column, stays out of shuffles."""
+"""The fact's hashed key, its largest column, stays out of shuffles and sorts."""
+
+import pyarrow.parquet as pq
 
 from creaseline.models.star import Star
+from creaseline.plans.dated_fact import load_by_date
 from creaseline.sources.layouts import MATCH_MONTHS
 from creaseline.sources.table import Table
 from creaseline.sources.upkeep import compact
 from tests.builders import frame, short_match
 from tests.compare import assert_same
-from tests.volumes import shuffled_columns
+from tests.volumes import shuffled_columns, sorted_columns, watch_writes
 
 
 def test_storing_the_fact_hashes_keys_after_the_shuffle(spark, tmp_path):
@@ -33,3 +36,16 @@ def test_compacting_the_fact_hashes_keys_after_the_shuffle(spark, tmp_path, monk
     compact(table)
     assert shuffled & {"delivery_key", "runs_total"} == {"runs_total"}
     assert_same(table.read(), fact)
+
+
+def test_loads_by_date_hash_keys_after_the_sort(spark, tmp_path, monkeypatch):
+    balls = short_match() + short_match(match_id=2, dates_1="2021-01-04")
+    fact = Star.of(frame(spark.newSession(), reversed(balls))).fact
+    table = Table(fact.sparkSession, str(tmp_path / "fact"), MATCH_MONTHS)
+    written = watch_writes(fact.sparkSession, monkeypatch, "fact")
+    load_by_date(fact.where("match_id = 1"), table)
+    stored = load_by_date(fact, table)
+    assert_same(stored, fact)
+    for file in map(pq.read_table, stored.inputFiles()):
+        assert file.equals(file.sort_by([(column, "ascending") for column in MATCH_MONTHS.cluster_by]))
+    assert [sorted_columns(rows) & {"delivery_key", "runs_total"} for rows in written] == [{"runs_total"}] * 2
