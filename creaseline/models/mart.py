@@ -5,12 +5,14 @@ career totals belong on the scorecards and not on this table.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import is_winner, opponent_team
 from creaseline.functions.dates import date_of_key, day_name, month_name
 from creaseline.functions.expressions import named
 from creaseline.models.dimensions import Dimensions
-from creaseline.operators.joins import join_for, join_null_safe
+from creaseline.operators.checks import repeated_keys
+from creaseline.operators.joins import join_few, join_for, join_null_safe
 from creaseline.operators.reshape import distinct_rows
 from creaseline.sources.scratch import materialize
 
@@ -35,23 +37,24 @@ _RESULT = ["match_result", "winner_team_id", "winner_team_name", "is_winning_tea
 def player_match_performance(
     batting: DataFrame, bowling: DataFrame, matches: DataFrame, dimensions: Dimensions
 ) -> DataFrame:
-    """Each player's batting and bowling in a match, with date, venue, competition, teams and result."""
-    return enrich_with_dimensions(materialize(combine_performances(batting, bowling)), matches, dimensions).selectExpr(
+    """Each player's batting and bowling in a match, with date, venue, competition, teams and result.
+
+    The scorecards must have their names from the players of these ``dimensions``.
+    """
+    performances = materialize(combine_performances(batting, bowling, keep_name=True))
+    return enrich_with_dimensions(performances, matches, dimensions).selectExpr(
         "match_id", "match_number", "event_stage", *_WHEN, *_WHERE, *_WHO, *MEASURES, *_RESULT
     )
 
 
-def combine_performances(batting: DataFrame, bowling: DataFrame) -> DataFrame:
+def combine_performances(batting: DataFrame, bowling: DataFrame, keep_name: bool = False) -> DataFrame:
     """Pair a player's batting and bowling rows of a match. An absent side's measures are null."""
-    batted = batting.selectExpr(
-        "match_id", "batter_id AS player_id", "batting_team_id", "match_date_key AS batting_date_key", *_BATTING
-    )
-    bowled = bowling.selectExpr(
-        "match_id", "bowler_id AS player_id", "bowling_team_id", "match_date_key AS bowling_date_key", *_BOWLING
-    )
+    batted = batting.withColumnsRenamed({"batter_id": "player_id", "match_date_key": "batting_date_key"})
+    bowled = bowling.withColumnsRenamed({"bowler_id": "player_id", "match_date_key": "bowling_date_key"})
     return batted.join(bowled, ["match_id", "player_id"], "full").selectExpr(
         "match_id",
         "player_id",
+        *(["coalesce(batter_name, bowler_name) AS player_name"] if keep_name else []),
         *(f"coalesce(batting_{column}, bowling_{column}) AS {column}" for column in ("team_id", "date_key")),
         *(f"{measure} AS {name}" for measure, name in zip(_BATTING + _BOWLING, MEASURES)),
     )
@@ -62,7 +65,7 @@ def enrich_with_dimensions(performances: DataFrame, matches: DataFrame, dimensio
 
     All but the player's name is looked up once per match and team, so the performances are joined twice only.
     """
-    side, join, date = ["match_id", "team_id"], join_for(performances), date_of_key("date_key")
+    side, date = ["match_id", "team_id"], date_of_key("date_key")
     context = (
         matches.join(dimensions.venues.withColumnRenamed("city", "venue_city"), "venue_id", "left")
         .join(dimensions.events, "event_id", "left")
@@ -74,7 +77,7 @@ def enrich_with_dimensions(performances: DataFrame, matches: DataFrame, dimensio
         .join(context, "match_id", "left")
         .transform(lookup_opponent, dimensions.teams)
     )
-    return join_null_safe(join(performances, dimensions.players, ["player_id"]), sides, side).select(
+    return join_null_safe(_with_player_name(performances, dimensions.players), sides, side).select(
         "*",
         *named(
             match_date=date,
@@ -92,5 +95,19 @@ def lookup_opponent(described: DataFrame, teams: DataFrame) -> DataFrame:
     return _with_team_name(opposed, teams, "opponent_team")
 
 
+def _with_player_name(performances: DataFrame, players: DataFrame) -> DataFrame:
+    """Each performance once under every spelling of its player's name.
+
+    Performances that bring a name along have the right one unless their id has several, so only those are looked up.
+    """
+    if "player_name" not in performances.columns:
+        return join_for(performances)(performances, players, ["player_id"])
+    respelt = players.join(repeated_keys(players, ["player_id"]), "player_id", "left_semi")
+    spellings = materialize(respelt.selectExpr("player_id", "player_name AS _spelling", "true AS _is_respelt"))
+    found = join_few(performances, spellings, ["player_id"], "left")
+    name = F.expr("if(_is_respelt, _spelling, player_name)")
+    return found.withColumn("player_name", name).drop("_spelling", "_is_respelt")
+
+
 def _with_team_name(rows: DataFrame, teams: DataFrame, role: str) -> DataFrame:
     return rows.join(teams.selectExpr(f"team_id AS {role}_id", f"team_name AS {role}_name"), f"{role}_id", "left")
