@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from creaseline.functions.expressions import literal, named, total
-from creaseline.functions.keys import row_digest
+from creaseline.functions.keys import key_word, row_digest
 from creaseline.models.dimensions import Dimensions
 from creaseline.models.facts import DELIVERY_KEY
 from creaseline.models.lookups import PLAYER_ROLES
@@ -14,6 +14,7 @@ from creaseline.operators.joins import never_broadcast, sieve
 from creaseline.operators.reshape import distinct_rows, union_all
 from creaseline.sources.extracts import Extract
 from creaseline.sources.schemas import BALL_KEY
+from creaseline.sources.scratch import materialize
 
 
 def extract_change_log(source: DataFrame, extract: DataFrame) -> DataFrame:
@@ -68,11 +69,13 @@ def fact_drift_report(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     report is the same before and after that load.
 
     A key's row digests are added for one side and subtracted for the other. They cancel when both
-    hold the same rows equally often, so one narrow aggregation compares all the columns.
+    hold the same rows equally often, so one narrow aggregation compares all the columns. Blocks of
+    neighbouring balls are compared so first, and only the balls of blocks that differ are shuffled.
     """
-    digest = row_digest(column for column in stored.columns if column not in ("delivery_key", *STAGED_BALL_KEY))
+    block = key_word(STAGED_BALL_KEY)
+    digest = row_digest(column for column in stored.columns if column != "delivery_key")
     signed = union_all(
-        rows.select(*STAGED_BALL_KEY, "runs_total", *named(sign=sign, digest=digest))
+        rows.select(*STAGED_BALL_KEY, "runs_total", *named(**block, sign=sign, digest=digest))
         for sign, rows in {"-1L": stored, "1L": rebuilt}.items()
     )
     figures = {
@@ -80,16 +83,17 @@ def fact_drift_report(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         "rebuilt_rows": "count_if(sign > 0)",
         "runs_difference": total("sign * runs_total"),
     }
-    return (
-        signed.groupBy(*STAGED_BALL_KEY)
-        .agg(*named(**figures, balance="sum(sign * CAST(digest AS DECIMAL(19, 0)))"))
-        .where("stored_rows > 0 AND (stored_rows != rebuilt_rows OR balance != 0)")
-        .selectExpr(
-            f"{DELIVERY_KEY} AS delivery_key",
-            "match_id",
-            "if(rebuilt_rows = 0, 'orphaned', 'stale') AS drift",
-            *figures,
-        )
+
+    def drifted(rows: DataFrame, *group: str) -> DataFrame:
+        sums = rows.groupBy(*group).agg(*named(**figures, balance="sum(sign * CAST(digest AS DECIMAL(19, 0)))"))
+        return sums.where("stored_rows > 0 AND (stored_rows != rebuilt_rows OR balance != 0)")
+
+    blocks = materialize(drifted(signed, *block).select(*block))
+    return drifted(sieve(signed, blocks), *STAGED_BALL_KEY).selectExpr(
+        f"{DELIVERY_KEY} AS delivery_key",
+        "match_id",
+        "if(rebuilt_rows = 0, 'orphaned', 'stale') AS drift",
+        *figures,
     )
 
 
