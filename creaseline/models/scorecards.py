@@ -54,6 +54,11 @@ BOWLING_FIGURES = {
 }
 
 
+def scorecard_lookups(matches: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All that a scorecard reads of the two dimensions. Where these are broadcast, its totals are shuffled once."""
+    return matches.select("match_id", "match_date_key"), players.select("player_id", "player_name")
+
+
 def batting_figures(fact: DataFrame, matches: DataFrame) -> DataFrame:
     """Each batter's figures in each match, with a super over as a row of its own without a team.
 

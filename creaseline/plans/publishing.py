@@ -5,6 +5,7 @@ of a write or keeps an old one.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -27,19 +28,31 @@ def publish_model(spark: SparkSession, database: str, model: str, query: str) ->
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{model} {described} AS {query}")
 
 
-def view_queries(database: str, source_query: str) -> dict[str, str]:
-    """The SQL of the four models that are not stored, over the source and the database's other models."""
+def view_queries(database: str, source_query: str, few_matches: bool, few_players: bool) -> dict[str, str]:
+    """The SQL of the four models that are not stored, over the source and the database's other models.
+
+    ``few_matches`` and ``few_players`` tell which of the scorecards' lookups measure small enough to broadcast.
+    """
+    scorecard = partial(_scorecard, database, *("BROADCAST" if few else "MERGE" for few in (few_matches, few_players)))
     date = date_of_key("match_date_key")
     days = f"SELECT explode(sequence(min({date}), max({date}))) AS full_date FROM {database}.dim_matches"
     return {
         "stage_deliveries": f"SELECT {_select_list(STAGED_COLUMNS)} FROM ({source_query})",
         "dim_dates": f"SELECT {_select_list(CALENDAR_COLUMNS)} FROM ({days})",
-        "batting_scorecard": _scorecard(database, "batting_team_id", "batter", BATTING_TOTALS, BATTING_FIGURES),
-        "bowling_scorecard": _scorecard(database, "bowling_team_id", "bowler", BOWLING_TOTALS, BOWLING_FIGURES),
+        "batting_scorecard": scorecard("batting_team_id", "batter", BATTING_TOTALS, BATTING_FIGURES),
+        "bowling_scorecard": scorecard("bowling_team_id", "bowler", BOWLING_TOTALS, BOWLING_FIGURES),
     }
 
 
-def _scorecard(database: str, team: str, role: str, totals: Mapping[str, str], figures: Mapping[str, str]) -> str:
+def _scorecard(
+    database: str,
+    match_join: str,
+    player_join: str,
+    team: str,
+    role: str,
+    totals: Mapping[str, str],
+    figures: Mapping[str, str],
+) -> str:
     return f"""
         WITH totals AS (
             SELECT match_id, {team}, {role}_id, {_select_list(totals)}
@@ -48,12 +61,13 @@ def _scorecard(database: str, team: str, role: str, totals: Mapping[str, str], f
             SELECT match_id, match_date_key, count(*) AS versions
             FROM {database}.dim_matches GROUP BY match_id, match_date_key
         ), dated AS (
-            SELECT match_id, match_date_key, {team}, {role}_id,
+            SELECT /*+ {match_join}(match_versions) */ match_id, match_date_key, {team}, {role}_id,
                    {_select_list({total: f"{total} * versions" for total in totals})}
             FROM totals JOIN match_versions USING (match_id)
         )
-        SELECT match_id, match_date_key, {team}, {role}_id, player_name AS {role}_name, {_select_list(figures)}
-        FROM dated LEFT JOIN {database}.dim_players ON player_id = {role}_id"""
+        SELECT /*+ {player_join}(players) */
+               match_id, match_date_key, {team}, {role}_id, player_name AS {role}_name, {_select_list(figures)}
+        FROM dated LEFT JOIN {database}.dim_players AS players ON player_id = {role}_id"""
 
 
 def _select_list(columns: Mapping[str, str]) -> str:

@@ -12,9 +12,11 @@ class RunStopped(RuntimeError):
 
 
 class _StoppingTable(Table):
-    def append(self, rows: DataFrame, origin: str = BATCH, batch_id: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, origin: str = BATCH, batch_id: int | None = None, sized_by: DataFrame | None = None
+    ) -> None:
         """Leave storage as a lost cluster would: some of the new rows in files, and no commit."""
-        self._write(self.arranged(rows.where("innings = 1")), origin)
+        self._write(self.arranged(rows.where("innings = 1"), sized_by), origin)
         raise RunStopped(f"Stopped while appending to {self.path}")
 
 

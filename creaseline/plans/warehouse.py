@@ -19,8 +19,9 @@ from creaseline.models.dimensions import (
 from creaseline.models.facts import fct_deliveries
 from creaseline.models.mart import player_match_performance
 from creaseline.models.matches import dim_matches, match_headers
-from creaseline.models.scorecards import batting_scorecard, bowling_scorecard
+from creaseline.models.scorecards import batting_scorecard, bowling_scorecard, scorecard_lookups
 from creaseline.models.staging import STAGED_BALL_KEY, stage_deliveries
+from creaseline.operators.joins import fit_broadcast
 from creaseline.operators.reshape import union_all
 from creaseline.plans.publishing import publish_model, view_queries
 from creaseline.session import concurrently
@@ -103,10 +104,10 @@ class Warehouse:
 
         Known deliveries are dropped first, so that keys are looked up for the new ones alone.
         """
-        if full_refresh:
-            return self._replace("fct_deliveries", fct_deliveries(staged, dimensions))
         fact = self.table("fct_deliveries")
-        fact.append(fct_deliveries(unstored(staged, fact, STAGED_BALL_KEY), dimensions))
+        balls = staged if full_refresh else unstored(staged, fact, STAGED_BALL_KEY)
+        store = fact.replace if full_refresh else fact.append
+        store(fct_deliveries(balls, dimensions), sized_by=balls)
         return fact.read()
 
     def compact(self, target_bytes: int = upkeep.TARGET_BYTES) -> list[str]:
@@ -162,8 +163,9 @@ class Warehouse:
             return
         stored = {model: self.table(model).query() for model in STORED_MODELS}
         raw = source_query(self.spark, source) or self._snapshot(source)
+        fits = fit_broadcast(*scorecard_lookups(self.read("dim_matches"), self.read("dim_players")))
         for database in databases:
-            for model, query in (stored | view_queries(database, raw)).items():
+            for model, query in (stored | view_queries(database, raw, *fits)).items():
                 publish_model(self.spark, database, model, query)
 
     def _snapshot(self, source: Source) -> str:

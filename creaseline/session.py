@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.creaseline.broadcastBytes"
 GROUP_ROWS = "spark.creaseline.groupRows"
+SORT_ROWS = "spark.creaseline.sortRows"
 
 # Settings that affect speed only, and that a session made elsewhere may want to adopt.
 TUNING = {
@@ -60,6 +61,11 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "500000"))
 
 
+def sort_limit(spark: SparkSession) -> int:
+    """About how many counted rows one task sorts for a clustered table."""
+    return int(spark.conf.get(SORT_ROWS, "500000"))
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once and return their results in order.
 

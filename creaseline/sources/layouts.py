@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.dates import slot_number
 from creaseline.models.facts import DELIVERY_KEY
+from creaseline.session import sort_limit
 
 # The partition of rows whose partition expression is null, and of every row of a plain table.
 DEFAULT_PARTITION = -(2**31)
@@ -46,8 +48,21 @@ class Layout:
         """What every stored row satisfies. Told this, Spark also prunes by a given date or match."""
         return f"{self.column} = {self._value}"
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of a file together."""
+    def arrange(self, rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+        """Bring the rows of a file together.
+
+        Spark sizes tasks by shuffled bytes, but deliveries take over ten times as many to sort, and then spill.
+        Given ``sized_by``, which is cheap to count and has about the same rows per value of the first ``cluster_by``
+        column, the rows are cut into ranges that a task can sort in memory. Ranges end between those values,
+        unless one value alone is too much for a task.
+        """
+        if sized_by is not None and self.cluster_by and self.cluster_by[0] in sized_by.columns:
+            groups, limit = sized_by.groupBy(self.cluster_by[0]).count(), sort_limit(rows.sparkSession)
+            total, largest = groups.selectExpr("nvl(sum(count), 0)", "max(count)").first()
+            if total > limit:
+                tasks = max(ceil(total / limit), rows.sparkSession.sparkContext.defaultParallelism)
+                order = self.cluster_by[:1] if largest <= limit else [*self.cluster_by, F.spark_partition_id()]
+                return self.derive(rows.repartitionByRange(tasks, F.expr(self._value), *order))
         dealt = rows.selectExpr("*", self.part, f"{self.split_by} AS _split").hint("rebalance", self.column, "_split")
         return self.derive(dealt.drop(self.column, "_split"))
 

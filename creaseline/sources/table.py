@@ -110,19 +110,21 @@ class Table:
             return {DEFAULT_PARTITION}
         return {part for part, in rows.selectExpr(self.commit.layout.part).distinct().collect()}
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, sized_by: DataFrame | None = None) -> None:
         """Make these rows the table's whole content."""
-        self._publish(rows, self._write(self.arranged(rows), BATCH), None)
+        self._publish(rows, self._write(self.arranged(rows, sized_by), BATCH), None)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int], batch_id: int | None = None) -> None:
         """Swap the content of some partitions for these rows; the others are not touched."""
         kept = [entry for entry in self.commit.entries if entry.partition not in partitions]
         self.rewrite(kept, self.arranged(rows), BATCH, batch_id)
 
-    def append(self, rows: DataFrame, origin: str = BATCH, batch_id: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, origin: str = BATCH, batch_id: int | None = None, sized_by: DataFrame | None = None
+    ) -> None:
         """Add rows, noting where they came from. A batch that the table includes already is not added again."""
         if batch_id is None or not self.includes_batch(batch_id):
-            self.rewrite(self.commit.entries, self.arranged(rows), origin, batch_id)
+            self.rewrite(self.commit.entries, self.arranged(rows, sized_by), origin, batch_id)
 
     def rewrite(self, kept: Sequence[Entry], rows: DataFrame, origin: str, batch_id: int | None = None) -> None:
         """Let the table be the ``kept`` entries and these rows, written by the tasks that hold them."""
@@ -131,9 +133,9 @@ class Table:
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
         self._publish(rows, [*kept, *self._write(rows, origin)], batch_id)
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows dealt to tasks as the layout asks."""
-        return self.commit.layout.arrange(rows) if self.commit.layout else rows
+    def arranged(self, rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+        """The rows dealt to tasks as the layout asks. ``sized_by`` is as for :meth:`Layout.arrange`."""
+        return self.commit.layout.arrange(rows, sized_by) if self.commit.layout else rows
 
     def unused_paths(self) -> list[str]:
         """What was superseded or never finished, for a retention job to expire."""
