@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from creaseline.functions import rates
 from creaseline.functions.cricket import IS_BOWLERS_WICKET, batting_milestones
 from creaseline.functions.expressions import named
+from creaseline.operators.joins import each_by_size
 from creaseline.operators.reshape import filter_not_null
 from creaseline.sources.scratch import materialize
 
@@ -87,8 +88,9 @@ def both_scorecards(fact: DataFrame, matches: DataFrame, players: DataFrame) ->
     grains = [["match_id", *_BATTER], ["match_id", *_BOWLER]]
     grouped = fact.groupingSets(grains, "match_id", *_BATTER, *_BOWLER)
     totals = materialize(grouped.agg(*named(**BATTING_TOTALS, **BOWLING_TOTALS)))
-    batting, bowling = _batting(totals, matches), _bowling(totals, matches)
-    return _with_name(batting, players, "batter"), _with_name(bowling, players, "bowler")
+    dates, names = each_by_size(*scorecard_lookups(matches, players))
+    batting, bowling = _batting(totals, dates), _bowling(totals, dates)
+    return _with_name(batting, names, "batter"), _with_name(bowling, names, "bowler")
 
 
 def join_match_context(totals: DataFrame, matches: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -55,7 +55,12 @@ def never_broadcast(side: DataFrame) -> DataFrame:
 
 def by_size(side: DataFrame) -> DataFrame:
     """Measure a side, and mark it for broadcast if it is small and against broadcast if not."""
-    return F.broadcast(side) if all(fit_broadcast(side)) else never_broadcast(side)
+    return each_by_size(side)[0]
+
+
+def each_by_size(*sides: DataFrame) -> list[DataFrame]:
+    """Each side marked :func:`by_size`. One job measures them all."""
+    return [F.broadcast(side) if fits else never_broadcast(side) for side, fits in zip(sides, fit_broadcast(*sides))]
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

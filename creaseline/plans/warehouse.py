@@ -21,7 +21,7 @@ from creaseline.models.mart import player_match_performance
 from creaseline.models.matches import dim_matches, match_headers
 from creaseline.models.scorecards import batting_scorecard, bowling_scorecard, scorecard_lookups
 from creaseline.models.staging import STAGED_BALL_KEY, stage_deliveries
-from creaseline.operators.joins import fit_broadcast
+from creaseline.operators.joins import each_by_size, fit_broadcast
 from creaseline.operators.reshape import union_all
 from creaseline.plans.publishing import publish_model, view_queries
 from creaseline.session import concurrently
@@ -177,10 +177,11 @@ class Warehouse:
 
 def _publish_views(fact: DataFrame, matches: DataFrame, players: DataFrame) -> dict[str, DataFrame]:
     """Define the calendar and the scorecards in this session, over the stored tables as they are now."""
+    dates, names = each_by_size(*scorecard_lookups(matches, players))
     views = {
         "dim_dates": dim_dates(matches, date_of_key("match_date_key")),
-        "batting_scorecard": batting_scorecard(fact, matches, players),
-        "bowling_scorecard": bowling_scorecard(fact, matches, players),
+        "batting_scorecard": batting_scorecard(fact, dates, names),
+        "bowling_scorecard": bowling_scorecard(fact, dates, names),
     }
     return {model: publish_view(rows, model) for model, rows in views.items()}
 
