@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import is_winner, opponent_team
 from creaseline.functions.dates import date_of_key, day_name, month_name
-from creaseline.functions.expressions import named
+from creaseline.functions.expressions import listed, named
 from creaseline.models.dimensions import Dimensions
 from creaseline.operators.checks import repeated_keys
-from creaseline.operators.joins import join_few, join_for, join_null_safe
-from creaseline.operators.reshape import distinct_rows
+from creaseline.operators.joins import each_by_size, fit_broadcast, join_for, join_null_safe, join_sieved
 from creaseline.sources.scratch import materialize
 
 # Each scorecard's measures in order. Those that would be ambiguous in the mart get a prefix.
@@ -41,17 +40,28 @@ def player_match_performance(
 
     The scorecards must have their names from the players of these ``dimensions``.
     """
-    performances = materialize(combine_performances(batting, bowling, keep_name=True))
+    performances = combine_performances(batting, bowling, keep_name=True)
     return enrich_with_dimensions(performances, matches, dimensions).selectExpr(
         "match_id", "match_number", "event_stage", *_WHEN, *_WHERE, *_WHO, *MEASURES, *_RESULT
     )
 
 
 def combine_performances(batting: DataFrame, bowling: DataFrame, keep_name: bool = False) -> DataFrame:
-    """Pair a player's batting and bowling rows of a match. An absent side's measures are null."""
-    batted = batting.withColumnsRenamed({"batter_id": "player_id", "match_date_key": "batting_date_key"})
-    bowled = bowling.withColumnsRenamed({"bowler_id": "player_id", "match_date_key": "bowling_date_key"})
-    return batted.join(bowled, ["match_id", "player_id"], "full").selectExpr(
+    """Pair a player's batting and bowling rows of a match. An absent side's measures are null.
+
+    This is the scorecards' full join on match and player. Unlike a join, a grouping can do with rows that are
+    shuffled by match alone, so the few dozen performances of a match then meet its attributes where they lie.
+    """
+    batted, bowled = _nested(batting, "batting", "batter", _BATTING), _nested(bowling, "bowling", "bowler", _BOWLING)
+    paired = (
+        batted.unionByName(bowled, allowMissingColumns=True)
+        .repartition("match_id")
+        .groupBy("match_id", "player_id")
+        .agg(*named(batting="collect_list(batting)", bowling="collect_list(bowling)"))
+        .selectExpr("* EXCEPT (batting)", "inline_outer(batting)")
+        .selectExpr("* EXCEPT (bowling)", "inline_outer(bowling)")
+    )
+    return paired.selectExpr(
         "match_id",
         "player_id",
         *(["coalesce(batter_name, bowler_name) AS player_name"] if keep_name else []),
@@ -61,23 +71,25 @@ def combine_performances(batting: DataFrame, bowling: DataFrame, keep_name: bool
 
 
 def enrich_with_dimensions(performances: DataFrame, matches: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add the attributes of the player, the match and both teams to stored performances, and whether the team won.
+    """Add the attributes of the player, the match and both teams to the performances, and whether the team won.
 
-    All but the player's name is looked up once per match and team, so the performances are joined twice only.
+    Ground, competition and winner are looked up once per match, and dimensions that measure small are broadcast.
+    Performances that lie together by match then need no further shuffle.
     """
-    side, date = ["match_id", "team_id"], date_of_key("date_key")
+    venues, events, teams = each_by_size(dimensions.venues, dimensions.events, dimensions.teams)
+    date = date_of_key("date_key")
     context = (
-        matches.join(dimensions.venues.withColumnRenamed("city", "venue_city"), "venue_id", "left")
-        .join(dimensions.events, "event_id", "left")
-        .transform(_with_team_name, dimensions.teams, "winner_team")
+        matches.join(venues.withColumnRenamed("city", "venue_city"), "venue_id", "left")
+        .join(events, "event_id", "left")
+        .transform(_with_team_name, teams, "winner_team")
     )
-    sides = (
-        distinct_rows(performances, side)
-        .transform(_with_team_name, dimensions.teams, "team")
+    described = (
+        _with_player_name(performances, dimensions.players)
         .join(context, "match_id", "left")
-        .transform(lookup_opponent, dimensions.teams)
+        .transform(_with_team_name, teams, "team")
+        .transform(lookup_opponent, teams)
     )
-    return join_null_safe(_with_player_name(performances, dimensions.players), sides, side).select(
+    return described.select(
         "*",
         *named(
             match_date=date,
@@ -95,6 +107,13 @@ def lookup_opponent(described: DataFrame, teams: DataFrame) -> DataFrame:
     return _with_team_name(opposed, teams, "opponent_team")
 
 
+def _nested(scorecard: DataFrame, side: str, role: str, measures: list[str]) -> DataFrame:
+    """A scorecard's match and player, with its other columns in one struct named ``side``."""
+    details = [column for column in scorecard.columns if column in (f"{side}_team_id", f"{role}_name", *measures)]
+    nested = f"struct(match_date_key AS {side}_date_key, {listed(details)})"
+    return scorecard.selectExpr("match_id", f"{role}_id AS player_id", f"{nested} AS {side}")
+
+
 def _with_player_name(performances: DataFrame, players: DataFrame) -> DataFrame:
     """Each performance once under every spelling of its player's name.
 
@@ -104,7 +123,10 @@ def _with_player_name(performances: DataFrame, players: DataFrame) -> DataFrame:
         return join_for(performances)(performances, players, ["player_id"])
     respelt = players.join(repeated_keys(players, ["player_id"]), "player_id", "left_semi")
     spellings = materialize(respelt.selectExpr("player_id", "player_name AS _spelling", "true AS _is_respelt"))
-    found = join_few(performances, spellings, ["player_id"], "left")
+    if all(fit_broadcast(spellings)):
+        found = join_null_safe(performances, F.broadcast(spellings), ["player_id"])
+    else:
+        found = join_sieved(materialize(performances), spellings, ["player_id"], "left")
     name = F.expr("if(_is_respelt, _spelling, player_name)")
     return found.withColumn("player_name", name).drop("_spelling", "_is_respelt")
 
